@@ -7,7 +7,7 @@ out or by integer division. Doubles are only for values that are reported unroun
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ _MAX_FACTOR_DIGITS = 9
 
 def exact_percent(value: Percent) -> Decimal:
     """``value`` as a decimal that prices can be multiplied by without rounding."""
-    percent = Decimal(str(value))
+    percent = Context(traps=[]).create_decimal(str(value))
     digits = format(percent, "f").lstrip("0").replace(".", "")
     if not percent.is_finite() or percent < 0 or len(digits) > _MAX_FACTOR_DIGITS:
         raise ValueError(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.symbols import is_candle
@@ -31,13 +31,14 @@ def product_features(prices: DataFrame) -> DataFrame:
     )
 
 
-def _standardized(products: DataFrame) -> DataFrame:
+def _standard_scores(products: DataFrame) -> list[Column]:
+    """Each feature scaled to mean 0 and variance 1. A constant one tells nothing and is left out."""
     moments = products.agg(*(F.array(F.avg(n), F.stddev_pop(n)) for n in FEATURES)).first()
-    scores = (
-        (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
+    return [
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(FEATURES, moments)
-    )
-    return products.withColumn("features", array_to_vector(F.array(*scores)))
+        if deviation is not None and deviation > _LEAST_DEVIATION
+    ]
 
 
 def classify(prices: DataFrame, classes: int = 4, starts: int = 6) -> DataFrame:
@@ -46,12 +47,14 @@ def classify(prices: DataFrame, classes: int = 4, starts: int = 6) -> DataFrame:
     One run can settle in a poor local optimum, above all when a few products lie far out.
     """
     products = materialize(product_features(prices), "liquidity")
-    if products.isEmpty():
+    scores = _standard_scores(products)
+    if not scores:
         return products.withColumn("cluster", F.lit(0))
-    points = _standardized(products)
+    points = products.withColumn("features", array_to_vector(F.array(*scores)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=classes, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+        search = KMeans(k=classes, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+        return search.fit(points)
 
     models = run_together(prices.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
 from spreadwatch.queries import health, ingestion, layers, models, monitor, series, spreads, streams
 
+_SHARED = "shared_views"
+
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """All named queries."""
@@ -31,11 +34,18 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+@cache
+def _sql_texts() -> dict[str, str]:
+    entries = sorted(files(__name__).joinpath("sql").iterdir(), key=lambda entry: entry.name)
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
+
+
+def behind_shared_views(statement: str) -> str:
+    """A DuckDB statement that may use the shared views, made complete."""
+    return f"{_sql_texts()[_SHARED]}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_statements() -> dict[str, str]:
     """By query name, a complete DuckDB statement over views named like the tables."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in files(__name__).joinpath("sql").iterdir()
-    }
-    shared = texts.pop("shared_views")
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    texts = _sql_texts()
+    return {name: behind_shared_views(texts[name]) for name in texts if name != _SHARED}

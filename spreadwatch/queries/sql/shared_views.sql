@@ -74,6 +74,13 @@ unrecorded_pairs AS (
         USING (base_symbol, exchange_a, exchange_b, event_ts_a, event_ts_b)
     WHERE spread_pct IS NOT NULL AND length(base_symbol) <= 10
 ),
+new_spreads_of_last_hour AS (
+    SELECT base_symbol, exchange_a, exchange_b, price_a, price_b, spread_pct, spread_abs,
+           event_ts_a, event_ts_b, ts_diff_seconds, (FROM clock) AS detected_at
+    FROM unrecorded_pairs
+    WHERE gap * 2000 >= lower_units
+      AND least(event_ts_a, event_ts_b) >= (FROM clock) - INTERVAL 1 HOUR
+),
 
 -- Responses with their records and the reason for a failure. Here and in raw_documents, long
 -- numbers are quoted first, because DuckDB would read them as doubles.

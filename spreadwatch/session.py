@@ -19,7 +19,7 @@ def build_session(app_name: str = "spreadwatch") -> SparkSession:
     The library works on any session, but needs adaptive execution to split skewed joins and
     to size output files.
     """
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
