@@ -7,10 +7,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from inspect import signature
 
 from pyspark.sql import DataFrame
 
+from spreadwatch import schemas
 from spreadwatch.exchanges import EXCHANGES
 from spreadwatch.functions.spreads import DEFAULT_THRESHOLD_PCT, exact_percent
 from spreadwatch.functions.times import as_utc, utc_now
@@ -18,36 +20,27 @@ from spreadwatch.jobs import detect, flatten, ingest, load, maintenance, publish
 from spreadwatch.jobs.runs import logged
 from spreadwatch.plans.pairs import DEFAULT_LOOKBACK, DEFAULT_TOLERANCE_SECONDS, SpreadRule
 from spreadwatch.queries import catalog
-from spreadwatch.schemas import (
-    DETECT_TASK,
-    FAILED_RESPONSES,
-    FILE_EVENTS,
-    FLATTEN_TASK,
-    LANDING_LINES,
-    OPPORTUNITIES,
-    PRICES,
-    RAW_TICKS,
-    RESPONSES,
-)
 from spreadwatch.session import build_session
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.landing import DEFAULT_FILE_PATTERN
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
 
+_TABLES = {s.name: s for s in vars(schemas).values() if isinstance(s, schemas.TableSpec)}
+
 # Each stream with the table that it follows.
 _STREAMS = {
-    "raw-changes": (raw_layer.start_raw_changes, RAW_TICKS),
-    "flatten": (layers.start_flatten, RAW_TICKS),
-    "flatten-detect": (layers.start_flatten_detect, RAW_TICKS),
-    "ingestion-counts": (aggregates.start_ingestion_counts, RAW_TICKS),
-    "dedup": (layers.start_dedup, PRICES),
-    "detect": (layers.start_detect, PRICES),
-    "pair-join": (pair_join.start_pair_join, PRICES),
-    "spread-board": (aggregates.start_spread_board, PRICES),
-    "ticker-bars": (aggregates.start_ticker_bars, PRICES),
-    "feed-silences": (silences.start_feed_silences, PRICES),
-    "spread-windows": (aggregates.start_spread_windows, OPPORTUNITIES),
-    "alerts": (alerts.start_alerts, OPPORTUNITIES),
+    "raw-changes": (raw_layer.start_raw_changes, schemas.RAW_TICKS),
+    "flatten": (layers.start_flatten, schemas.RAW_TICKS),
+    "flatten-detect": (layers.start_flatten_detect, schemas.RAW_TICKS),
+    "ingestion-counts": (aggregates.start_ingestion_counts, schemas.RAW_TICKS),
+    "dedup": (layers.start_dedup, schemas.PRICES),
+    "detect": (layers.start_detect, schemas.PRICES),
+    "pair-join": (pair_join.start_pair_join, schemas.PRICES),
+    "spread-board": (aggregates.start_spread_board, schemas.PRICES),
+    "ticker-bars": (aggregates.start_ticker_bars, schemas.PRICES),
+    "feed-silences": (silences.start_feed_silences, schemas.PRICES),
+    "spread-windows": (aggregates.start_spread_windows, schemas.OPPORTUNITIES),
+    "alerts": (alerts.start_alerts, schemas.OPPORTUNITIES),
 }
 
 
@@ -69,13 +62,14 @@ _OPTIONS = {
     "--products": dict(nargs="*", help="candle products (default: five coins)"),
     "--pattern": dict(default=DEFAULT_FILE_PATTERN, help="glob for file names"),
     "--since": dict(type=_time, help="take only raw rows loaded from this time on"),
-    "--strict": dict(action="store_true", help="fail on a rejected row"),
+    "--strict": dict(action="store_true", help="fail on an aborted poll or a rejected row"),
     "--threshold": dict(type=exact_percent, default=DEFAULT_THRESHOLD_PCT, help="in percent"),
     "--tolerance": dict(type=int, default=DEFAULT_TOLERANCE_SECONDS, help="in seconds"),
     "--lookback": dict(type=_lookback, default=DEFAULT_LOOKBACK, help="in minutes, or 'all'"),
-    "--days": dict(nargs="+", type=date.fromisoformat, help="event dates (default: all)"),
+    "--days": dict(nargs="+", type=date.fromisoformat, help="ISO dates (default: all)"),
     "--every": dict(help="keep running at this interval, such as '1 minute' (default: catch up)"),
     "--output": dict(help="write all rows to this new Parquet folder instead of showing some"),
+    "table": dict(choices=sorted(_TABLES)),
     "stream": dict(choices=sorted(_STREAMS)),
     "query": dict(choices=sorted(catalog()), metavar="query", help="%(choices)s"),
 }
@@ -89,13 +83,14 @@ def _rule(args: Namespace) -> SpreadRule:
 
 def _captured(lake: Lake, args: Namespace) -> DataFrame:
     if args.responses:
-        return lake.spark.read.schema(RESPONSES.ddl).parquet(args.responses)
-    return lake.table(RESPONSES).read()
+        return lake.spark.read.schema(schemas.RESPONSES.ddl).parquet(args.responses)
+    return lake.table(schemas.RESPONSES).read()
 
 
 def _accepted(function: Callable, **offered: object) -> dict[str, object]:
     """Those of the ``offered`` arguments that ``function`` takes."""
-    return {name: value for name, value in offered.items() if name in signature(function).parameters}
+    taken = signature(function).parameters
+    return {name: value for name, value in offered.items() if name in taken}
 
 
 def _ingest(lake: Lake, args: Namespace) -> ingest.IngestReport:
@@ -104,8 +99,9 @@ def _ingest(lake: Lake, args: Namespace) -> ingest.IngestReport:
         _captured(lake, args),
         args.source,
         args.landing_zone,
-        quarantine=lake.table(FAILED_RESPONSES),
+        quarantine=lake.table(schemas.FAILED_RESPONSES),
         skip_landed=args.skip_landed,
+        strict=args.strict,
     )
 
 
@@ -121,16 +117,16 @@ def _load(lake: Lake, args: Namespace) -> load.LoadReport:
 
 def _flatten(lake: Lake, args: Namespace) -> flatten.FlattenReport:
     """Merge raw rows into the price table."""
-    pending, as_of = lake.raw.read(args.since), args.clock()
-    return logged(
-        lake, FLATTEN_TASK, as_of, lambda: flatten.flatten(lake, pending, as_of, strict=args.strict)
-    )
+    as_of = args.clock()
+    run = partial(flatten.flatten, lake, lake.raw.read(args.since), as_of, strict=args.strict)
+    return logged(lake, schemas.FLATTEN_TASK, as_of, run)
 
 
 def _detect(lake: Lake, args: Namespace) -> detect.DetectReport:
     """Record new spreads between the exchanges."""
     as_of = args.clock()
-    return logged(lake, DETECT_TASK, as_of, lambda: detect.detect(lake, as_of, _rule(args)))
+    run = partial(detect.detect, lake, as_of, _rule(args))
+    return logged(lake, schemas.DETECT_TASK, as_of, run)
 
 
 def _rebuild(lake: Lake, args: Namespace) -> rebuild.RebuildReport:
@@ -149,6 +145,11 @@ def _compact(lake: Lake, args: Namespace) -> maintenance.CompactReport:
     return maintenance.compact_prices(lake, args.days)
 
 
+def _merge_files(lake: Lake, args: Namespace) -> maintenance.CompactReport:
+    """Merge the small files that frequent runs leave in a table."""
+    return maintenance.merge_files(lake.table(_TABLES[args.table]), args.days)
+
+
 def _publish(lake: Lake, args: Namespace) -> publish.PublishReport:
     """Publish the monitor's panels."""
     return publish.publish(lake, args.folder, args.clock())
@@ -163,7 +164,7 @@ def _watch(lake: Lake, args: Namespace) -> None:
 
 def _listen(lake: Lake, args: Namespace) -> None:
     """Load landed lines into the raw table as their files are announced."""
-    events, lines = lake.table(FILE_EVENTS).stream(), lake.table(LANDING_LINES)
+    events, lines = lake.table(schemas.FILE_EVENTS).stream(), lake.table(schemas.LANDING_LINES)
     raw_layer.start_announced_ingest(
         events, lake, args.every, lines=lines, clock=args.clock
     ).awaitTermination()
@@ -187,7 +188,7 @@ def _query(lake: Lake, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "ingest": (_ingest, "--source", "--landing-zone", "--responses", "--skip-landed"),
+    "ingest": (_ingest, "--source", "--landing-zone", "--responses", "--skip-landed", "--strict"),
     "export": (_export, "--folder", "--responses", "--symbols", "--products"),
     "load": (_load, "--landing-zone", "--pattern"),
     "flatten": (_flatten, "--since", "--strict"),
@@ -195,6 +196,7 @@ _COMMANDS = {
     "rebuild": (_rebuild, "--landing-zone", "--responses"),
     "revise": (_revise, "--since"),
     "compact": (_compact, "--days"),
+    "merge-files": (_merge_files, "table", "--days"),
     "publish": (_publish, "--folder"),
     "watch": (_watch, "--landing-zone", "--pattern", "--every"),
     "listen": (_listen, "--every"),

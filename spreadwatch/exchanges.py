@@ -19,6 +19,9 @@ TICKER_QUOTES = {"USDT": DOLLAR, "BTC": "BTC", "ETH": "ETH", "EUR": "EUR"}
 CANDLE_SECONDS = 60
 CANDLE_POSITIONS = ("time", "low", "high", "open", "close", "volume")
 
+# One candle call answers with at most this many.
+CANDLES_PER_CALL = 300
+
 # The payload field behind each column of the price table: (in a ticker, in a candle).
 PAYLOAD_FIELDS = {
     "symbol": ("symbol", "product_id"),

@@ -5,41 +5,34 @@ Nothing here raises on bad input: a value that does not have the asked-for type
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadwatch.functions.costly import computed_once, spread_if_small
 from spreadwatch.schemas import PRICE
 
 _END_MARK = "end of document"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Spark's own cast takes non-ASCII digits and raises on a giant exponent, even as ``try_cast``.
 _NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})? *\z"
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly ``columns`` so that later filters read them instead of repeating them.
-
-    The optimizer pushes a filter below a projection by pasting in a copy of each expression
-    that the filter mentions. It cannot do that with the output of a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(values)))
-
-
 def with_document(
     rows: DataFrame, text: Column | str, name: str = "document", kind: str = "variant"
 ) -> DataFrame:
     """Add ``text`` parsed as ``kind``; null unless it is exactly one JSON value of that kind.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed inside an
-    array whose next element must be an end mark. An object that repeats a key is not valid.
+    array whose next element must be an end mark. It also refuses an object that repeats a key,
+    though JSON allows that; unless the session says otherwise, it is told to keep the last.
     """
+    if rows.sparkSession.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     ends_cleanly = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     document = F.when(ends_cleanly, F.try_variant_get(name, "$[0]", kind))
-    return computed_once(rows.withColumn(name, framed), {name: document})
+    return computed_once(spread_if_small(rows).withColumn(name, framed), {name: document})
 
 
 def member(value: Column, step: str | int) -> Column:

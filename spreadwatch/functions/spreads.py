@@ -1,7 +1,7 @@
 """Spread arithmetic on ``decimal(28,12)`` prices.
 
 A spread is the gap between two positive prices in percent of the lower one. Decimal division
-rounds, so every decision (a threshold, a rank, the last stored digit) is taken by multiplying
+is inexact, so every decision (a threshold, a rank, the last stored digit) is taken by multiplying
 out or by integer division. Doubles are only for values that are reported unrounded.
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spreadwatch.functions.spreads import Percent
 from spreadwatch.functions.times import moment
+from spreadwatch.jobs.reports import reported
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.plans.pairs import SpreadRule, flagged_pairs
 from spreadwatch.schemas import OPPORTUNITY_KEY, REJECTED_PAIRS
@@ -40,6 +41,7 @@ def detect(lake: Lake, as_of: datetime, rule: SpreadRule = SpreadRule()) -> Dete
     return record_pairs(lake, flagged.withColumn("detected_at", moment(as_of)), rule, since)
 
 
+@reported
 def record_pairs(
     lake: Lake,
     flagged: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import moment
+from spreadwatch.jobs.reports import reported
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.plans import payloads
 from spreadwatch.schemas import PRICE_KEY, REJECTED_PAYLOADS
@@ -43,6 +44,7 @@ class FlattenReport:
         return RUN_MESSAGE % (self.rows_seen, self.rows_inserted)
 
 
+@reported
 def flatten(
     lake: Lake,
     pending: DataFrame,

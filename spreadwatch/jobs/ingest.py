@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadwatch.functions.times import moment
+from spreadwatch.jobs.reports import reported
 from spreadwatch.plans import landing_files, responses
 from spreadwatch.sources import files, landing
 from spreadwatch.sources.scratch import cached
 from spreadwatch.sources.tables import Table
 
 
+class AbortedPollsError(ValueError):
+    """A strict run met polls that gave no usable data."""
+
+
 @dataclass(frozen=True)
 class IngestReport:
     records_written: int
@@ -29,6 +36,7 @@ class ExportReport:
     location: str
 
 
+@reported
 def ingest(
     captured: DataFrame,
     source: str,
@@ -36,36 +44,41 @@ def ingest(
     *,
     quarantine: Table | None = None,
     skip_landed: bool = False,
+    strict: bool = False,
 ) -> IngestReport:
     """Add the envelopes of one exchange's responses to its hour folders.
 
-    Failed responses are counted, and kept in ``quarantine`` if there is one. With
-    ``skip_landed`` only what the landing zone lacks is written, so a repeated run adds nothing.
+    Failed responses are counted, and kept in ``quarantine`` if there is one. A ``strict`` run
+    lands nothing and fails if any poll was aborted. With ``skip_landed`` only what the landing
+    zone lacks is written, so a repeated run adds nothing.
     """
     location = landing.source_folder(landing_zone, source)
-    spark = captured.sparkSession
     with cached(responses.decode(captured.where(F.col("source") == source))) as decoded:
         envelopes = responses.envelopes(decoded, source)
-        if skip_landed and files.exists(spark, location):
-            envelopes = _not_yet_landed(spark, envelopes, location)
-        written = landing.write_envelopes(envelopes, location, by_hour=True)
-
-        failures = responses.failures(decoded)
-        effect = F.col("effect")
-        faults = failures.agg(
-            F.count("*").alias("failed"),
-            F.count_if(effect == responses.SKIPPED).alias("skipped"),
-            F.count_distinct(F.when(effect == responses.ABORTED, F.col("poll_id"))).alias("aborted"),
+        found = decoded.agg(
+            F.count("reason").alias("failed"),
+            F.count_if(F.col("effect") == responses.SKIPPED).alias("skipped"),
+            responses.aborted_polls().alias("aborted"),
             F.min("fetched_at").alias("since"),
         ).first()
-        if quarantine is not None and faults.failed:
-            quarantine.insert_new(failures, ["response_id"], faults.since)
-    return IngestReport(written, location, faults.failed, faults.skipped, faults.aborted)
+        if found.failed and quarantine is not None:
+            quarantine.insert_new(responses.failures(decoded), ["response_id"], found.since)
+        if found.aborted and strict:
+            raise AbortedPollsError(f"{found.aborted} polls of {source} were aborted")
+
+        if skip_landed and found.since and files.exists(captured.sparkSession, location):
+            envelopes = _not_yet_landed(envelopes, landing_zone, source, found.since)
+        written = landing.write_envelopes(envelopes, location, by_hour=True)
+    return IngestReport(written, location, found.failed, found.skipped, found.aborted)
 
 
-def _not_yet_landed(spark: SparkSession, envelopes: DataFrame, location: str) -> DataFrame:
-    """The envelopes less those in ``location``, copy by copy."""
-    lines = landing.read_lines(spark, location, folder="")
+def _not_yet_landed(
+    envelopes: DataFrame, landing_zone: str, source: str, since: datetime
+) -> DataFrame:
+    """The envelopes less those already landed, copy by copy. Earlier hours are not opened."""
+    folder = f"{landing.RAW_FOLDER}/{source}"
+    lines = landing.read_lines(envelopes.sparkSession, landing_zone, folder)
+    lines = lines.where(F.col("file_name") >= landing.hour_folder(F.lit(source), moment(since)))
     landed = landing_files.accepted_lines(landing_files.parse_lines(lines))
     # Landed numbers were spelled, read and spelled again; the new ones must match that.
     as_landed = F.to_json(F.parse_json(F.to_json("payload")))
@@ -76,6 +89,7 @@ def _not_yet_landed(spark: SparkSession, envelopes: DataFrame, location: str) ->
     )
 
 
+@reported
 def export_listed(
     captured: DataFrame,
     folder: str | None,

@@ -1,4 +1,4 @@
-"""The two jobs that change stored prices. Both rewrite whole days and switch over at the end."""
+"""The jobs that change stored rows. All rewrite whole days and switch over at the end."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import day_of, moment
+from spreadwatch.jobs.reports import reported
 from spreadwatch.plans import revisions
 from spreadwatch.plans.closes import unique_rows
 from spreadwatch.schemas import PRICE_KEY
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.scratch import cached, materialize
-from spreadwatch.sources.tables import time_extent
+from spreadwatch.sources.tables import Table, time_extent
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class UpsertReport:
     rows_updated: int
 
 
+@reported
 def compact_prices(lake: Lake, days: Collection[date] | None = None) -> CompactReport:
     """Rewrite some days, by default all, with one row per key and in evenly sized files."""
     stored = lake.prices.read(days=days)
@@ -38,6 +40,12 @@ def compact_prices(lake: Lake, days: Collection[date] | None = None) -> CompactR
     return CompactReport(kept, before - kept)
 
 
+@reported
+def merge_files(table: Table, days: Collection[date] | None = None) -> CompactReport:
+    """Rewrite some days of any table, by default all, in evenly sized files. No row changes."""
+    return CompactReport(table.rewrite(table.read(days=days)), 0)
+
+
 def find_candle_changes(lake: Lake, pending: DataFrame) -> DataFrame:
     """The candles of the ``pending`` raw rows that are new, or newer than the stored ones."""
     with cached(revisions.latest_candles(pending)) as candles:
@@ -46,6 +54,7 @@ def find_candle_changes(lake: Lake, pending: DataFrame) -> DataFrame:
         return materialize(revisions.candle_changes(candles, stored), "candle-changes")
 
 
+@reported
 def apply_candle_changes(lake: Lake, changes: DataFrame, as_of: datetime) -> UpsertReport:
     """Store what ``find_candle_changes`` found. Only days with an update are rewritten.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import moment
+from spreadwatch.jobs.reports import reported
 from spreadwatch.plans import monitor
 from spreadwatch.schemas import TIME
 from spreadwatch.session import run_together
@@ -53,6 +54,7 @@ def panels(lake: Lake, as_of: datetime) -> dict[str, DataFrame]:
     }
 
 
+@reported
 def publish(lake: Lake, folder: str, as_of: datetime) -> PublishReport:
     """Write each panel as a table, then a manifest with their sizes and newest times."""
     spark = lake.spark

@@ -12,6 +12,7 @@ from spreadwatch.jobs.detect import detect
 from spreadwatch.jobs.flatten import BY_CONTENT, flatten
 from spreadwatch.jobs.ingest import ingest
 from spreadwatch.jobs.load import load_files
+from spreadwatch.jobs.reports import reported
 from spreadwatch.plans.pairs import SpreadRule
 from spreadwatch.schemas import FAILED_RESPONSES
 from spreadwatch.sources.lake import Lake
@@ -25,6 +26,7 @@ class RebuildReport:
     opportunity_rows: int
 
 
+@reported
 def rebuild(
     lake: Lake,
     captured: DataFrame,

@@ -1,9 +1,10 @@
 """How likely is each price a feed error?
 
-A price has two witnesses: its neighbours in its own series, and the same coin on the other
-exchange. For each series the model learns, with medians so that errors do not spoil it, how
-far a price usually is from either. A real jump is confirmed by the other exchange and a
-lasting spread by the neighbours, so a price is judged by the witness that speaks best for it.
+A price has two witnesses: its neighbours in its own series, and its coin's price on the other
+exchange in the same minute. For each series the model learns, with quartiles so that errors do
+not spoil it, how far a price usually is from either. A real jump is confirmed by the other
+exchange and a lasting spread by the neighbours, so a price is judged by the witness that
+speaks best for it.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.exchanges import CANDLE_EXCHANGE, TICKER_EXCHANGE
+from spreadwatch.exchanges import CANDLE_EXCHANGE, DOLLAR_SUFFIX, TICKER_EXCHANGE
 from spreadwatch.functions.spreads import log_ratio
 from spreadwatch.functions.statistics import QUANTILE_ACCURACY
-from spreadwatch.functions.symbols import dollar_coin, is_ticker
-from spreadwatch.functions.times import floor_time
-from spreadwatch.plans.closes import POLL_SECONDS, SERIES, closes, period_closes
+from spreadwatch.functions.symbols import is_ticker
+from spreadwatch.functions.times import MINUTE, floor_time
+from spreadwatch.plans.closes import SERIES, period_closes
 from spreadwatch.plans.price_series import with_neighbour_median
 from spreadwatch.schemas import PRICE_KEY
 from spreadwatch.sources.scratch import materialize
@@ -42,25 +43,21 @@ _T4_QUARTILE_RANGE = 1.4814
 
 def deviations(prices: DataFrame) -> DataFrame:
     """Each distinct price with its log distance from both witnesses; null where one is missing."""
-    usual = with_neighbour_median(closes(prices)).drop("close_price")
-    other_side = period_closes(prices, POLL_SECONDS).select(
+    other_exchange = F.when(is_ticker(), CANDLE_EXCHANGE).otherwise(TICKER_EXCHANGE)
+    other_suffix = F.when(is_ticker(), DOLLAR_SUFFIX[CANDLE_EXCHANGE]).otherwise(
+        DOLLAR_SUFFIX[TICKER_EXCHANGE]
+    )
+    testimony = period_closes(prices, MINUTE).select(
         "period_start",
-        "base_symbol",
-        F.when(is_ticker(), CANDLE_EXCHANGE).otherwise(TICKER_EXCHANGE).alias("exchange"),
+        F.concat("base_symbol", other_suffix).alias("symbol"),
+        other_exchange.alias("exchange"),
         F.col("close_price").alias("other_price"),
     )
-    # Markets without a dollar coin get a key that spreads like the others but matches none.
-    placed = {
-        "base_symbol": F.coalesce(dollar_coin(), F.concat(F.lit("\0"), "symbol")),
-        "period_start": floor_time("event_ts", POLL_SECONDS),
-    }
     close = F.col("close_price")
     return (
-        prices.select(*PRICE_KEY, close)
-        .distinct()
-        .join(usual, list(PRICE_KEY), "left")
-        .withColumns(placed)
-        .join(other_side, ["period_start", "base_symbol", "exchange"], "left")
+        with_neighbour_median(prices.select(*PRICE_KEY, close).distinct())
+        .withColumn("period_start", floor_time("event_ts", MINUTE))
+        .join(testimony, ["period_start", *SERIES], "left")
         .select(
             *PRICE_KEY,
             close,
@@ -118,4 +115,4 @@ def score(measured: DataFrame, profiles: DataFrame) -> DataFrame:
 def score_history(prices: DataFrame) -> DataFrame:
     """Learn the profiles from ``prices`` and score each distinct price by them."""
     measured = materialize(deviations(prices), "deviations")
-    return score(measured, learn_profiles(measured))
+    return score(measured, materialize(learn_profiles(measured), "price-profiles"))

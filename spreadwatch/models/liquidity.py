@@ -32,7 +32,7 @@ def product_features(prices: DataFrame) -> DataFrame:
 
 
 def _standard_scores(products: DataFrame) -> list[Column]:
-    """Each feature scaled to mean 0 and variance 1. A constant one tells nothing and is left out."""
+    """Each feature scaled to mean 0 and variance 1; a constant one is left out."""
     moments = products.agg(*(F.array(F.avg(n), F.stddev_pop(n)) for n in FEATURES)).first()
     return [
         (F.col(name) - mean) / deviation

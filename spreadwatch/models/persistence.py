@@ -17,8 +17,8 @@ from spreadwatch.functions import spreads
 from spreadwatch.functions.spreads import DEFAULT_THRESHOLD_PCT, Percent
 from spreadwatch.functions.times import HOUR, moment
 from spreadwatch.models import linear
-from spreadwatch.operators.series import trailing_sums
-from spreadwatch.plans.closes import POLL_SECONDS, poll_slots, shifted
+from spreadwatch.operators.series import look_back, trailing_sums
+from spreadwatch.plans.closes import POLL_SECONDS, poll_slots
 from spreadwatch.sources.scratch import materialize
 
 FEATURES = ("size", "size_squared", "is_wide", "wide_share", "usual_size", "usual_lean")
@@ -59,7 +59,8 @@ def examples(prices: DataFrame, threshold_pct: Percent = DEFAULT_THRESHOLD_PCT)
         compressed(F.col("size_sum") / slots).alias("usual_size"),
         compressed(F.col("gap_sum") / slots).alias("usual_lean"),
     )
-    return described.join(shifted(current, key, -_SLOT, label="is_wide"), key, "left")
+    outcome = {"label": F.col("is_wide")}
+    return look_back(described, ["base_symbol"], "slot_start", outcome, -POLL_SECONDS)
 
 
 def train(labelled: DataFrame) -> PipelineModel:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import HOUR, MINUTE, floor_time, moment, seconds_between
 from spreadwatch.models import linear
-from spreadwatch.operators.series import trailing_sums
-from spreadwatch.plans.closes import candle_returns, shifted
+from spreadwatch.operators.series import look_back, trailing_sums
+from spreadwatch.plans.closes import candle_returns
 from spreadwatch.sources.scratch import materialize
 
 FEATURES = ("last_period", "last_minutes", "typical_move", "last_hours")
@@ -38,16 +38,15 @@ def examples(prices: DataFrame) -> DataFrame:
 
     A period's volatility is the mean absolute return of its candles.
     """
-    key = ["period_start", "symbol"]
     move = F.abs("log_return")
     recency = seconds_between("period_start", "event_ts").cast("double") + MINUTE
     periods = (
         candle_returns(prices)
         .withColumn("period_start", floor_time("event_ts", PERIOD_SECONDS))
-        .groupBy(*key)
+        .groupBy("symbol", "period_start")
         .agg(
             F.count("*").alias("returns"),
-            F.avg(move).alias("actual"),
+            F.avg(move).alias("volatility"),
             (F.sum(move * recency) / F.sum(recency)).alias("recent"),
             F.avg(F.sqrt(move)).alias("root"),
         )
@@ -55,17 +54,17 @@ def examples(prices: DataFrame) -> DataFrame:
     )
     # Averaging square roots keeps a single spike from passing for a volatile spell.
     terms = {"periods": F.lit(1), "root_sum": F.col("root")}
-    described = trailing_sums(periods, ["symbol"], "period_start", terms, 2 * HOUR).withColumns(
-        {
-            "last_period": _log(F.col("actual")),
-            "last_minutes": _log(F.col("recent")),
-            "typical_move": _log(F.col("root") ** 2),
-            "last_hours": _log((F.col("root_sum") / F.col("periods")) ** 2),
-        }
+    described = trailing_sums(periods, ["symbol"], "period_start", terms, 2 * HOUR).select(
+        "symbol",
+        (F.col("period_start") + timedelta(seconds=PERIOD_SECONDS)).alias("period_start"),
+        F.col("volatility").alias("previous"),
+        _log(F.col("volatility")).alias("last_period"),
+        _log(F.col("recent")).alias("last_minutes"),
+        _log(F.col("root") ** 2).alias("typical_move"),
+        _log((F.col("root_sum") / F.col("periods")) ** 2).alias("last_hours"),
     )
-    carried = {"previous": "actual", **{name: name for name in FEATURES}}
-    known_before = shifted(described, key, timedelta(seconds=PERIOD_SECONDS), **carried)
-    return known_before.join(periods.select(*key, "actual"), key, "left")
+    outcome = {"actual": F.col("previous")}
+    return look_back(described, ["symbol"], "period_start", outcome, -PERIOD_SECONDS)
 
 
 def train(measured: DataFrame) -> PipelineModel:

@@ -9,24 +9,54 @@ block size. Series and time columns must not be null.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadwatch.functions.times import HOUR, seconds_between, slot, slot_start
+from spreadwatch.functions.times import HOUR, epoch_micros, slot
 
 BLOCK_SECONDS = HOUR
 
-_BLOCK = "_block"
+BLOCK = "_block"
 
-# Weights inside a block of a decayed average stay below two to this power.
-_HALF_LIVES_PER_BLOCK = 6
 
-# After this many half-lives a value is lost in the rounding of one 28 digits smaller.
-_HALF_LIVES_REMEMBERED = 156
+def in_blocks(rows: DataFrame, series: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """Add the block, and make it plain to the optimizer that no key is null.
+
+    Otherwise it adds null checks to one side of the seam join only. The sides then differ, and
+    each computes the input anew instead of sharing one shuffle.
+    """
+    keyed = reduce(DataFrame.where, (F.col(name).isNotNull() for name in series), rows)
+    return keyed.withColumn(BLOCK, F.coalesce(slot(time, seconds), F.lit(0)))
+
+
+def look_back(
+    rows: DataFrame,
+    series: Sequence[str],
+    time: str,
+    values: Mapping[str, Column],
+    seconds: int,
+    *,
+    block_seconds: int = BLOCK_SECONDS,
+) -> DataFrame:
+    """Add ``values`` as of the row exactly ``seconds`` earlier, or later if that is negative.
+
+    They are null without such a row. Times must be distinct within a series. A row that is
+    wanted across a seam is simply sent to both blocks.
+    """
+    micros = -seconds * 1_000_000
+    wanted_in = slot(F.col(time) + timedelta(seconds=seconds), block_seconds)
+    that_row = Window.partitionBy(*series, BLOCK).orderBy("_micros").rangeBetween(micros, micros)
+    return (
+        rows.withColumns({"_own": slot(time, block_seconds), "_micros": epoch_micros(time)})
+        .withColumn(BLOCK, F.explode(F.array_distinct(F.array("_own", wanted_in))))
+        .withColumns({name: F.first(value).over(that_row) for name, value in values.items()})
+        .where(F.col(BLOCK) == F.col("_own"))
+        .drop(BLOCK, "_own", "_micros")
+    )
 
 
 def carry(
@@ -45,15 +75,15 @@ def carry(
     or ``lead``. Rows that have the same value non-null must differ in ``time``.
     """
     direction, nearest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
-    block = [*series, _BLOCK]
+    block = [*series, BLOCK]
     passed = (Window.unboundedPreceding, -1)
     passed_rows = Window.partitionBy(*block).orderBy(direction(time), *tie_break)
-    passed_blocks = Window.partitionBy(*series).orderBy(direction(_BLOCK))
+    passed_blocks = Window.partitionBy(*series).orderBy(direction(BLOCK))
 
     def last_seen(name: str, window) -> Column:
         return F.last(name, ignorenulls=True).over(window.rowsBetween(*passed))
 
-    blocked = rows.withColumns({_BLOCK: slot(time, block_seconds), **values})
+    blocked = in_blocks(rows, series, time, block_seconds).withColumns(dict(values))
     handed_on = blocked.groupBy(*block).agg(
         *(nearest(n, F.when(F.col(n).isNotNull(), F.col(time))).alias(n) for n in values)
     )
@@ -64,7 +94,7 @@ def carry(
         blocked.withColumns({name: last_seen(name, passed_rows) for name in values})
         .join(inherited, block)
         .withColumns({name: F.coalesce(name, f"_seam.{name}") for name in values})
-        .drop(_BLOCK, "_seam")
+        .drop(BLOCK, "_seam")
     )
 
 
@@ -79,11 +109,11 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``neighbours``: the values of up to ``reach`` rows before and after each row.
 
-    Times must be distinct within a series, and values not null.
+    Rows with the same time must differ in value, which then orders them. Values cannot be null.
     """
-    block = [*series, _BLOCK]
-    in_block = Window.partitionBy(*block).orderBy(time)
-    in_series = Window.partitionBy(*series).orderBy(_BLOCK)
+    block = [*series, BLOCK]
+    in_block = Window.partitionBy(*block).orderBy(time, value)
+    in_series = Window.partitionBy(*series).orderBy(BLOCK)
 
     def head(values: Column) -> Column:
         return F.slice(values, 1, reach)
@@ -91,18 +121,19 @@ def with_neighbours(
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - reach + 1, F.lit(1)), reach)
 
-    local = rows.withColumn(_BLOCK, slot(time, block_seconds)).withColumns(
+    local = in_blocks(rows, series, time, block_seconds).withColumns(
         {
             "_before": F.collect_list(value).over(in_block.rowsBetween(-reach, -1)),
             "_after": F.collect_list(value).over(in_block.rowsBetween(1, reach)),
         }
     )
+    is_first, is_last = F.size("_before") == 0, F.size("_after") == 0
     ends = (
-        local.where((F.size("_before") == 0) | (F.size("_after") == 0))
+        local.where(is_first | is_last)
         .groupBy(*block)
         .agg(
-            F.min_by(F.concat(F.array(value), "_after"), time).alias("_head"),
-            F.max_by(F.concat("_before", F.array(value)), time).alias("_tail"),
+            F.max(F.when(is_first, F.concat(F.array(value), "_after"))).alias("_head"),
+            F.max(F.when(is_last, F.concat("_before", F.array(value)))).alias("_tail"),
         )
     )
     # Every block has a row, so ``reach`` blocks to either side hold enough values.
@@ -130,7 +161,7 @@ def trailing_sums(
     echoed = rows.withColumns(dict(values)).withColumn("_echo", F.explode(F.lit([False, True])))
     echo = F.col("_echo")
     heard_at = F.when(echo, F.col(time) + timedelta(seconds=seconds)).otherwise(F.col(time))
-    block = Window.partitionBy(*series, _BLOCK)
+    block = Window.partitionBy(*series, BLOCK)
 
     def total(name: str) -> Column:
         own = F.sum(F.when(~echo, F.col(name))).over(block.orderBy(F.asc("_heard_at")))
@@ -142,86 +173,12 @@ def trailing_sums(
 
     return (
         echoed.withColumn("_heard_at", heard_at)
-        .withColumn(_BLOCK, slot("_heard_at", seconds))
+        .withColumn(BLOCK, slot("_heard_at", seconds))
         .withColumns({name: total(name) for name in values})
         .where(~echo)
         .withColumns({name: add(F.col(name)) for name in values})
-        .drop("_echo", "_heard_at", _BLOCK)
-    )
-
-
-def decayed_average(
-    rows: DataFrame,
-    series: Sequence[str],
-    time: str,
-    value: str,
-    half_life_seconds: int,
-    name: str,
-) -> DataFrame:
-    """Add the average ``s = w * previous s + (1 - w) * value``, ``w`` halving with each half-life.
-
-    Unrolled, ``s`` is the sum of all earlier ``(1 - w) * value``, each decayed by its age. With
-    terms scaled to the start of their block that is a running sum, to which earlier blocks add
-    their decayed totals. Times must be distinct within a series.
-    """
-    block = [*series, _BLOCK]
-    block_seconds = half_life_seconds * _HALF_LIVES_PER_BLOCK
-    in_block = Window.partitionBy(*block).orderBy(time)
-    in_series = Window.partitionBy(*series).orderBy(_BLOCK)
-
-    def decay_exponent(start: Column, end: Column | str) -> Column:
-        return seconds_between(start, end).cast("double") * (math.log(2) / half_life_seconds)
-
-    def uptake(previous_time: Column, own_time: str) -> Column:
-        return -F.expm1(-decay_exponent(previous_time, own_time))
-
-    # The first row of a block has no term yet: its predecessor lies in another block.
-    terms = (
-        rows.withColumns({_BLOCK: slot(time, block_seconds), "_x": F.col(value).cast("double")})
-        .withColumn("_scale", F.exp(decay_exponent(slot_start(_BLOCK, block_seconds), time)))
-        .withColumn("_scaled", F.col("_x") * F.col("_scale"))
-        .withColumn("_term", uptake(F.lag(time).over(in_block), time) * F.col("_scaled"))
-    )
-    blocks = terms.groupBy(*block).agg(
-        F.min(time).alias("_first_at"),
-        F.max(time).alias("_last_at"),
-        F.min_by("_scaled", time).alias("_scaled"),
-        F.coalesce(F.sum("_term"), F.lit(0.0)).alias("_rest"),
-        F.min("_x").alias("_low"),
-        F.max("_x").alias("_high"),
-    )
-    first_uptake = F.coalesce(uptake(F.lag("_last_at").over(in_series), "_first_at"), F.lit(1.0))
-    remembered = F.collect_list(
-        F.struct(_BLOCK, (F.col("_first") + F.col("_rest")).alias("total"))
-    ).over(in_series.rangeBetween(-_HALF_LIVES_REMEMBERED // _HALF_LIVES_PER_BLOCK - 1, -1))
-
-    def add_decayed(so_far: Column, past: Column) -> Column:
-        half_lives = (F.col(_BLOCK) - past[_BLOCK]) * _HALF_LIVES_PER_BLOCK
-        return so_far + past["total"] * F.pow(0.5, half_lives)
-
-    earlier_blocks = in_series.rowsBetween(Window.unboundedPreceding, -1)
-    seams = (
-        blocks.withColumn("_first", first_uptake * F.col("_scaled"))
-        .withColumn("_remembered", remembered)
-        .select(
-            *block,
-            F.aggregate("_remembered", F.col("_first"), add_decayed).alias("_opening"),
-            F.min("_low").over(earlier_blocks).alias("_earlier_low"),
-            F.max("_high").over(earlier_blocks).alias("_earlier_high"),
-        )
-    )
-    running = terms.withColumns(
-        {
-            "_sum": F.coalesce(F.sum("_term").over(in_block), F.lit(0.0)),
-            "_low": F.min("_x").over(in_block),
-            "_high": F.max("_x").over(in_block),
-        }
+        .drop("_echo", "_heard_at", BLOCK)
     )
-    # Rounding must not push an average outside the values it was taken over.
-    average = (F.col("_opening") + F.col("_sum")) / F.col("_scale")
-    lowest, highest = F.least("_low", "_earlier_low"), F.greatest("_high", "_earlier_high")
-    bounded = F.greatest(lowest, F.least(highest, average))
-    return running.join(seams, block).select(*rows.columns, bounded.alias(name))
 
 
 def merge_spans(

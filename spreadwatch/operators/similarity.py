@@ -57,7 +57,7 @@ def _project(coordinates: Column, weights: Column) -> Column:
 
 
 def _sign(projections: Column, bands: np.ndarray) -> Column:
-    """The signature as ``words``, and one of its ``buckets`` per row of bit numbers in ``bands``."""
+    """The signature as ``words``, and its ``buckets``: one per row of bits in ``bands``."""
 
     @F.pandas_udf("words array<bigint>, buckets array<bigint>")
     def sign(vectors: pd.Series) -> pd.DataFrame:
@@ -101,7 +101,8 @@ def _candidates(sketches: DataFrame, min_similarity: float) -> DataFrame:
 
     signature = _sign(F.col("projections"), _bands(sketches.count(), agreement))
     signed = materialize(sketches.select("item", signature.alias("signature")), "signatures")
-    entries = signed.select("item", "signature.words", F.explode("signature.buckets").alias("bucket"))
+    bucket = F.explode("signature.buckets").alias("bucket")
+    entries = signed.select("item", "signature.words", bucket)
     shared_buckets = (
         entries.groupBy("bucket")
         .count()

@@ -7,7 +7,6 @@ first fetched positive close of each key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from spreadwatch.functions.spreads import clipped, log_ratio
 from spreadwatch.functions.symbols import dollar_coin, is_candle, is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
 from spreadwatch.operators.dedup import first_per_key
+from spreadwatch.operators.series import look_back
 from spreadwatch.schemas import PRICE_KEY, PRICES
 
 # A series is the prices of one symbol on one exchange.
@@ -68,28 +68,20 @@ def period_closes(prices: DataFrame, seconds: int) -> DataFrame:
     return latest.select(*key, "event_ts", "close_price")
 
 
-def shifted(rows: DataFrame, key: Sequence[str], step: timedelta, **renamed: str) -> DataFrame:
-    """Some columns under new names, with the time (the first of ``key``) moved by ``step``.
-
-    Joining the result back on ``key`` looks up the row exactly ``step`` earlier. Unlike a
-    window, that spreads a busy series over all tasks.
-    """
-    time, *rest = key
-    values = (F.col(old).alias(new) for new, old in renamed.items())
-    return rows.select((F.col(time) + step).alias(time), *rest, *values)
-
-
-def log_returns(rows: DataFrame, key: Sequence[str], step: timedelta) -> DataFrame:
-    """The limited ``log_return`` of each close over the close exactly ``step`` earlier."""
-    change = clipped(log_ratio(F.col("close_price"), F.col("earlier")), RETURN_LIMIT)
-    paired = rows.join(shifted(rows, key, step, earlier="close_price"), list(key))
-    return paired.select(*key, change.alias("log_return"))
+def log_returns(rows: DataFrame, series: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """The limited ``log_return`` of each close that has another exactly ``seconds`` earlier."""
+    close, earlier = F.col("close"), F.col("earlier")
+    numeric = rows.select(*series, time, F.col("close_price").cast("double").alias("close"))
+    return (
+        look_back(numeric, series, time, {"earlier": close}, seconds)
+        .where(earlier.isNotNull())
+        .select(*series, time, clipped(log_ratio(close, earlier), RETURN_LIMIT).alias("log_return"))
+    )
 
 
 def candle_returns(prices: DataFrame) -> DataFrame:
     """The return of each candle over the one directly before it."""
-    candles = closes(prices.where(is_candle()))
-    return log_returns(candles, PRICE_KEY, timedelta(seconds=CANDLE_SECONDS)).drop("exchange")
+    return log_returns(closes(prices.where(is_candle())), ["symbol"], "event_ts", CANDLE_SECONDS)
 
 
 def poll_slots(prices: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def best_conversions(prices: DataFrame, max_trades: int = 4) -> DataFrame:
     )
 
 
-def profitable_loops(prices: DataFrame, fee_pct: float = 0.0, min_gain_pct: float = 1e-9) -> DataFrame:
+def profitable_loops(
+    prices: DataFrame, fee_pct: float = 0.0, min_gain_pct: float = 1e-9
+) -> DataFrame:
     """Loops of trades at both exchanges' newest rates that end with more than they began.
 
     A graph has exponentially many loops, but all are combinations of a basis with at most one
@@ -107,7 +109,8 @@ def triangular_spreads(
 ) -> DataFrame:
     """The minutes in which ``A-USD`` differs from ``A-B`` times ``B-USD``."""
     candles = closes(prices.where(is_candle() & is_product()))
-    crosses = candles.where(product_quote() != DOLLAR).select(
+    in_dollars = F.col("symbol").endswith(f"-{DOLLAR}")
+    crosses = candles.where(~in_dollars).select(
         "event_ts",
         product_base().alias("base_symbol"),
         product_quote().alias("via_symbol"),
@@ -115,7 +118,7 @@ def triangular_spreads(
     )
 
     def dollar_leg(asset: str, price: str) -> DataFrame:
-        return candles.where(product_quote() == DOLLAR).select(
+        return candles.where(in_dollars).select(
             "event_ts", product_base().alias(asset), F.col("close_price").alias(price)
         )
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadwatch.exchanges import CANDLE_EXCHANGE, CANDLE_SECONDS, EXCHANGES, TICKER_EXCHANGE
@@ -20,7 +21,9 @@ from spreadwatch.functions.times import (
     slot,
     slot_start,
 )
+from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.operators.joins import asof_join
+from spreadwatch.operators.series import look_back
 from spreadwatch.plans.closes import (
     POLL_SECONDS,
     RETURN_LIMIT,
@@ -28,7 +31,6 @@ from spreadwatch.plans.closes import (
     log_returns,
     period_closes,
     poll_slots,
-    shifted,
 )
 from spreadwatch.plans.payloads import quotes
 
@@ -39,12 +41,11 @@ def asof_spreads(prices: DataFrame) -> DataFrame:
     tickers = dollar_closes(prices.where(is_ticker())).select(
         "base_symbol", "event_ts", F.col("close_price").alias("ticker_price")
     )
-    closed_candles = shifted(
-        dollar_closes(prices.where(is_candle())),
-        ["event_ts", "base_symbol"],
-        candle_length,
-        candle_ts="event_ts",
-        candle_price="close_price",
+    closed_candles = dollar_closes(prices.where(is_candle())).select(
+        "base_symbol",
+        (F.col("event_ts") + candle_length).alias("event_ts"),
+        F.col("event_ts").alias("candle_ts"),
+        F.col("close_price").alias("candle_price"),
     )
     age = seconds_between(F.col("candle_ts") + candle_length, "event_ts")
     spread = spreads.signed_spread_pct(F.col("ticker_price"), F.col("candle_price"))
@@ -53,18 +54,21 @@ def asof_spreads(prices: DataFrame) -> DataFrame:
     )
 
 
+def _with_candle(quoted: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each quote with the ``close_price`` of its coin's candle of the same minute."""
+    placed = {"base_symbol": dollar_coin(), "event_ts": floor_time("fetched_at", MINUTE)}
+    candles = dollar_closes(prices.where(is_candle())).drop("exchange")
+    return quoted.withColumns(placed).join(candles, ["event_ts", "base_symbol"])
+
+
 def executable_spreads(
     raw: DataFrame, prices: DataFrame, threshold_pct: Percent = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:
     """Quotes whose minute's candle closed far enough outside the bid and ask. Fees are ignored."""
-    quoted = quotes(raw).withColumns(
-        {"base_symbol": dollar_coin(), "event_ts": floor_time("fetched_at", MINUTE)}
-    )
-    candles = dollar_closes(prices.where(is_candle()))
     bid, ask, close = F.col("bid"), F.col("ask"), F.col("close_price")
     traded = F.when(close > ask, ask).when(close < bid, bid)
     return (
-        quoted.join(candles, ["event_ts", "base_symbol"])
+        _with_candle(quotes(raw), prices)
         .where(spreads.reaches(close, traded, threshold_pct))
         .select(
             "id",
@@ -79,6 +83,40 @@ def executable_spreads(
     )
 
 
+def fee_sensitivity(
+    raw: DataFrame, prices: DataFrame, fees_bps: Sequence[int] = (0, 1, 2, 5, 10, 25)
+) -> DataFrame:
+    """Per coin and fee, in basis points on each leg: the deals that still pay, and their profit.
+
+    A deal trades the quantity quoted at the ticker's best bid or ask against the candle's
+    close. A quote that was loaded twice is one deal.
+    """
+    bid, ask, close = F.col("bid"), F.col("ask"), F.col("close_price")
+
+    def deal(paid: Column, received: Column, size: str) -> Column:
+        return F.struct(paid.alias("paid"), received.alias("received"), F.col(size).alias("size"))
+
+    best = F.when(close > ask, deal(ask, close, "ask_quantity")).when(
+        close < bid, deal(close, bid, "bid_quantity")
+    )
+    paid, received, size = F.col("deal.paid"), F.col("deal.received"), F.col("deal.size")
+    fees = (received + paid) * F.col("fee_bps").cast("decimal(5,0)")
+    margin_bps = ((received - paid) * 10_000 - fees).cast("double")
+    return (
+        _with_candle(first_per_key(quotes(raw), ["fetched_at", "symbol"], ["id"]), prices)
+        .select("base_symbol", best.alias("deal"))
+        .where(size > 0)
+        .withColumn("fee_bps", F.explode(F.lit(list(fees_bps))))
+        .withColumn("profit", margin_bps / 10_000 * size.cast("double"))
+        .groupBy("base_symbol", "fee_bps")
+        .agg(
+            F.count("*").alias("deals"),
+            F.count_if(F.col("profit") > 0).alias("paying_deals"),
+            F.sum(F.greatest("profit", F.lit(0.0))).alias("profit_usd"),
+        )
+    )
+
+
 def minute_grid(prices: DataFrame, carry_minutes: int = 10) -> DataFrame:
     """Both exchanges' prices at whole minutes, each carried for less than ``carry_minutes``.
 
@@ -111,9 +149,7 @@ def lead_lag(prices: DataFrame, max_lag_minutes: int = 3, min_matches: int = 3)
     A peak at a positive lag means that the tickers move first.
     """
     returns = log_returns(
-        period_closes(prices, MINUTE),
-        ["period_start", "base_symbol", "exchange"],
-        timedelta(seconds=POLL_SECONDS),
+        period_closes(prices, MINUTE), ["base_symbol", "exchange"], "period_start", POLL_SECONDS
     ).withColumn("minute", slot("period_start", MINUTE))
     lags = F.sequence(F.lit(-max_lag_minutes), F.lit(max_lag_minutes))
     tickers = (
@@ -138,15 +174,15 @@ def lead_lag(prices: DataFrame, max_lag_minutes: int = 3, min_matches: int = 3)
 
 def spread_half_life(prices: DataFrame, min_samples: int = 5) -> DataFrame:
     """Per coin, how fast the gap between the exchanges decays: a first-order autoregression."""
-    key = ["slot_start", "base_symbol"]
     gap = spreads.clipped(spreads.log_ratio(F.col("price_a"), F.col("price_b")), RETURN_LIMIT)
-    gaps = poll_slots(prices).select(*key, gap.alias("gap"))
+    gaps = poll_slots(prices).select("base_symbol", "slot_start", gap.alias("gap"))
     slope = F.col("slope")
     half_life = F.when(
         (slope > 0) & (slope < 1), POLL_SECONDS / MINUTE * math.log(0.5) / F.log(slope)
     )
     return (
-        gaps.join(shifted(gaps, key, timedelta(seconds=POLL_SECONDS), earlier="gap"), key)
+        look_back(gaps, ["base_symbol"], "slot_start", {"earlier": F.col("gap")}, POLL_SECONDS)
+        .where(F.col("earlier").isNotNull())
         .groupBy("base_symbol")
         .agg(
             F.count("*").alias("samples"),

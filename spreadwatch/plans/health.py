@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadwatch.exchanges import CANDLES_PER_CALL
 from spreadwatch.functions.statistics import quantiles
 from spreadwatch.functions.symbols import coin, is_candle, is_ticker
 from spreadwatch.functions.times import (
@@ -18,8 +19,10 @@ from spreadwatch.functions.times import (
     floor_time,
     seconds_between,
     slot,
+    slot_start,
 )
 from spreadwatch.operators.series import carry
+from spreadwatch.plans.closes import SERIES, closes
 from spreadwatch.schemas import PRICE_KEY
 
 # A row that is stored this long after its time is late.
@@ -73,6 +76,52 @@ def candle_gaps(prices: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(prices: DataFrame, minutes_per_call: int = CANDLES_PER_CALL) -> DataFrame:
+    """The candle calls that would fill ``candle_gaps``, each with the minutes that it is made for.
+
+    Time is cut into periods as long as one answer. A long gap takes a call for each period
+    that it touches, and the short gaps of one period share theirs.
+    """
+    call_seconds = minutes_per_call * MINUTE
+    calls = F.sequence(slot("gap_start", call_seconds), slot("gap_end", call_seconds))
+    call, first, last = F.col("call"), F.col("first"), F.col("last")
+    part = {
+        "first": F.greatest(slot("gap_start", MINUTE), call * minutes_per_call),
+        "last": F.least(slot("gap_end", MINUTE), (call + 1) * minutes_per_call - 1),
+    }
+    return (
+        candle_gaps(prices)
+        .withColumn("call", F.explode(calls))
+        .withColumns(part)
+        .groupBy("symbol", "call")
+        .agg(
+            slot_start(F.min(first), MINUTE).alias("request_start"),
+            slot_start(F.max(last), MINUTE).alias("request_end"),
+            F.sum(last - first + 1).alias("missing_minutes"),
+        )
+        .drop("call")
+    )
+
+
+def frozen_spells(
+    prices: DataFrame, min_length: timedelta = timedelta(minutes=15), min_rows: int = 4
+) -> DataFrame:
+    """The spells in which a feed kept sending one and the same close.
+
+    A stuck feed looks alive, but shows a false spread as soon as the other exchange moves.
+    """
+    close, time = F.col("close_price"), F.col("event_ts")
+    compared = carry(closes(prices), SERIES, "event_ts", {"previous": close})
+    moved_at = F.when(~close.eqNullSafe(F.col("previous")), time)
+    return (
+        carry(compared, SERIES, "event_ts", {"last_move": moved_at})
+        .groupBy("exchange", "symbol", close, F.coalesce(moved_at, "last_move").alias("first_ts"))
+        .agg(F.max(time).alias("last_ts"), F.count("*").alias("price_rows"))
+        .where(F.col("price_rows") >= min_rows)
+        .where(F.col("last_ts") >= F.col("first_ts") + min_length)
+    )
+
+
 def symbol_coverage(prices: DataFrame) -> DataFrame:
     """Per symbol: its coin, its rows, and how many other symbols feed that coin on each side."""
     symbols = (

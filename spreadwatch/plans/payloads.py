@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.exchanges import EXCHANGES, PAYLOAD_FIELDS, TICKER_EXCHANGE
+from spreadwatch.functions.costly import computed_once
 from spreadwatch.functions.documents import (
-    computed_once,
     field_number,
     field_string,
     field_text,

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.functions import spreads, statistics
+from spreadwatch.functions.costly import computed_once
 from spreadwatch.functions.spreads import Percent
 from spreadwatch.functions.symbols import is_candle
 from spreadwatch.functions.times import DAY, HOUR, MINUTE, day_of, epoch_micros, floor_time, slot
+from spreadwatch.operators.decay import decayed_average
 from spreadwatch.operators.dedup import top_per_key
-from spreadwatch.operators.series import carry, decayed_average, trailing_sums, with_neighbours
+from spreadwatch.operators.series import carry, trailing_sums, with_neighbours
 from spreadwatch.operators.similarity import similar_pairs
 from spreadwatch.plans.closes import SERIES, candle_returns, closes, positive, unique_rows
 
@@ -67,14 +69,12 @@ def rolling_volatility(prices: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 
 def with_neighbour_median(rows: DataFrame, reach: int = 5, min_neighbours: int = 4) -> DataFrame:
-    """Add to clean closes the lower median of their neighbours; null where these are too few."""
+    """Add the lower median of each close's neighbours; null where these are too few."""
     count = F.size("neighbours")
-    median = F.get(F.sort_array("neighbours"), F.shiftright(count - 1, 1))
-    return (
-        with_neighbours(rows, SERIES, "event_ts", "close_price", reach)
-        .withColumn("neighbour_median", F.when(count >= min_neighbours, median))
-        .drop("neighbours")
-    )
+    middle = F.get(F.sort_array("neighbours"), F.shiftright(count - 1, 1))
+    median = {"neighbour_median": F.when(count >= min_neighbours, middle)}
+    surrounded = with_neighbours(rows, SERIES, "event_ts", "close_price", reach)
+    return computed_once(surrounded, median).drop("neighbours")
 
 
 def spikes(prices: DataFrame, limit_pct: Percent = 5) -> DataFrame:
@@ -108,8 +108,8 @@ def top_movers(prices: DataFrame, limit: int = 20) -> DataFrame:
         .where(F.col("closes") > 1)
         .withColumn("size", spreads.ratio_sort_key(spreads.price_gap(last, first), first))
     )
-    ranked = top_per_key(moves, ["exchange", "event_date"], [F.desc("size"), "symbol"], limit, "place")
-    return ranked.select(
+    largest_first = [F.desc("size"), "symbol"]
+    return top_per_key(moves, ["exchange", "event_date"], largest_first, limit, "place").select(
         "exchange",
         "event_date",
         "place",
@@ -146,7 +146,9 @@ def downsample(prices: DataFrame, seconds: int = 15 * MINUTE) -> DataFrame:
     )
 
 
-def market_beta(prices: DataFrame, leader: str = LEADING_PRODUCT, min_matches: int = 3) -> DataFrame:
+def market_beta(
+    prices: DataFrame, leader: str = LEADING_PRODUCT, min_matches: int = 3
+) -> DataFrame:
     """Per product, the regression of its minute returns on those of the ``leader``."""
     market = candle_returns(prices.where(F.col("symbol") == leader)).select(
         "event_ts", F.col("log_return").alias("market_return")

@@ -20,7 +20,7 @@ from spreadwatch.exchanges import (
     default_symbols,
 )
 from spreadwatch.functions.documents import field_string, member, with_document
-from spreadwatch.functions.times import compact_stamp
+from spreadwatch.functions.times import HOUR, compact_stamp, floor_time
 from spreadwatch.schemas import FAILED_RESPONSES
 from spreadwatch.sources.landing import FILE_SUFFIX, hour_folder
 
@@ -28,12 +28,18 @@ SKIPPED = "skipped"
 ABORTED = "aborted"
 
 _FIRST_ERROR_STATUS = 400
+_THROTTLED_STATUS = 429
 
 
 def _sent_by(exchange: str) -> Column:
     return F.col("source") == exchange
 
 
+def aborted_polls() -> Column:
+    """An aggregate: the number of polls among decoded responses that a fault aborted."""
+    return F.count_distinct(F.when(F.col("effect") == ABORTED, F.col("poll_id")))
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """The two exchanges' responses, with ``records`` in place of the body.
 
@@ -69,11 +75,11 @@ def ticker_envelopes(decoded: DataFrame) -> DataFrame:
 def candle_envelopes(decoded: DataFrame) -> DataFrame:
     """One envelope per candle of a poll that was not aborted, with its values named."""
     candles = decoded.where(_sent_by(CANDLE_EXCHANGE))
-    aborted_polls = candles.where(F.col("effect") == ABORTED).select("poll_id").distinct()
+    aborted = candles.where(F.col("effect") == ABORTED).select("poll_id").distinct()
     values = (member(F.col("candle"), at).alias(name) for at, name in enumerate(CANDLE_POSITIONS))
     payload = F.to_variant_object(F.struct("product_id", *values))
     return (
-        candles.join(aborted_polls, "poll_id", "left_anti")
+        candles.join(aborted, "poll_id", "left_anti")
         .withColumn("candle", F.explode("records"))
         .select("source", "fetched_at", payload.alias("payload"))
     )
@@ -127,3 +133,15 @@ def receipts(decoded: DataFrame) -> DataFrame:
         "skipped_responses",
         F.when(succeeded, location).alias("location"),
     )
+
+
+def collector_health(decoded: DataFrame) -> DataFrame:
+    """Per exchange and hour: polls, calls, how many went wrong, and the records received."""
+    return decoded.groupBy("source", floor_time("fetched_at", HOUR).alias("hour_start")).agg(
+        F.count_distinct("poll_id").alias("polls"),
+        aborted_polls().alias("aborted_polls"),
+        F.count("*").alias("calls"),
+        F.count("reason").alias("failed_calls"),
+        F.count_if(F.col("status") == _THROTTLED_STATUS).alias("throttled_calls"),
+        F.coalesce(F.sum(F.array_size("records")), F.lit(0)).alias("records_received"),
+    )

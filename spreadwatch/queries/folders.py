@@ -22,7 +22,7 @@ def stored(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def sandbox(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake in the shared scratch folder that starts as the folder's tables, without a copy."""
+    """A new lake in the shared scratch folder that starts as the folder's tables."""
     return Lake(spark, scratch_folder(spark, "lake"), stored(spark, data_dir))
 
 

@@ -18,6 +18,16 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.candle_gaps(stored(spark, data_dir).prices.read())
 
 
+def candle_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle calls, of at most 300 minutes each, that would fill all gaps."""
+    return health.refetch_plan(stored(spark, data_dir).prices.read())
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of a quarter hour or more in which a feed kept repeating one close."""
+    return health.frozen_spells(stored(spark, data_dir).prices.read())
+
+
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how much polls overlap and how often a first close was revised."""
     return revisions.revision_summary(stored(spark, data_dir).raw.read())

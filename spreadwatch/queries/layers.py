@@ -32,7 +32,8 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that cannot become prices, each with its reason."""
     lake = sandbox(spark, data_dir)
     quarantine = lake.table(REJECTED_PAYLOADS)
-    quarantine.insert_new(payloads.rejected_payloads(payloads.parse_payloads(lake.raw.read())), ["id"])
+    parsed = payloads.parse_payloads(lake.raw.read())
+    quarantine.insert_new(payloads.rejected_payloads(parsed), ["id"])
     return quarantine.read().select("id", "source", "s3_file_name", "reason")
 
 

@@ -19,7 +19,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price with a time-decayed average of its series, as a fair price to judge it by."""
+    """Each price with a time-decayed average of its series, as a fair price to compare it with."""
     return price_series.smoothed(stored(spark, data_dir).prices.read())
 
 

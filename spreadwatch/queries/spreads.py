@@ -55,6 +55,12 @@ def executable_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_exchange.executable_spreads(lake.raw.read(), lake.prices.read())
 
 
+def fee_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and level of fees, how many quoted spreads still pay, and how much."""
+    lake = stored(spark, data_dir)
+    return cross_exchange.fee_sensitivity(lake.raw.read(), lake.prices.read())
+
+
 def minute_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exchanges' prices on one minute grid, carried forward for at most ten minutes."""
     return cross_exchange.minute_grid(stored(spark, data_dir).prices.read())

@@ -1,0 +1,4 @@
+SELECT 'raw/' || source || strftime(fetched_at, '/year=%Y/month=%m/day=%d/hour=%H') AS folder,
+       source, count(*) AS raw_rows, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM landed_records GROUP BY ALL

@@ -6,10 +6,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spreadwatch.exchanges import EXCHANGES
+from spreadwatch.jobs.ingest import ingest
 from spreadwatch.queries.folders import DEFAULT_AS_OF, empty_lake, sandbox, stored
-from spreadwatch.schemas import FILE_EVENTS, LANDING_LINES, LOADED_FILES
+from spreadwatch.schemas import FILE_EVENTS, LANDING_LINES, LOADED_FILES, RESPONSES
 from spreadwatch.sources.changelog import Changelog
+from spreadwatch.sources.landing import folder_of
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
 from spreadwatch.streaming.replay import replay
 
@@ -31,6 +35,26 @@ def stream_file_ingest(
     return lake.table(LOADED_FILES).read().drop("last_id", "loaded_at")
 
 
+def stream_folder_ingest(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Land each exchange's responses in a watched zone; return the raw rows per hour folder."""
+    captured, lake = stored(spark, data_dir).table(RESPONSES).read(), empty_lake(spark)
+    zone = f"{lake.root}/landing"
+    for source in EXCHANGES:
+        ingest(captured, source, zone)
+        raw_layer.start_folder_ingest(zone, lake, clock=lambda: as_of).awaitTermination()
+    return (
+        lake.raw.read()
+        .groupBy(folder_of("s3_file_name").alias("folder"), "source")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+
+
 def stream_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row as a consumer receives it: exactly once, and routed by its source."""
     lake = sandbox(spark, data_dir)

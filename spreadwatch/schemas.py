@@ -57,6 +57,9 @@ RESPONSES = TableSpec(
     },
 )
 
+# One line of a landed file. The time is ISO text, and the payload any JSON value.
+ENVELOPE = {"source": "string", "fetched_at": "string", "payload": "variant"}
+
 LANDING_LINES = TableSpec(
     "landing_lines", {"file_name": "string", "line_no": "bigint", "line": "string"}
 )
@@ -90,6 +93,8 @@ LOADED_FILES = TableSpec(
         "last_id": "bigint",
         "loaded_at": TIME,
     },
+    dated_by="loaded_at",
+    day_column="load_date",
 )
 
 PRICES = TableSpec(

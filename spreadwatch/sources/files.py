@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Row groups of this size let a file be read by several tasks and be skipped in parts by time.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

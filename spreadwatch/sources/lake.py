@@ -29,8 +29,8 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{spec.name}"
-        seed = self.parent.table(spec) if self.parent else Export(self.spark, spec, f"{path}.parquet")
-        return Table(self.spark, spec, path, seed)
+        export = Export(self.spark, spec, f"{path}.parquet")
+        return Table(self.spark, spec, path, self.parent.table(spec) if self.parent else export)
 
     @property
     def raw(self) -> Table:

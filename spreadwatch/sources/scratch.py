@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadwatch.sources.files import PARQUET_OPTIONS
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That cuts the lineage, computes the rows once, and tells the optimizer their true size.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

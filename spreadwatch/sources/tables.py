@@ -195,7 +195,8 @@ class Table:
         else:
             rows = rows.hint("rebalance")
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.options(**files.PARQUET_OPTIONS).parquet(
             folder, mode="append", partitionBy=spec.day_column if spec.dated_by else None
         )
         return written.get["rows"]

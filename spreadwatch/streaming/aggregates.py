@@ -74,7 +74,9 @@ SPREAD_WINDOWS = TableSpec(
 )
 
 
-def start_spread_board(prices: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_spread_board(
+    prices: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Keep each coin's newest price on both exchanges; a late, older price changes nothing."""
     newest_first = F.struct(
         (-epoch_micros("event_ts")).alias("age"),

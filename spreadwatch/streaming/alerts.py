@@ -1,16 +1,17 @@
 """Turn detections into alerts, with a quiet period per coin after each.
 
 Whether a detection alerts depends on the alert before it, which no built-in operator can say.
-The pandas steps are closures, so executors do not need this package on their path.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,9 @@ from spreadwatch.schemas import PERCENT, TIME, TableSpec
 from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming.sinks import append_to
 
+# The pandas steps travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPREAD_ALERTS = TableSpec(
     "spread_alerts",
     {
@@ -37,6 +41,39 @@ _DETECTIONS = "base_symbol string, micros bigint, id bigint, millionths bigint,
 _STATE = "quiet_until bigint, suppressed bigint"
 
 
+def _fold(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """One row per coin and run, in time order: that with the lowest id, counting them all."""
+    run = ["base_symbol", "micros"]
+    rows = pd.concat(frames, ignore_index=True).sort_values(["micros", "id"])
+    if not rows["micros"].is_unique:
+        rows["detections"] = rows.groupby(run, sort=False)["detections"].transform("sum")
+        rows = rows.drop_duplicates(run)
+    return rows
+
+
+def _fold_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if folded := [_fold([frame]) for frame in frames]:
+        yield _fold(folded)
+
+
+def _raise_alerts(
+    frames: Iterator[pd.DataFrame], state: GroupState, quiet_micros: int
+) -> Iterator[pd.DataFrame]:
+    """One coin's alerts, with the number suppressed before each in ``detections``."""
+    runs = _fold([next(frames)])
+    for frame in frames:
+        runs = _fold([runs, frame])
+    times, counts = runs["micros"].to_numpy(), runs["detections"].to_numpy()
+    quiet_until, suppressed = state.get if state.exists else (times[0], 0)
+    alerts, passed = {}, 0
+    while (at := times.searchsorted(quiet_until)) < len(times):
+        alerts[at] = suppressed + counts[passed:at].sum()
+        quiet_until, suppressed, passed = times[at] + quiet_micros, counts[at] - 1, at + 1
+    state.update((int(quiet_until), int(suppressed + counts[passed:].sum())))
+    if alerts:
+        yield runs.iloc[list(alerts)].assign(detections=list(alerts.values()))
+
+
 def start_alerts(
     opportunities: DataFrame,
     lake: Lake,
@@ -53,33 +90,6 @@ def start_alerts(
     if quiet_period <= timedelta(0):
         raise ValueError(f"the quiet period must be positive: {quiet_period}")
     quiet_micros = quiet_period // timedelta(microseconds=1)
-
-    def fold(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-        run = ["base_symbol", "micros"]
-        rows = pd.concat(frames, ignore_index=True).sort_values(["micros", "id"])
-        rows["detections"] = rows.groupby(run, sort=False)["detections"].transform("sum")
-        return rows.drop_duplicates(run)
-
-    def fold_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if folded := [fold([frame]) for frame in frames]:
-            yield fold(folded)
-
-    def raise_alerts(
-        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        runs = next(frames).sort_values(["micros", "id"])
-        for frame in frames:
-            runs = fold([runs, frame])
-        times, counts = runs["micros"].to_numpy(), runs["detections"].to_numpy()
-        quiet_until, suppressed = state.get if state.exists else (times[0], 0)
-        alerts, passed = {}, 0
-        while (at := times.searchsorted(quiet_until)) < len(times):
-            alerts[at] = suppressed + counts[passed:at].sum()
-            quiet_until, suppressed, passed = times[at] + quiet_micros, counts[at] - 1, at + 1
-        state.update((int(quiet_until), int(suppressed + counts[passed:].sum())))
-        if alerts:
-            yield runs.iloc[list(alerts)].assign(detections=list(alerts.values()))
-
     detections = opportunities.where(F.col("detected_at").isNotNull()).select(
         "base_symbol",
         epoch_micros("detected_at").alias("micros"),
@@ -88,10 +98,14 @@ def start_alerts(
         F.lit(1).cast("bigint").alias("detections"),
     )
     alerts = (
-        detections.mapInPandas(fold_task, _DETECTIONS)
+        detections.mapInPandas(_fold_task, _DETECTIONS)
         .groupBy("base_symbol")
         .applyInPandasWithState(
-            raise_alerts, _DETECTIONS, _STATE, "append", GroupStateTimeout.NoTimeout
+            lambda _, frames, state: _raise_alerts(frames, state, quiet_micros),
+            outputStructType=_DETECTIONS,
+            stateStructType=_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         .withColumns(
             {

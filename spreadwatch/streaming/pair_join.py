@@ -42,11 +42,12 @@ def start_pair_join(
         timed = pair_side(prices, name).withColumn(f"at_{name}", to_instant(f"event_ts_{name}"))
         return timed.withWatermark(f"at_{name}", ALLOWED_LATENESS)
 
+    tolerance = rule.tolerance_seconds
     # The band implies this range. Stated on the watermarked columns, it lets state expire.
-    reach = timedelta(seconds=rule.tolerance_seconds + 1)
+    reach = timedelta(seconds=tolerance + 1)
     in_reach = F.col("at_b").between(F.col("at_a") - reach, F.col("at_a") + reach)
     pairs = (
-        band_join(side("a"), side("b"), ["base_symbol"], "second_a", "second_b", rule.tolerance_seconds)
+        band_join(side("a"), side("b"), ["base_symbol"], "second_a", "second_b", tolerance)
         .where(in_reach & rule.is_met())
         .withColumn("spread_pct", spread_pct(F.col("price_a"), F.col("price_b")))
     )

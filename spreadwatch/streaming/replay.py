@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spreadwatch.sources.files import PARQUET_OPTIONS
 from spreadwatch.sources.scratch import scratch_folder
 
 StartJob = Callable[[DataFrame], StreamingQuery]
@@ -41,7 +42,7 @@ def ranges(rows: DataFrame, order: str, batches: int) -> Iterator[DataFrame]:
 def deliver(parts: Iterable[DataFrame], start: StartJob, inbox: str) -> None:
     """Put each part into the folder ``inbox`` and let the job catch up with it."""
     for part in parts:
-        part.write.parquet(inbox, mode="append")
+        part.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
         query = start(part.sparkSession.readStream.schema(part.schema).parquet(inbox))
         try:
             query.awaitTermination()

@@ -6,6 +6,7 @@ Each job keeps its checkpoint in the lake, beside its tables. With an ``interval
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ from spreadwatch.sources.lake import Lake
 # Watermarked jobs accept rows that are less than this far behind the newest one.
 ALLOWED_LATENESS = "1 hour"
 
+# Held while the session carries the settings of a stream that is about to start.
+_STARTING = threading.Lock()
+
 
 def state_folder(lake: Lake, name: str) -> str:
     """Where the job ``name`` keeps its position and state."""
@@ -40,8 +44,9 @@ def append_to(
     stream: DataFrame, lake: Lake, spec: TableSpec, interval: str | None
 ) -> StreamingQuery:
     """Add each row exactly once to a table without days that only this stream writes."""
-    writer = stream.select(*spec.columns).writeStream.format("parquet")
-    return _start(writer.option("path", lake.table(spec).append_folder()), lake, spec.name, interval)
+    folder = lake.table(spec).append_folder()
+    writer = stream.select(*spec.columns).writeStream.format("parquet").option("path", folder)
+    return _start(writer, lake, spec.name, interval)
 
 
 def upsert_into(
@@ -61,7 +66,7 @@ def _start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
     writer = writer.option("checkpointLocation", state_folder(lake, name)).trigger(**trigger)
-    with _unless_set(lake.spark, defaults):
+    with _STARTING, _unless_set(lake.spark, defaults):
         return writer.start()
 
 

@@ -99,7 +99,8 @@ def _ticker_payload(random: Random) -> dict:
     fields = ["lastPrice", "openPrice", "highPrice", "lowPrice", "volume"]
     fields += ["bidPrice", "askPrice", "bidQty", "askQty"]
     payload = {name: _mostly(random, _NUMBERS, _BAD_NUMBERS, 0.04) for name in fields}
-    payload["symbol"] = _mostly(random, ["BTCUSDT", "ETHUSDT"], [None, 5, "X" * 21, "🪙" * 20, ""])
+    odd_symbols = [None, 5, "X" * 21, "🪙" * 20, ""]
+    payload["symbol"] = _mostly(random, ["BTCUSDT", "ETHUSDT"], odd_symbols)
     payload["book"] = {"symbol": "INNER", "lastPrice": "1"}
     return {name: value for name, value in payload.items() if random.random() < 0.97}
 
@@ -141,7 +142,8 @@ def _responses(random: Random) -> list[dict]:
         time = _STARTS[poll % 2 + 1] + timedelta(minutes=random.randrange(15, 25))
         calls = [("binance", None)]
         if poll % 3:
-            calls = [("coinbase", p) for p in random.sample(["BTC-USD", "BTC-EUR", "ETH-USD", None], 2)]
+            products = random.sample(["BTC-USD", "BTC-EUR", "ETH-USD", None], 2)
+            calls = [("coinbase", product) for product in products]
         for source, product in calls:
             if source == "binance":
                 records = [_mostly(random, [_ticker_payload(random)], [None, 3, []]) for _ in "abc"]
@@ -157,7 +159,8 @@ def _responses(random: Random) -> list[dict]:
             }
             source = _mostly(random, [source], ["other", "Binance"], 0.03)
             for _ in range(_mostly(random, [1], [2])):
-                rows.append(response(len(rows), source, _mostly(random, [body], [None], 0.03), **columns))
+                captured = _mostly(random, [body], [None], 0.03)
+                rows.append(response(len(rows), source, captured, **columns))
     return rows
 
 
@@ -244,7 +247,7 @@ def _runs(random: Random) -> list[dict]:
     return [
         {
             "name": random.choice(names),
-            "state": random.choice(["SUCCEEDED", "FAILED", "FAILED", "FAILED", "SKIPPED", "failed"]),
+            "state": random.choice(["SUCCEEDED", *["FAILED"] * 3, "SKIPPED", "failed"]),
             "scheduled_time": _minute(random),
             "return_value": random.choice([None, "", "done"]),
         }

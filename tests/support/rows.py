@@ -69,7 +69,8 @@ def frame(spark, spec: schemas.TableSpec, rows: list[dict]):
 def write_exports(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables, empty unless given, and return the folder."""
     for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.pop(spec.name, [])), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.pop(spec.name, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 

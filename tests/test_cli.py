@@ -42,6 +42,7 @@ def test_the_batch_commands_fill_every_layer(run, lake, tmp_path):
     assert run("detect", "--lookback", "all")["rows_inserted"] == 1
     assert run("revise") == {"rows_inserted": 0, "rows_updated": 1}
     assert run("compact", "--days", "2024-01-02") == {"rows_kept": 2, "rows_removed": 0}
+    assert run("merge-files", "run_log") == {"rows_kept": 3, "rows_removed": 0}
     assert run("publish", "--folder", tmp_path / "monitor")["as_of"] == str(AS_OF)
 
     assert "Stream had 3 rows; inserted 2 new rows" in run("query", "run_history")

@@ -22,7 +22,8 @@ def test_a_ticker_meets_every_candle_within_sixty_whole_seconds(spark, time, gap
 
 def test_the_threshold_is_inclusive_and_a_lower_one_adds_only_further_pairs(lake_of):
     closes = {"05:10": "100.05", "05:20": "100.049999999", "05:30": "100.001"}
-    lake = lake_of(prices=[r for t, close in closes.items() for r in (ticker(t, 100), candle(t, close))])
+    tickers = [ticker(time, 100) for time in closes]
+    lake = lake_of(prices=tickers + [candle(time, close) for time, close in closes.items()])
 
     report = detect(lake, AS_OF)
     assert report.message == "Inserted 1 new opportunities (threshold=0.05%)"

@@ -1,5 +1,6 @@
 """Merging raw rows into the price table."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -54,15 +55,17 @@ def test_nothing_is_written_when_nothing_is_pending(lake_of):
 
 def test_a_strict_run_fails_before_it_writes_and_the_failure_is_logged(lake_of):
     lake = lake_of(market_ticks_raw=[raw_ticker(1, "05:00"), raw_ticker(2, "05:01", volume="x")])
+    strict_run = partial(flatten, lake, lake.raw.read(), AS_OF, strict=True)
     with pytest.raises(RejectedRowsError, match="id 2: bad_number"):
-        logged(lake, FLATTEN_TASK, AS_OF, lambda: flatten(lake, lake.raw.read(), AS_OF, strict=True))
+        logged(lake, FLATTEN_TASK, AS_OF, strict_run)
 
     assert lake.prices.read().isEmpty()
     assert values(lake.run_log.read(), "name", "state") == [(FLATTEN_TASK, "FAILED")]
 
 
 def test_minute_runs_are_logged_once(lake_of):
-    rows = [raw_candle(n, "04:00", fetched_at=t) for n, t in enumerate(["05:00", "05:00:59", "05:01"])]
+    fetches = ["05:00", "05:00:59", "05:01"]
+    rows = [raw_candle(n, "04:00", fetched_at=time) for n, time in enumerate(fetches)]
     lake = lake_of(market_ticks_raw=rows)
     log_minute_runs(lake)
     log_minute_runs(lake)

@@ -60,7 +60,7 @@ def test_iso_text_has_six_fraction_digits_or_none(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     # The broken texts are made up for the test.
-    valid = ['{"a":1}', " [1, 2]\n", "null", '"x"', "1.5"]
+    valid = ['{"a":1}', '{"a":1,"a":2}', " [1, 2]\n", "null", '"x"', "1.5"]
     broken = [None, "", " ", '{"a":1} x', "{}{}", "1,2", "{}]", "{'a':1}", "[1,]", "NaN"]
     rows = spark.createDataFrame([(text,) for text in valid + broken], "text string")
     parsed = documents.with_document(rows, "text").where(F.col("document").isNotNull())

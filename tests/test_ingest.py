@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from spreadwatch.jobs.ingest import IngestReport, export_listed, ingest
+from spreadwatch.jobs.ingest import AbortedPollsError, IngestReport, export_listed, ingest
 from spreadwatch.queries import ingestion
 from spreadwatch.schemas import FAILED_RESPONSES, RESPONSES
 from tests.support.compare import sql_rows, values
@@ -46,7 +46,7 @@ def test_tickers_land_untouched_in_the_hour_of_their_fetch(spark, tmp_path):
     ]
 
 
-def test_an_http_error_skips_a_product_and_any_other_fault_aborts_the_poll(spark, tmp_path, lake_of):
+def test_an_http_error_skips_a_product_and_other_faults_abort_the_poll(spark, tmp_path, lake_of):
     captured = [
         response(1, "coinbase", [[*CANDLE, "extra"]], poll_id=1, product_id=None),
         response(2, "coinbase", [CANDLE], poll_id=1, status=500),
@@ -55,7 +55,8 @@ def test_an_http_error_skips_a_product_and_any_other_fault_aborts_the_poll(spark
         response(5, "coinbase", "[[1,2", poll_id=2),
     ]
     quarantine = lake_of().table(FAILED_RESPONSES)
-    report = ingest(frame(spark, RESPONSES, captured), "coinbase", str(tmp_path), quarantine=quarantine)
+    rows = frame(spark, RESPONSES, captured)
+    report = ingest(rows, "coinbase", str(tmp_path), quarantine=quarantine)
 
     assert report == IngestReport(1, f"{tmp_path}/raw/coinbase", 3, 1, 1)
     assert [line["payload"] for line in landed(tmp_path)] == [{"product_id": None, **NAMED_CANDLE}]
@@ -72,6 +73,15 @@ def test_a_failed_ticker_call_lands_nothing(spark, tmp_path):
     assert (report.records_written, report.aborted_polls, landed(tmp_path)) == (0, 1, [])
 
 
+def test_a_strict_run_fails_on_an_aborted_poll_but_not_on_a_skipped_product(spark, tmp_path):
+    calls = [response(1, "binance", TICKERS), response(2, "binance", TICKERS, status=500)]
+    captured = frame(spark, RESPONSES, [*calls, response(3, "coinbase", [CANDLE], status=500)])
+    with pytest.raises(AbortedPollsError):
+        ingest(captured, "binance", str(tmp_path), strict=True)
+    assert landed(tmp_path) == []
+    assert ingest(captured, "coinbase", str(tmp_path), strict=True).skipped_responses == 1
+
+
 def test_landing_again_appends_and_a_retry_adds_only_what_is_missing(spark, tmp_path):
     calls = [response(n, "binance", '[{"symbol":"A","n":1e3},null]') for n in range(3)]
     once, thrice = frame(spark, RESPONSES, calls[:1]), frame(spark, RESPONSES, calls)
@@ -103,8 +113,10 @@ def test_an_export_takes_lists_and_an_empty_list_means_the_defaults(spark, tmp_p
     rows, folder = frame(spark, RESPONSES, captured), tmp_path / "new" / "folder"
 
     assert export_listed(rows, str(folder), [], []).records_written == 2
-    assert export_listed(rows, str(folder), ["XYZUSDT"], ["BTC-USD", "XYZ-USD"]).records_written == 1
-    names = [line["payload"].get("symbol") or line["payload"]["product_id"] for line in landed(folder)]
+    listed = export_listed(rows, str(folder), ["XYZUSDT"], ["BTC-USD", "XYZ-USD"])
+    assert listed.records_written == 1
+    payloads = [line["payload"] for line in landed(folder)]
+    names = [payload.get("symbol") or payload["product_id"] for payload in payloads]
     assert sorted(names) == ["BTC-USD", "BTCUSDT", "XYZUSDT"]
     assert not [path for path in folder.iterdir() if path.is_dir()]
 

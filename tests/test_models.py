@@ -20,18 +20,20 @@ from tests.support.rows import at, candle, frame, ticker
 
 @pytest.fixture(scope="module")
 def history(samples) -> str:
-    """The sample that is large enough to judge accuracy on."""
+    """The sample that is large enough to measure accuracy on."""
     return str(samples / "sf0.1")
 
 
 HELD_OUT_SLOTS = """
     WITH slots AS (
-        SELECT base_symbol, slot_start, abs(t.units - c.units) AS gap, least(t.units, c.units) AS low
+        SELECT base_symbol, slot_start, abs(t.units - c.units) AS gap,
+               least(t.units, c.units) AS low
         FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot_start FROM tickers
               QUALIFY event_ts = max(event_ts) OVER (PARTITION BY base_symbol, slot_start)) t
         JOIN candles c USING (base_symbol) WHERE c.event_ts = date_trunc('minute', t.event_ts)
     )
-    SELECT base_symbol, x.slot_start, 100 * x.gap / x.low AS spread_pct, y.gap * 2000 >= y.low AS label
+    SELECT base_symbol, x.slot_start, 100 * x.gap / x.low AS spread_pct,
+           y.gap * 2000 >= y.low AS label
     FROM slots x JOIN slots y USING (base_symbol)
     WHERE y.slot_start = x.slot_start + INTERVAL 5 MINUTE AND x.slot_start >= '2024-01-02'"""
 
@@ -74,7 +76,10 @@ def test_volatility_beats_the_previous_period_and_is_saved(spark, history, tmp_p
 
 @pytest.mark.parametrize(
     ("model", "time", "target", "last_known"),
-    [(persistence, "slot_start", "label", "04:55"), (volatility, "period_start", "actual", "05:00")],
+    [
+        (persistence, "slot_start", "label", "04:55"),
+        (volatility, "period_start", "actual", "05:00"),
+    ],
 )
 def test_features_do_not_change_when_the_future_is_cut_off(
     spark, folders, model, time, target, last_known
@@ -156,7 +161,8 @@ def test_planted_errors_score_high_but_real_jumps_and_lasting_spreads_do_not(spa
     random, level, rows, planted = Random(8), 100.0, [], set()
     for minute in range(600):
         time = at("2024-01-01 20:00") + timedelta(minutes=minute)
-        level *= math.exp(random.gauss(0, 0.0005)) * {200: 1.2, 304: 1.1, 305: 1 / 1.1}.get(minute, 1)
+        jump = {200: 1.2, 304: 1.1, 305: 1 / 1.1}.get(minute, 1)
+        level *= jump * math.exp(random.gauss(0, 0.0005))
         premium = 1.01 if 400 <= minute < 450 else 1
         for row in (ticker(time, level * premium), candle(time, level)):
             if random.random() < 0.02:

@@ -13,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadwatch.operators import graph, series
+from spreadwatch.operators.decay import decayed_average
 from spreadwatch.operators.joins import asof_join, band_join
 from spreadwatch.operators.median import lower_median
 from spreadwatch.operators.similarity import similar_pairs
 from tests.support.compare import assert_same_rows, values
 
 SERIES_SCHEMA = "key string, time timestamp_ntz, value double"
+ENTRY_SCHEMA = "item int, piece bigint, position smallint, weight double"
 EDGE_SCHEMA = "source string, target string, label string, rate double"
 
 
@@ -73,7 +75,9 @@ def test_band_join_equals_the_plain_join(spark, tolerance):
 @pytest.mark.parametrize("block_seconds", [1, 3600, 10**9])
 def test_carry_crosses_any_number_of_blocks(rows, made, backward, block_seconds):
     rare = {"carried": F.when(F.col("value") > 1.9, F.col("value"))}
-    found = series.carry(rows, ["key"], "time", rare, backward=backward, block_seconds=block_seconds)
+    found = series.carry(
+        rows, ["key"], "time", rare, backward=backward, block_seconds=block_seconds
+    )
     expected = []
     for one in made:
         seen = None
@@ -83,6 +87,19 @@ def test_carry_crosses_any_number_of_blocks(rows, made, backward, block_seconds)
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("seconds", "block_seconds"), [(60, 3600), (-60, 100), (3600, 7)])
+def test_look_back_finds_the_row_at_an_exact_distance(rows, made, seconds, block_seconds):
+    known = {row[:2]: row[2] for one in made for row in one}
+    found = series.look_back(
+        rows, ["key"], "time", {"then": F.col("value")}, seconds, block_seconds=block_seconds
+    )
+    expected = [
+        (key, time, value, known.get((key, time - timedelta(seconds=seconds))))
+        for (key, time), value in known.items()
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_asof_join_takes_the_latest_value_at_or_before(spark, rows, made):
     probes = [row[:2] for one in make_series(4) + made for row in one] + [("unknown", datetime.max)]
     facts = [row for one in made for row in one]
@@ -113,7 +130,8 @@ def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds):
     expected = []
     for one in made:
         for row in one:
-            inside = [v for _, time, v in one if row[1] - timedelta(seconds=seconds) <= time <= row[1]]
+            start = row[1] - timedelta(seconds=seconds)
+            inside = [value for _, time, value in one if start <= time <= row[1]]
             expected.append((*row, len(inside), math.fsum(inside)))
     assert_same_rows(series.trailing_sums(rows, ["key"], "time", terms, seconds), expected)
 
@@ -127,7 +145,7 @@ def test_decayed_average_equals_the_recurrence(rows, made, half_life):
             exponent = -math.log(2) * (row[1] - earlier[1]).total_seconds() / half_life
             average = math.exp(exponent) * average - math.expm1(exponent) * row[2]
             expected.append((*row, average))
-    found = series.decayed_average(rows, ["key"], "time", "value", half_life, "average")
+    found = decayed_average(rows, ["key"], "time", "value", half_life, "average")
     assert_same_rows(found, expected)
 
 
@@ -143,16 +161,13 @@ def test_lower_median_is_exact(spark):
     )
     assert_same_rows(
         lower_median(histogram, "size", "value", "n", Decimal("0.1")),
-        [(group, Decimal(f"{statistics.median_low(found):.6f}")) for group, found in groups.items()],
+        [(group, round(statistics.median_low(found), 6)) for group, found in groups.items()],
     )
 
 
 def both_ways(markets: list[tuple]) -> list[tuple]:
-    return [
-        edge
-        for base, quote, rate in markets
-        for edge in ((base, quote, f"{base}-{quote}", rate), (quote, base, f"{base}-{quote}", 1 / rate))
-    ]
+    selling = [(base, quote, f"{base}-{quote}", rate) for base, quote, rate in markets]
+    return selling + [(quote, base, label, 1 / rate) for base, quote, label, rate in selling]
 
 
 def test_a_forest_follows_long_chains_and_every_loop_is_real(spark):
@@ -188,8 +203,7 @@ def test_similar_pairs_finds_pairs_just_above_the_limit_and_no_others(spark):
         for item, vector in enumerate(vectors)
         for at, weight in enumerate(vector)
     ]
-    schema = "item int, piece bigint, position smallint, weight double"
-    found = values(similar_pairs(spark.createDataFrame(entries, schema), 0.7), "item_a", "item_b", "similarity")
+    found = similar_pairs(spark.createDataFrame(entries, ENTRY_SCHEMA), 0.7).collect()
 
     cosines = np.array(vectors) @ np.array(vectors).T
     wanted = {pair for pair in combinations(range(len(vectors)), 2) if cosines[pair] >= 0.7}
@@ -201,5 +215,5 @@ def test_similar_pairs_finds_pairs_just_above_the_limit_and_no_others(spark):
 def test_similar_pairs_splits_a_crowded_bucket_and_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr("spreadwatch.operators.similarity._TILE_ROWS", 7)
     entries = [(item, 0, at, 1.0 + at) for item in range(40) for at in range(3)]
-    copies = spark.createDataFrame(entries, "item int, piece bigint, position smallint, weight double")
-    assert values(similar_pairs(copies, 0.9), "item_a", "item_b") == list(combinations(range(40), 2))
+    found = similar_pairs(spark.createDataFrame(entries, ENTRY_SCHEMA), 0.9)
+    assert values(found, "item_a", "item_b") == list(combinations(range(40), 2))

@@ -49,7 +49,9 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     assert any(pushed in line for line in re.findall("PushedFilters: .*", plan_of(name)))
 
 
-@pytest.mark.parametrize("name", ["kpis", "hourly_ingestion", "price_lineage", "load_reconciliation"])
+@pytest.mark.parametrize(
+    "name", ["kpis", "hourly_ingestion", "price_lineage", "load_reconciliation"]
+)
 def test_payloads_are_not_read_where_they_are_not_needed(plan_of, name):
     assert not re.search("ReadSchema: .*payload", plan_of(name))
 

@@ -1,5 +1,7 @@
 """Each query that plain SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spreadwatch.queries import catalog, sql_statements
@@ -9,10 +11,27 @@ QUERIES = catalog()
 STATEMENTS = sql_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(data: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], STATEMENTS[name])
+
+    selected = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
-def test_query_matches_its_sql(spark, folders, data, name):
-    assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], STATEMENTS[name])
+def test_query_matches_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 def test_the_awkward_tables_give_every_statement_something_to_return(folders):

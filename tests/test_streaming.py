@@ -59,7 +59,9 @@ CHAIN = partial(layers.start_flatten_detect, clock=held_clock)
 
 # An empty order means that the rows may come in any.
 JOBS = {
-    "stream_file_ingest": Job(raw_layer.start_announced_ingest, FILE_EVENTS, (), schemas.LOADED_FILES),
+    "stream_file_ingest": Job(
+        raw_layer.start_announced_ingest, FILE_EVENTS, (), schemas.LOADED_FILES
+    ),
     "stream_raw_changes": Job(raw_layer.start_raw_changes, RAW_TICKS, (), raw_layer.deliveries()),
     "stream_flatten": Job(layers.start_flatten, RAW_TICKS, ("id",), PRICES),
     "stream_flatten_detect": Job(CHAIN, RAW_TICKS, ("id",), OPPORTUNITIES),
@@ -137,7 +139,8 @@ def test_a_stop_between_flatten_and_detection_loses_no_pair(lake_of):
 
     job.feed(lake, [])
     assert values(lake.opportunities.read(), "spread_pct") == [1]
-    assert values(lake.run_log.read().groupBy("name", "state").count(), "name", "state", "count") == [
+    runs = lake.run_log.read().groupBy("name", "state").count()
+    assert values(runs, "name", "state", "count") == [
         (schemas.DETECT_TASK, "FAILED", 1),
         (schemas.DETECT_TASK, "SUCCEEDED", 2),
         (schemas.FLATTEN_TASK, "SUCCEEDED", 3),
@@ -201,8 +204,9 @@ def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(spark, lake_o
         return [ticker(time, 1, "AUSDT"), candle(time, 1, "B-USD")]
 
     late = candle("04:00:00.000001", 101)
-    batches = [[ticker("03:59", 100), *both_at("05:00")], both_at("05:00"), [late], both_at("09:00")]
-    deliver((frame(spark, PRICES, rows) for rows in [*batches, []]), start, f"{lake.root}/inbox")
+    waiting = [ticker("03:59", 100), *both_at("05:00")]
+    batches = [waiting, both_at("05:00"), [late], both_at("09:00"), []]
+    deliver((frame(spark, PRICES, rows) for rows in batches), start, f"{lake.root}/inbox")
 
     assert values(job.result(lake), "spread_pct") == [1.0]
     held = [query.lastProgress["stateOperators"][0]["numRowsTotal"] for query in queries]
