@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -25,7 +26,12 @@ from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.landing import DEFAULT_FILE_PATTERN
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
 
-_TABLES = {s.name: s for s in vars(schemas).values() if isinstance(s, schemas.TableSpec)}
+_TABLES = {
+    spec.name: spec
+    for module in (schemas, layers, aggregates, silences)
+    for spec in vars(module).values()
+    if isinstance(spec, schemas.TableSpec)
+}
 
 # Each stream with the table that it follows.
 _STREAMS = {
@@ -68,6 +74,7 @@ _OPTIONS = {
     "--lookback": dict(type=_lookback, default=DEFAULT_LOOKBACK, help="in minutes, or 'all'"),
     "--days": dict(nargs="+", type=date.fromisoformat, help="ISO dates (default: all)"),
     "--every": dict(help="keep running at this interval, such as '1 minute' (default: catch up)"),
+    "--batch-bytes": dict(type=int, help="most input per batch (default: all that is new)"),
     "--output": dict(help="write all rows to this new Parquet folder instead of showing some"),
     "table": dict(choices=sorted(_TABLES)),
     "stream": dict(choices=sorted(_STREAMS)),
@@ -147,7 +154,7 @@ def _compact(lake: Lake, args: Namespace) -> maintenance.CompactReport:
 
 def _merge_files(lake: Lake, args: Namespace) -> maintenance.CompactReport:
     """Merge the small files that frequent runs leave in a table."""
-    return maintenance.merge_files(lake.table(_TABLES[args.table]), args.days)
+    return maintenance.merge_files(lake, _TABLES[args.table], args.days)
 
 
 def _publish(lake: Lake, args: Namespace) -> publish.PublishReport:
@@ -174,7 +181,8 @@ def _stream(lake: Lake, args: Namespace) -> None:
     """Follow one of the lake's tables with a streaming job."""
     start, followed = _STREAMS[args.stream]
     settings = _accepted(start, rule=_rule(args), clock=args.clock)
-    start(lake.table(followed).stream(), lake, args.every, **settings).awaitTermination()
+    rows = lake.table(followed).stream(args.batch_bytes)
+    start(rows, lake, args.every, **settings).awaitTermination()
 
 
 def _query(lake: Lake, args: Namespace) -> None:
@@ -200,7 +208,7 @@ _COMMANDS = {
     "publish": (_publish, "--folder"),
     "watch": (_watch, "--landing-zone", "--pattern", "--every"),
     "listen": (_listen, "--every"),
-    "stream": (_stream, "stream", "--every", *_RULE_OPTIONS),
+    "stream": (_stream, "stream", "--every", "--batch-bytes", *_RULE_OPTIONS),
     "query": (_query, "query", "--output"),
 }
 
@@ -221,6 +229,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("spreadwatch").setLevel(logging.INFO)
     args.clock = (lambda: args.as_of) if args.as_of else utc_now
     report = args.run(Lake(build_session(), args.lake), args)
     if report is not None:

@@ -22,11 +22,16 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(values)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which runs no job. It is huge where the size is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share out an input that is too small to occupy all cores. A larger one is not shuffled."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _PARSE_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES // 2 else rows

@@ -13,10 +13,11 @@ from spreadwatch.functions.times import day_of, moment
 from spreadwatch.jobs.reports import reported
 from spreadwatch.plans import revisions
 from spreadwatch.plans.closes import unique_rows
-from spreadwatch.schemas import PRICE_KEY
+from spreadwatch.schemas import PRICE_KEY, TableSpec
+from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.scratch import cached, materialize
-from spreadwatch.sources.tables import Table, time_extent
+from spreadwatch.sources.tables import time_extent
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,11 @@ def compact_prices(lake: Lake, days: Collection[date] | None = None) -> CompactR
 
 
 @reported
-def merge_files(table: Table, days: Collection[date] | None = None) -> CompactReport:
+def merge_files(lake: Lake, spec: TableSpec, days: Collection[date] | None = None) -> CompactReport:
     """Rewrite some days of any table, by default all, in evenly sized files. No row changes."""
+    if spec.key:
+        return CompactReport(Changelog(lake, spec).compact(days), 0)
+    table = lake.table(spec)
     return CompactReport(table.rewrite(table.read(days=days)), 0)
 
 

@@ -19,7 +19,7 @@ from spreadwatch.functions.spreads import log_ratio
 from spreadwatch.functions.statistics import QUANTILE_ACCURACY
 from spreadwatch.functions.symbols import is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
-from spreadwatch.plans.closes import SERIES, period_closes
+from spreadwatch.plans.closes import SERIES, block_length, period_closes
 from spreadwatch.plans.price_series import with_neighbour_median
 from spreadwatch.schemas import PRICE_KEY
 from spreadwatch.sources.scratch import materialize
@@ -55,7 +55,7 @@ def deviations(prices: DataFrame) -> DataFrame:
     )
     close = F.col("close_price")
     return (
-        with_neighbour_median(prices.select(*PRICE_KEY, close).distinct())
+        with_neighbour_median(prices.select(*PRICE_KEY, close).distinct(), block_length(prices))
         .withColumn("period_start", floor_time("event_ts", MINUTE))
         .join(testimony, ["period_start", *SERIES], "left")
         .select(

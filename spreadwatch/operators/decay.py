@@ -2,8 +2,8 @@
 
 The average is ``s = w * previous s + (1 - w) * value``, where ``w`` halves with each half-life
 since the previous row. Unrolled, ``s`` is the sum of all earlier terms ``(1 - w) * value``, each
-decayed by its age. With the terms scaled to the start of their block of time that is a running
-sum, to which earlier blocks add their decayed totals.
+decayed by its age. With the terms scaled to the start of their era, a few half-lives long, that
+is a running sum, to which earlier eras add their decayed totals. An era is one or more blocks.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from spreadwatch.functions.times import seconds_between, slot_start
 from spreadwatch.operators.series import BLOCK, in_blocks
 
-# Scale factors inside a block stay below two to this power.
-_HALF_LIVES_PER_BLOCK = 6
+# Scale factors inside an era stay below two to this power.
+_HALF_LIVES_PER_ERA = 6
 
-# After this many blocks, a value is lost in the rounding of one that is 28 digits smaller.
-_BLOCKS_REMEMBERED = 27
+# After this many eras, a value is lost in the rounding of one that is 28 digits smaller.
+_ERAS_REMEMBERED = 27
 
 
 def _exponent(start: Column, end: Column | str, half_life_seconds: int) -> Column:
@@ -36,7 +36,10 @@ def _uptake(previous_time: Column, time: str, half_life_seconds: int) -> Column:
 def _seams(terms: DataFrame, series: Sequence[str], time: str, half_life_seconds: int) -> DataFrame:
     """Per block: the sum that it opens with, and the lowest and highest value before it."""
     in_series = Window.partitionBy(*series).orderBy(BLOCK)
+    in_era = Window.partitionBy(*series, "era").orderBy(BLOCK)
+    earlier = (Window.unboundedPreceding, -1)
     blocks = terms.groupBy(*series, BLOCK).agg(
+        F.min("_era").alias("era"),
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
         F.min_by("_scaled", time).alias("first_scaled"),
@@ -45,39 +48,52 @@ def _seams(terms: DataFrame, series: Sequence[str], time: str, half_life_seconds
         F.max("_value").alias("high"),
     )
     uptake = _uptake(F.lag("last_at").over(in_series), "first_at", half_life_seconds)
-    total = F.struct(BLOCK, (F.col("first_term") + F.col("later_terms")).alias("total"))
-    remembered = F.collect_list(total).over(in_series.rangeBetween(-_BLOCKS_REMEMBERED, -1))
-    all_earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("first_term") + F.col("later_terms")
+    era_total = F.struct("era", (F.col("in_era") + F.col("later_terms")).alias("total"))
+    remembered = F.collect_list(F.when(F.col("ends_era"), era_total)).over(
+        Window.partitionBy(*series).orderBy("era").rangeBetween(-_ERAS_REMEMBERED, -1)
+    )
+    earlier_in_era = F.coalesce(F.sum(total).over(in_era.rowsBetween(*earlier)), F.lit(0.0))
 
     def add_decayed(so_far: Column, past: Column) -> Column:
-        half_lives = (F.col(BLOCK) - past[BLOCK]) * _HALF_LIVES_PER_BLOCK
+        half_lives = (F.col("era") - past["era"]) * _HALF_LIVES_PER_ERA
         return so_far + past["total"] * F.pow(0.5, half_lives)
 
     return (
         blocks.withColumn("first_term", F.coalesce(uptake, F.lit(1.0)) * F.col("first_scaled"))
+        .withColumn("in_era", earlier_in_era + F.col("first_term"))
+        .withColumn("ends_era", F.lead(BLOCK).over(in_era).isNull())
         .withColumn("remembered", remembered)
         .select(
             *series,
             BLOCK,
-            F.aggregate("remembered", F.col("first_term"), add_decayed).alias("_opening"),
-            F.min("low").over(all_earlier).alias("_earlier_low"),
-            F.max("high").over(all_earlier).alias("_earlier_high"),
+            F.aggregate("remembered", F.col("in_era"), add_decayed).alias("_opening"),
+            F.min("low").over(in_series.rowsBetween(*earlier)).alias("_earlier_low"),
+            F.max("high").over(in_series.rowsBetween(*earlier)).alias("_earlier_high"),
         )
     )
 
 
 def decayed_average(
-    rows: DataFrame, series: Sequence[str], time: str, value: str, half_life_seconds: int, name: str
+    rows: DataFrame,
+    series: Sequence[str],
+    time: str,
+    value: str,
+    half_life_seconds: int,
+    *,
+    block_seconds: int | None = None,
 ) -> DataFrame:
-    """Add the average up to each row as ``name``. Times must be distinct within a series."""
-    block_seconds = half_life_seconds * _HALF_LIVES_PER_BLOCK
+    """Add the ``average`` up to each row. Times must be distinct within a series."""
+    era_seconds = half_life_seconds * _HALF_LIVES_PER_ERA
+    block_seconds = math.gcd(era_seconds, block_seconds or era_seconds)
     in_block = Window.partitionBy(*series, BLOCK).orderBy(time)
-    scale = F.exp(_exponent(slot_start(BLOCK, block_seconds), time, half_life_seconds))
+    scale = F.exp(_exponent(slot_start("_era", era_seconds), time, half_life_seconds))
     # The first row of a block has no term here: its predecessor is known only at the seam.
     term = _uptake(F.col("_previous_at"), time, half_life_seconds) * F.col("_scaled")
     terms = (
         in_blocks(rows, series, time, block_seconds)
         .withColumn("_previous_at", F.lag(time).over(in_block))
+        .withColumn("_era", F.floor(F.col(BLOCK) * block_seconds / era_seconds))
         .withColumns({"_value": F.col(value).cast("double"), "_scale": scale})
         .withColumn("_scaled", F.col("_value") * F.col("_scale"))
         .withColumn("_term", term)
@@ -93,5 +109,5 @@ def decayed_average(
     return (
         terms.withColumns(running)
         .join(_seams(terms, series, time, half_life_seconds), [*series, BLOCK])
-        .select(*rows.columns, F.greatest(lowest, F.least(highest, average)).alias(name))
+        .select(*rows.columns, F.greatest(lowest, F.least(highest, average)).alias("average"))
     )

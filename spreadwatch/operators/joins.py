@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadwatch.functions.times import HOUR
 from spreadwatch.operators.series import carry
 
 
@@ -46,7 +47,9 @@ def band_join(
     )
 
 
-def asof_join(probes: DataFrame, facts: DataFrame, on: Sequence[str], time: str) -> DataFrame:
+def asof_join(
+    probes: DataFrame, facts: DataFrame, on: Sequence[str], time: str, *, block_seconds: int = HOUR
+) -> DataFrame:
     """Give each probe the latest non-null value, at or before its time, of each fact column.
 
     The value may be of any age, and is null if there is none. A column may have one value per
@@ -56,4 +59,5 @@ def asof_join(probes: DataFrame, facts: DataFrame, on: Sequence[str], time: str)
     merged = probes.withColumn("_probe", F.lit(True)).unionByName(
         facts.withColumn("_probe", F.lit(False)), allowMissingColumns=True
     )
-    return carry(merged, on, time, values, tie_break=["_probe"]).where("_probe").drop("_probe")
+    filled = carry(merged, on, time, values, tie_break=["_probe"], block_seconds=block_seconds)
+    return filled.where("_probe").drop("_probe")

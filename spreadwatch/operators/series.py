@@ -3,12 +3,13 @@
 A window partitioned by series alone would send the busiest series to one task. These
 operators cut each series into blocks of time, run their windows inside the blocks, and mend
 the seams from one summary row per block. Only the summaries of a series ever meet in one
-task, and their number is set by the calendar, not by the volume. Results do not depend on the
-block size. Series and time columns must not be null.
+task. Results do not depend on the length of the blocks, which ``fit_blocks`` chooses from the
+data. Series and time columns must not be null.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
@@ -16,12 +17,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadwatch.functions.costly import estimated_bytes
 from spreadwatch.functions.times import HOUR, epoch_micros, slot
 
-BLOCK_SECONDS = HOUR
-
 BLOCK = "_block"
 
+# The lengths that a block may have, in seconds, and the rows that it should hold at most.
+_BLOCK_LENGTHS = (HOUR, 900, 180, 30, 5, 1)
+_MAX_BLOCK_ROWS = 1_000_000
+
+_STEPS_PER_BLOCK = 256
+
+# No block of an input this small can be a burden, so it is not measured.
+_SMALL_INPUT_BYTES = 128 << 20
+
+
+def fit_blocks(rows: DataFrame, series: Sequence[str], time: str) -> int:
+    """The longest block, in seconds, in which no series has over about a million distinct times.
+
+    This reads the key columns of a large input: once, or a few times if it comes in bursts.
+    """
+    seconds = _BLOCK_LENGTHS[0]
+    if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return seconds
+    times = F.approx_count_distinct(time, rsd=0.15).alias("times")
+    while seconds > 1:
+        (most,) = rows.groupBy(*series, slot(time, seconds)).agg(times).agg(F.max("times")).first()
+        if (most or 0) <= _MAX_BLOCK_ROWS:
+            break
+        fitting = seconds * _MAX_BLOCK_ROWS / most
+        seconds = max((length for length in _BLOCK_LENGTHS if length <= fitting), default=1)
+    return seconds
+
 
 def in_blocks(rows: DataFrame, series: Sequence[str], time: str, seconds: int) -> DataFrame:
     """Add the block, and make it plain to the optimizer that no key is null.
@@ -34,28 +61,26 @@ def in_blocks(rows: DataFrame, series: Sequence[str], time: str, seconds: int) -
 
 
 def look_back(
-    rows: DataFrame,
-    series: Sequence[str],
-    time: str,
-    values: Mapping[str, Column],
-    seconds: int,
-    *,
-    block_seconds: int = BLOCK_SECONDS,
+    rows: DataFrame, series: Sequence[str], time: str, values: Mapping[str, Column], seconds: int
 ) -> DataFrame:
     """Add ``values`` as of the row exactly ``seconds`` earlier, or later if that is negative.
 
-    They are null without such a row. Times must be distinct within a series. A row that is
-    wanted across a seam is simply sent to both blocks.
+    They are null without such a row. Times must be distinct within a series. Only rows a whole
+    number of steps apart share a window, so none holds more than ``_STEPS_PER_BLOCK`` and the
+    one row that is also sent across the seam.
     """
-    micros = -seconds * 1_000_000
+    step = -seconds * 1_000_000
+    block_seconds = abs(seconds) * _STEPS_PER_BLOCK
     wanted_in = slot(F.col(time) + timedelta(seconds=seconds), block_seconds)
-    that_row = Window.partitionBy(*series, BLOCK).orderBy("_micros").rangeBetween(micros, micros)
+    in_step = Window.partitionBy(*series, BLOCK, "_phase").orderBy("_micros")
+    that_row = in_step.rangeBetween(step, step)
     return (
         rows.withColumns({"_own": slot(time, block_seconds), "_micros": epoch_micros(time)})
+        .withColumn("_phase", F.pmod("_micros", F.lit(abs(step))))
         .withColumn(BLOCK, F.explode(F.array_distinct(F.array("_own", wanted_in))))
         .withColumns({name: F.first(value).over(that_row) for name, value in values.items()})
         .where(F.col(BLOCK) == F.col("_own"))
-        .drop(BLOCK, "_own", "_micros")
+        .drop(BLOCK, "_own", "_micros", "_phase")
     )
 
 
@@ -67,7 +92,7 @@ def carry(
     *,
     backward: bool = False,
     tie_break: Sequence[str] = (),
-    block_seconds: int = BLOCK_SECONDS,
+    block_seconds: int = HOUR,
 ) -> DataFrame:
     """Add, for each of ``values``, its nearest non-null result on an earlier row of the series.
 
@@ -105,7 +130,7 @@ def with_neighbours(
     value: str,
     reach: int,
     *,
-    block_seconds: int = BLOCK_SECONDS,
+    block_seconds: int = HOUR,
 ) -> DataFrame:
     """Add ``neighbours``: the values of up to ``reach`` rows before and after each row.
 
@@ -148,37 +173,54 @@ def with_neighbours(
     return local.join(seams, block).select(*rows.columns, neighbours.alias("neighbours"))
 
 
+def _sum_of_known(*parts: Column) -> Column:
+    """The sum of the parts that are not null; null if all are."""
+    return F.when(F.coalesce(*parts).isNotNull(), sum(F.coalesce(p, F.lit(0)) for p in parts))
+
+
 def trailing_sums(
-    rows: DataFrame, series: Sequence[str], time: str, values: Mapping[str, Column], seconds: int
+    rows: DataFrame,
+    series: Sequence[str],
+    time: str,
+    values: Mapping[str, Column],
+    seconds: int,
+    *,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Add the sum of each of ``values`` over the last ``seconds``, both ends included.
 
     Spark adds a sliding frame up afresh for each row, which is quadratic in a dense series.
-    With blocks as long as the span, a frame is the start of the row's own block plus the end
-    of the block before, and both are running sums. Each row is therefore echoed one span
-    later. Nothing is subtracted, so a huge value leaves no residue once it has left the frame.
+    Here a frame is the start of the row's own block, the end of the block one span earlier, and
+    the totals of any blocks between. The first two are running sums, once each row is echoed
+    one span later. Nothing is subtracted, so a huge value leaves no residue behind it.
     """
-    echoed = rows.withColumns(dict(values)).withColumn("_echo", F.explode(F.lit([False, True])))
-    echo = F.col("_echo")
+    block_seconds = math.gcd(seconds, block_seconds or seconds)
+    block, echo = [*series, BLOCK], F.col("_echo")
     heard_at = F.when(echo, F.col(time) + timedelta(seconds=seconds)).otherwise(F.col(time))
-    block = Window.partitionBy(*series, BLOCK)
+    in_block = Window.partitionBy(*block)
 
-    def total(name: str) -> Column:
-        own = F.sum(F.when(~echo, F.col(name))).over(block.orderBy(F.asc("_heard_at")))
-        earlier = F.sum(F.when(echo, F.col(name))).over(block.orderBy(F.desc("_heard_at")))
+    def ends(name: str) -> Column:
+        own = F.sum(F.when(~echo, F.col(name))).over(in_block.orderBy(F.asc("_heard_at")))
+        earlier = F.sum(F.when(echo, F.col(name))).over(in_block.orderBy(F.desc("_heard_at")))
         return F.array(own, earlier)
 
-    def add(parts: Column) -> Column:
-        return F.coalesce(parts[0] + parts[1], parts[0], parts[1])
-
-    return (
-        echoed.withColumn("_heard_at", heard_at)
-        .withColumn(BLOCK, slot("_heard_at", seconds))
-        .withColumns({name: total(name) for name in values})
+    valued = rows.withColumns(dict(values))
+    echoed = valued.withColumn("_echo", F.explode(F.lit([False, True])))
+    summed = (
+        in_blocks(echoed.withColumn("_heard_at", heard_at), series, "_heard_at", block_seconds)
+        .withColumns({name: ends(name) for name in values})
         .where(~echo)
-        .withColumns({name: add(F.col(name)) for name in values})
-        .drop("_echo", "_heard_at", BLOCK)
+        .withColumns({name: _sum_of_known(F.col(name)[0], F.col(name)[1]) for name in values})
     )
+    if block_seconds < seconds:
+        in_series = Window.partitionBy(*series).orderBy(BLOCK)
+        between = in_series.rangeBetween(1 - seconds // block_seconds, -1)
+        totals = F.struct(*(F.sum(F.sum(name)).over(between).alias(name) for name in values))
+        blocks = in_blocks(valued, series, time, block_seconds).groupBy(*block)
+        summed = summed.join(blocks.agg(totals.alias("_between")), block).withColumns(
+            {name: _sum_of_known(F.col(name), F.col(f"_between.{name}")) for name in values}
+        )
+    return summed.select(*valued.columns)
 
 
 def merge_spans(

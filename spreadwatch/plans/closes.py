@@ -16,7 +16,7 @@ from spreadwatch.functions.spreads import clipped, log_ratio
 from spreadwatch.functions.symbols import dollar_coin, is_candle, is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
 from spreadwatch.operators.dedup import first_per_key
-from spreadwatch.operators.series import look_back
+from spreadwatch.operators.series import fit_blocks, look_back
 from spreadwatch.schemas import PRICE_KEY, PRICES
 
 # A series is the prices of one symbol on one exchange.
@@ -37,6 +37,11 @@ def positive(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("close_price") > 0)
 
 
+def block_length(prices: DataFrame) -> int:
+    """The seconds per block at which even the busiest price series is shared among tasks."""
+    return fit_blocks(prices, SERIES, "event_ts")
+
+
 def unique_rows(prices: DataFrame) -> DataFrame:
     """One whole row per key. All columns break ties, so the choice is always the same."""
     others = [name for name in PRICES.columns if name not in (*PRICE_KEY, *FIRST_FETCHED)]

@@ -21,8 +21,8 @@ from spreadwatch.functions.times import (
     slot,
     slot_start,
 )
-from spreadwatch.operators.series import carry
-from spreadwatch.plans.closes import SERIES, closes
+from spreadwatch.operators.series import carry, fit_blocks
+from spreadwatch.plans.closes import SERIES, block_length, closes
 from spreadwatch.schemas import PRICE_KEY
 
 # A row that is stored this long after its time is late.
@@ -110,11 +110,11 @@ def frozen_spells(
 
     A stuck feed looks alive, but shows a false spread as soon as the other exchange moves.
     """
-    close, time = F.col("close_price"), F.col("event_ts")
-    compared = carry(closes(prices), SERIES, "event_ts", {"previous": close})
+    close, time, blocks = F.col("close_price"), F.col("event_ts"), block_length(prices)
+    compared = carry(closes(prices), SERIES, "event_ts", {"previous": close}, block_seconds=blocks)
     moved_at = F.when(~close.eqNullSafe(F.col("previous")), time)
     return (
-        carry(compared, SERIES, "event_ts", {"last_move": moved_at})
+        carry(compared, SERIES, "event_ts", {"last_move": moved_at}, block_seconds=blocks)
         .groupBy("exchange", "symbol", close, F.coalesce(moved_at, "last_move").alias("first_ts"))
         .agg(F.max(time).alias("last_ts"), F.count("*").alias("price_rows"))
         .where(F.col("price_rows") >= min_rows)
@@ -221,9 +221,10 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
         .groupBy("name", "scheduled_time")
         .agg(F.bool_or(state == "SUCCEEDED").alias("succeeded"))
     )
+    blocks = fit_blocks(run_log, ["name"], "scheduled_time")
     recovery = {"recovered_at": F.when(F.col("succeeded"), time)}
     return (
-        carry(runs, ["name"], "scheduled_time", recovery, backward=True)
+        carry(runs, ["name"], "scheduled_time", recovery, backward=True, block_seconds=blocks)
         .where(~F.col("succeeded"))
         .groupBy("name", "recovered_at")
         .agg(

@@ -14,8 +14,8 @@ from spreadwatch.functions.times import day_of, slot
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.operators.joins import asof_join
 from spreadwatch.operators.median import lower_median
-from spreadwatch.operators.series import merge_spans
-from spreadwatch.plans.closes import POLL_SECONDS, dollar_closes
+from spreadwatch.operators.series import fit_blocks, merge_spans
+from spreadwatch.plans.closes import POLL_SECONDS, block_length, dollar_closes
 from spreadwatch.schemas import OPPORTUNITY_KEY
 
 # A stored spread has ten digits: at most 200,000 such bins, of at most 100,000 values each.
@@ -95,8 +95,12 @@ def outcomes(
     horizon: timedelta = timedelta(minutes=10),
     threshold_pct: Percent = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Whether each spread had closed, persisted or reversed by the end of the ``horizon``."""
-    probes = opportunities.select(
+    """Whether each spread had closed, persisted or reversed by the end of the ``horizon``.
+
+    Prices are looked up once per coin and time, however many spreads share these.
+    """
+    key = ["event_ts", "base_symbol"]
+    recorded = opportunities.select(
         "id",
         "base_symbol",
         "event_ts_a",
@@ -123,8 +127,11 @@ def outcomes(
         .when(F.signum(a - b) == F.col("direction"), "persisted")
         .otherwise("reversed")
     )
+    probes = recorded.select(*key).distinct()
+    blocks = min(block_length(prices), fit_blocks(recorded, ["base_symbol"], "event_ts"))
     return (
-        asof_join(probes, facts, ["base_symbol"], "event_ts")
+        asof_join(probes, facts, ["base_symbol"], "event_ts", block_seconds=blocks)
+        .join(recorded, key)
         .select("id", "base_symbol", "direction", *later)
         .select("id", "base_symbol", a, b, outcome.alias("outcome"))
     )

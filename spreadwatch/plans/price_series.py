@@ -14,7 +14,14 @@ from spreadwatch.operators.decay import decayed_average
 from spreadwatch.operators.dedup import top_per_key
 from spreadwatch.operators.series import carry, trailing_sums, with_neighbours
 from spreadwatch.operators.similarity import similar_pairs
-from spreadwatch.plans.closes import SERIES, candle_returns, closes, positive, unique_rows
+from spreadwatch.plans.closes import (
+    SERIES,
+    block_length,
+    candle_returns,
+    closes,
+    positive,
+    unique_rows,
+)
 
 # The product that the rest of the market is measured against.
 LEADING_PRODUCT = "BTC-USD"
@@ -48,16 +55,15 @@ def hourly_candles(prices: DataFrame) -> DataFrame:
 
 def rolling_volatility(prices: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each price's log return, and the mean price and realized volatility of the last hour."""
-    close = F.col("close")
+    close, blocks = F.col("close"), block_length(prices)
     numeric = closes(prices).select(
         *SERIES, "event_ts", F.col("close_price").cast("double").alias("close")
     )
-    returns = carry(numeric, SERIES, "event_ts", {"previous": close}).withColumn(
-        "log_return", spreads.log_ratio(close, F.col("previous"))
-    )
+    compared = carry(numeric, SERIES, "event_ts", {"previous": close}, block_seconds=blocks)
+    returns = compared.withColumn("log_return", spreads.log_ratio(close, F.col("previous")))
     squared = F.col("log_return") * F.col("log_return")
     terms = {"window_rows": F.lit(1), "close": close, "variance": squared}
-    return trailing_sums(returns, SERIES, "event_ts", terms, seconds).select(
+    return trailing_sums(returns, SERIES, "event_ts", terms, seconds, block_seconds=blocks).select(
         "exchange",
         "symbol",
         "event_ts",
@@ -68,12 +74,16 @@ def rolling_volatility(prices: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
-def with_neighbour_median(rows: DataFrame, reach: int = 5, min_neighbours: int = 4) -> DataFrame:
+def with_neighbour_median(
+    rows: DataFrame, block_seconds: int, reach: int = 5, min_neighbours: int = 4
+) -> DataFrame:
     """Add the lower median of each close's neighbours; null where these are too few."""
     count = F.size("neighbours")
     middle = F.get(F.sort_array("neighbours"), F.shiftright(count - 1, 1))
     median = {"neighbour_median": F.when(count >= min_neighbours, middle)}
-    surrounded = with_neighbours(rows, SERIES, "event_ts", "close_price", reach)
+    surrounded = with_neighbours(
+        rows, SERIES, "event_ts", "close_price", reach, block_seconds=block_seconds
+    )
     return computed_once(surrounded, median).drop("neighbours")
 
 
@@ -81,7 +91,7 @@ def spikes(prices: DataFrame, limit_pct: Percent = 5) -> DataFrame:
     """The prices that lie more than ``limit_pct`` percent from the median of their neighbours."""
     close, median = F.col("close_price"), F.col("neighbour_median")
     return (
-        with_neighbour_median(closes(prices))
+        with_neighbour_median(closes(prices), block_length(prices))
         .where(spreads.deviates(close, median, limit_pct))
         .withColumn("deviation_pct", spreads.percent_of(close - median, median))
     )
@@ -89,9 +99,10 @@ def spikes(prices: DataFrame, limit_pct: Percent = 5) -> DataFrame:
 
 def smoothed(prices: DataFrame, half_life_seconds: int = 10 * MINUTE) -> DataFrame:
     """Each price with the time-decayed average of its series up to it."""
+    blocks = block_length(prices)
     return decayed_average(
-        closes(prices), SERIES, "event_ts", "close_price", half_life_seconds, "smoothed"
-    )
+        closes(prices), SERIES, "event_ts", "close_price", half_life_seconds, block_seconds=blocks
+    ).withColumnRenamed("average", "smoothed")
 
 
 def top_movers(prices: DataFrame, limit: int = 20) -> DataFrame:

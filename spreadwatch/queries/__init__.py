@@ -4,8 +4,9 @@ The folder is a lake, or just holds exports named ``<table>.parquet``. A query n
 it. One that stands for a job runs that job in a scratch lake that starts as the folder's
 tables, and returns what the job wrote there.
 
-``sql/`` states most results a second time, in plain DuckDB SQL with no care for scale. The
-tests hold the queries to it.
+``sql/`` states most results a second time, in plain DuckDB SQL with no care for scale. Where
+a result is estimated or partly open, a file of another name gives the exact part. The tests hold
+the queries to these files.
 """
 
 from __future__ import annotations
@@ -45,7 +46,11 @@ def behind_shared_views(statement: str) -> str:
     return f"{_sql_texts()[_SHARED]}SELECT * FROM (\n{statement}\n)"
 
 
+def sql_statement(name: str) -> str:
+    """The named file of ``sql/`` as a complete statement over views named like the tables."""
+    return behind_shared_views(_sql_texts()[name])
+
+
 def sql_statements() -> dict[str, str]:
-    """By query name, a complete DuckDB statement over views named like the tables."""
-    texts = _sql_texts()
-    return {name: behind_shared_views(texts[name]) for name in texts if name != _SHARED}
+    """By query name, the statements that give a query's whole result."""
+    return {name: sql_statement(name) for name in catalog() if name in _sql_texts()}

@@ -29,6 +29,13 @@ candles AS (
     SELECT *, regexp_replace(symbol, '-USD$', '') AS base_symbol
     FROM closes WHERE exchange = 'coinbase' AND symbol LIKE '%-USD'
 ),
+poll_slots AS (
+    SELECT base_symbol, slot_start, t.price / c.price AS ratio,
+           abs(t.units - c.units) AS gap, least(t.units, c.units) AS lower_units
+    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot_start FROM tickers
+          QUALIFY event_ts = max(event_ts) OVER (PARTITION BY base_symbol, slot_start)) t
+    JOIN candles c USING (base_symbol) WHERE c.event_ts = date_trunc('minute', t.event_ts)
+),
 candle_returns AS (
     SELECT later.symbol, later.event_ts,
            greatest(-0.01, least(0.01, ln(later.price / earlier.price))) AS log_return
@@ -74,13 +81,6 @@ unrecorded_pairs AS (
         USING (base_symbol, exchange_a, exchange_b, event_ts_a, event_ts_b)
     WHERE spread_pct IS NOT NULL AND length(base_symbol) <= 10
 ),
-new_spreads_of_last_hour AS (
-    SELECT base_symbol, exchange_a, exchange_b, price_a, price_b, spread_pct, spread_abs,
-           event_ts_a, event_ts_b, ts_diff_seconds, (FROM clock) AS detected_at
-    FROM unrecorded_pairs
-    WHERE gap * 2000 >= lower_units
-      AND least(event_ts_a, event_ts_b) >= (FROM clock) - INTERVAL 1 HOUR
-),
 
 -- Responses with their records and the reason for a failure. Here and in raw_documents, long
 -- numbers are quoted first, because DuckDB would read them as doubles.

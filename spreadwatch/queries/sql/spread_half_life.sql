@@ -1,10 +1,5 @@
-WITH last_tickers AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot_start FROM tickers
-    QUALIFY event_ts = max(event_ts) OVER (PARTITION BY base_symbol, slot_start)
-), gaps AS (
-    SELECT base_symbol, slot_start, greatest(-0.01, least(0.01, ln(t.price / c.price))) AS gap
-    FROM last_tickers t JOIN candles c USING (base_symbol)
-    WHERE c.event_ts = date_trunc('minute', t.event_ts)
+WITH gaps AS (
+    SELECT base_symbol, slot_start, greatest(-0.01, least(0.01, ln(ratio))) AS gap FROM poll_slots
 ), fits AS (
     SELECT base_symbol, count(*) AS samples,
            CASE WHEN count(DISTINCT x.gap) > 1 THEN regr_slope(y.gap, x.gap) END AS slope,

@@ -12,22 +12,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The library works on any session, but needs adaptive execution to split skewed joins and to
+# size output files. The other settings only save time.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Decimal and JSON work is heavy per byte, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs cache rows for seconds only, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # One batch of a stream compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "spreadwatch") -> SparkSession:
-    """A session for scheduled runs. Master, memory and partitions come from ``spark-submit``.
-
-    The library works on any session, but needs adaptive execution to split skewed joins and
-    to size output files.
-    """
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """The active session or a new one. Master, memory and partitions come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(

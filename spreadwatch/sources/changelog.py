@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ class Changelog:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """One row per key."""
-        return self._newest(since).drop("batch_id")
+        return self._newest(self._versions.read(since)).drop("batch_id")
 
-    def compact(self) -> int:
-        """Rewrite the table with one version per key, and return the number of keys."""
-        return self._versions.rewrite(self._newest(None))
+    def compact(self, days: Collection[date] | None = None) -> int:
+        """Rewrite some days, by default all, with one version per key; return their number."""
+        return self._versions.rewrite(self._newest(self._versions.read(days=days)))
 
-    def _newest(self, since: datetime | None) -> DataFrame:
-        return first_per_key(self._versions.read(since), self._key, [F.desc("batch_id")])
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self._key, [F.desc("batch_id")])

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadwatch.sources.files import PARQUET_OPTIONS
+from spreadwatch.session import is_local
+from spreadwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +20,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spreadwatch-"))
     return context.getCheckpointDir()
@@ -30,13 +31,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder for one block, and remove that same folder afterwards."""
+    folder = scratch_folder(spark, label)
+    file_system, made_here = files.locate(spark, folder)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     That cuts the lineage, computes the rows once, and tells the optimizer their true size.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

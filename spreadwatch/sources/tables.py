@@ -41,8 +41,12 @@ def _scan(
     return rows.where(F.col(spec.dated_by) >= moment(since)) if since and spec.dated_by else rows
 
 
-def _watch(spark: SparkSession, spec: TableSpec, pattern: str) -> DataFrame:
-    return spark.readStream.schema(spec.ddl).parquet(pattern, recursiveFileLookup=True)
+def _watch(
+    spark: SparkSession, spec: TableSpec, pattern: str, batch_bytes: int | None
+) -> DataFrame:
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(spec.ddl).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(pattern)
 
 
 def _filing_day(spec: TableSpec) -> Column:
@@ -70,10 +74,10 @@ class Export:
         rows = _scan(self.spark, self.spec, paths, since)
         return rows.where(_filing_day(self.spec).isin(list(days)))
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         # A file stream takes a single file only through a pattern, hence the braces.
         folder, name = self.path.rsplit("/", 1)
-        return _watch(self.spark, self.spec, f"{folder}/{{{name}}}")
+        return _watch(self.spark, self.spec, f"{folder}/{{{name}}}", batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -110,10 +114,13 @@ class Table:
         """The current rows that do not come straight from the seed."""
         return replace(self, seed=None).read(since)
 
-    def stream(self) -> DataFrame:
-        """The seed and every appended row, each once. Rewrites are not delivered again."""
-        appended = _watch(self.spark, self.spec, f"{self.path}/*-{_ADDED}")
-        return self.seed.stream().unionByName(appended) if self.seed else appended
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The seed and every appended row, each once. Rewrites are not delivered again.
+
+        A batch takes all new files, or the oldest of them up to ``batch_bytes``.
+        """
+        appended = _watch(self.spark, self.spec, f"{self.path}/*-{_ADDED}", batch_bytes)
+        return self.seed.stream(batch_bytes).unionByName(appended) if self.seed else appended
 
     def is_written(self) -> bool:
         """Whether any write to the table has finished."""

@@ -1,55 +1,60 @@
-"""Run a streaming job over stored history, to backfill its tables or to try out a setting.
+"""Run a streaming job over stored history, to see what it would have written.
 
-The files of a stored table are in no useful order, so the history is cut into consecutive
-ranges that arrive one after another. The job starts from its checkpoint for each of them.
+The files of a stored table are in no useful order, so the history is cut, in one pass, into
+consecutive ranges that arrive one after another. The job starts from its checkpoint for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spreadwatch.sources.files import PARQUET_OPTIONS
-from spreadwatch.sources.scratch import scratch_folder
+from spreadwatch.sources import files
+from spreadwatch.sources.scratch import temporary_folder
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
-DEFAULT_BATCHES = 3
+# A longer history gets more batches, not larger ones, which bounds the state of a job.
+MIN_BATCHES = 3
+BATCH_ROWS_PER_CORE = 500_000
 
 
-def ranges(rows: DataFrame, order: str, batches: int) -> Iterator[DataFrame]:
-    """Up to ``batches`` parts of similar size, ascending. Ties stay together; nulls come last."""
+def range_number(rows: DataFrame, order: str, ranges: int) -> Column:
+    """Numbers up to ``ranges`` ascending parts of like size. Ties stay together, nulls go last."""
     value = F.col(order)
-    cuts = []
-    if batches > 1:
-        shares = [at / batches for at in range(1, batches)]
-        (found,) = rows.agg(F.percentile_approx(value, shares, 100).cast("array<string>")).first()
-        kind = rows.schema[order].dataType
-        cuts = [F.lit(cut).cast(kind) for cut in dict.fromkeys(found or ())]
-    if not cuts:
-        yield rows
-        return
-    yield rows.where(value <= cuts[0])
-    for lower, upper in pairwise(cuts):
-        yield rows.where((value > lower) & (value <= upper))
-    yield rows.where((value > cuts[-1]) | value.isNull())
-
-
-def deliver(parts: Iterable[DataFrame], start: StartJob, inbox: str) -> None:
-    """Put each part into the folder ``inbox`` and let the job catch up with it."""
-    for part in parts:
-        part.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
-        query = start(part.sparkSession.readStream.schema(part.schema).parquet(inbox))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-def replay(rows: DataFrame, order: str, start: StartJob, batches: int = DEFAULT_BATCHES) -> None:
+    shares = [(at + 1) / ranges for at in range(ranges)]
+    quantiles = F.percentile_approx(value, shares, accuracy=20 * ranges)
+    (ends,) = rows.agg(quantiles.cast("array<string>")).first()
+    cuts = [F.lit(end).cast(rows.schema[order].dataType) for end in (ends or [])[:-1]]
+    return F.coalesce(*(F.when(value <= cut, at) for at, cut in enumerate(cuts)), F.lit(len(cuts)))
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait for a job that was started without an interval; do not leave it running on an error."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(rows: DataFrame, order: str, start: StartJob, batches: int | None = None) -> None:
     """Feed all ``rows``, ascending by ``order``, to a job that has not run before."""
-    deliver(ranges(rows, order, batches), start, scratch_folder(rows.sparkSession, "inbox"))
+    spark = rows.sparkSession
+    if batches is None:
+        batch_rows = BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        batches = max(MIN_BATCHES, math.ceil(rows.count() / batch_rows))
+    numbered = rows.withColumn("range", range_number(rows, order, batches))
+
+    with temporary_folder(spark, "replay") as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        numbered.write.options(**files.PARQUET_OPTIONS).parquet(waiting, partitionBy="range")
+        files.make_folder(spark, inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        for number in range(batches):
+            if files.exists(spark, part := f"{waiting}/range={number}"):
+                files.move(spark, part, f"{inbox}/{number}")
+                catch_up(start(stream))

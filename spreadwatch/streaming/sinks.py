@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadwatch.schemas import TableSpec
+from spreadwatch.session import is_local
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 
@@ -59,12 +60,11 @@ def upsert_into(
 
 def _start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {
-        # Every state partition writes files in every batch, so there is one per core.
-        "spark.sql.shuffle.partitions": lake.spark.sparkContext.defaultParallelism,
-        # No job waits for its watermark to emit, so a batch without rows has nothing to do.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
+    # No job waits for its watermark to emit, so a batch without rows has nothing to do.
+    defaults: dict[str, object] = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    if is_local(lake.spark):
+        # Each state partition writes files in each batch; 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = lake.spark.sparkContext.defaultParallelism
     writer = writer.option("checkpointLocation", state_folder(lake, name)).trigger(**trigger)
     with _STARTING, _unless_set(lake.spark, defaults):
         return writer.start()

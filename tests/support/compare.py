@@ -5,16 +5,15 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-from spreadwatch.queries import behind_shared_views
 from tests.support.rows import INPUT_TABLES
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows that DuckDB gives over a data folder and the shared views."""
+    """The columns and rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
         for spec in INPUT_TABLES:
             connection.read_parquet(f"{folder}/{spec.name}.parquet").create_view(spec.name)
-        cursor = connection.execute(behind_shared_views(statement))
+        cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from spreadwatch.jobs.detect import detect
 from spreadwatch.plans.pairs import SpreadRule, match_prices
+from spreadwatch.queries import sql_statement
 from spreadwatch.queries.layers import detect_arbitrage
 from spreadwatch.schemas import OPPORTUNITIES, PRICES, REJECTED_PAIRS
 from tests.support.compare import assert_matches_sql, values
@@ -69,4 +70,5 @@ def test_the_inserted_rows_match_sql_apart_from_their_ids(spark, folders, data):
     inserted = detect_arbitrage(spark, folders[data])
     assert inserted.dtypes == list(OPPORTUNITIES.columns.items())
     assert None not in values(inserted, "id")
-    assert_matches_sql(inserted.drop("id"), folders[data], "FROM new_spreads_of_last_hour")
+    statement = sql_statement("new_spreads_of_last_hour")
+    assert_matches_sql(inserted.drop("id"), folders[data], statement)

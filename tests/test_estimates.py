@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from spreadwatch.plans.conversions import profitable_loops
-from spreadwatch.queries import health, series, spreads
+from spreadwatch.queries import health, series, spreads, sql_statement
 from spreadwatch.schemas import PRICES
 from tests.support.compare import sql_rows
 from tests.support.rows import candle, frame, ticker
@@ -26,7 +26,7 @@ def assert_near_quantiles(estimates: list[float], levels: list[float], ascending
 
 @every_folder
 def test_spread_quantiles(spark, folders, data):
-    statement = "SELECT base_symbol, list_sort(list(100 * gap / lower_units)) FROM pairs GROUP BY 1"
+    statement = sql_statement("sorted_spreads")
     exact = dict(sql_rows(folders[data], statement))
     found = spreads.approx_spread_quantiles(spark, folders[data]).collect()
     assert {row[0]: row.pairs for row in found} == {coin: len(s) for coin, s in exact.items()}
@@ -36,10 +36,7 @@ def test_spread_quantiles(spark, folders, data):
 
 @every_folder
 def test_price_latency(spark, folders, data):
-    statement = """
-        SELECT (exchange, date_trunc('hour', inserted_at)),
-               list_sort(list((epoch_us(inserted_at) - epoch_us(event_ts)) / 1e6))
-        FROM prices WHERE inserted_at IS NOT NULL GROUP BY 1"""
+    statement = sql_statement("sorted_latencies")
     exact = dict(sql_rows(folders[data], statement))
     found = health.approx_price_latency(spark, folders[data]).collect()
     assert {row[:2]: row.price_rows for row in found} == {key: len(s) for key, s in exact.items()}
@@ -50,10 +47,7 @@ def test_price_latency(spark, folders, data):
 
 @every_folder
 def test_active_symbols(spark, folders, data):
-    statement = """
-        SELECT exchange, event_ts::DATE AS day, count(*), count(DISTINCT symbol),
-               count(DISTINCT (symbol, date_trunc('minute', event_ts)))
-        FROM prices GROUP BY exchange, ROLLUP (day)"""
+    statement = sql_statement("exact_active_symbols")
     exact = {row[:2]: row[2:] for row in sql_rows(folders[data], statement)}
     found = health.approx_active_symbols(spark, folders[data]).collect()
     assert {row[:2]: row.price_rows for row in found} == {key: n[0] for key, n in exact.items()}
@@ -63,15 +57,7 @@ def test_active_symbols(spark, folders, data):
 
 @every_folder
 def test_correlated_products(spark, folders, data):
-    statement = """
-        WITH unit AS (
-            SELECT symbol, event_ts, log_return / sqrt(sum(log_return ** 2) OVER own) AS weight
-            FROM candle_returns WHERE log_return <> 0
-            WINDOW own AS (PARTITION BY symbol) QUALIFY count(*) OVER own >= 30
-        )
-        SELECT (a.symbol, b.symbol), sum(a.weight * b.weight) AS cosine
-        FROM unit a JOIN unit b USING (event_ts) WHERE a.symbol < b.symbol
-        GROUP BY 1 HAVING cosine >= 0.7"""
+    statement = sql_statement("all_correlated_products")
     wanted = dict(sql_rows(folders[data], statement))
     found = series.correlated_products(spark, folders[data]).collect()
     assert [row.similarity for row in found] == pytest.approx([wanted[row[:2]] for row in found])
@@ -80,7 +66,7 @@ def test_correlated_products(spark, folders, data):
 
 @every_folder
 def test_every_reported_loop_pays_what_it_says(spark, folders, data):
-    statement = "SELECT exchange || ':' || symbol, arg_max(price, event_ts) FROM closes GROUP BY 1"
+    statement = sql_statement("newest_rates")
     rates = dict(sql_rows(folders[data], statement))
     loops = spreads.arbitrage_cycles(spark, folders[data]).collect()
     assert bool(loops) == (data != "empty")

@@ -2,13 +2,12 @@
 
 import json
 from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from spreadwatch.jobs.ingest import AbortedPollsError, IngestReport, export_listed, ingest
-from spreadwatch.queries import ingestion
+from spreadwatch.queries import ingestion, sql_statement
 from spreadwatch.schemas import FAILED_RESPONSES, RESPONSES
 from tests.support.compare import sql_rows, values
 from tests.support.rows import frame, response
@@ -27,12 +26,8 @@ def landed(folder: Path) -> list[dict]:
 
 
 def json_value(text: str) -> str:
-    """A spelling of JSON text that depends on its value alone."""
-
-    def number(digits: str) -> list:
-        return ["number", str(Decimal(digits).normalize())]
-
-    return json.dumps(json.loads(text, parse_float=number, parse_int=number), sort_keys=True)
+    """One spelling per JSON value. Numbers count as doubles, which is all that DuckDB keeps."""
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
 
 def test_tickers_land_untouched_in_the_hour_of_their_fetch(spark, tmp_path):
@@ -122,47 +117,23 @@ def test_an_export_takes_lists_and_an_empty_list_means_the_defaults(spark, tmp_p
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
-def test_every_ticker_survives_the_trip_through_the_landing_zone(spark, folders, data):
-    sent = sql_rows(
-        folders[data], "SELECT fetched_at, record FROM landed_records WHERE source = 'binance'"
-    )
-
-    def text_field(record: str, name: str) -> str | None:
-        value = json.loads(record)
-        return value[name] if isinstance(value, dict) and isinstance(value.get(name), str) else None
-
-    expected = Counter(
-        (
-            "binance",
-            f"{time.isoformat()}+00:00",
-            f"raw/binance/{time:year=%Y/month=%m/day=%d/hour=%H}",
-            text_field(record, "symbol"),
-            text_field(record, "lastPrice"),
-            json_value(record),
-        )
-        for time, record in sent
-    )
-    found = ingestion.ingest_tickers(spark, folders[data]).collect()
-    assert Counter((*row[:-1], json_value(row.payload)) for row in found) == expected
-
-
-@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
-def test_the_default_export_holds_the_five_coins(spark, folders, data):
-    coins = ("BTC", "ETH", "SOL", "ADA", "DOGE")
-    calls = sql_rows(
-        folders[data],
-        "SELECT source, product_id, poll_id, fetched_at, effect, records FROM judged_responses",
-    )
-    calls = [c for c in calls if c[0] == "binance" or c[1] in [f"{coin}-USD" for coin in coins]]
-    aborted = {call[2] for call in calls if call[0] == "coinbase" and call[4] == "aborted"}
-    expected = Counter()
-    for source, product, poll, time, effect, records in calls:
-        for record in map(json.loads, [] if effect else records):
-            symbol = record.get("symbol") if isinstance(record, dict) else None
-            if source == "binance" and symbol in [f"{coin}USDT" for coin in coins]:
-                expected[source, symbol, time, tuple(sorted(record))] += 1
-            elif source == "coinbase" and poll not in aborted:
-                expected[source, product, time, tuple(sorted(["product_id", *NAMED_CANDLE]))] += 1
-
-    found = ingestion.export_listed_symbols(spark, folders[data]).collect()
-    assert Counter((*row[:3], tuple(sorted(json.loads(row.payload)))) for row in found) == expected
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (ingestion.ingest_tickers, "landed_tickers"),
+        (ingestion.export_listed_symbols, "listed_records"),
+    ],
+)
+def test_payloads_survive_the_trip_through_the_files(spark, folders, data, query, statement):
+    def by_value(rows: list[tuple]) -> Counter:
+        return Counter((*row[:-1], json_value(row[-1])) for row in rows)
+
+    sent = sql_rows(folders[data], sql_statement(statement))
+    assert by_value(query(spark, folders[data]).collect()) == by_value(sent)
+
+
+def test_long_numbers_land_digit_for_digit(spark, tmp_path):
+    close = "31727.6900000000375"
+    for source, body in (("binance", f"[{close}]"), ("coinbase", f"[[0,0,0,0,{close},0]]")):
+        ingest(frame(spark, RESPONSES, [response(1, source, body)]), source, str(tmp_path))
+    assert [close in path.read_text() for path in tmp_path.rglob("part-*.json")] == [True, True]

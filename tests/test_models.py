@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import moment
 from spreadwatch.models import bad_prices, liquidity, persistence, volatility
-from spreadwatch.queries import models
+from spreadwatch.queries import models, sql_statement
 from spreadwatch.schemas import PRICES
 from spreadwatch.sources.lake import Lake
 from tests.support.compare import assert_matches_sql, assert_same_rows, values
@@ -24,34 +24,10 @@ def history(samples) -> str:
     return str(samples / "sf0.1")
 
 
-HELD_OUT_SLOTS = """
-    WITH slots AS (
-        SELECT base_symbol, slot_start, abs(t.units - c.units) AS gap,
-               least(t.units, c.units) AS low
-        FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot_start FROM tickers
-              QUALIFY event_ts = max(event_ts) OVER (PARTITION BY base_symbol, slot_start)) t
-        JOIN candles c USING (base_symbol) WHERE c.event_ts = date_trunc('minute', t.event_ts)
-    )
-    SELECT base_symbol, x.slot_start, 100 * x.gap / x.low AS spread_pct,
-           y.gap * 2000 >= y.low AS label
-    FROM slots x JOIN slots y USING (base_symbol)
-    WHERE y.slot_start = x.slot_start + INTERVAL 5 MINUTE AND x.slot_start >= '2024-01-02'"""
-
-HELD_OUT_PERIODS = """
-    WITH periods AS (
-        SELECT symbol, time_bucket(INTERVAL 15 MINUTE, event_ts) AS period_start,
-               avg(abs(log_return)) AS measured
-        FROM candle_returns GROUP BY ALL HAVING count(*) >= 5
-    )
-    SELECT symbol, y.period_start, x.measured AS previous, y.measured AS actual
-    FROM periods x JOIN periods y USING (symbol)
-    WHERE y.period_start = x.period_start + INTERVAL 15 MINUTE AND y.period_start >= '2024-01-02'"""
-
-
 def test_persistence_beats_the_best_constant_and_is_saved(spark, history, tmp_path):
     path = str(tmp_path / "model")
     scored = models.spread_persistence_model(spark, history, model_path=path)
-    assert_matches_sql(scored.drop("probability"), history, HELD_OUT_SLOTS)
+    assert_matches_sql(scored.drop("probability"), history, sql_statement("held_out_slots"))
 
     label, probability = np.array(values(scored, "label", "probability")).T
     assert 0 <= probability.min() and probability.max() <= 1
@@ -66,7 +42,7 @@ def test_persistence_beats_the_best_constant_and_is_saved(spark, history, tmp_pa
 def test_volatility_beats_the_previous_period_and_is_saved(spark, history, tmp_path):
     path = str(tmp_path / "model")
     scored = models.volatility_forecast(spark, history, model_path=path)
-    assert_matches_sql(scored.drop("forecast"), history, HELD_OUT_PERIODS)
+    assert_matches_sql(scored.drop("forecast"), history, sql_statement("held_out_periods"))
 
     previous, actual, forecast = np.array(values(scored, "previous", "actual", "forecast")).T
     assert np.isfinite(forecast).all() and forecast.min() >= 0
@@ -134,7 +110,9 @@ def least_cost(points: np.ndarray, classes: int, starts: int = 300) -> float:
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_liquidity_classes_are_settled_and_near_the_best(spark, samples, size):
-    found = models.product_clusters(spark, str(samples / size))
+    folder = str(samples / size)
+    found = models.product_clusters(spark, folder)
+    assert_matches_sql(found.drop("cluster"), folder, sql_statement("liquidity_features"))
     table = np.array(values(found, "log_turnover", "log_range", "cluster"))
     points, labels = (table[:, :2] - table[:, :2].mean(0)) / table[:, :2].std(0), table[:, 2]
 

@@ -87,12 +87,11 @@ def test_carry_crosses_any_number_of_blocks(rows, made, backward, block_seconds)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("seconds", "block_seconds"), [(60, 3600), (-60, 100), (3600, 7)])
-def test_look_back_finds_the_row_at_an_exact_distance(rows, made, seconds, block_seconds):
+@pytest.mark.parametrize("seconds", [1, 60, -60, 3600])
+def test_look_back_finds_the_row_at_an_exact_distance(rows, made, seconds, monkeypatch):
+    monkeypatch.setattr(series, "_STEPS_PER_BLOCK", 3)
     known = {row[:2]: row[2] for one in made for row in one}
-    found = series.look_back(
-        rows, ["key"], "time", {"then": F.col("value")}, seconds, block_seconds=block_seconds
-    )
+    found = series.look_back(rows, ["key"], "time", {"then": F.col("value")}, seconds)
     expected = [
         (key, time, value, known.get((key, time - timedelta(seconds=seconds))))
         for (key, time), value in known.items()
@@ -124,8 +123,8 @@ def test_neighbours_do_not_depend_on_the_blocks(rows, made, block_seconds):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("seconds", [60, 3600])
-def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds):
+@pytest.mark.parametrize(("seconds", "blocks"), [(60, None), (3600, None), (3600, 30), (600, 900)])
+def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds, blocks):
     terms = {"count": F.lit(1), "total": F.col("value")}
     expected = []
     for one in made:
@@ -133,11 +132,12 @@ def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds):
             start = row[1] - timedelta(seconds=seconds)
             inside = [value for _, time, value in one if start <= time <= row[1]]
             expected.append((*row, len(inside), math.fsum(inside)))
-    assert_same_rows(series.trailing_sums(rows, ["key"], "time", terms, seconds), expected)
+    found = series.trailing_sums(rows, ["key"], "time", terms, seconds, block_seconds=blocks)
+    assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("half_life", [5, 600])
-def test_decayed_average_equals_the_recurrence(rows, made, half_life):
+@pytest.mark.parametrize(("half_life", "blocks"), [(5, 3600), (600, None), (600, 180), (600, 1)])
+def test_decayed_average_equals_the_recurrence(rows, made, half_life, blocks):
     expected = []
     for one in made:
         expected.append((*one[0], average := one[0][2]))
@@ -145,7 +145,7 @@ def test_decayed_average_equals_the_recurrence(rows, made, half_life):
             exponent = -math.log(2) * (row[1] - earlier[1]).total_seconds() / half_life
             average = math.exp(exponent) * average - math.expm1(exponent) * row[2]
             expected.append((*row, average))
-    found = decayed_average(rows, ["key"], "time", "value", half_life, "average")
+    found = decayed_average(rows, ["key"], "time", "value", half_life, block_seconds=blocks)
     assert_same_rows(found, expected)
 
 

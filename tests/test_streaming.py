@@ -1,6 +1,6 @@
 """Streams give the same tables whatever the batch cuts, and after a stop in mid-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -16,7 +16,8 @@ from spreadwatch.schemas import FILE_EVENTS, OPPORTUNITIES, PRICES, RAW_TICKS, T
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
-from spreadwatch.streaming.replay import deliver, ranges
+from spreadwatch.streaming.replay import StartJob, catch_up, replay
+from spreadwatch.streaming.sinks import for_each_batch
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import stop_at_write
 from tests.support.rows import (
@@ -37,6 +38,14 @@ def held_clock():
     return AS_OF
 
 
+def deliver(lake: Lake, spec: TableSpec, batches: Iterable[list[dict]], start: StartJob) -> None:
+    """Start the job once for each batch."""
+    inbox = f"{lake.root}/inbox"
+    for rows in batches:
+        frame(lake.spark, spec, rows).repartition(2).write.parquet(inbox, mode="append")
+        catch_up(start(lake.spark.readStream.schema(spec.ddl).parquet(inbox)))
+
+
 @dataclass(frozen=True)
 class Job:
     start: Callable
@@ -45,8 +54,7 @@ class Job:
     target: TableSpec
 
     def feed(self, lake: Lake, *batches: list[dict], **options) -> None:
-        parts = (frame(lake.spark, self.source, rows) for rows in batches)
-        deliver(parts, partial(self.start, lake=lake, **options), f"{lake.root}/inbox")
+        deliver(lake, self.source, batches, partial(self.start, lake=lake, **options))
 
     def result(self, lake: Lake):
         if self.target.key:
@@ -123,10 +131,18 @@ def test_batch_cuts_and_a_replayed_batch_change_nothing(spark, folders, tmp_path
     assert_same_rows(job.result(lake).select(columns), expected)
 
 
-def test_replay_ranges_are_ordered_and_hold_every_row(spark, folders):
-    prices = Lake(spark, folders["awkward"]).prices.read()
-    parts = [values(part, "inserted_at") for part in ranges(prices, "inserted_at", 4)]
-    assert len(parts) == 4 and sum(map(len, parts)) == prices.count()
+def test_a_replay_delivers_every_row_in_order_in_batches_of_bounded_size(
+    spark, folders, lake_of, monkeypatch
+):
+    prices, lake, parts = Lake(spark, folders["awkward"]).prices.read(), lake_of(), []
+    rows_per_core = prices.count() / 4.5 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("spreadwatch.streaming.replay.BATCH_ROWS_PER_CORE", rows_per_core)
+
+    def note(batch, _):
+        parts.append(values(batch, "inserted_at"))
+
+    replay(prices, "inserted_at", lambda rows: for_each_batch(rows, lake, "notes", note, None))
+    assert len(parts) == 5 and sum(map(len, parts)) == prices.count()
     assert all(max(part) < min(filter(None, later)) for part, later in pairwise(parts))
 
 
@@ -193,7 +209,7 @@ def test_a_watched_landing_zone_loads_each_file_once(lake_of, tmp_path):
     assert values(lake.raw.read(), "s3_file_name") == ["raw/a (1).jsonl", "raw/b.jsonl"]
 
 
-def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(spark, lake_of):
+def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(lake_of):
     job, lake, queries = JOBS["stream_pair_join"], lake_of(), []
 
     def start(stream):
@@ -206,7 +222,7 @@ def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(spark, lake_o
     late = candle("04:00:00.000001", 101)
     waiting = [ticker("03:59", 100), *both_at("05:00")]
     batches = [waiting, both_at("05:00"), [late], both_at("09:00"), []]
-    deliver((frame(spark, PRICES, rows) for rows in batches), start, f"{lake.root}/inbox")
+    deliver(lake, PRICES, batches, start)
 
     assert values(job.result(lake), "spread_pct") == [1.0]
     held = [query.lastProgress["stateOperators"][0]["numRowsTotal"] for query in queries]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadwatch.schemas import PRICE_KEY, PRICES, RAW_TICKS, TableSpec
-from spreadwatch.sources import scratch
+from spreadwatch.sources import files, scratch
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 from tests.support.compare import values
@@ -120,6 +120,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.scratch_folder(session_like("yarn", None), "step")
 
 
+def test_a_temporary_folder_goes_away_and_takes_nothing_else_with_it(spark):
+    neighbour = scratch.scratch_folder(spark, "test")
+    files.make_folder(spark, neighbour)
+    with scratch.temporary_folder(spark, "test") as folder:
+        files.make_folder(spark, f"{folder}/inner")
+    assert files.exists(spark, neighbour) and not files.exists(spark, folder)
+
+
 def test_materialized_rows_are_computed_once(spark):
     rows = scratch.materialize(spark.range(3).select(F.current_timestamp().alias("now")), "test")
     assert rows.select("now").collect() == rows.select("now").collect()
