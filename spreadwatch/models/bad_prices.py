@@ -19,8 +19,8 @@ from spreadwatch.functions.spreads import log_ratio
 from spreadwatch.functions.statistics import QUANTILE_ACCURACY
 from spreadwatch.functions.symbols import is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
+from spreadwatch.operators.series import with_neighbours
 from spreadwatch.plans.closes import SERIES, block_length, period_closes
-from spreadwatch.plans.price_series import with_neighbour_median
 from spreadwatch.schemas import PRICE_KEY
 from spreadwatch.sources.scratch import materialize
 
@@ -34,36 +34,54 @@ _ERROR_SCALE = 0.1
 _PRIOR_SCATTER = 0.001
 _PRIOR_PRICES = 10
 
-# No series is held to less scatter than one basis point, even if it never moved.
+# A series that never moved may still move a little, and one of mostly errors excuses none.
 _LEAST_SCATTER = 1e-4
+_MOST_SCATTER = 0.01
 
 # The interquartile range of Student's t distribution with four degrees of freedom.
 _T4_QUARTILE_RANGE = 1.4814
 
 
-def deviations(prices: DataFrame) -> DataFrame:
-    """Each distinct price with its log distance from both witnesses; null where one is missing."""
-    other_exchange = F.when(is_ticker(), CANDLE_EXCHANGE).otherwise(TICKER_EXCHANGE)
-    other_suffix = F.when(is_ticker(), DOLLAR_SUFFIX[CANDLE_EXCHANGE]).otherwise(
+def _other_exchange_prices(prices: DataFrame) -> DataFrame:
+    """Each minute's last dollar price, filed under the same coin's series on the other exchange."""
+    exchange = F.when(is_ticker(), CANDLE_EXCHANGE).otherwise(TICKER_EXCHANGE)
+    suffix = F.when(is_ticker(), DOLLAR_SUFFIX[CANDLE_EXCHANGE]).otherwise(
         DOLLAR_SUFFIX[TICKER_EXCHANGE]
     )
-    testimony = period_closes(prices, MINUTE).select(
+    return period_closes(prices, MINUTE).select(
         "period_start",
-        F.concat("base_symbol", other_suffix).alias("symbol"),
-        other_exchange.alias("exchange"),
+        F.concat("base_symbol", suffix).alias("symbol"),
+        exchange.alias("exchange"),
         F.col("close_price").alias("other_price"),
     )
-    close = F.col("close_price")
+
+
+def deviations(prices: DataFrame, reach: int = 5, min_neighbours: int = 4) -> DataFrame:
+    """Each distinct price with its log distance from both witnesses; null where one is missing.
+
+    Of the neighbours' two middle values the nearer counts. At a step to a new level these lie on
+    either side of it, so the step is not taken for an error.
+    """
+    close, count = F.col("close"), F.size("neighbours")
+    distinct = prices.select(*PRICE_KEY, "close_price").distinct()
+    surrounded = with_neighbours(
+        distinct.withColumn("close", F.col("close_price").cast("double")),
+        SERIES,
+        "event_ts",
+        "close",
+        reach,
+        block_seconds=block_length(prices),
+    )
+    below, above = (
+        log_ratio(close, F.get("neighbours", F.shiftright(at, 1))) for at in (count - 1, count)
+    )
+    nearer = F.when(F.abs(below) < F.abs(above), below).otherwise(above)
     return (
-        with_neighbour_median(prices.select(*PRICE_KEY, close).distinct(), block_length(prices))
+        surrounded.withColumn("neighbours", F.sort_array("neighbours"))
+        .withColumn("own", F.when(count >= min_neighbours, nearer))
         .withColumn("period_start", floor_time("event_ts", MINUTE))
-        .join(testimony, ["period_start", *SERIES], "left")
-        .select(
-            *PRICE_KEY,
-            close,
-            log_ratio(close, F.col("neighbour_median")).alias("own"),
-            log_ratio(close, F.col("other_price")).alias("cross"),
-        )
+        .join(_other_exchange_prices(prices), ["period_start", *SERIES], "left")
+        .select(*distinct.columns, "own", log_ratio(close, F.col("other_price")).alias("cross"))
     )
 
 
@@ -75,10 +93,8 @@ def learn_profiles(measured: DataFrame) -> DataFrame:
         seen = F.count(witness)
         own_scatter = (quartiles[2] - quartiles[0]) / _T4_QUARTILE_RANGE
         scatter = (seen * own_scatter + _PRIOR_PRICES * _PRIOR_SCATTER) / (seen + _PRIOR_PRICES)
-        return [
-            quartiles[1].alias(f"{witness}_offset"),
-            F.greatest(scatter, F.lit(_LEAST_SCATTER)).alias(f"{witness}_scatter"),
-        ]
+        bounded = F.least(F.greatest(scatter, F.lit(_LEAST_SCATTER)), F.lit(_MOST_SCATTER))
+        return [quartiles[1].alias(f"{witness}_offset"), bounded.alias(f"{witness}_scatter")]
 
     return measured.groupBy(*SERIES).agg(*(part for w in WITNESSES for part in profile(w)))
 

@@ -1,6 +1,7 @@
 """Walks over a graph of conversions.
 
 An edge ``(source, target, label, rate)`` says that one ``source`` yields ``rate`` of ``target``.
+The two directions of a conversion share a label, which may be of any ordered type.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def spanning_forest(edges: DataFrame, preferred_root: str) -> DataFrame:
     it to their neighbours. It takes as many passes as the longest chain has edges.
     """
     start = edges.select(F.col("source").alias("node")).distinct()
-    no_label = F.lit(None).cast("string").alias("label")
+    no_label = F.lit(None).cast(edges.schema["label"].dataType).alias("label")
     forest = start.select(
         "node",
         F.col("node").alias("root"),

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.costly import estimated_bytes
@@ -105,7 +105,7 @@ def carry(
     passed_rows = Window.partitionBy(*block).orderBy(direction(time), *tie_break)
     passed_blocks = Window.partitionBy(*series).orderBy(direction(BLOCK))
 
-    def last_seen(name: str, window) -> Column:
+    def last_seen(name: str, window: WindowSpec) -> Column:
         return F.last(name, ignorenulls=True).over(window.rowsBetween(*passed))
 
     blocked = in_blocks(rows, series, time, block_seconds).withColumns(dict(values))

@@ -53,7 +53,8 @@ def _trades(markets: DataFrame) -> DataFrame:
         F.struct(F.col(source).alias("source"), F.col(target).alias("target"), gives.alias("rate"))
         for source, target, gives in (("base", "quote", rate), ("quote", "base", 1 / rate))
     )
-    edges = markets.select(F.col("symbol").alias("label"), F.inline(F.array(*directions)))
+    label = F.struct("symbol", "exchange", "event_ts")
+    edges = markets.select(label.alias("label"), F.inline(F.array(*directions)))
     return materialize(edges, "trades")
 
 
@@ -64,7 +65,7 @@ def implied_dollar_prices(prices: DataFrame) -> DataFrame:
     return forest.select(
         F.col("node").alias("asset"),
         F.when(linked, F.col("hops")).alias("hops"),
-        F.when(linked, F.col("label")).alias("via_symbol"),
+        F.when(linked, F.col("label.symbol")).alias("via_symbol"),
         F.when(linked, F.col("worth")).alias("usd_price"),
     )
 
@@ -86,9 +87,10 @@ def profitable_loops(
     A graph has exponentially many loops, but all are combinations of a basis with at most one
     loop per market, and that basis is what is searched. It has no limit on length, and without
     fees it holds a paying loop whenever the graph does. ``fee_pct`` is charged on every trade.
+    A newest rate can still be old, so each loop shows the time of its oldest.
     """
-    markets = _candle_markets(prices).unionByName(_ticker_markets(prices))
-    trades = _trades(markets.withColumn("symbol", F.concat_ws(":", "exchange", "symbol")))
+    trades = _trades(_candle_markets(prices).unionByName(_ticker_markets(prices)))
+    markets = F.transform("labels", lambda at: F.concat_ws(":", at["exchange"], at["symbol"]))
     length = F.size("labels")
     gain = 100 * (F.col("rate") * F.pow(1 - fee_pct / 100, length) - 1)
     return (
@@ -97,7 +99,8 @@ def profitable_loops(
             F.col("nodes")[0].alias("start_asset"),
             length.alias("trades"),
             F.array_join("nodes", " > ").alias("assets"),
-            F.array_join("labels", " > ").alias("markets"),
+            F.array_join(markets, " > ").alias("markets"),
+            F.array_min("labels.event_ts").alias("oldest_rate_ts"),
             gain.alias("gain_pct"),
         )
         .where(F.col("gain_pct") >= min_gain_pct)

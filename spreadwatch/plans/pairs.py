@@ -78,16 +78,14 @@ def match_prices(
     return pairs.withColumn("ts_diff_seconds", apart).drop("second_a", "second_b")
 
 
-def _counted_pairs(
-    prices: DataFrame, tolerance_seconds: int, carried: Sequence[str] = ()
-) -> DataFrame:
-    """Distinct pairs with their number of ``copies``, for plans that only count.
+def _counted(prices: DataFrame, *carried: str) -> DataFrame:
+    """Distinct prices with their ``count``, so that copies multiply as numbers and not as rows."""
+    return prices.groupBy("exchange", "symbol", "event_ts", "close_price", *carried).count()
 
-    Copies are counted before the join, so they multiply as numbers and not as rows.
-    """
-    distinct = prices.groupBy("exchange", "symbol", "event_ts", "close_price", *carried).count()
-    pairs = match_prices(distinct, tolerance_seconds, [*carried, "count"])
-    return pairs.withColumn("copies", F.col("count_a") * F.col("count_b"))
+
+def _copies() -> Column:
+    """How many pairs a pair of ``_counted`` prices stands for."""
+    return F.col("count_a") * F.col("count_b")
 
 
 def with_spreads(pairs: DataFrame) -> DataFrame:
@@ -125,13 +123,12 @@ def flagged_pairs(prices: DataFrame, rule: SpreadRule, carried: Sequence[str] =
 
 def misfit_summary(prices: DataFrame, rule: SpreadRule = SpreadRule()) -> DataFrame:
     """Per pair of symbols and reason, the spreads that the opportunity table cannot hold."""
-    distinct = prices.groupBy("exchange", "symbol", "event_ts", "close_price").count()
     return (
-        flagged_pairs(distinct, rule, ["count"])
+        flagged_pairs(_counted(prices), rule, ["count"])
         .where(F.col("reason").isNotNull())
         .groupBy("symbol_a", "symbol_b", "reason", "base_symbol")
         .agg(
-            F.sum(F.col("count_a") * F.col("count_b")).alias("pairs"),
+            F.sum(_copies()).alias("pairs"),
             F.min("event_ts_a").alias("first_ts"),
             F.max("event_ts_a").alias("last_ts"),
         )
@@ -157,9 +154,9 @@ def threshold_sweep(
 
     by_second = prices.withColumn("event_ts", floor_time("event_ts", 1))
     counts = (
-        _counted_pairs(by_second, tolerances[-1])
+        match_prices(_counted(by_second), tolerances[-1], ["count"])
         .groupBy("base_symbol", tightest.alias("tightest"), levels_met.alias("levels_met"))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.sum(_copies()).alias("copies"))
     )
     no_pairs = prices.sparkSession.range(1).select(F.lit(0).alias("copies"))
     settings = (
@@ -193,18 +190,18 @@ def _threshold_type(levels: Sequence[Decimal]) -> str:
 
 def late_pair_summary(prices: DataFrame, rule: SpreadRule = SpreadRule()) -> DataFrame:
     """Per coin: how many spreads were complete only after the lookback had passed them by."""
-    stored = prices.where(F.col("inserted_at").isNotNull())
+    stored = _counted(prices.where(F.col("inserted_at").isNotNull()), "inserted_at")
     delay = seconds_between(
         F.least("event_ts_a", "event_ts_b"), F.greatest("inserted_at_a", "inserted_at_b")
     )
     missed = F.lit(False) if rule.lookback is None else delay > rule.lookback.total_seconds()
     return (
-        _counted_pairs(stored, rule.tolerance_seconds, ["inserted_at"])
+        match_prices(stored, rule.tolerance_seconds, ["inserted_at", "count"])
         .where(rule.is_met())
         .groupBy("base_symbol")
         .agg(
-            F.sum("copies").alias("qualifying_pairs"),
-            F.sum(F.when(missed, F.col("copies")).otherwise(0)).alias("missed_pairs"),
+            F.sum(_copies()).alias("qualifying_pairs"),
+            F.sum(F.when(missed, _copies()).otherwise(0)).alias("missed_pairs"),
             F.ceil(F.max(delay)).cast("bigint").alias("needed_lookback_seconds"),
         )
     )

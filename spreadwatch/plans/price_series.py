@@ -74,24 +74,18 @@ def rolling_volatility(prices: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
-def with_neighbour_median(
-    rows: DataFrame, block_seconds: int, reach: int = 5, min_neighbours: int = 4
+def spikes(
+    prices: DataFrame, limit_pct: Percent = 5, reach: int = 5, min_neighbours: int = 4
 ) -> DataFrame:
-    """Add the lower median of each close's neighbours; null where these are too few."""
-    count = F.size("neighbours")
+    """The prices more than ``limit_pct`` percent from the lower median of their neighbours."""
+    close, median, count = F.col("close_price"), F.col("neighbour_median"), F.size("neighbours")
     middle = F.get(F.sort_array("neighbours"), F.shiftright(count - 1, 1))
-    median = {"neighbour_median": F.when(count >= min_neighbours, middle)}
     surrounded = with_neighbours(
-        rows, SERIES, "event_ts", "close_price", reach, block_seconds=block_seconds
+        closes(prices), SERIES, "event_ts", "close_price", reach, block_seconds=block_length(prices)
     )
-    return computed_once(surrounded, median).drop("neighbours")
-
-
-def spikes(prices: DataFrame, limit_pct: Percent = 5) -> DataFrame:
-    """The prices that lie more than ``limit_pct`` percent from the median of their neighbours."""
-    close, median = F.col("close_price"), F.col("neighbour_median")
     return (
-        with_neighbour_median(closes(prices), block_length(prices))
+        computed_once(surrounded, {"neighbour_median": F.when(count >= min_neighbours, middle)})
+        .drop("neighbours")
         .where(spreads.deviates(close, median, limit_pct))
         .withColumn("deviation_pct", spreads.percent_of(close - median, median))
     )

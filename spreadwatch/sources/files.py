@@ -1,14 +1,23 @@
-"""Folders on whatever file system Spark is configured for."""
+"""Files and folders on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Row groups of this size let a file be read by several tasks and be skipped in parts by time.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072"}
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 131_072, "parquet.block.size": 32 << 20}
+
+
+def in_even_files(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """Rebalance before a write: a busy folder is split among tasks, a quiet one is one file.
+
+    That takes adaptive execution, which Spark turns off in the batches of a stateful stream.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *folder_columns) if adaptive else rows
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -35,9 +35,10 @@ def time_extent(times: Column) -> list[Column]:
 def _scan(
     spark: SparkSession, spec: TableSpec, paths: Sequence[str], since: datetime | None = None
 ) -> DataFrame:
-    rows = spark.read.schema(spec.ddl).parquet(*paths, recursiveFileLookup=True)
     if not paths:
-        return rows.limit(0)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+    rows = spark.read.schema(spec.ddl).parquet(*paths, recursiveFileLookup=True)
     return rows.where(F.col(spec.dated_by) >= moment(since)) if since and spec.dated_by else rows
 
 
@@ -194,13 +195,12 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> int:
         spec = self.spec
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
-        # Rebalancing sizes the files evenly: it splits a busy day and merges quiet tasks.
         if spec.dated_by:
             rows = rows.withColumn(spec.day_column, _filing_day(spec))
-            rows = rows.hint("rebalance", spec.day_column)
+            rows = files.in_even_files(rows, spec.day_column)
             rows = rows.sortWithinPartitions(spec.day_column, spec.dated_by)
         else:
-            rows = rows.hint("rebalance")
+            rows = files.in_even_files(rows)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.options(**files.PARQUET_OPTIONS).parquet(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,7 +99,7 @@ def start_detect(
     that its own times can reach.
     """
 
-    def in_lookback(rows: DataFrame, observed, now: str) -> DataFrame:
+    def in_lookback(rows: DataFrame, observed: Column, now: str) -> DataFrame:
         if rule.lookback is None:
             return rows.where(F.col(now).isNotNull())
         return rows.where(observed >= F.col(now) - rule.lookback)

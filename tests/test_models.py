@@ -136,6 +136,7 @@ def test_there_are_no_more_classes_than_distinct_products(spark, volumes):
 
 def test_planted_errors_score_high_but_real_jumps_and_lasting_spreads_do_not(spark):
     # A made-up market: both exchanges follow one walk, with a jump, a flash and a lasting spread.
+    # Another coin, on one exchange only, steps up and later down again.
     random, level, rows, planted = Random(8), 100.0, [], set()
     for minute in range(600):
         time = at("2024-01-01 20:00") + timedelta(minutes=minute)
@@ -147,6 +148,7 @@ def test_planted_errors_score_high_but_real_jumps_and_lasting_spreads_do_not(spa
                 row["close_price"] *= random.choice([0, 0.1, 0.97, 1.03, 10])
                 planted.add((row["exchange"], time))
             rows.append({**row, "close_price": f"{row['close_price']:.4f}"})
+        rows.append(candle(time, 12 if 100 <= minute < 300 else 10, "ALONE-USD"))
 
     scores = bad_prices.score_history(frame(spark, PRICES, rows))
     assert scores.count() == len(rows)
