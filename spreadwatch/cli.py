@@ -76,6 +76,8 @@ _OPTIONS = {
     "--every": dict(help="keep running at this interval, such as '1 minute' (default: catch up)"),
     "--batch-bytes": dict(type=int, help="most input per batch (default: all that is new)"),
     "--output": dict(help="write all rows to this new Parquet folder instead of showing some"),
+    "--coin": dict(help="for a query about one coin"),
+    "--model-path": dict(help="new folder for the model of a query that trains one"),
     "table": dict(choices=sorted(_TABLES)),
     "stream": dict(choices=sorted(_STREAMS)),
     "query": dict(choices=sorted(catalog()), metavar="query", help="%(choices)s"),
@@ -95,9 +97,9 @@ def _captured(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def _accepted(function: Callable, **offered: object) -> dict[str, object]:
-    """Those of the ``offered`` arguments that ``function`` takes."""
+    """Those of the ``offered`` arguments that are given and that ``function`` takes."""
     taken = signature(function).parameters
-    return {name: value for name, value in offered.items() if name in taken}
+    return {name: value for name, value in offered.items() if name in taken and value is not None}
 
 
 def _ingest(lake: Lake, args: Namespace) -> ingest.IngestReport:
@@ -188,7 +190,8 @@ def _stream(lake: Lake, args: Namespace) -> None:
 def _query(lake: Lake, args: Namespace) -> None:
     """Run a named query, without changing the lake."""
     query = catalog()[args.query]
-    rows = query(lake.spark, lake.root, **_accepted(query, as_of=args.clock()))
+    settings = _accepted(query, as_of=args.clock(), coin=args.coin, model_path=args.model_path)
+    rows = query(lake.spark, lake.root, **settings)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -209,7 +212,7 @@ _COMMANDS = {
     "watch": (_watch, "--landing-zone", "--pattern", "--every"),
     "listen": (_listen, "--every"),
     "stream": (_stream, "stream", "--every", "--batch-bytes", *_RULE_OPTIONS),
-    "query": (_query, "query", "--output"),
+    "query": (_query, "query", "--output", "--coin", "--model-path"),
 }
 
 

@@ -21,6 +21,8 @@ from spreadwatch.sources.scratch import cached
 
 @dataclass(frozen=True)
 class DetectReport:
+    """What one detection added to the opportunity table and the quarantine."""
+
     rows_inserted: int
     pairs_quarantined: int
     threshold_pct: Percent

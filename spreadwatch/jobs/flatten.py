@@ -33,6 +33,8 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class FlattenReport:
+    """The rows seen include those of unknown sources, which are neither used nor rejected."""
+
     rows_seen: int = 0
     rows_inserted: int = 0
     rows_rejected: int = 0

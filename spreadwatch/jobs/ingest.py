@@ -23,6 +23,8 @@ class AbortedPollsError(ValueError):
 
 @dataclass(frozen=True)
 class IngestReport:
+    """What was landed and where. The failed responses include the skipped ones."""
+
     records_written: int
     location: str
     failed_responses: int
@@ -32,6 +34,8 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class ExportReport:
+    """What was exported and where."""
+
     records_written: int
     location: str
 

@@ -16,18 +16,22 @@ from spreadwatch.plans.closes import unique_rows
 from spreadwatch.schemas import PRICE_KEY, TableSpec
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
-from spreadwatch.sources.scratch import cached, materialize
+from spreadwatch.sources.scratch import materialize
 from spreadwatch.sources.tables import time_extent
 
 
 @dataclass(frozen=True)
 class CompactReport:
+    """The rows of the rewritten days."""
+
     rows_kept: int
     rows_removed: int
 
 
 @dataclass(frozen=True)
 class UpsertReport:
+    """Counts of keys: an update may replace several stored rows."""
+
     rows_inserted: int
     rows_updated: int
 
@@ -52,10 +56,10 @@ def merge_files(lake: Lake, spec: TableSpec, days: Collection[date] | None = Non
 
 def find_candle_changes(lake: Lake, pending: DataFrame) -> DataFrame:
     """The candles of the ``pending`` raw rows that are new, or newer than the stored ones."""
-    with cached(revisions.latest_candles(pending)) as candles:
-        extent = candles.agg(*time_extent(F.col("event_ts"))).first()
-        stored = lake.prices.read(extent.since, extent.days)
-        return materialize(revisions.candle_changes(candles, stored), "candle-changes")
+    candles = materialize(revisions.latest_candles(pending), "latest-candles")
+    extent = candles.agg(*time_extent(F.col("event_ts"))).first()
+    stored = lake.prices.read(extent.since, extent.days)
+    return materialize(revisions.candle_changes(candles, stored), "candle-changes")
 
 
 @reported

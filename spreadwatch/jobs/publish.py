@@ -36,6 +36,8 @@ _TIME_COLUMNS = {
 
 @dataclass(frozen=True)
 class PublishReport:
+    """The folder of a refresh and the moment that it shows."""
+
     location: str
     as_of: datetime
 

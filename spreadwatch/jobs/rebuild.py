@@ -20,6 +20,8 @@ from spreadwatch.sources.lake import Lake
 
 @dataclass(frozen=True)
 class RebuildReport:
+    """The rows that this run added to each layer."""
+
     envelopes_landed: int
     raw_rows: int
     price_rows: int

@@ -22,31 +22,36 @@ from spreadwatch.functions.times import HOUR, epoch_micros, slot
 
 BLOCK = "_block"
 
-# The lengths that a block may have, in seconds, and the rows that it should hold at most.
+# The lengths that a block may have, in seconds.
 _BLOCK_LENGTHS = (HOUR, 900, 180, 30, 5, 1)
-_MAX_BLOCK_ROWS = 1_000_000
 
-_STEPS_PER_BLOCK = 256
+# A block may hold half of one core's share of the rows, within these bounds.
+_MIN_BLOCK_ROWS = 50_000
+_MAX_BLOCK_ROWS = 1_000_000
 
 # No block of an input this small can be a burden, so it is not measured.
-_SMALL_INPUT_BYTES = 128 << 20
+_SMALL_INPUT_BYTES = 16 << 20
+
+_STEPS_PER_BLOCK = 256
 
 
 def fit_blocks(rows: DataFrame, series: Sequence[str], time: str) -> int:
-    """The longest block, in seconds, in which no series has over about a million distinct times.
+    """The longest block, in seconds, in which no series has too many distinct times for a task.
 
     This reads the key columns of a large input: once, or a few times if it comes in bursts.
     """
     seconds = _BLOCK_LENGTHS[0]
     if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
         return seconds
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     times = F.approx_count_distinct(time, rsd=0.15).alias("times")
     while seconds > 1:
-        (most,) = rows.groupBy(*series, slot(time, seconds)).agg(times).agg(F.max("times")).first()
-        if (most or 0) <= _MAX_BLOCK_ROWS:
+        blocks = rows.groupBy(*series, slot(time, seconds)).agg(times)
+        most, total = (n or 0 for n in blocks.agg(F.max("times"), F.sum("times")).first())
+        limit = min(_MAX_BLOCK_ROWS, max(_MIN_BLOCK_ROWS, total / cores / 2))
+        if most <= limit:
             break
-        fitting = seconds * _MAX_BLOCK_ROWS / most
-        seconds = max((length for length in _BLOCK_LENGTHS if length <= fitting), default=1)
+        seconds = max((n for n in _BLOCK_LENGTHS if n <= seconds * limit / most), default=1)
     return seconds
 
 

@@ -79,7 +79,8 @@ def stream_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two exchanges' price streams paired by event time, holding only recent prices."""
     lake = empty_lake(spark)
     prices = _price_history(spark, data_dir)
-    replay(prices, "event_ts", partial(pair_join.start_pair_join, lake=lake))
+    busy = pair_join.find_busy_coins(prices)
+    replay(prices, "event_ts", partial(pair_join.start_pair_join, lake=lake, busy_coins=busy))
     return lake.table(pair_join.LIVE_PAIRS).read()
 
 

@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies of one row compress so well that a heavy join partition looks small.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Decimal and JSON work is heavy per byte, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs cache rows for seconds only, which does not repay compressing them.

@@ -66,6 +66,7 @@ class Export:
     def read(
         self, since: datetime | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
+        """The rows, bounded as in ``Table.read``."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
         if days is None or not self.spec.dated_by:
             return _scan(self.spark, self.spec, paths, since)
@@ -76,6 +77,7 @@ class Export:
         return rows.where(_filing_day(self.spec).isin(list(days)))
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a stream."""
         # A file stream takes a single file only through a pattern, hence the braces.
         folder, name = self.path.rsplit("/", 1)
         return _watch(self.spark, self.spec, f"{folder}/{{{name}}}", batch_bytes)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spreadwatch.exchanges import DEFAULT_COINS
 from spreadwatch.functions.spreads import spread_pct
+from spreadwatch.functions.symbols import coin, is_candle, is_ticker
 from spreadwatch.functions.times import to_instant
 from spreadwatch.operators.joins import band_join
 from spreadwatch.plans.pairs import SpreadRule, pair_side
@@ -28,26 +31,50 @@ LIVE_PAIRS = TableSpec(
     },
 )
 
+# The tickers of a busy coin are dealt to this many lanes, and its few candles go to all of them.
+_LANES = 16
+
+
+def find_busy_coins(prices: DataFrame, min_share: float = 0.05) -> list[str]:
+    """The coins worth salting, of which there are fewer than ``1 / min_share``.
+
+    Their tickers are over ``min_share`` of all stored prices, and outnumber their candles.
+    """
+    counts = prices.groupBy(coin().alias("coin")).agg(
+        F.count_if(is_ticker()).alias("tickers"), F.count_if(is_candle()).alias("candles")
+    )
+    busy = F.col("tickers") > F.greatest("candles", F.lit(min_share * prices.count()))
+    return sorted(row.coin for row in counts.where(busy).collect())
+
 
 def start_pair_join(
-    prices: DataFrame, lake: Lake, interval: str | None = None, *, rule: SpreadRule = SpreadRule()
+    prices: DataFrame,
+    lake: Lake,
+    interval: str | None = None,
+    *,
+    rule: SpreadRule = SpreadRule(),
+    busy_coins: Sequence[str] = DEFAULT_COINS,
 ) -> StreamingQuery:
     """Append each pair that reaches the threshold to ``live_pairs`` once both halves are there.
 
     Lateness is measured in event time here, not against a clock, so the rule's lookback plays
-    no part. State is keyed by coin and time bucket, so a busy coin spreads over all partitions.
+    no part. State is keyed by coin and time bucket. All live rows of a coin share a bucket, so
+    the keys of ``busy_coins`` are salted too; that list must stay the same across restarts.
     """
+    lanes = F.when(F.col("base_symbol").isin(list(busy_coins)), _LANES).otherwise(1)
 
-    def side(name: str) -> DataFrame:
+    def side(name: str, lane: Column) -> DataFrame:
         timed = pair_side(prices, name).withColumn(f"at_{name}", to_instant(f"event_ts_{name}"))
-        return timed.withWatermark(f"at_{name}", ALLOWED_LATENESS)
+        return timed.withWatermark(f"at_{name}", ALLOWED_LATENESS).withColumn("lane", lane)
 
+    tickers = side("a", F.pmod(F.hash("event_ts_a", "price_a"), lanes))
+    candles = side("b", F.explode(F.sequence(F.lit(0), lanes - 1)))
     tolerance = rule.tolerance_seconds
     # The band implies this range. Stated on the watermarked columns, it lets state expire.
     reach = timedelta(seconds=tolerance + 1)
     in_reach = F.col("at_b").between(F.col("at_a") - reach, F.col("at_a") + reach)
     pairs = (
-        band_join(side("a"), side("b"), ["base_symbol"], "second_a", "second_b", tolerance)
+        band_join(tickers, candles, ["base_symbol", "lane"], "second_a", "second_b", tolerance)
         .where(in_reach & rule.is_met())
         .withColumn("spread_pct", spread_pct(F.col("price_a"), F.col("price_b")))
     )

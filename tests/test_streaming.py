@@ -229,6 +229,17 @@ def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(lake_of):
     assert held[-1] == 3 < held[0]
 
 
+def test_one_minute_of_a_busy_coin_is_paired_by_several_tasks(spark, lake_of):
+    job, lake = JOBS["stream_pair_join"], lake_of()
+    rows = [ticker(at("05:00") + n * MICROSECOND, 100, "HOTUSDT") for n in range(200)]
+    rows += [candle("05:00", 101, "HOT-USD"), ticker("05:00", 100)]
+    busy = pair_join.find_busy_coins(frame(spark, PRICES, rows))
+    job.feed(lake, rows, busy_coins=busy)
+
+    per_file = values(job.result(lake).groupBy("_metadata.file_name").count(), "count")
+    assert busy == ["HOT"] and sum(per_file) == 200 and max(per_file) < 80
+
+
 def test_a_tick_just_under_an_hour_late_still_changes_its_bar(lake_of):
     job, lake = JOBS["stream_ticker_bars"], lake_of()
     first = ticker("04:00:30", 5)
