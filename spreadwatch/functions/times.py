@@ -33,7 +33,7 @@ def as_utc(value: datetime) -> datetime:
 
 def moment(value: datetime) -> Column:
     """A zoneless literal (``lit`` would make a zoned one)."""
-    return F.lit(as_utc(value).isoformat()).cast(TIME)
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(value).isoformat()}'")
 
 
 def _epoch() -> Column:

@@ -6,7 +6,7 @@ The two directions of a conversion share a label, which may be of any ordered ty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spreadwatch.operators.dedup import first_per_key
@@ -33,26 +33,28 @@ def spanning_forest(edges: DataFrame, preferred_root: str) -> DataFrame:
         no_label,
         F.lit(1.0).alias("worth"),
         F.array(F.struct("node", no_label)).alias("chain"),
+        F.lit(True).alias("improved"),
     )
+    one_hop_further = [
+        F.col("source").alias("node"),
+        "root",
+        (F.col("hops") + 1).alias("hops"),
+        "label",
+        (F.col("rate") * F.col("worth")).alias("worth"),
+        F.array_append("chain", F.struct(F.col("source").alias("node"), "label")).alias("chain"),
+        "improved",
+    ]
     better_first = [F.col("root") != preferred_root, "root", "hops", "label"]
-    hops = 0
     while True:
-        improved = forest.where(F.col("hops") == hops)
-        if improved.isEmpty():
-            return forest
-        hops += 1
-        reached = improved.select(F.col("node").alias("target"), "root", "worth", "chain")
-        offers = edges.withColumnRenamed("source", "node").join(reached, "target")
-        offers = offers.select(
-            "node",
-            "root",
-            F.lit(hops).alias("hops"),
-            "label",
-            (F.col("rate") * F.col("worth")).alias("worth"),
-            F.array_append("chain", F.struct("node", "label")).alias("chain"),
-        )
-        best = first_per_key(forest.unionByName(offers), ["node"], better_first)
-        forest = materialize(best, "forest")
+        offering = forest.where("improved").drop("label").withColumnRenamed("node", "target")
+        offers = edges.join(offering, "target").select(one_hop_further)
+        candidates = forest.withColumn("improved", F.lit(False)).unionByName(offers)
+        progress = Observation()
+        best = first_per_key(candidates, ["node"], better_first)
+        counted = best.observe(progress, F.count_if("improved").alias("nodes"))
+        forest = materialize(counted, "forest")
+        if not progress.get["nodes"]:
+            return forest.drop("improved")
 
 
 def basis_cycles(edges: DataFrame, forest: DataFrame) -> DataFrame:

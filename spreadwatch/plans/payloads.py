@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,32 +37,37 @@ def _candle_start(seconds: Column) -> Column:
     return F.when(is_valid, from_epoch(seconds.cast("bigint")))
 
 
-def parse_payloads(raw: DataFrame) -> DataFrame:
-    """Add the price columns to the two exchanges' raw rows, or the ``reason`` why a row has none.
+def _is_ticker() -> Column:
+    return F.col("source") == TICKER_EXCHANGE
 
-    Both payload shapes are handled in one scan. A ticker is dated by its fetch, a candle by its
-    own start. An absent open, high, low or volume is null, but an unreadable one rejects the
-    row. Only rejected rows keep their payload.
-    """
-    document, symbol = F.col("document"), F.col("symbol")
-    is_ticker = F.col("source") == TICKER_EXCHANGE
 
-    def read(reader, column: str) -> Column:
+# The next three are cached: building them takes over a thousand calls into the JVM, which a
+# stream would otherwise repeat for every batch.
+@cache
+def _extracted_fields() -> dict[str, Column]:
+    document = F.col("document")
+
+    def read(reader: Callable[[Column, str], Column], column: str) -> Column:
         in_ticker, in_candle = (reader(document, field) for field in PAYLOAD_FIELDS[column])
-        return F.when(is_ticker, in_ticker).otherwise(in_candle)
+        return F.when(_is_ticker(), in_ticker).otherwise(in_candle)
 
-    texts = {
+    return {
         "is_object": is_object(document, F.col("payload")),
         "symbol": read(field_string, "symbol"),
-        "seconds": field_number(document, "time", "decimal(36,24)"),
+        "seconds": F.when(~_is_ticker(), field_number(document, "time", "decimal(36,24)")),
         **{f"{name}_text": read(field_text, name) for name in PRICE_VALUES},
     }
-    typed = {
-        "event_ts": F.when(is_ticker, F.col("fetched_at")).otherwise(
-            _candle_start(F.col("seconds"))
-        ),
-        **{name: parse_number(F.col(f"{name}_text")) for name in PRICE_VALUES},
-    }
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    time = F.when(_is_ticker(), F.col("fetched_at")).otherwise(_candle_start(F.col("seconds")))
+    return {"event_ts": time, **{n: parse_number(F.col(f"{n}_text")) for n in PRICE_VALUES}}
+
+
+@cache
+def _rejection_reason() -> Column:
+    symbol = F.col("symbol")
     reason = (
         F.when(~F.col("is_object"), "not_object")
         .when(symbol.isNull() | (F.length(symbol) > MAX_SYMBOL_LENGTH), "bad_symbol")
@@ -68,11 +76,20 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     )
     for name in PRICE_VALUES:
         reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), BAD_NUMBER)
+    return reason
 
+
+def parse_payloads(raw: DataFrame) -> DataFrame:
+    """Add the price columns to the two exchanges' raw rows, or the ``reason`` why a row has none.
+
+    Both payload shapes are handled in one scan. A ticker is dated by its fetch, a candle by its
+    own start. An absent open, high, low or volume is null, but an unreadable one rejects the
+    row. Only rejected rows keep their payload.
+    """
     documents = with_document(raw.where(F.col("source").isin(*EXCHANGES)), "payload")
     return (
-        computed_once(computed_once(documents, texts), typed)
-        .select(*raw.columns, "symbol", *typed, reason.alias("reason"))
+        computed_once(computed_once(documents, _extracted_fields()), _typed_fields())
+        .select(*raw.columns, "symbol", *_typed_fields(), _rejection_reason().alias("reason"))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     )
 

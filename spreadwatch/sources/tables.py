@@ -26,6 +26,9 @@ from spreadwatch.sources import files
 _ADDED = "added"
 _REWRITTEN = "rewritten"
 
+# Where a row without a time is filed.
+_UNDATED_DAY = date(1970, 1, 1)
+
 
 def time_extent(times: Column) -> list[Column]:
     """Aggregates that give ``Table.read`` the ``since`` and ``days`` that cover ``times``."""
@@ -51,8 +54,7 @@ def _watch(
 
 
 def _filing_day(spec: TableSpec) -> Column:
-    """The day that a row is filed under; rows without a time go under the epoch."""
-    return F.coalesce(day_of(spec.dated_by), F.lit(date(1970, 1, 1)))
+    return F.expr(f"coalesce(CAST({spec.dated_by} AS date), DATE '{_UNDATED_DAY}')")
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Export:
         if days is None or not self.spec.dated_by:
             return _scan(self.spark, self.spec, paths, since)
         first_day = min(days, default=date.max)
-        if since is None and first_day > date(1970, 1, 1):
+        if since is None and first_day > _UNDATED_DAY:
             since = datetime.combine(first_day, time.min)
         rows = _scan(self.spark, self.spec, paths, since)
         return rows.where(_filing_day(self.spec).isin(list(days)))

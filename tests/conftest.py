@@ -13,8 +13,9 @@ from tests.support.rows import write_exports
 @pytest.fixture(scope="session")
 def spark():
     # The zone is far from UTC and has daylight saving, because no result may depend on it.
+    # Tasks get a second attempt, as they would on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")

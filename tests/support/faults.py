@@ -1,10 +1,12 @@
-"""Stop a job at a chosen write, as a crash would."""
+"""Make jobs stop and tasks fail, as crashes would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 
+from spreadwatch.sources import files
 from spreadwatch.sources.tables import Table
 
 
@@ -28,3 +30,18 @@ def stop_at_write(table_name: str, *, after: bool = False, skip: int = 0) -> Ite
         patch.setattr(Table, "_write", write_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def fail_each_write_task_once(patch: pytest.MonkeyPatch) -> None:
+    """Let the first attempt of every writing task die after it has handed over all its rows."""
+    in_even_files = files.in_even_files
+
+    def then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    def failing(rows, *folder_columns):
+        return in_even_files(rows, *folder_columns).mapInArrow(then_fail, rows.schema)
+
+    patch.setattr(files, "in_even_files", failing)

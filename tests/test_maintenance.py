@@ -10,7 +10,7 @@ from spreadwatch.jobs.maintenance import CompactReport, UpsertReport
 from spreadwatch.jobs.rebuild import RebuildReport, rebuild
 from spreadwatch.schemas import FAILED_RESPONSES, PRICES, REJECTED_PAYLOADS, RESPONSES
 from tests.support.compare import values
-from tests.support.faults import stop_at_write
+from tests.support.faults import fail_each_write_task_once, stop_at_write
 from tests.support.rows import AS_OF, candle, epoch, frame, raw_candle, response, ticker
 
 YESTERDAY = "2024-01-01 12:00"
@@ -97,3 +97,13 @@ def test_a_rebuild_ends_with_the_same_tables_wherever_it_stopped(spark, lake_of,
     assert values(lake.opportunities.read(), "spread_pct") == [1]
     assert values(lake.table(FAILED_RESPONSES).read(), "response_id") == [4]
     assert values(lake.table(REJECTED_PAYLOADS).read(), "reason") == ["bad_close"] * 2
+
+
+def test_tasks_that_die_while_writing_leave_no_trace(spark, lake_of, tmp_path, monkeypatch):
+    fail_each_write_task_once(monkeypatch)
+    lake = lake_of()
+    report = rebuild(lake, frame(spark, RESPONSES, CAPTURED), str(tmp_path), AS_OF)
+
+    assert report == RebuildReport(6, 6, 2, 1)
+    tables = (lake.raw, lake.prices, lake.opportunities)
+    assert [table.read().count() for table in tables] == [6, 2, 1]
