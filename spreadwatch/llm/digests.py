@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -43,7 +43,6 @@ def _mapped(name: str) -> pa.RecordBatch:
 class DigestArray:
     """Entries with a unique ``key``, as Arrow files of which every executor has a copy."""
 
-    spark: SparkSession
     shard_names: tuple[str, ...]
     entry_type: str
 
@@ -68,10 +67,10 @@ class DigestArray:
         map_batches(shards, write, "entries long").collect()
         for name in names:
             spark.sparkContext.addFile(f"{folder}/{name}")
-        return cls(spark, names, entries.schema.simpleString())
+        return cls(names, entries.schema.simpleString())
 
-    def lookup(self, keys: Column) -> Column:
-        """The array of the entries that exist for an array of keys."""
+    def with_entries(self, rows: DataFrame, name: str, keys: Column) -> DataFrame:
+        """Add or replace a column by the entries that exist for an array of keys."""
         names = self.shard_names
 
         def find(key_lists: pa.Array, digest_lists: pa.Array) -> pa.Array:
@@ -87,5 +86,8 @@ class DigestArray:
             by_row = pa.concat_arrays(entries).take(np.argsort(rows, kind="stable"))
             return lists(by_row, np.bincount(rows, minlength=len(counts)))
 
-        digests = F.transform(keys, lambda key: F.xxhash64(key))
-        return array_function(self.spark, find, f"array<{self.entry_type}>")(keys, digests)
+        # As the output of a generator, the keys are built once for the strings and the digests.
+        asked = rows.withColumn(name, F.explode(F.array(keys)))
+        digests = F.transform(name, lambda key: F.xxhash64(key))
+        lookup = array_function(rows.sparkSession, find, f"array<{self.entry_type}>")
+        return asked.withColumn(name, lookup(name, digests))

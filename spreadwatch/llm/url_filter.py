@@ -47,8 +47,9 @@ def judged(
     hosts = F.array_distinct(F.array(*suffixes))
     if size and size <= max_shipped_bytes:
         digests = DigestArray.ship(entries, size)
-        fitting = digests.lookup(F.flatten(F.transform(digests.lookup(hosts), _rule_keys)))
-        decided = located.withColumn("rule", F.array_max(F.transform(fitting, _ranked)))
+        listed = digests.with_entries(located, "rule", hosts)
+        fitting = digests.with_entries(listed, "rule", F.flatten(F.transform("rule", _rule_keys)))
+        decided = fitting.withColumn("rule", F.array_max(F.transform("rule", _ranked)))
     else:
         best = _joined(located.select("host", "path").distinct(), hosts, entries)
         decided = located.join(staged(best), ["host", "path"], "left").select(located["*"], "rule")
