@@ -20,7 +20,7 @@ from spreadwatch.functions.statistics import QUANTILE_ACCURACY
 from spreadwatch.functions.symbols import is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
 from spreadwatch.operators.series import with_neighbours
-from spreadwatch.plans.closes import SERIES, block_length, period_closes
+from spreadwatch.plans.closes import SERIES, period_closes, price_blocks
 from spreadwatch.schemas import PRICE_KEY
 from spreadwatch.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def deviations(prices: DataFrame, reach: int = 5, min_neighbours: int = 4) -> Da
         "event_ts",
         "close",
         reach,
-        block_seconds=block_length(prices),
+        blocks=price_blocks(prices),
     )
     below, above = (
         log_ratio(close, F.get("neighbours", F.shiftright(at, 1))) for at in (count - 1, count)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.times import seconds_between, slot_start
-from spreadwatch.operators.series import BLOCK, in_blocks
+from spreadwatch.operators.blocks import BLOCK, Blocks, in_blocks
 
 # Scale factors inside an era stay below two to this power.
 _HALF_LIVES_PER_ERA = 6
@@ -81,19 +81,19 @@ def decayed_average(
     value: str,
     half_life_seconds: int,
     *,
-    block_seconds: int | None = None,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Add the ``average`` up to each row. Times must be distinct within a series."""
     era_seconds = half_life_seconds * _HALF_LIVES_PER_ERA
-    block_seconds = math.gcd(era_seconds, block_seconds or era_seconds)
+    blocks = blocks | Blocks(era_seconds)
     in_block = Window.partitionBy(*series, BLOCK).orderBy(time)
     scale = F.exp(_exponent(slot_start("_era", era_seconds), time, half_life_seconds))
     # The first row of a block has no term here: its predecessor is known only at the seam.
     term = _uptake(F.col("_previous_at"), time, half_life_seconds) * F.col("_scaled")
     terms = (
-        in_blocks(rows, series, time, block_seconds)
+        in_blocks(rows, series, time, blocks)
         .withColumn("_previous_at", F.lag(time).over(in_block))
-        .withColumn("_era", F.floor(F.col(BLOCK) * block_seconds / era_seconds))
+        .withColumn("_era", F.floor(F.col(BLOCK) / era_seconds))
         .withColumns({"_value": F.col(value).cast("double"), "_scale": scale})
         .withColumn("_scaled", F.col("_value") * F.col("_scale"))
         .withColumn("_term", term)

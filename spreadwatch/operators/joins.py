@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.functions.times import HOUR
+from spreadwatch.operators.blocks import Blocks
 from spreadwatch.operators.series import carry
 
 
@@ -48,16 +48,23 @@ def band_join(
 
 
 def asof_join(
-    probes: DataFrame, facts: DataFrame, on: Sequence[str], time: str, *, block_seconds: int = HOUR
+    probes: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    time: str,
+    *,
+    backward: bool = False,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Give each probe the latest non-null value, at or before its time, of each fact column.
 
     The value may be of any age, and is null if there is none. A column may have one value per
-    key and time. Both sides are merged into one series, so no pairs are formed.
+    key and time. Both sides are merged into one series, so no pairs are formed. With ``backward``
+    it is the first value at or after the probe's time.
     """
     values = {name: F.col(name) for name in facts.columns if name not in (*on, time)}
     merged = probes.withColumn("_probe", F.lit(True)).unionByName(
         facts.withColumn("_probe", F.lit(False)), allowMissingColumns=True
     )
-    filled = carry(merged, on, time, values, tie_break=["_probe"], block_seconds=block_seconds)
+    filled = carry(merged, on, time, values, tie_break=["_probe"], backward=backward, blocks=blocks)
     return filled.where("_probe").drop("_probe")

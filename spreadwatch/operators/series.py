@@ -3,68 +3,24 @@
 A window partitioned by series alone would send the busiest series to one task. These
 operators cut each series into blocks of time, run their windows inside the blocks, and mend
 the seams from one summary row per block. Only the summaries of a series ever meet in one
-task. Results do not depend on the length of the blocks, which ``fit_blocks`` chooses from the
-data. Series and time columns must not be null.
+task. Results do not depend on the blocks, which ``fit_blocks`` chooses from the data.
+Series and time columns must not be null.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadwatch.functions.costly import estimated_bytes
-from spreadwatch.functions.times import HOUR, epoch_micros, slot
-
-BLOCK = "_block"
-
-# The lengths that a block may have, in seconds.
-_BLOCK_LENGTHS = (HOUR, 900, 180, 30, 5, 1)
-
-# A block may hold half of one core's share of the rows, within these bounds.
-_MIN_BLOCK_ROWS = 50_000
-_MAX_BLOCK_ROWS = 1_000_000
-
-# No block of an input this small can be a burden, so it is not measured.
-_SMALL_INPUT_BYTES = 16 << 20
+from spreadwatch.functions.times import epoch_micros, slot
+from spreadwatch.operators.blocks import BLOCK, Blocks, in_blocks
 
 _STEPS_PER_BLOCK = 256
 
 
-def fit_blocks(rows: DataFrame, series: Sequence[str], time: str) -> int:
-    """The longest block, in seconds, in which no series has too many distinct times for a task.
-
-    This reads the key columns of a large input: once, or a few times if it comes in bursts.
-    """
-    seconds = _BLOCK_LENGTHS[0]
-    if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
-        return seconds
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    times = F.approx_count_distinct(time, rsd=0.15).alias("times")
-    while seconds > 1:
-        blocks = rows.groupBy(*series, slot(time, seconds)).agg(times)
-        most, total = (n or 0 for n in blocks.agg(F.max("times"), F.sum("times")).first())
-        limit = min(_MAX_BLOCK_ROWS, max(_MIN_BLOCK_ROWS, total / cores / 2))
-        if most <= limit:
-            break
-        seconds = max((n for n in _BLOCK_LENGTHS if n <= seconds * limit / most), default=1)
-    return seconds
-
-
-def in_blocks(rows: DataFrame, series: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Add the block, and make it plain to the optimizer that no key is null.
-
-    Otherwise it adds null checks to one side of the seam join only. The sides then differ, and
-    each computes the input anew instead of sharing one shuffle.
-    """
-    keyed = reduce(DataFrame.where, (F.col(name).isNotNull() for name in series), rows)
-    return keyed.withColumn(BLOCK, F.coalesce(slot(time, seconds), F.lit(0)))
-
-
 def look_back(
     rows: DataFrame, series: Sequence[str], time: str, values: Mapping[str, Column], seconds: int
 ) -> DataFrame:
@@ -97,7 +53,7 @@ def carry(
     *,
     backward: bool = False,
     tie_break: Sequence[str] = (),
-    block_seconds: int = HOUR,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Add, for each of ``values``, its nearest non-null result on an earlier row of the series.
 
@@ -113,7 +69,7 @@ def carry(
     def last_seen(name: str, window: WindowSpec) -> Column:
         return F.last(name, ignorenulls=True).over(window.rowsBetween(*passed))
 
-    blocked = in_blocks(rows, series, time, block_seconds).withColumns(dict(values))
+    blocked = in_blocks(rows, series, time, blocks).withColumns(dict(values))
     handed_on = blocked.groupBy(*block).agg(
         *(nearest(n, F.when(F.col(n).isNotNull(), F.col(time))).alias(n) for n in values)
     )
@@ -135,7 +91,7 @@ def with_neighbours(
     value: str,
     reach: int,
     *,
-    block_seconds: int = HOUR,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Add ``neighbours``: the values of up to ``reach`` rows before and after each row.
 
@@ -151,7 +107,7 @@ def with_neighbours(
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - reach + 1, F.lit(1)), reach)
 
-    local = in_blocks(rows, series, time, block_seconds).withColumns(
+    local = in_blocks(rows, series, time, blocks).withColumns(
         {
             "_before": F.collect_list(value).over(in_block.rowsBetween(-reach, -1)),
             "_after": F.collect_list(value).over(in_block.rowsBetween(1, reach)),
@@ -190,40 +146,47 @@ def trailing_sums(
     values: Mapping[str, Column],
     seconds: int,
     *,
-    block_seconds: int | None = None,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Add the sum of each of ``values`` over the last ``seconds``, both ends included.
 
     Spark adds a sliding frame up afresh for each row, which is quadratic in a dense series.
-    Here a frame is the start of the row's own block, the end of the block one span earlier, and
-    the totals of any blocks between. The first two are running sums, once each row is echoed
-    one span later. Nothing is subtracted, so a huge value leaves no residue behind it.
+    Here time is cut into periods of one span, and a frame is the start of the row's own period
+    and the end of the one before. Both are running sums, once each row is echoed one span later.
+    Nothing is subtracted, so a huge value leaves no residue behind it.
     """
-    block_seconds = math.gcd(seconds, block_seconds or seconds)
+    blocks = blocks.in_periods_of(seconds).repeated_after(seconds)
     block, echo = [*series, BLOCK], F.col("_echo")
     heard_at = F.when(echo, F.col(time) + timedelta(seconds=seconds)).otherwise(F.col(time))
-    in_block = Window.partitionBy(*block)
 
-    def ends(name: str) -> Column:
-        own = F.sum(F.when(~echo, F.col(name))).over(in_block.orderBy(F.asc("_heard_at")))
-        earlier = F.sum(F.when(echo, F.col(name))).over(in_block.orderBy(F.desc("_heard_at")))
-        return F.array(own, earlier)
+    def own(name: str) -> Column:
+        return F.sum(F.when(~echo, F.col(name)))
+
+    def echoed(name: str) -> Column:
+        return F.sum(F.when(echo, F.col(name)))
 
     valued = rows.withColumns(dict(values))
-    echoed = valued.withColumn("_echo", F.explode(F.lit([False, True])))
+    doubled = valued.withColumn("_echo", F.explode(F.lit([False, True])))
+    heard = in_blocks(doubled.withColumn("_heard_at", heard_at), series, "_heard_at", blocks)
+    up, down = (Window.partitionBy(*block).orderBy(way("_heard_at")) for way in (F.asc, F.desc))
     summed = (
-        in_blocks(echoed.withColumn("_heard_at", heard_at), series, "_heard_at", block_seconds)
-        .withColumns({name: ends(name) for name in values})
+        heard.withColumns({n: F.array(own(n).over(up), echoed(n).over(down)) for n in values})
         .where(~echo)
         .withColumns({name: _sum_of_known(F.col(name)[0], F.col(name)[1]) for name in values})
     )
-    if block_seconds < seconds:
-        in_series = Window.partitionBy(*series).orderBy(BLOCK)
-        between = in_series.rangeBetween(1 - seconds // block_seconds, -1)
-        totals = F.struct(*(F.sum(F.sum(name)).over(between).alias(name) for name in values))
-        blocks = in_blocks(valued, series, time, block_seconds).groupBy(*block)
-        summed = summed.join(blocks.agg(totals.alias("_between")), block).withColumns(
-            {name: _sum_of_known(F.col(name), F.col(f"_between.{name}")) for name in values}
+    if blocks.cuts:
+        in_period = Window.partitionBy(*series, F.floor(F.col(BLOCK) / seconds))
+        before, after = (
+            in_period.orderBy(way(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+            for way in (F.asc, F.desc)
+        )
+        others = (
+            _sum_of_known(F.sum(own(n)).over(before), F.sum(echoed(n)).over(after)).alias(n)
+            for n in values
+        )
+        seams = heard.groupBy(*block).agg(F.struct(*others).alias("_others"))
+        summed = summed.join(seams, block).withColumns(
+            {name: _sum_of_known(F.col(name), F.col(f"_others.{name}")) for name in values}
         )
     return summed.select(*valued.columns)
 

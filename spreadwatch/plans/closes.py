@@ -15,8 +15,9 @@ from spreadwatch.exchanges import CANDLE_SECONDS
 from spreadwatch.functions.spreads import clipped, log_ratio
 from spreadwatch.functions.symbols import dollar_coin, is_candle, is_ticker
 from spreadwatch.functions.times import MINUTE, floor_time
+from spreadwatch.operators.blocks import Blocks, fit_blocks
 from spreadwatch.operators.dedup import first_per_key
-from spreadwatch.operators.series import fit_blocks, look_back
+from spreadwatch.operators.series import look_back
 from spreadwatch.schemas import PRICE_KEY, PRICES
 
 # A series is the prices of one symbol on one exchange.
@@ -37,8 +38,8 @@ def positive(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("close_price") > 0)
 
 
-def block_length(prices: DataFrame) -> int:
-    """The seconds per block at which even the busiest price series is shared among tasks."""
+def price_blocks(prices: DataFrame) -> Blocks:
+    """The blocks in which even the busiest price series is shared among tasks."""
     return fit_blocks(prices, SERIES, "event_ts")
 
 

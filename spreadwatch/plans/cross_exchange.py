@@ -27,11 +27,11 @@ from spreadwatch.operators.series import look_back
 from spreadwatch.plans.closes import (
     POLL_SECONDS,
     RETURN_LIMIT,
-    block_length,
     dollar_closes,
     log_returns,
     period_closes,
     poll_slots,
+    price_blocks,
 )
 from spreadwatch.plans.payloads import quotes
 
@@ -51,7 +51,7 @@ def asof_spreads(prices: DataFrame) -> DataFrame:
     age = seconds_between(F.col("candle_ts") + candle_length, "event_ts")
     spread = spreads.signed_spread_pct(F.col("ticker_price"), F.col("candle_price"))
     return asof_join(
-        tickers, closed_candles, ["base_symbol"], "event_ts", block_seconds=block_length(prices)
+        tickers, closed_candles, ["base_symbol"], "event_ts", blocks=price_blocks(prices)
     ).withColumns(
         {"age_seconds": F.floor(age).cast("bigint"), "signed_spread_pct": spread}
     )

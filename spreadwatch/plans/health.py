@@ -21,8 +21,9 @@ from spreadwatch.functions.times import (
     slot,
     slot_start,
 )
-from spreadwatch.operators.series import carry, fit_blocks
-from spreadwatch.plans.closes import SERIES, block_length, closes
+from spreadwatch.operators.blocks import Blocks, fit_blocks
+from spreadwatch.operators.series import carry
+from spreadwatch.plans.closes import SERIES, closes, price_blocks
 from spreadwatch.schemas import PRICE_KEY
 
 # A row that is stored this long after its time is late.
@@ -65,7 +66,7 @@ def candle_gaps(prices: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        carry(covered, ["symbol"], "minute", {"previous": minute}, block_seconds=DAY)
+        carry(covered, ["symbol"], "minute", {"previous": minute}, blocks=Blocks(DAY))
         .where(minute > previous + one_minute)
         .select(
             "symbol",
@@ -104,17 +105,23 @@ def refetch_plan(prices: DataFrame, minutes_per_call: int = CANDLES_PER_CALL) ->
 
 
 def frozen_spells(
-    prices: DataFrame, min_length: timedelta = timedelta(minutes=15), min_rows: int = 4
+    prices: DataFrame,
+    min_length: timedelta = timedelta(minutes=15),
+    min_rows: int = 4,
+    max_gap: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
     """The spells in which a feed kept sending one and the same close.
 
-    A stuck feed looks alive, but shows a false spread as soon as the other exchange moves.
+    A stuck feed looks alive, but shows a false spread as soon as the other exchange moves. A
+    silence of more than ``max_gap`` is an outage, and ends a spell.
     """
-    close, time, blocks = F.col("close_price"), F.col("event_ts"), block_length(prices)
-    compared = carry(closes(prices), SERIES, "event_ts", {"previous": close}, block_seconds=blocks)
-    moved_at = F.when(~close.eqNullSafe(F.col("previous")), time)
+    close, time, blocks = F.col("close_price"), F.col("event_ts"), price_blocks(prices)
+    earlier = {"previous": close, "previous_at": time}
+    compared = carry(closes(prices), SERIES, "event_ts", earlier, blocks=blocks)
+    goes_on = close.eqNullSafe(F.col("previous")) & (time <= F.col("previous_at") + max_gap)
+    moved_at = F.when(~goes_on, time)
     return (
-        carry(compared, SERIES, "event_ts", {"last_move": moved_at}, block_seconds=blocks)
+        carry(compared, SERIES, "event_ts", {"last_move": moved_at}, blocks=blocks)
         .groupBy("exchange", "symbol", close, F.coalesce(moved_at, "last_move").alias("first_ts"))
         .agg(F.max(time).alias("last_ts"), F.count("*").alias("price_rows"))
         .where(F.col("price_rows") >= min_rows)
@@ -224,7 +231,7 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
     blocks = fit_blocks(run_log, ["name"], "scheduled_time")
     recovery = {"recovered_at": F.when(F.col("succeeded"), time)}
     return (
-        carry(runs, ["name"], "scheduled_time", recovery, backward=True, block_seconds=blocks)
+        carry(runs, ["name"], "scheduled_time", recovery, backward=True, blocks=blocks)
         .where(~F.col("succeeded"))
         .groupBy("name", "recovered_at")
         .agg(

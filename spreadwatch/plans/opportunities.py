@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from spreadwatch.functions.spreads import DEFAULT_THRESHOLD_PCT, Percent, reaches
 from spreadwatch.functions.symbols import is_candle, is_ticker
 from spreadwatch.functions.times import day_of, slot
+from spreadwatch.operators.blocks import fit_blocks
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.operators.joins import asof_join
 from spreadwatch.operators.median import lower_median
-from spreadwatch.operators.series import fit_blocks, merge_spans
-from spreadwatch.plans.closes import POLL_SECONDS, block_length, dollar_closes
+from spreadwatch.operators.series import merge_spans
+from spreadwatch.plans.closes import POLL_SECONDS, dollar_closes, price_blocks
 from spreadwatch.schemas import OPPORTUNITY_KEY
 
 # A stored spread has ten digits: at most 200,000 such bins, of at most 100,000 values each.
@@ -128,9 +129,9 @@ def outcomes(
         .otherwise("reversed")
     )
     probes = recorded.select(*key).distinct()
-    blocks = min(block_length(prices), fit_blocks(recorded, ["base_symbol"], "event_ts"))
+    blocks = price_blocks(prices) | fit_blocks(recorded, ["base_symbol"], "event_ts")
     return (
-        asof_join(probes, facts, ["base_symbol"], "event_ts", block_seconds=blocks)
+        asof_join(probes, facts, ["base_symbol"], "event_ts", blocks=blocks)
         .join(recorded, key)
         .select("id", "base_symbol", "direction", *later)
         .select("id", "base_symbol", a, b, outcome.alias("outcome"))

@@ -16,10 +16,10 @@ from spreadwatch.operators.series import carry, trailing_sums, with_neighbours
 from spreadwatch.operators.similarity import similar_pairs
 from spreadwatch.plans.closes import (
     SERIES,
-    block_length,
     candle_returns,
     closes,
     positive,
+    price_blocks,
     unique_rows,
 )
 
@@ -55,15 +55,15 @@ def hourly_candles(prices: DataFrame) -> DataFrame:
 
 def rolling_volatility(prices: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each price's log return, and the mean price and realized volatility of the last hour."""
-    close, blocks = F.col("close"), block_length(prices)
+    close, blocks = F.col("close"), price_blocks(prices)
     numeric = closes(prices).select(
         *SERIES, "event_ts", F.col("close_price").cast("double").alias("close")
     )
-    compared = carry(numeric, SERIES, "event_ts", {"previous": close}, block_seconds=blocks)
+    compared = carry(numeric, SERIES, "event_ts", {"previous": close}, blocks=blocks)
     returns = compared.withColumn("log_return", spreads.log_ratio(close, F.col("previous")))
     squared = F.col("log_return") * F.col("log_return")
     terms = {"window_rows": F.lit(1), "close": close, "variance": squared}
-    return trailing_sums(returns, SERIES, "event_ts", terms, seconds, block_seconds=blocks).select(
+    return trailing_sums(returns, SERIES, "event_ts", terms, seconds, blocks=blocks).select(
         "exchange",
         "symbol",
         "event_ts",
@@ -81,7 +81,7 @@ def spikes(
     close, median, count = F.col("close_price"), F.col("neighbour_median"), F.size("neighbours")
     middle = F.get(F.sort_array("neighbours"), F.shiftright(count - 1, 1))
     surrounded = with_neighbours(
-        closes(prices), SERIES, "event_ts", "close_price", reach, block_seconds=block_length(prices)
+        closes(prices), SERIES, "event_ts", "close_price", reach, blocks=price_blocks(prices)
     )
     return (
         computed_once(surrounded, {"neighbour_median": F.when(count >= min_neighbours, middle)})
@@ -93,9 +93,9 @@ def spikes(
 
 def smoothed(prices: DataFrame, half_life_seconds: int = 10 * MINUTE) -> DataFrame:
     """Each price with the time-decayed average of its series up to it."""
-    blocks = block_length(prices)
+    blocks = price_blocks(prices)
     return decayed_average(
-        closes(prices), SERIES, "event_ts", "close_price", half_life_seconds, block_seconds=blocks
+        closes(prices), SERIES, "event_ts", "close_price", half_life_seconds, blocks=blocks
     ).withColumnRenamed("average", "smoothed")
 
 

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, close_price <> lag(close_price) OVER in_order AS moved
+    SELECT *, close_price <> lag(close_price) OVER in_order
+              OR event_ts > lag(event_ts) OVER in_order + INTERVAL 15 MINUTE AS moved
     FROM closes WINDOW in_order AS (PARTITION BY exchange, symbol ORDER BY event_ts)
 ), numbered AS (
     SELECT *, count(*) FILTER (moved) OVER (PARTITION BY exchange, symbol ORDER BY event_ts) AS spell

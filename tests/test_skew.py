@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.operators import series
+from spreadwatch.functions.times import from_epoch
+from spreadwatch.operators import blocks
 from spreadwatch.plans import cross_exchange, pairs, price_series
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at, candle, ticker
@@ -50,13 +51,29 @@ def test_a_burst_of_a_single_coin_is_shared_among_tasks(lake_of, plan, monkeypat
     prices = lake_of(prices=rows + [candle(time, 101) for time in times[::40]]).prices.read()
     in_one_block = plan(prices).collect()
 
-    monkeypatch.setattr(series, "_SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(series, "_MAX_BLOCK_ROWS", 50)
+    monkeypatch.setattr(blocks, "_SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(blocks, "_MAX_BLOCK_ROWS", 50)
     in_many_blocks = plan(prices)
     assert largest_task_share(in_many_blocks) < 0.35
     assert_same_rows(in_many_blocks, in_one_block)
 
 
+def test_a_burst_does_not_cut_a_long_steady_series_into_shreds(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(blocks, "_MAX_BLOCK_ROWS", 5000)
+    steady, burst = (
+        spark.range(100_000).select(
+            F.lit(name).alias("key"), from_epoch(F.col("id") * step, "MICROSECOND").alias("time")
+        )
+        for name, step in (("steady", 1_000_000), ("burst", 300))
+    )
+    rows = steady.union(burst)
+    blocked = blocks.in_blocks(rows, ["key"], "time", blocks.fit_blocks(rows, ["key"], "time"))
+    sizes = blocked.groupBy("key", blocks.BLOCK).count()
+    for _, summaries, largest in sizes.groupBy("key").agg(F.count("*"), F.max("count")).collect():
+        assert summaries < 60 and largest <= 10_000
+
+
 @pytest.fixture
 def copies(lake_of) -> DataFrame:
     """One candle, and one ticker 160,000 times over in several input tasks."""
