@@ -12,9 +12,6 @@ DEFAULT_COINS = ("BTC", "ETH", "SOL", "ADA", "DOGE")
 DOLLAR = "USD"
 DOLLAR_SUFFIX = {TICKER_EXCHANGE: "USDT", CANDLE_EXCHANGE: "-USD"}
 
-# Ticker symbols have no separator. These endings name the asset that a ticker is quoted in.
-TICKER_QUOTES = {"USDT": DOLLAR, "BTC": "BTC", "ETH": "ETH", "EUR": "EUR"}
-
 # A candle covers this many seconds and arrives as an array of these values.
 CANDLE_SECONDS = 60
 CANDLE_POSITIONS = ("time", "low", "high", "open", "close", "volume")

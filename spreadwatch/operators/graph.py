@@ -6,91 +6,92 @@ The two directions of a conversion share a label, which may be of any ordered ty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.operators.dedup import first_per_key
+from spreadwatch.operators.dedup import first_per_key, top_per_key
 from spreadwatch.sources.scratch import materialize
 
 
-def spanning_forest(edges: DataFrame, preferred_root: str) -> DataFrame:
-    """Link every node to the root of its component by a shortest chain of edges.
-
-    Edges must come in both directions. The root is ``preferred_root`` in its own component
-    and the lowest node in any other; among equally short chains the lowest first label wins.
-    A row holds ``node``, ``root``, ``hops``, the first ``label``, the ``worth`` of one node in
-    roots, and the ``chain`` of (node, label) steps, listed from the root outwards.
+def shortest_chains(edges: DataFrame, goal: str) -> DataFrame:
+    """Per ``node`` with a chain to ``goal``: its ``hops``, first ``label`` and ``worth`` in goals.
 
-    All nodes start as their own root and, pass by pass, those that found a better chain offer
-    it to their neighbours. It takes as many passes as the longest chain has edges.
+    Among equally short chains the lowest first label wins. Edges must come in both directions,
+    so a pass needs only the last two frontiers, and writes only the next.
     """
-    start = edges.select(F.col("source").alias("node")).distinct()
-    no_label = F.lit(None).cast(edges.schema["label"].dataType).alias("label")
-    forest = start.select(
-        "node",
-        F.col("node").alias("root"),
+    frontier = edges.where(F.col("source") == goal).limit(1).select(
+        F.col("source").alias("node"),
         F.lit(0).alias("hops"),
-        no_label,
+        F.lit(None).cast(edges.schema["label"].dataType).alias("label"),
         F.lit(1.0).alias("worth"),
-        F.array(F.struct("node", no_label)).alias("chain"),
-        F.lit(True).alias("improved"),
     )
-    one_hop_further = [
-        F.col("source").alias("node"),
-        "root",
-        (F.col("hops") + 1).alias("hops"),
-        "label",
-        (F.col("rate") * F.col("worth")).alias("worth"),
-        F.array_append("chain", F.struct(F.col("source").alias("node"), "label")).alias("chain"),
-        "improved",
-    ]
-    better_first = [F.col("root") != preferred_root, "root", "hops", "label"]
-    while True:
-        offering = forest.where("improved").drop("label").withColumnRenamed("node", "target")
-        offers = edges.join(offering, "target").select(one_hop_further)
-        candidates = forest.withColumn("improved", F.lit(False)).unionByName(offers)
-        progress = Observation()
-        best = first_per_key(candidates, ["node"], better_first)
-        counted = best.observe(progress, F.count_if("improved").alias("nodes"))
-        forest = materialize(counted, "forest")
-        if not progress.get["nodes"]:
-            return forest.drop("improved")
-
-
-def basis_cycles(edges: DataFrame, forest: DataFrame) -> DataFrame:
-    """The loop that each edge outside ``forest`` closes: its ``nodes``, ``labels`` and ``rate``.
-
-    ``nodes`` starts and ends at the edge's source, and ``rate`` is what one unit has become by
-    then. Every loop of the graph is a combination of these, and they are fewer than the edges.
-    """
+    frontiers = [frontier]
+    while not frontier.isEmpty():
+        offers = edges.join(frontier.select(F.col("node").alias("target"), "worth"), "target").select(
+            F.col("source").alias("node"),
+            F.lit(len(frontiers)).alias("hops"),
+            "label",
+            (F.col("rate") * F.col("worth")).alias("worth"),
+        )
+        known = reduce(DataFrame.union, frontiers[-2:]).select("node")
+        unseen = first_per_key(offers, ["node"], ["label"]).join(known, "node", "left_anti")
+        frontiers.append(frontier := materialize(unseen, "frontier"))
+    return reduce(DataFrame.union, frontiers)
+
 
-    def end(name: str) -> DataFrame:
-        details = F.struct("label", "worth", "chain").alias(f"at_{name}")
-        return forest.select(F.col("node").alias(name), details)
+def gainful_loops(edges: DataFrame, paths_kept: int = 3) -> DataFrame:
+    """Simple loops that end with more than they began: their ``nodes``, ``labels`` and ``rate``.
 
-    label = F.col("label")
-    in_forest = label.eqNullSafe(F.col("at_source.label")) | label.eqNullSafe(
-        F.col("at_target.label")
+    ``nodes`` starts and ends at the loop's busiest node, and paths grow from there through less
+    busy ones only. So each loop is met once, and the neighbours of a hub are never paired up.
+
+    Every loop of two or three edges is listed. Longer ones can be exponentially many, so from
+    two edges on a path is extended only if it is among the ``paths_kept`` best yet seen between
+    its ends. That goes on without a limit on length, and finds a loop whenever one gains.
+    """
+    degrees = edges.groupBy("source").agg(F.struct(F.count("*"), "source").alias("rank"))
+    for end in ("source", "target"):
+        edges = edges.join(degrees.toDF(end, f"{end}_rank"), end)
+    edges = materialize(edges, "edges")
+    paths = best = edges.where("target_rank < source_rank").select(
+        F.col("source_rank").alias("start"),
+        F.col("target").alias("end"),
+        F.array("source", "target").alias("nodes"),
+        F.array("label").alias("labels"),
+        F.col("rate").alias("so_far"),
     )
-    outward, homeward = F.col("at_source.chain"), F.col("at_target.chain")
-    agreements = F.zip_with(outward, homeward, lambda one, other: one["node"] == other["node"])
-    shared = F.col("_shared")
-    up = F.reverse(F.slice(homeward, shared + 1, F.size(homeward)))
-    down = F.slice(outward, shared + 1, F.size(outward))
-    fork = F.slice(outward, shared, 1)
-    return (
-        edges.join(end("source"), "source")
-        .join(end("target"), "target")
-        .where(~in_forest)
-        .withColumn("_shared", F.size(F.filter(agreements, lambda same: same)))
-        .select(
-            F.concat(F.array("source"), F.concat(up, fork, down)["node"]).alias("nodes"),
-            F.concat(F.array(label), F.concat(up, down)["label"]).alias("labels"),
-            F.try_divide(F.col("rate") * F.col("at_target.worth"), "at_source.worth").alias("rate"),
-        )
+    tried, order = [paths], [F.desc("so_far"), F.size("labels"), "labels"]
+    for length in count(2):
+        tried.append(materialize(_extended(paths, edges), "paths"))
+        if tried[-1].isEmpty():
+            return _closed(reduce(DataFrame.union, tried), edges)
+        ranked = top_per_key(best.union(tried[-1]), ["start", "end"], order, paths_kept, "_place")
+        best = materialize(ranked.drop("_place"), "best-paths")
+        paths = best.where(F.size("labels") == length)
+
+
+def _stepped(paths: DataFrame, edges: DataFrame, condition: str) -> DataFrame:
+    return paths.join(edges, F.expr(f"end = source AND {condition}")).select(
+        "start",
+        F.col("target").alias("end"),
+        F.array_append("nodes", F.col("target")).alias("nodes"),
+        F.array_append("labels", F.col("label")).alias("labels"),
+        (F.col("so_far") * F.col("rate")).alias("so_far"),
     )
 
 
+def _extended(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    return _stepped(paths, edges, "target_rank < start AND NOT array_contains(nodes, target)")
+
+
+def _closed(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    loops = _stepped(paths, edges, "target = nodes[0] AND label != labels[0]")
+    return loops.select("nodes", "labels", F.col("so_far").alias("rate")).where("rate > 1")
+
+
 def best_yields(edges: DataFrame, goal: str, max_hops: int) -> DataFrame:
     """Per ``node``, the most ``goal`` that one unit yields: ``direct`` and ``best`` of all walks.
 

@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,9 @@ _MISS_RATE = 0.002
 # A bucket is split so that no join key has more rows than this on its left side.
 _TILE_ROWS = 512
 
+# A batch of sparse pieces is multiplied as dense matrices of this many coordinates.
+_DENSE_COLUMNS = 1024
+
 
 def _project(coordinates: Column, weights: Column) -> Column:
     """A piece's dot products with all hyperplanes.
@@ -40,18 +44,22 @@ def _project(coordinates: Column, weights: Column) -> Column:
     hyperplanes have any number of dimensions and are never stored.
     """
 
-    @F.pandas_udf("array<double>")
-    def project(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def project(hashes: pa.Array, values: pa.Array) -> pa.Array:
         pool = np.random.default_rng(_SEED).standard_normal(1 << 20, dtype=np.float32)
         runs = np.lib.stride_tricks.sliding_window_view(pool, _PLANES)
-        for hashes, values in batches:
-            yield pd.Series(
-                [
-                    np.where(h < 0, -v, v).astype(np.float32) @ runs[h % len(runs)]
-                    for h, v in zip(hashes, values)
-                ],
-                dtype=object,
-            )
+        owners, weights = hashes.value_parent_indices().to_numpy(), values.flatten().to_numpy()
+        order = np.argsort(hashes.flatten())
+        distinct, columns = np.unique(hashes.flatten().take(order), return_inverse=True)
+        sums = np.zeros((len(hashes), _PLANES))
+        for first in range(0, len(distinct), _DENSE_COLUMNS):
+            chosen = distinct[first : first + _DENSE_COLUMNS]
+            part = slice(*columns.searchsorted([first, first + _DENSE_COLUMNS]))
+            touched, rows = np.unique(owners[order[part]], return_inverse=True)
+            dense = np.zeros((len(touched), len(chosen)), np.float32)
+            dense[rows, columns[part] - first] = weights[order[part]]
+            sums[touched] += np.where(chosen < 0, -dense, dense) @ runs[chosen % len(runs)]
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * _PLANES, sums.ravel())
 
     return project(coordinates, weights)
 
@@ -74,13 +82,15 @@ def _sign(projections: Column, bands: np.ndarray) -> Column:
 def _dot(*pieces: str) -> Column:
     """The dot product of two pieces, each given as its positions and its weights."""
 
-    @F.pandas_udf("double")
-    def dot(at_a: pd.Series, a: pd.Series, at_b: pd.Series, b: pd.Series) -> pd.Series:
-        products = np.zeros(len(a))
-        for row, (here, mine, there, theirs) in enumerate(zip(at_a, a, at_b, b)):
-            dense = np.bincount(here, weights=mine, minlength=there.max() + 1)
-            products[row] = dense[there] @ theirs
-        return pd.Series(products)
+    @F.arrow_udf("double")
+    def dot(at_a: pa.Array, a: pa.Array, at_b: pa.Array, b: pa.Array) -> pa.Array:
+        here, there = (
+            at.value_parent_indices().to_numpy() << 32 | at.flatten().to_numpy()
+            for at in (at_a, at_b)
+        )
+        shared, mine, theirs = np.intersect1d(here, there, assume_unique=True, return_indices=True)
+        products = a.flatten().to_numpy()[mine] * b.flatten().to_numpy()[theirs]
+        return pa.array(np.bincount(shared >> 32, products, len(a)), pa.float64())
 
     return dot(*pieces)
 

@@ -5,20 +5,23 @@ A market ``A-B`` at ``rate`` turns one A into ``rate`` B, or one B into ``1 / ra
 
 from __future__ import annotations
 
+import logging
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.exchanges import DOLLAR, TICKER_QUOTES
+from spreadwatch.exchanges import DOLLAR, DOLLAR_SUFFIX, TICKER_EXCHANGE
 from spreadwatch.functions import spreads
 from spreadwatch.functions.spreads import DEFAULT_THRESHOLD_PCT, Percent
 from spreadwatch.functions.symbols import (
-    before_suffix,
     is_candle,
     is_product,
     is_ticker,
     product_base,
     product_quote,
 )
+from spreadwatch.functions.times import moment
 from spreadwatch.operators import graph
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.plans.closes import FIRST_FETCHED, SERIES, closes, positive
@@ -34,24 +37,33 @@ def _candle_markets(prices: DataFrame) -> DataFrame:
     return newest.withColumns({"base": product_base(), "quote": product_quote()})
 
 
-def _ticker_markets(prices: DataFrame) -> DataFrame:
-    symbol, base, quote = F.col("symbol"), F.col("base"), F.col("quote")
-    assets = {
-        "base": F.coalesce(*map(before_suffix, TICKER_QUOTES)),
-        "quote": F.coalesce(
-            *(F.when(symbol.endswith(suffix), asset) for suffix, asset in TICKER_QUOTES.items())
-        ),
-    }
-    newest = _newest(prices.where(is_ticker()))
-    return newest.withColumns(assets).where((base != "") & (base != quote))
+def _ticker_markets(prices: DataFrame, candles: DataFrame) -> DataFrame:
+    """The newest tickers. ``base`` and ``quote`` are null where a symbol ends in no known asset.
 
+    A ticker symbol has no separator, so its quote is sought among the assets of the candles.
+    The dollar comes first, then a split into two known assets, then the longest quote.
+    """
+    ticker_dollar, symbol = DOLLAR_SUFFIX[TICKER_EXCHANGE], F.col("symbol")
+    dollar = prices.sparkSession.range(1).select(F.lit(ticker_dollar))
+    assets = candles.select(F.explode(F.array("base", "quote"))).union(dollar).distinct()
+    newest = materialize(_newest(prices.where(is_ticker())), "tickers")
+    splits = (
+        newest.select(symbol, F.explode(F.sequence(F.lit(1), F.length(symbol))).alias("cut"))
+        .selectExpr("symbol", "left(symbol, cut) AS base", "substr(symbol, cut + 1) AS quote")
+        .join(assets.toDF("quote"), "quote")
+        .join(assets.toDF("base").withColumn("is_known", F.lit(True)), "base", "left")
+    )
+    likeliest = [F.col("quote") != ticker_dollar, "is_known", F.length("base")]
+    chosen = first_per_key(splits, ["symbol"], likeliest).replace(ticker_dollar, DOLLAR, "quote")
+    return newest.join(chosen.where("base != quote").drop("is_known"), "symbol", "left")
 
-def _trades(markets: DataFrame) -> DataFrame:
+
+def _trades(markets: DataFrame, fee_pct: float = 0.0) -> DataFrame:
     """Both directions of each market as edges, written out since walks read them many times."""
-    rate = F.col("close_price").cast("double")
+    rate, kept = F.col("close_price").cast("double"), 1 - fee_pct / 100
     directions = (
         F.struct(F.col(source).alias("source"), F.col(target).alias("target"), gives.alias("rate"))
-        for source, target, gives in (("base", "quote", rate), ("quote", "base", 1 / rate))
+        for source, target, gives in (("base", "quote", kept * rate), ("quote", "base", kept / rate))
     )
     label = F.struct("symbol", "exchange", "event_ts")
     edges = markets.select(label.alias("label"), F.inline(F.array(*directions)))
@@ -60,13 +72,13 @@ def _trades(markets: DataFrame) -> DataFrame:
 
 def implied_dollar_prices(prices: DataFrame) -> DataFrame:
     """Every asset's dollar value through the shortest chain of candle products, if it has one."""
-    forest = graph.spanning_forest(_trades(_candle_markets(prices)), DOLLAR)
-    linked = F.col("root") == DOLLAR
-    return forest.select(
+    trades = _trades(_candle_markets(prices))
+    assets = trades.select(F.col("source").alias("node")).distinct()
+    return assets.join(graph.shortest_chains(trades, DOLLAR), "node", "left").select(
         F.col("node").alias("asset"),
-        F.when(linked, F.col("hops")).alias("hops"),
-        F.when(linked, F.col("label.symbol")).alias("via_symbol"),
-        F.when(linked, F.col("worth")).alias("usd_price"),
+        "hops",
+        F.col("label.symbol").alias("via_symbol"),
+        F.col("worth").alias("usd_price"),
     )
 
 
@@ -79,29 +91,46 @@ def best_conversions(prices: DataFrame, max_trades: int = 4) -> DataFrame:
     )
 
 
+def newest_trades(
+    prices: DataFrame, fee_pct: float = 0.0, max_rate_age: timedelta | None = None
+) -> DataFrame:
+    """The trades of both exchanges at their newest rates, each after a fee of ``fee_pct``.
+
+    A rate more than ``max_rate_age`` older than the newest of all cannot be traded on. Tickers
+    whose assets are unknown are counted in the log.
+    """
+    candles = materialize(_candle_markets(prices), "candles")
+    markets = materialize(candles.unionByName(_ticker_markets(prices, candles)), "markets")
+    is_unknown = F.col("quote").isNull()
+    unknown, newest = markets.agg(F.count_if(is_unknown), F.max("event_ts")).first()
+    if unknown:
+        logging.getLogger(__name__).warning("%d ticker symbols end in no known asset", unknown)
+    if newest and max_rate_age is not None:
+        markets = markets.where(F.col("event_ts") >= moment(newest - max_rate_age))
+    return _trades(markets.where(~is_unknown), fee_pct)
+
+
 def profitable_loops(
-    prices: DataFrame, fee_pct: float = 0.0, min_gain_pct: float = 1e-9
+    prices: DataFrame,
+    fee_pct: float = 0.0,
+    min_gain_pct: float = 1e-9,
+    max_rate_age: timedelta | None = None,
 ) -> DataFrame:
-    """Loops of trades at both exchanges' newest rates that end with more than they began.
+    """Loops among the ``newest_trades`` that end with more than they began.
 
-    A graph has exponentially many loops, but all are combinations of a basis with at most one
-    loop per market, and that basis is what is searched. It has no limit on length, and without
-    fees it holds a paying loop whenever the graph does. ``fee_pct`` is charged on every trade.
-    A newest rate can still be old, so each loop shows the time of its oldest.
+    These are all such loops of two or three trades, and the best ones of any greater length. By
+    default a rate may be of any age, so each loop shows the time of its oldest.
     """
-    trades = _trades(_candle_markets(prices).unionByName(_ticker_markets(prices)))
     markets = F.transform("labels", lambda at: F.concat_ws(":", at["exchange"], at["symbol"]))
-    length = F.size("labels")
-    gain = 100 * (F.col("rate") * F.pow(1 - fee_pct / 100, length) - 1)
     return (
-        graph.basis_cycles(trades, graph.spanning_forest(trades, DOLLAR))
+        graph.gainful_loops(newest_trades(prices, fee_pct, max_rate_age))
         .select(
             F.col("nodes")[0].alias("start_asset"),
-            length.alias("trades"),
+            F.size("labels").alias("trades"),
             F.array_join("nodes", " > ").alias("assets"),
             F.array_join(markets, " > ").alias("markets"),
             F.array_min("labels.event_ts").alias("oldest_rate_ts"),
-            gain.alias("gain_pct"),
+            (100 * (F.col("rate") - 1)).alias("gain_pct"),
         )
         .where(F.col("gain_pct") >= min_gain_pct)
     )
