@@ -1,21 +1,36 @@
 """Strict, typed access to JSON text through Spark's variant type.
 
 Nothing here raises on bad input: a value that does not have the asked-for type is null.
+
+A variant would hold a number with an exponent, or with very many digits, as a double. Such numbers
+travel as marked strings instead, so use the functions here to read a document or to write it out.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.functions.costly import computed_once, spread_if_small
 from spreadwatch.schemas import PRICE
 
-_END_MARK = "end of document"
+# No input can hold this text. It marks spelled numbers and the end of a document.
+_MARK = f"#{uuid.uuid4().hex}#"
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
+# The next number outside of strings that must keep its spelling, and all that lies before it.
+_INEXACT = r"(?=[\d.]++[eE]|[\d.]{39})"
+_NEXT_INEXACT = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?+(?!{_INEXACT})[\d.]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 # Spark's own cast takes non-ASCII digits and raises on a giant exponent, even as ``try_cast``.
-_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})? *\z"
+_MANTISSA = r"^ *[+-]?(\d++\.?\d*+|\.\d++)"
+_PLAIN_NUMBER = rf"{_MANTISSA} *\z"
+_EXPONENT_NUMBER = rf"{_MANTISSA}[eE]([+-]?\d++) *\z"
 
 
 def with_document(
@@ -29,8 +44,9 @@ def with_document(
     """
     if rows.sparkSession.conf.get(_REPEATED_KEYS_SETTING, None) is None:
         rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    ends_cleanly = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    spelled = F.regexp_replace(text, _NEXT_INEXACT, f'$1"{_MARK}$2"')
+    framed = F.try_parse_json(F.concat(F.lit("["), spelled, F.lit(f',"{_MARK}"]')))
+    ends_cleanly = F.try_variant_get(name, "$[1]", "string") == _MARK
     document = F.when(ends_cleanly, F.try_variant_get(name, "$[0]", kind))
     return computed_once(spread_if_small(rows).withColumn(name, framed), {name: document})
 
@@ -41,14 +57,21 @@ def member(value: Column, step: str | int) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def json_text(value: Column | str) -> Column:
+    """A part of a document, or a struct with such parts, as JSON with every digit kept."""
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
+
+
 def field_text(value: Column, name: str) -> Column:
     """A field of any type as text, without quotes; null if it is absent or JSON null."""
-    return F.try_variant_get(value, f"$.{name}", "string")
+    return F.replace(F.try_variant_get(value, f"$.{name}", "string"), F.lit(_MARK))
 
 
 def field_string(value: Column, name: str) -> Column:
     """A field that holds a JSON string."""
-    return F.when(F.schema_of_variant(member(value, name)) == "STRING", field_text(value, name))
+    text = F.try_variant_get(value, f"$.{name}", "string")
+    is_string = F.schema_of_variant(member(value, name)) == "STRING"
+    return F.when(is_string & ~text.startswith(_MARK), text)
 
 
 def field_number(value: Column, name: str, kind: str = PRICE) -> Column:
@@ -58,7 +81,15 @@ def field_number(value: Column, name: str, kind: str = PRICE) -> Column:
 
 def parse_number(text: Column, kind: str = PRICE) -> Column:
     """Plain or exponent notation as a decimal, half up; null if unreadable or too large."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    exponent = F.regexp_extract(text, _EXPONENT_NUMBER, 2).try_cast("double")
+    # No digit of the text is left within the 38 places of a decimal by an exponent beyond this.
+    reach = F.length(text) + 40
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kind))
+        .when(~text.rlike(_EXPONENT_NUMBER), None)
+        .when(text.rlike("^[^1-9]*[eE]") | (exponent < -reach), F.lit(0).cast(kind))
+        .when(exponent <= reach, text.try_cast(kind))
+    )
 
 
 def is_object(document: Column, text: Column) -> Column:
@@ -72,4 +103,5 @@ def json_type(value: Column) -> Column:
     names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
     lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
     named = F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
-    return F.when(value.isNull(), "invalid").otherwise(named)
+    is_spelled = (kind == "STRI") & value.try_cast("string").startswith(_MARK)
+    return F.when(value.isNull(), "invalid").when(is_spelled, "number").otherwise(named)

@@ -8,6 +8,7 @@ out or by integer division. Doubles are only for values that are reported unroun
 from __future__ import annotations
 
 from decimal import Context, Decimal
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,20 +118,43 @@ def ratio_sort_key(numerator: Column, denominator: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(6)), start, divide)["digits"]
 
 
+def exact_spread_pct(a: Column, b: Column) -> Column:
+    """The spread of two positive prices, however wide, rounded half to even to four places."""
+    gap, lower = _units(price_gap(a, b)), _units(F.least(a, b))
+    whole = ((gap - gap % lower) / lower).cast("decimal(28,0)")
+    scaled_rest = gap % lower * _factor(1_000_000)
+    steps, twice_left = F.call_function("div", scaled_rest, lower), scaled_rest % lower * _factor(2)
+    rounds_up = (twice_left > lower) | ((twice_left == lower) & (steps % 2 == 1))
+    fraction = (steps + rounds_up.cast("int")).cast("decimal(7,0)") * Decimal("0.0001")
+    return F.when((a > 0) & (b > 0), whole * _factor(100) + fraction)
+
+
+def _limbs(price: Column) -> list[Column]:
+    """A positive price's digits in groups of twelve, lowest first."""
+    base, units = _factor(_PRICE_SCALE), _units(price)
+    whole = F.call_function("div", units, base)
+    limbs = units % base, whole % _PRICE_SCALE, F.call_function("div", whole, F.lit(_PRICE_SCALE))
+    return [limb.cast("decimal(12,0)") for limb in limbs]
+
+
 def product_reaches(price: Column, first: Column, second: Column, threshold_pct: Percent) -> Column:
-    """Whether the spread between ``price`` and ``first * second`` is at least the threshold.
+    """Whether the exact spread between ``price`` and ``first * second`` reaches the threshold.
 
-    The test is in whole numbers, and so exact, while these fit 38 digits: for a threshold of
-    0.05 that is any amount below ten billion. Larger amounts are compared as doubles.
+    The product has up to 56 digits, so this is long multiplication on groups of digits.
     """
-    threshold = exact_percent(threshold_pct)
-    above, below = (_factor(n) for n in (1 + threshold / 100).as_integer_ratio())
-    direct = F.try_multiply(_units(price), _factor(_PRICE_SCALE))
-    implied = F.try_multiply(_units(first), _units(second))
+    ratio = 1 + exact_percent(threshold_pct) / 100
+    above, below = (_factor(n) for n in ratio.as_integer_ratio())
+    base, zero, wide = _factor(_PRICE_SCALE), _factor(0), "decimal(38,0)"
+    pairs = list(product(enumerate(_limbs(first)), enumerate(_limbs(second))))
+    sums = (sum(x * y for (i, x), (j, y) in pairs if i + j == place) for place in range(5))
+    implied = F.array(*(part.cast("decimal(25,0)") for part in sums))
+    direct = F.array(zero, *_limbs(price), zero)
+
+    def carried(carry: Column, part: Column) -> Column:
+        return ((carry + part - F.pmod(carry + part, base)) / base).cast(wide)
 
     def exceeds(higher: Column, lower: Column) -> Column:
-        return F.try_multiply(higher, below) >= F.try_multiply(lower, above)
+        differences = F.zip_with(higher, lower, lambda high, low: high * below - low * above)
+        return F.aggregate(differences, zero.cast(wide), carried) >= 0
 
-    estimate = spread_pct(price.cast("double"), first.cast("double") * second.cast("double"))
-    exact = exceeds(direct, implied) | exceeds(implied, direct)
-    return F.coalesce(exact, estimate >= float(threshold))
+    return exceeds(direct, implied) | exceeds(implied, direct)

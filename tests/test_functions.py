@@ -75,7 +75,7 @@ def test_numbers_keep_every_digit_and_round_half_up(spark):
         "1e-05": "0.00001",
         '"3.165424e+04"': "31654.24",
         "9999999999999999.9999999999995": None,
-        '"1e-999999999"': None,
+        '"1e-999999999"': "0",
         '"١٢"': None,
         '"1,204.50"': None,
         '""': None,
@@ -144,6 +144,10 @@ def test_a_product_meets_the_threshold_exactly(spark):
         ("2000", "0.0625", "32015.999999999999"): False,
         ("1", "1e15", "1e15"): True,
         ("1e15", "1e7", "1e8"): False,
+        ("2001e12", "2e7", "1e8"): True,
+        ("2000999999999999.999999999999", "2e7", "1e8"): False,
+        ("2e15", "20010000", "1e8"): True,
+        ("2e15", "20009999.999999999999", "1e8"): False,
     }
     rows = [tuple(map(Decimal, case)) for case in cases]
     reaches = spreads.product_reaches(F.col("a"), F.col("b"), F.col("c"), "0.05")
@@ -166,3 +170,30 @@ def test_display_text_rounds_half_to_even(spark):
         ("$0.0002", "0.0002%"),
         ("$-1,234.5000", "-1234.5000%"),
     ]
+
+
+def test_exponents_may_have_any_length(spark):
+    cases = {
+        "1e-00005": Decimal("0.00001"),
+        "1E+000000000000015": 10**15,
+        "7e-99999999999999999999": 0,
+        "0e99999999999999999999": 0,
+        "1e99999999999999999999": None,
+        f"0.{'0' * 10_000}25e10001": Decimal("2.5"),
+    }
+    found = evaluate(spark, "text string", list(cases), documents.parse_number(F.col("text")))
+    assert found == list(cases.values())
+
+
+def test_numbers_keep_their_spelling_and_nothing_else_is_taken_for_one(spark):
+    kept = ['{"a":1e5,"b":"1e5","c\\"1e5":[-2.50E-3,7,true]}', "1e999", "[" + "1e1," * 50_000 + "1]"]
+    refused = ['{},"end of document"', "{1e5:1}", "[01e5]", "[1.e5]", "[1e5.5]", "[--1e5]", "1e"]
+    rows = spark.createDataFrame([(text,) for text in kept + refused], "text string")
+    parsed, document = documents.with_document(rows, "text"), F.col("document")
+    written = dict(parsed.select("text", documents.json_text(document)).collect())
+    assert written == {**dict(zip(kept, kept)), **dict.fromkeys(refused)}
+
+    strings = (documents.field_string(document, name) for name in "ab")
+    kinds = (documents.json_type(documents.member(document, name)) for name in "ab")
+    fields = parsed.where(F.col("text") == kept[0]).select(*strings, *kinds).first()
+    assert fields == (None, "1e5", "number", "string")
