@@ -14,10 +14,10 @@ from inspect import signature
 from pyspark.sql import DataFrame
 
 from spreadwatch import schemas
-from spreadwatch.exchanges import EXCHANGES
+from spreadwatch.exchanges import EXCHANGES, TICKER_EXCHANGE
 from spreadwatch.functions.spreads import DEFAULT_THRESHOLD_PCT, exact_percent
 from spreadwatch.functions.times import as_utc, utc_now
-from spreadwatch.jobs import detect, flatten, ingest, load, maintenance, publish, rebuild
+from spreadwatch.jobs import detect, flatten, ingest, load, maintenance, publish, rebuild, schedule
 from spreadwatch.jobs.runs import logged
 from spreadwatch.plans.pairs import DEFAULT_LOOKBACK, DEFAULT_TOLERANCE_SECONDS, SpreadRule
 from spreadwatch.queries import catalog
@@ -25,6 +25,7 @@ from spreadwatch.session import build_session
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.landing import DEFAULT_FILE_PATTERN
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
+from spreadwatch.streaming.replay import StreamReport, follow
 
 _TABLES = {
     spec.name: spec
@@ -33,20 +34,20 @@ _TABLES = {
     if isinstance(spec, schemas.TableSpec)
 }
 
-# Each stream with the table that it follows.
+# Each stream with the table that it follows, and the order in which it takes a backlog.
 _STREAMS = {
-    "raw-changes": (raw_layer.start_raw_changes, schemas.RAW_TICKS),
-    "flatten": (layers.start_flatten, schemas.RAW_TICKS),
-    "flatten-detect": (layers.start_flatten_detect, schemas.RAW_TICKS),
-    "ingestion-counts": (aggregates.start_ingestion_counts, schemas.RAW_TICKS),
-    "dedup": (layers.start_dedup, schemas.PRICES),
-    "detect": (layers.start_detect, schemas.PRICES),
-    "pair-join": (pair_join.start_pair_join, schemas.PRICES),
-    "spread-board": (aggregates.start_spread_board, schemas.PRICES),
-    "ticker-bars": (aggregates.start_ticker_bars, schemas.PRICES),
-    "feed-silences": (silences.start_feed_silences, schemas.PRICES),
-    "spread-windows": (aggregates.start_spread_windows, schemas.OPPORTUNITIES),
-    "alerts": (alerts.start_alerts, schemas.OPPORTUNITIES),
+    "raw-changes": (raw_layer.start_raw_changes, schemas.RAW_TICKS, "id"),
+    "flatten": (layers.start_flatten, schemas.RAW_TICKS, "id"),
+    "flatten-detect": (layers.start_flatten_detect, schemas.RAW_TICKS, "id"),
+    "ingestion-counts": (aggregates.start_ingestion_counts, schemas.RAW_TICKS, "id"),
+    "dedup": (layers.start_dedup, schemas.PRICES, "inserted_at"),
+    "detect": (layers.start_detect, schemas.PRICES, "inserted_at"),
+    "pair-join": (pair_join.start_pair_join, schemas.PRICES, "event_ts"),
+    "spread-board": (aggregates.start_spread_board, schemas.PRICES, "inserted_at"),
+    "ticker-bars": (aggregates.start_ticker_bars, schemas.PRICES, "event_ts"),
+    "feed-silences": (silences.start_feed_silences, schemas.PRICES, "fetched_at"),
+    "spread-windows": (aggregates.start_spread_windows, schemas.OPPORTUNITIES, "detected_at"),
+    "alerts": (alerts.start_alerts, schemas.OPPORTUNITIES, "detected_at"),
 }
 
 
@@ -63,18 +64,19 @@ _OPTIONS = {
     "--source": dict(required=True, choices=EXCHANGES),
     "--landing-zone": dict(required=True, help="folder that holds raw/"),
     "--skip-landed": dict(action="store_true", help="for a retry: land only what is missing"),
+    "--announce": dict(action="store_true", help="add a notification for each landed file"),
     "--folder": dict(required=True, help="folder to write to"),
-    "--symbols": dict(nargs="*", help="ticker symbols (default: five coins)"),
-    "--products": dict(nargs="*", help="candle products (default: five coins)"),
+    "--symbols": dict(nargs="*", help="only these ticker symbols (if none: five coins)"),
+    "--products": dict(nargs="*", help="only these candle products (if none: five coins)"),
     "--pattern": dict(default=DEFAULT_FILE_PATTERN, help="glob for file names"),
-    "--since": dict(type=_time, help="take only raw rows loaded from this time on"),
+    "--since": dict(type=_time, help="take the raw rows loaded from this time on"),
     "--strict": dict(action="store_true", help="fail on an aborted poll or a rejected row"),
     "--threshold": dict(type=exact_percent, default=DEFAULT_THRESHOLD_PCT, help="in percent"),
     "--tolerance": dict(type=int, default=DEFAULT_TOLERANCE_SECONDS, help="in seconds"),
     "--lookback": dict(type=_lookback, default=DEFAULT_LOOKBACK, help="in minutes, or 'all'"),
     "--days": dict(nargs="+", type=date.fromisoformat, help="ISO dates (default: all)"),
     "--every": dict(help="keep running at this interval, such as '1 minute' (default: catch up)"),
-    "--batch-bytes": dict(type=int, help="most input per batch (default: all that is new)"),
+    "--batch-rows": dict(type=int, help="rows per batch of a backlog (default: 500,000 per core)"),
     "--output": dict(help="write all rows to this new Parquet folder instead of showing some"),
     "--coin": dict(help="for a query about one coin"),
     "--model-path": dict(help="new folder for the model of a query that trains one"),
@@ -84,6 +86,8 @@ _OPTIONS = {
 }
 
 _RULE_OPTIONS = ("--threshold", "--tolerance", "--lookback")
+_CAPTURE_OPTIONS = ("--responses", "--symbols", "--products")
+_LANDING_OPTIONS = ("--source", "--landing-zone", "--announce", "--skip-landed", "--strict")
 
 
 def _rule(args: Namespace) -> SpreadRule:
@@ -108,7 +112,9 @@ def _ingest(lake: Lake, args: Namespace) -> ingest.IngestReport:
         _captured(lake, args),
         args.source,
         args.landing_zone,
+        listed=args.symbols if args.source == TICKER_EXCHANGE else args.products,
         quarantine=lake.table(schemas.FAILED_RESPONSES),
+        notifications=lake.table(schemas.FILE_EVENTS) if args.announce else None,
         skip_landed=args.skip_landed,
         strict=args.strict,
     )
@@ -125,8 +131,10 @@ def _load(lake: Lake, args: Namespace) -> load.LoadReport:
 
 
 def _flatten(lake: Lake, args: Namespace) -> flatten.FlattenReport:
-    """Merge raw rows into the price table."""
+    """Merge the raw rows that no earlier run took into the price table."""
     as_of = args.clock()
+    if args.since is None:
+        return schedule.run_pending(lake, as_of, strict=args.strict)
     run = partial(flatten.flatten, lake, lake.raw.read(args.since), as_of, strict=args.strict)
     return logged(lake, schemas.FLATTEN_TASK, as_of, run)
 
@@ -138,6 +146,11 @@ def _detect(lake: Lake, args: Namespace) -> detect.DetectReport:
     return logged(lake, schemas.DETECT_TASK, as_of, run)
 
 
+def _flatten_detect(lake: Lake, args: Namespace) -> schedule.RunReport:
+    """Merge the new raw rows and, if there were any, record new spreads."""
+    return schedule.run_pending(lake, args.clock(), _rule(args), strict=args.strict)
+
+
 def _rebuild(lake: Lake, args: Namespace) -> rebuild.RebuildReport:
     """Land, load, flatten and detect over all history."""
     return rebuild.rebuild(lake, _captured(lake, args), args.landing_zone, args.clock())
@@ -172,19 +185,19 @@ def _watch(lake: Lake, args: Namespace) -> None:
 
 
 def _listen(lake: Lake, args: Namespace) -> None:
-    """Load landed lines into the raw table as their files are announced."""
-    events, lines = lake.table(schemas.FILE_EVENTS).stream(), lake.table(schemas.LANDING_LINES)
+    """Load landed files into the raw table as they are announced."""
+    events = lake.table(schemas.FILE_EVENTS).stream()
     raw_layer.start_announced_ingest(
-        events, lake, args.every, lines=lines, clock=args.clock
+        events, lake, args.every, lines=args.landing_zone, clock=args.clock
     ).awaitTermination()
 
 
-def _stream(lake: Lake, args: Namespace) -> None:
+def _stream(lake: Lake, args: Namespace) -> StreamReport:
     """Follow one of the lake's tables with a streaming job."""
-    start, followed = _STREAMS[args.stream]
-    settings = _accepted(start, rule=_rule(args), clock=args.clock)
-    rows = lake.table(followed).stream(args.batch_bytes)
-    start(rows, lake, args.every, **settings).awaitTermination()
+    start, followed, order = _STREAMS[args.stream]
+    job = partial(start, lake=lake, **_accepted(start, rule=_rule(args), clock=args.clock))
+    rows = lake.table(followed).stream()
+    return follow(rows, order, job, lake, args.stream, args.every, args.batch_rows)
 
 
 def _query(lake: Lake, args: Namespace) -> None:
@@ -199,19 +212,20 @@ def _query(lake: Lake, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "ingest": (_ingest, "--source", "--landing-zone", "--responses", "--skip-landed", "--strict"),
-    "export": (_export, "--folder", "--responses", "--symbols", "--products"),
+    "ingest": (_ingest, *_LANDING_OPTIONS, *_CAPTURE_OPTIONS),
+    "export": (_export, "--folder", *_CAPTURE_OPTIONS),
     "load": (_load, "--landing-zone", "--pattern"),
     "flatten": (_flatten, "--since", "--strict"),
     "detect": (_detect, *_RULE_OPTIONS),
+    "flatten-detect": (_flatten_detect, "--strict", *_RULE_OPTIONS),
     "rebuild": (_rebuild, "--landing-zone", "--responses"),
     "revise": (_revise, "--since"),
     "compact": (_compact, "--days"),
     "merge-files": (_merge_files, "table", "--days"),
     "publish": (_publish, "--folder"),
     "watch": (_watch, "--landing-zone", "--pattern", "--every"),
-    "listen": (_listen, "--every"),
-    "stream": (_stream, "stream", "--every", "--batch-bytes", *_RULE_OPTIONS),
+    "listen": (_listen, "--landing-zone", "--every"),
+    "stream": (_stream, "stream", "--every", "--batch-rows", *_RULE_OPTIONS),
     "query": (_query, "query", "--output", "--coin", "--model-path"),
 }
 

@@ -18,6 +18,8 @@ from spreadwatch.schemas import OPPORTUNITY_KEY, REJECTED_PAIRS
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.scratch import cached
 
+_PAIR_IDENTITY = ("event_ts_a", "event_ts_b", "symbol_a", "symbol_b", "price_a", "price_b")
+
 
 @dataclass(frozen=True)
 class DetectReport:
@@ -53,13 +55,15 @@ def record_pairs(
 ) -> DetectReport:
     """Store the unrecorded ``flagged`` pairs, none older than ``since``; quarantine misfits.
 
-    With a ``precedence``, only the first of the pairs that share a logical key is stored.
+    With a ``precedence``, only the first of the pairs that share a logical key is stored. An id is
+    a hash of the key and a number that no other row of this run has, so even copies differ.
     """
-    with cached(flagged) as pairs:
-        fits = F.col("reason").isNull()
-        fitting = pairs.where(fits)
+    with cached(flagged) as found:
+        pairs = found.withColumn("id", F.xxhash64(*OPPORTUNITY_KEY, F.monotonically_increasing_id()))
+        fitting, misfits = pairs.where("reason IS NULL"), pairs.where("reason IS NOT NULL")
         if precedence:
             fitting = first_per_key(fitting, OPPORTUNITY_KEY, precedence)
-        inserted = lake.opportunities.insert_new(fitting, OPPORTUNITY_KEY, since)
-        quarantined = lake.table(REJECTED_PAIRS).insert_new(pairs.where(~fits), ["id"], since)
+        inserted, quarantined = lake.opportunities.insert_new(fitting, OPPORTUNITY_KEY, since), 0
+        if not misfits.isEmpty():
+            quarantined = lake.table(REJECTED_PAIRS).insert_new(misfits, _PAIR_IDENTITY, since)
     return DetectReport(inserted, quarantined, rule.threshold_pct)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadwatch.functions.times import moment
+from spreadwatch.functions.times import moment, utc_now
 from spreadwatch.jobs.reports import reported
 from spreadwatch.plans import landing_files, responses
 from spreadwatch.sources import files, landing
@@ -46,19 +47,24 @@ def ingest(
     source: str,
     landing_zone: str | None,
     *,
+    listed: responses.Symbols | None = None,
     quarantine: Table | None = None,
+    notifications: Table | None = None,
     skip_landed: bool = False,
     strict: bool = False,
 ) -> IngestReport:
     """Add the envelopes of one exchange's responses to its hour folders.
 
+    With ``listed``, only those symbols are landed; an empty list means the five defaults. Each new
+    file is announced in ``notifications``, for storage that does not do so itself.
+
     Failed responses are counted, and kept in ``quarantine`` if there is one. A ``strict`` run
     lands nothing and fails if any poll was aborted. With ``skip_landed`` only what the landing
     zone lacks is written, so a repeated run adds nothing.
     """
     location = landing.source_folder(landing_zone, source)
-    with cached(responses.decode(captured.where(F.col("source") == source))) as decoded:
-        envelopes = responses.envelopes(decoded, source)
+    with cached(responses.decode(responses.listed_calls(captured, source, listed))) as decoded:
+        envelopes = responses.envelopes(decoded, source, listed)
         found = decoded.agg(
             F.count("reason").alias("failed"),
             F.count_if(F.col("effect") == responses.SKIPPED).alias("skipped"),
@@ -72,10 +78,18 @@ def ingest(
 
         if skip_landed and found.since and files.exists(captured.sparkSession, location):
             envelopes = _not_yet_landed(envelopes, landing_zone, source, found.since)
-        written = landing.write_envelopes(envelopes, location, by_hour=True)
+        written, sizes = landing.write_envelopes(envelopes, location, by_hour=True)
+    if sizes and notifications is not None:
+        _announce(notifications, f"{landing.RAW_FOLDER}/{source}", sizes)
     return IngestReport(written, location, found.failed, found.skipped, found.aborted)
 
 
+def _announce(notifications: Table, folder: str, sizes: Mapping[str, int]) -> None:
+    landed = {"file_name": [f"{folder}/{name}" for name in sizes], "size_bytes": [*sizes.values()]}
+    stamps = {"event_name": F.lit("ObjectCreated:Put"), "notified_at": moment(utc_now())}
+    notifications.append(notifications.spark.createDataFrame(pa.table(landed)).withColumns(stamps))
+
+
 def _not_yet_landed(
     envelopes: DataFrame, landing_zone: str, source: str, since: datetime
 ) -> DataFrame:
@@ -83,14 +97,11 @@ def _not_yet_landed(
     folder = f"{landing.RAW_FOLDER}/{source}"
     lines = landing.read_lines(envelopes.sparkSession, landing_zone, folder)
     lines = lines.where(F.col("file_name") >= landing.hour_folder(F.lit(source), moment(since)))
-    landed = landing_files.accepted_lines(landing_files.parse_lines(lines))
+    landed = landing_files.parse_lines(lines).where(F.col("reason").isNull())
     # Landed numbers were spelled, read and spelled again; the new ones must match that.
-    as_landed = F.to_json(F.parse_json(F.to_json("payload")))
-    return (
-        envelopes.withColumn("payload", as_landed)
-        .exceptAll(landed.select(*envelopes.columns))
-        .withColumn("payload", F.parse_json("payload"))
-    )
+    spelling = F.to_json(F.parse_json(F.to_json("payload"))).alias("payload")
+    offered, present = (rows.select("source", "fetched_at", spelling) for rows in (envelopes, landed))
+    return offered.exceptAll(present).withColumn("payload", F.parse_json("payload"))
 
 
 @reported
@@ -103,4 +114,4 @@ def export_listed(
     """Add the envelopes of the listed ticker symbols and candle products to one flat folder."""
     location = landing.require_destination(folder)
     listed = responses.listed_envelopes(captured, symbols, products)
-    return ExportReport(landing.write_envelopes(listed, location, by_hour=False), location)
+    return ExportReport(landing.write_envelopes(listed, location, by_hour=False)[0], location)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import wraps
+import operator
+from collections.abc import Callable, Iterable
+from dataclasses import astuple
+from functools import reduce, wraps
 from typing import ParamSpec, TypeVar
 
 Arguments = ParamSpec("Arguments")
@@ -21,3 +23,12 @@ def reported(job: Callable[Arguments, Report]) -> Callable[Arguments, Report]:
         return report
 
     return run
+
+
+def total(nothing: Report, reports: Iterable[Report]) -> Report:
+    """The sum of reports that hold only counts."""
+
+    def add(one: Report, other: Report) -> Report:
+        return type(one)(*map(operator.add, astuple(one), astuple(other)))
+
+    return reduce(add, reports, nothing)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import TypeVar
 
@@ -20,25 +21,34 @@ from spreadwatch.sources.scratch import materialize
 Report = TypeVar("Report", FlattenReport, DetectReport)
 
 
-def logged(lake: Lake, name: str, scheduled_time: datetime, job: Callable[[], Report]) -> Report:
-    """Run ``job`` and log its message, or log its error and raise it again."""
+@contextmanager
+def run_log(lake: Lake, scheduled_time: datetime) -> Iterator[Callable]:
+    """A function that runs a named job. All jobs' messages and errors are logged in one write."""
+    entries = []
 
-    def log(state: str, message: str) -> None:
-        row = {
-            "name": F.lit(name),
-            "state": F.lit(state),
-            "scheduled_time": moment(scheduled_time),
-            "return_value": F.lit(message),
-        }
-        lake.run_log.append(lake.spark.range(1, numPartitions=1).withColumns(row))
+    def step(name: str, job: Callable[[], Report]) -> Report:
+        try:
+            report = job()
+        except Exception as error:
+            entries.extend((name, "FAILED", f"{type(error).__name__}: {error}"))
+            raise
+        entries.extend((name, "SUCCEEDED", report.message))
+        return report
 
     try:
-        report = job()
-    except Exception as error:
-        log("FAILED", f"{type(error).__name__}: {error}")
-        raise
-    log("SUCCEEDED", report.message)
-    return report
+        yield step
+    finally:
+        if entries:
+            rows = F.stack(*map(F.lit, (len(entries) // 3, *entries)))
+            time = moment(scheduled_time).alias("scheduled_time")
+            one_row = lake.spark.range(1, numPartitions=1)
+            lake.run_log.append(one_row.select(time, rows.alias("name", "state", "return_value")))
+
+
+def logged(lake: Lake, name: str, scheduled_time: datetime, job: Callable[[], Report]) -> Report:
+    """Run ``job`` and log its message, or log its error and raise it again."""
+    with run_log(lake, scheduled_time) as step:
+        return step(name, job)
 
 
 def log_minute_runs(lake: Lake) -> DataFrame:

@@ -101,19 +101,17 @@ def with_spreads(pairs: DataFrame) -> DataFrame:
 
 
 def flagged_pairs(prices: DataFrame, rule: SpreadRule, carried: Sequence[str] = ()) -> DataFrame:
-    """The pairs that reach the threshold, as opportunities without a ``detected_at``.
+    """The pairs that reach the threshold, as opportunities without ``id`` and ``detected_at``.
 
-    Those that do not fit the table have a ``reason``. The id is a hash of the pair, so a rerun
-    gives the same ids. The lookback is left to the caller, who can apply it to the scan.
+    Those that do not fit the table have a ``reason``. The lookback is left to the caller, who can
+    apply it to the scan.
     """
     pairs = match_prices(prices, rule.tolerance_seconds, carried).where(rule.is_met())
-    identity = ("symbol_a", "symbol_b", "event_ts_a", "event_ts_b", "price_a", "price_b")
     misfit = F.when(F.length("base_symbol") > MAX_COIN_LENGTH, "long_symbol").when(
         F.col("spread_pct").isNull(), "spread_overflow"
     )
     return with_spreads(pairs).withColumns(
         {
-            "id": F.xxhash64(*identity),
             "exchange_a": F.lit(TICKER_EXCHANGE),
             "exchange_b": F.lit(CANDLE_EXCHANGE),
             "reason": misfit,

@@ -24,6 +24,9 @@ from spreadwatch.functions.times import HOUR, compact_stamp, floor_time
 from spreadwatch.schemas import FAILED_RESPONSES
 from spreadwatch.sources.landing import FILE_SUFFIX, hour_folder
 
+# Some symbols of one exchange: a list, or a table whose one column holds them.
+Symbols = Sequence[str] | DataFrame
+
 SKIPPED = "skipped"
 ABORTED = "aborted"
 
@@ -85,28 +88,45 @@ def candle_envelopes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def envelopes(decoded: DataFrame, source: str) -> DataFrame:
-    """The envelopes of one exchange."""
+def envelopes(decoded: DataFrame, source: str, listed: Symbols | None = None) -> DataFrame:
+    """The envelopes of one exchange. Of tickers, only the ``listed`` ones; see ``listed_calls``."""
     if source not in EXCHANGES:
         raise ValueError(f"unknown exchange {source!r}; expected one of {EXCHANGES}")
-    return ticker_envelopes(decoded) if source == TICKER_EXCHANGE else candle_envelopes(decoded)
+    if source == CANDLE_EXCHANGE:
+        return candle_envelopes(decoded)
+    symbol = field_string(F.col("payload"), "symbol")
+    return _among(ticker_envelopes(decoded), symbol, source, listed)
+
+
+def listed_calls(responses: DataFrame, source: str, listed: Symbols | None) -> DataFrame:
+    """An exchange's responses, less the calls for products that are not ``listed``.
+
+    None stands for all symbols, and an empty list for the defaults. The fault of a product that
+    is left out here aborts no poll.
+    """
+    own = responses.where(_sent_by(source))
+    return _among(own, F.col("product_id"), source, listed) if source == CANDLE_EXCHANGE else own
 
 
 def listed_envelopes(
-    responses: DataFrame,
-    symbols: Sequence[str] | None = None,
-    products: Sequence[str] | None = None,
+    responses: DataFrame, symbols: Symbols | None = None, products: Symbols | None = None
 ) -> DataFrame:
-    """The envelopes of some ticker symbols and candle products; no list means the defaults.
+    """The envelopes of some ticker symbols and candle products; no list means the defaults."""
+    tickers, candles = (
+        envelopes(decode(listed_calls(responses, source, listed)), source, listed)
+        for source, listed in zip(EXCHANGES, (symbols or (), products or ()))
+    )
+    return tickers.unionByName(candles)
 
-    The fault of a product that is not listed does not abort a poll.
-    """
-    symbols = list(symbols or default_symbols(TICKER_EXCHANGE))
-    products = list(products or default_symbols(CANDLE_EXCHANGE))
-    tickers = ticker_envelopes(decode(responses))
-    candles = candle_envelopes(decode(responses.where(F.col("product_id").isin(products))))
-    is_listed = field_string(F.col("payload"), "symbol").isin(symbols)
-    return tickers.where(is_listed).unionByName(candles)
+
+def _among(rows: DataFrame, symbol: Column, source: str, listed: Symbols | None) -> DataFrame:
+    if listed is None:
+        return rows
+    if isinstance(listed, DataFrame):
+        if not listed.isEmpty():
+            return rows.join(listed.toDF("_listed"), symbol == F.col("_listed"), "left_semi")
+        listed = ()
+    return rows.where(symbol.isin(list(listed or default_symbols(source))))
 
 
 def failures(decoded: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def stream_file_ingest(
     lines = history.table(LANDING_LINES)
     start = partial(raw_layer.start_announced_ingest, lake=lake, lines=lines, clock=lambda: as_of)
     replay(history.table(FILE_EVENTS).read(), "notified_at", start)
-    return lake.table(LOADED_FILES).read().drop("last_id", "loaded_at")
+    return lake.table(LOADED_FILES).read().drop("loaded_at")
 
 
 def stream_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,17 @@ FILE_EVENTS = TableSpec(
     {"file_name": "string", "event_name": "string", "size_bytes": "bigint", "notified_at": TIME},
 )
 
+LISTINGS = TableSpec(
+    "listings",
+    {
+        "listing_id": "bigint",
+        "exchange": "string",
+        "symbol": "string",
+        "base_asset": "string",
+        "quote_asset": "string",
+    },
+)
+
 RAW_TICKS = TableSpec(
     "market_ticks_raw",
     {
@@ -90,7 +101,6 @@ LOADED_FILES = TableSpec(
         "rows_loaded": "bigint",
         "rows_skipped": "bigint",
         "last_fetched_at": TIME,
-        "last_id": "bigint",
         "loaded_at": TIME,
     },
     dated_by="loaded_at",

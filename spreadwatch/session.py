@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For one block, apply those of the settings that the user left open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

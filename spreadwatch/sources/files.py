@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadwatch.session import unless_set
+
 # Row groups of this size let a file be read by several tasks and be skipped in parts by time.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 131_072, "parquet.block.size": 32 << 20}
 
@@ -22,7 +27,7 @@ def in_even_files(rows: DataFrame, *folder_columns: str) -> DataFrame:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,19 +46,106 @@ def children(spark: SparkSession, path: str, pattern: str = ".*") -> list[str]:
     return sorted(name for name in names if re.fullmatch(pattern, name))
 
 
+def walk(spark: SparkSession, path: str, skipped: str) -> Iterator[str]:
+    """The files at any depth of a folder, relative to it, but for folders that start ``skipped``."""
+    file_system, location = locate(spark, path)
+    waiting = [("", location)] if file_system.exists(location) else []
+    while waiting:
+        prefix, folder = waiting.pop()
+        for entry in file_system.listStatus(folder):
+            name = (inner := entry.getPath()).getName()
+            if not entry.isDirectory():
+                yield prefix + name
+            elif not name.startswith(skipped):
+                waiting.append((f"{prefix}{name}/", inner))
+
+
+def sizes(spark: SparkSession, path: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file in a folder whose relative name matches a glob."""
+    file_system, location = locate(spark, f"{escaped(path)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen()
+        for entry in file_system.globStatus(location) or ()
+    }
+
+
+def escaped(path: str) -> str:
+    """A glob that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression that Spark would take a glob for."""
+    return spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+
+
+def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark look many named files up in one task for each core, not for each file."""
+    tasks = spark.sparkContext.defaultParallelism
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder that did not exist for one block, and remove that same folder afterwards."""
+    file_system, made_here = locate(spark, path)
+    if file_system.exists(made_here):
+        raise FileExistsError(path)
+    file_system.mkdirs(made_here)
+    try:
+        yield path
+    finally:
+        file_system.delete(made_here, True)
+
+
+def remove_own(spark: SparkSession, made_here: str) -> None:
+    """Remove a folder that the caller has made itself, in this run."""
+    file_system, location = locate(spark, made_here)
+    file_system.delete(location, True)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is not taken yet."""
-    file_system, location = locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+    """Give a file or folder a name that is not taken yet, in a folder that may be new."""
+    file_system, target = locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is missing or fails its checksum."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        try:
+            return stream.readAllBytes().decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+    return ""
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Arrow's file systems take it."""
+    file_system, location = locate(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = locate(spark, path)

@@ -16,12 +16,14 @@ class Lake:
     """Jobs write each table to ``<root>/<name>/``.
 
     A table starts as its namesake in the ``parent`` lake or, without a parent, as the export
-    ``<root>/<name>.parquet`` if there is one. Parents and exports are only ever read.
+    ``<root>/<name>.parquet`` if there is one. Parents and exports are only ever read. The tables
+    named in ``fresh`` take nothing from the parent.
     """
 
     spark: SparkSession
     root: str
     parent: Lake | None = None
+    fresh: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -29,8 +31,9 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{spec.name}"
-        export = Export(self.spark, spec, f"{path}.parquet")
-        return Table(self.spark, spec, path, self.parent.table(spec) if self.parent else export)
+        if self.parent and spec.name not in self.fresh:
+            return Table(self.spark, spec, path, self.parent.table(spec))
+        return Table(self.spark, spec, path, Export(self.spark, spec, f"{path}.parquet"))
 
     @property
     def raw(self) -> Table:

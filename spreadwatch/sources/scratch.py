@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,16 +31,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """Make a new scratch folder for one block, and remove that same folder afterwards."""
-    folder = scratch_folder(spark, label)
-    file_system, made_here = files.locate(spark, folder)
-    file_system.mkdirs(made_here)
-    try:
-        yield folder
-    finally:
-        file_system.delete(made_here, True)
+    return files.own_folder(spark, scratch_folder(spark, label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,28 +36,45 @@ def time_extent(times: Column) -> list[Column]:
     return [F.min(times).alias("since"), F.collect_set(day_of(times)).alias("days")]
 
 
-def _scan(
-    spark: SparkSession, spec: TableSpec, paths: Sequence[str], since: datetime | None = None
-) -> DataFrame:
-    if not paths:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
-    rows = spark.read.schema(spec.ddl).parquet(*paths, recursiveFileLookup=True)
-    return rows.where(F.col(spec.dated_by) >= moment(since)) if since and spec.dated_by else rows
+def _scan(spark: SparkSession, ddl: str, paths: Sequence[str]) -> DataFrame:
+    rows = spark.read.schema(ddl).parquet(*paths)
+    return rows if paths else rows.limit(0)
 
 
-def _watch(
-    spark: SparkSession, spec: TableSpec, pattern: str, batch_bytes: int | None
-) -> DataFrame:
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    reader = spark.readStream.schema(spec.ddl).options(recursiveFileLookup=True, **limit)
-    return reader.parquet(pattern)
+def _watch(spark: SparkSession, spec: TableSpec, pattern: str) -> DataFrame:
+    return spark.readStream.schema(spec.ddl).parquet(pattern, recursiveFileLookup=True)
 
 
 def _filing_day(spec: TableSpec) -> Column:
     return F.expr(f"coalesce(CAST({spec.dated_by} AS date), DATE '{_UNDATED_DAY}')")
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The files of a table at one moment. ``rows`` has the day column, if the table has one."""
+
+    spec: TableSpec
+    rows: DataFrame
+
+    def read(
+        self, since: datetime | None = None, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The rows, optionally only those from ``since`` on or on some ``days``.
+
+        The bounds are stated on the day, by which Spark prunes partitions, and on the time, by
+        which it skips row groups.
+        """
+        spec, rows = self.spec, self.rows
+        if spec.dated_by and days is not None:
+            rows = rows.where(F.col(spec.day_column).isin(list(days)))
+            if since is None and min(days, default=_UNDATED_DAY) > _UNDATED_DAY:
+                since = datetime.combine(min(days), time.min)
+        if spec.dated_by and since:
+            from_day = F.col(spec.day_column) >= as_utc(since).date()
+            rows = rows.where(from_day & (F.col(spec.dated_by) >= moment(since)))
+        return rows.drop(spec.day_column) if spec.dated_by else rows
+
+
 @dataclass(frozen=True)
 class Export:
     """A read-only Parquet file or folder with the rows of a table; empty if it is missing."""
@@ -65,24 +83,18 @@ class Export:
     spec: TableSpec
     path: str
 
-    def read(
-        self, since: datetime | None = None, days: Collection[date] | None = None
-    ) -> DataFrame:
-        """The rows, bounded as in ``Table.read``."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        if days is None or not self.spec.dated_by:
-            return _scan(self.spark, self.spec, paths, since)
-        first_day = min(days, default=date.max)
-        if since is None and first_day > _UNDATED_DAY:
-            since = datetime.combine(first_day, time.min)
-        rows = _scan(self.spark, self.spec, paths, since)
-        return rows.where(_filing_day(self.spec).isin(list(days)))
-
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+    def snapshot(self) -> Snapshot:
+        """The rows as they are now."""
+        spec, paths = self.spec, [self.path] if files.exists(self.spark, self.path) else []
+        rows = _scan(self.spark, spec.ddl, paths).selectExpr(*spec.columns)
+        dated = {spec.day_column: _filing_day(spec)} if spec.dated_by else {}
+        return Snapshot(spec, rows.withColumns(dated))
+
+    def stream(self) -> DataFrame:
         """The rows as a stream."""
         # A file stream takes a single file only through a pattern, hence the braces.
         folder, name = self.path.rsplit("/", 1)
-        return _watch(self.spark, self.spec, f"{folder}/{{{name}}}", batch_bytes)
+        return _watch(self.spark, self.spec, f"{folder}/{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -101,35 +113,33 @@ class Table:
     def read(
         self, since: datetime | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The current rows, optionally only those from ``since`` on or on some ``days``.
+        """The current rows, optionally only those from ``since`` on or on some ``days``."""
+        return self.snapshot().read(since, days)
 
-        The folders of other days are not even listed.
-        """
+    def snapshot(self) -> Snapshot:
+        """The current rows, for several reads that must see the same files."""
         if self.spec.dated_by:
-            return self._read_days(since, days)
-        paths = []
+            return Snapshot(self.spec, self._dated_rows())
+        paths, seeds = [], [self.seed] if self.seed else []
         for path in self._newest_first():
             paths.append(path)
             if path.endswith(_REWRITTEN):
-                return _scan(self.spark, self.spec, paths)
-        written = _scan(self.spark, self.spec, paths)
-        return self.seed.read().unionByName(written) if self.seed else written
+                seeds = []
+                break
+        parts = [*(seed.snapshot().rows for seed in seeds), _scan(self.spark, self.spec.ddl, paths)]
+        return Snapshot(self.spec, reduce(DataFrame.unionByName, parts))
 
     def read_written(self, since: datetime | None = None) -> DataFrame:
         """The current rows that do not come straight from the seed."""
         return replace(self, seed=None).read(since)
 
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The seed and every appended row, each once. Rewrites are not delivered again.
 
-        A batch takes all new files, or the oldest of them up to ``batch_bytes``.
+        A batch takes all new files, since their order says nothing about that of their rows.
         """
-        appended = _watch(self.spark, self.spec, f"{self.path}/*-{_ADDED}", batch_bytes)
-        return self.seed.stream(batch_bytes).unionByName(appended) if self.seed else appended
-
-    def is_written(self) -> bool:
-        """Whether any write to the table has finished."""
-        return any(files.is_finished(self.spark, f"{self.path}/{name}") for name in self._folders())
+        appended = _watch(self.spark, self.spec, f"{self.path}/*-{_ADDED}")
+        return self.seed.stream().unionByName(appended) if self.seed else appended
 
     def append_folder(self) -> str:
         """The folder that takes appended rows."""
@@ -138,9 +148,9 @@ class Table:
             return f"{self.path}/{folders[-1]}"
         return self._new_folder(_ADDED)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and return their number."""
-        return self._write(rows, self.append_folder())
+    def append(self, rows: DataFrame, *observed: tuple[Observation, Column]) -> int:
+        """Add ``rows`` and return their number. Each observation gets its aggregate of them."""
+        return self._write(rows, self.append_folder(), *observed)
 
     def insert_new(
         self,
@@ -175,28 +185,25 @@ class Table:
         paths = (f"{self.path}/{name}" for name in reversed(self._folders()))
         return [p for p in paths if p.endswith(_ADDED) or files.is_finished(self.spark, p)]
 
-    def _read_days(self, since: datetime | None, days: Collection[date] | None) -> DataFrame:
-        first_day = as_utc(since).date() if since else date.min
-        paths: list[str] = []
-        replaced: set[date] = set()
+    def _dated_rows(self) -> DataFrame:
+        """Each folder as a table partitioned by day, less the days that later ones rewrote."""
+        day, parts, replaced = self.spec.day_column, [], set()
+
+        def current(rows: DataFrame) -> DataFrame:
+            return rows.where(~F.col(day).isin(list(replaced))) if replaced else rows
+
+        ddl = f"{self.spec.ddl}, {day} date"
         for path in self._newest_first():
-            names = files.children(self.spark, path, f"{self.spec.day_column}=.*")
-            held = {date.fromisoformat(name.partition("=")[2]): name for name in names}
-            paths += [
-                f"{path}/{name}"
-                for day, name in held.items()
-                if day >= first_day and day not in replaced and (days is None or day in days)
-            ]
+            names = files.children(self.spark, path, f"{day}=.*")
+            held = {date.fromisoformat(name.partition("=")[2]) for name in names}
+            if held - replaced:
+                parts.append(current(_scan(self.spark, ddl, [path])))
             if path.endswith(_REWRITTEN):
-                replaced.update(held)
-        if self.seed is None:
-            return _scan(self.spark, self.spec, paths, since)
-        rows = self.seed.read(since, days)
-        if replaced:
-            rows = rows.where(~_filing_day(self.spec).isin(list(replaced)))
-        return rows.unionByName(_scan(self.spark, self.spec, paths, since)) if paths else rows
-
-    def _write(self, rows: DataFrame, folder: str) -> int:
+                replaced |= held
+        start = current(self.seed.snapshot().rows) if self.seed else _scan(self.spark, ddl, [])
+        return reduce(DataFrame.unionByName, parts, start)
+
+    def _write(self, rows: DataFrame, folder: str, *observed: tuple[Observation, Column]) -> int:
         spec = self.spec
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
         if spec.dated_by:
@@ -206,8 +213,9 @@ class Table:
         else:
             rows = files.in_even_files(rows)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.options(**files.PARQUET_OPTIONS).parquet(
+        for observation, aggregate in ((written, F.count("*").alias("rows")), *observed):
+            rows = rows.observe(observation, aggregate)
+        rows.write.options(**files.PARQUET_OPTIONS).parquet(
             folder, mode="append", partitionBy=spec.day_column if spec.dated_by else None
         )
         return written.get["rows"]

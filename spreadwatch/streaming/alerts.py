@@ -51,18 +51,15 @@ def _fold(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
     return rows
 
 
-def _fold_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if folded := [_fold([frame]) for frame in frames]:
-        yield _fold(folded)
+def _fold_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (_fold([frame]) for frame in frames)
 
 
 def _raise_alerts(
     frames: Iterator[pd.DataFrame], state: GroupState, quiet_micros: int
 ) -> Iterator[pd.DataFrame]:
     """One coin's alerts, with the number suppressed before each in ``detections``."""
-    runs = _fold([next(frames)])
-    for frame in frames:
-        runs = _fold([runs, frame])
+    runs = _fold(frames)
     times, counts = runs["micros"].to_numpy(), runs["detections"].to_numpy()
     quiet_until, suppressed = state.get if state.exists else (times[0], 0)
     alerts, passed = {}, 0
@@ -98,7 +95,7 @@ def start_alerts(
         F.lit(1).cast("bigint").alias("detections"),
     )
     alerts = (
-        detections.mapInPandas(_fold_task, _DETECTIONS)
+        detections.mapInPandas(_fold_each, _DETECTIONS)
         .groupBy("base_symbol")
         .applyInPandasWithState(
             lambda _, frames, state: _raise_alerts(frames, state, quiet_micros),

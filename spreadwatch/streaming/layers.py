@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spreadwatch.exchanges import EXCHANGES
+from spreadwatch.functions.symbols import is_candle, is_ticker
 from spreadwatch.functions.times import moment, utc_now
 from spreadwatch.jobs.detect import DetectReport, record_pairs
 from spreadwatch.jobs.flatten import BY_LOAD, flatten
-from spreadwatch.jobs.runs import logged
+from spreadwatch.jobs.runs import run_log
 from spreadwatch.operators.dedup import first_per_key
 from spreadwatch.plans.closes import positive
 from spreadwatch.plans.pairs import SpreadRule, flagged_pairs
 from spreadwatch.schemas import DETECT_TASK, FLATTEN_TASK, PRICE_KEY, PRICES, TableSpec
 from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.tables import time_extent
-from spreadwatch.streaming.sinks import for_each_batch
+from spreadwatch.streaming.sinks import batch_time, for_each_batch
 
 _ARRIVAL_ORDER = ("inserted_at", "source_row_id", "fetched_at", "close_price")
 
@@ -67,15 +68,16 @@ def start_flatten_detect(
     """Merge new raw rows into the prices, then detect spreads, and log both runs.
 
     Detection runs even if nothing was inserted: the batch may be a replay after a stop between
-    the two steps.
+    the two steps. A replay keeps the time of the first attempt, however long the stop was.
     """
 
-    def run_both(batch: DataFrame, _: int) -> None:
+    def run_both(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        as_of = clock()
-        logged(lake, FLATTEN_TASK, as_of, lambda: flatten(lake, batch, as_of, precedence=BY_LOAD))
-        logged(lake, DETECT_TASK, as_of, lambda: _detect_first_completed(lake, as_of, rule))
+        as_of = batch_time(lake, "flatten_detect", batch_id, clock)
+        with run_log(lake, as_of) as step:
+            step(FLATTEN_TASK, lambda: flatten(lake, batch, as_of, precedence=BY_LOAD))
+            step(DETECT_TASK, lambda: _detect_first_completed(lake, as_of, rule))
 
     return for_each_batch(raw, lake, "flatten_detect", run_both, interval)
 
@@ -96,7 +98,7 @@ def start_detect(
 
     A pair is detected when its later half is inserted, if both halves are then within the
     lookback. Prices wait for their partners in a table, of which a batch reads only the part
-    that its own times can reach.
+    that its own times can reach. Two prices of earlier batches are not paired again.
     """
 
     def in_lookback(rows: DataFrame, observed: Column, now: str) -> DataFrame:
@@ -108,16 +110,20 @@ def start_detect(
         (oldest,) = batch.agg(F.min("event_ts")).first()
         if oldest is None:
             return
-        waiting = lake.table(PAIRABLE_PRICES)
-        first_seen = F.min("inserted_at").alias("inserted_at")
-        waiting.append(batch.groupBy(*PRICE_KEY, "close_price").agg(first_seen))
-
         since = oldest - timedelta(seconds=rule.tolerance_seconds + 1)
-        flagged = flagged_pairs(waiting.read(since), rule, ["inserted_at"]).withColumn(
+        waiting, identity = lake.table(PAIRABLE_PRICES), [*PRICE_KEY, "close_price"]
+        old = waiting.read(since)
+        new = batch.groupBy(*identity).agg(F.min("inserted_at").alias("inserted_at"))
+        with_new_ticker, with_old_ticker = (
+            flagged_pairs(mine.unionByName(old.where(theirs)), rule, ["inserted_at"])
+            for mine, theirs in ((new, is_candle()), (new.where(is_candle()), is_ticker()))
+        )
+        flagged = with_new_ticker.unionByName(with_old_ticker).withColumn(
             "detected_at", F.greatest("inserted_at_a", "inserted_at_b")
         )
         timely = in_lookback(flagged, F.least("event_ts_a", "event_ts_b"), "detected_at")
         record_pairs(lake, timely, rule, since, ["detected_at", "price_a", "price_b"])
+        waiting.insert_new(new, identity, since)
 
     pairable = positive(prices).where(F.col("exchange").isin(*EXCHANGES))
     timely_prices = in_lookback(pairable, F.col("event_ts"), "inserted_at")

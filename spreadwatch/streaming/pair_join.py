@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spreadwatch.exchanges import DEFAULT_COINS
 from spreadwatch.functions.spreads import spread_pct
 from spreadwatch.functions.symbols import coin, is_candle, is_ticker
 from spreadwatch.functions.times import to_instant
 from spreadwatch.operators.joins import band_join
 from spreadwatch.plans.pairs import SpreadRule, pair_side
 from spreadwatch.schemas import PRICE, TIME, TableSpec
+from spreadwatch.sources.bookmarks import Bookmark
 from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming.sinks import ALLOWED_LATENESS, append_to
 
@@ -31,20 +31,18 @@ LIVE_PAIRS = TableSpec(
     },
 )
 
-# The tickers of a busy coin are dealt to this many lanes, and its few candles go to all of them.
+# The busier side of a busy coin is dealt to this many lanes, and the other goes to all of them.
 _LANES = 16
 
 
-def find_busy_coins(prices: DataFrame, min_share: float = 0.05) -> list[str]:
-    """The coins worth salting, of which there are fewer than ``1 / min_share``.
-
-    Their tickers are over ``min_share`` of all stored prices, and outnumber their candles.
-    """
+def find_busy_coins(prices: DataFrame, min_share: float = 0.05) -> dict[str, str]:
+    """The coins with over ``min_share`` of the prices, each with its busier side, a or b."""
     counts = prices.groupBy(coin().alias("coin")).agg(
-        F.count_if(is_ticker()).alias("tickers"), F.count_if(is_candle()).alias("candles")
+        F.count("*").alias("rows"),
+        F.when(F.count_if(is_ticker()) >= F.count_if(is_candle()), "a").otherwise("b").alias("side"),
     )
-    busy = F.col("tickers") > F.greatest("candles", F.lit(min_share * prices.count()))
-    return sorted(row.coin for row in counts.where(busy).collect())
+    busy = counts.dropna().where(F.col("rows") > min_share * prices.count())
+    return dict(busy.select("coin", "side").collect())
 
 
 def start_pair_join(
@@ -53,22 +51,35 @@ def start_pair_join(
     interval: str | None = None,
     *,
     rule: SpreadRule = SpreadRule(),
-    busy_coins: Sequence[str] = DEFAULT_COINS,
+    busy_coins: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append each pair that reaches the threshold to ``live_pairs`` once both halves are there.
 
     Lateness is measured in event time here, not against a clock, so the rule's lookback plays
     no part. State is keyed by coin and time bucket. All live rows of a coin share a bucket, so
-    the keys of ``busy_coins`` are salted too; that list must stay the same across restarts.
+    the keys of ``busy_coins`` are salted too. These are found in the lake's prices unless given,
+    and are remembered from the first start on, because the state depends on them.
     """
-    lanes = F.when(F.col("base_symbol").isin(list(busy_coins)), _LANES).otherwise(1)
+    bookmark = Bookmark(lake, "pair_join")
+    if not bookmark.read():
+        bookmark.save(busy=find_busy_coins(lake.prices.read()) if busy_coins is None else busy_coins)
+    busy = bookmark.read()["busy"]
 
-    def side(name: str, lane: Column) -> DataFrame:
-        timed = pair_side(prices, name).withColumn(f"at_{name}", to_instant(f"event_ts_{name}"))
-        return timed.withWatermark(f"at_{name}", ALLOWED_LATENESS).withColumn("lane", lane)
+    def side(name: str) -> DataFrame:
+        is_dealt = F.col("base_symbol").isin([coin for coin in busy if busy[coin] == name])
+        lanes = (
+            F.when(is_dealt, F.array((F.rand(0) * _LANES).cast("int")))
+            .when(F.col("base_symbol").isin(list(busy)), F.lit(list(range(_LANES))))
+            .otherwise(F.lit([0]))
+        )
+        timed = pair_side(prices, name).withColumns(
+            {f"at_{name}": to_instant(f"event_ts_{name}"), "lane": lanes}
+        )
+        return timed.withWatermark(f"at_{name}", ALLOWED_LATENESS).withColumn(
+            "lane", F.explode("lane")
+        )
 
-    tickers = side("a", F.pmod(F.hash("event_ts_a", "price_a"), lanes))
-    candles = side("b", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    tickers, candles = side("a"), side("b")
     tolerance = rule.tolerance_seconds
     # The band implies this range. Stated on the watermarked columns, it lets state expire.
     reach = timedelta(seconds=tolerance + 1)

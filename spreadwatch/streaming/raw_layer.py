@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadwatch.exchanges import CANDLE_EXCHANGE, TICKER_EXCHANGE
 from spreadwatch.functions.times import utc_now
-from spreadwatch.jobs.load import load_lines
+from spreadwatch.jobs.load import load_announced, load_lines, load_named
 from spreadwatch.plans.landing_files import load_triggers
 from spreadwatch.schemas import TIME, TableSpec
 from spreadwatch.sources import files, landing
@@ -21,6 +21,9 @@ from spreadwatch.streaming.sinks import append_to, for_each_batch
 
 DEFAULT_CONSUMER = "default"
 
+# The columns of Spark's source of whole files. It opens none unless ``content`` is asked for.
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def start_folder_ingest(
     landing_zone: str,
@@ -30,12 +33,23 @@ def start_folder_ingest(
     pattern: str = landing.DEFAULT_FILE_PATTERN,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Watch the landing zone and load each file that appears. No file is opened twice."""
-    files.make_folder(lake.spark, f"{landing_zone}/{landing.RAW_FOLDER}")
-    lines = landing.read_lines(lake.spark, landing_zone, pattern=pattern, streaming=True)
-    return for_each_batch(
-        lines, lake, "folder_ingest", lambda batch, _: load_lines(lake, batch, clock()), interval
-    )
+    """Watch the landing zone and load each file that appears. No file is opened twice.
+
+    Spark's watch is blind to names that start with a dot or an underscore. Such files are loaded
+    when the watch starts.
+    """
+    spark, folder = lake.spark, f"{landing_zone}/{landing.RAW_FOLDER}"
+    files.make_folder(spark, folder)
+    present = landing.list_files(spark, landing_zone, pattern=pattern)
+    load_named(lake, landing_zone, filter(landing.is_unusual, present), clock())
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_announced(lake, landing_zone, batch, clock())
+
+    watch = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
+    appearing = watch.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    names = appearing.select(landing.relative_name(spark, landing_zone))
+    return for_each_batch(names, lake, "folder_ingest", load, interval)
 
 
 def start_announced_ingest(
@@ -43,13 +57,19 @@ def start_announced_ingest(
     lake: Lake,
     interval: str | None = None,
     *,
-    lines: Table,
+    lines: str | Table,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load each file from the table of landed ``lines`` when it is first announced."""
+    """Load each file when it is first announced.
+
+    ``lines`` is the landing zone that holds the files, or a table that holds their lines.
+    """
 
     def load(batch: DataFrame, _: int) -> None:
-        load_lines(lake, lines.read(), clock(), announced=batch)
+        if isinstance(lines, Table):
+            load_lines(lake, lines.read(), clock(), announced=batch)
+        else:
+            load_announced(lake, lines, batch, clock())
 
     announced = load_triggers(events).select("file_name")
     return for_each_batch(announced, lake, "announced_ingest", load, interval)

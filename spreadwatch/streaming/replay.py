@@ -1,20 +1,28 @@
-"""Run a streaming job over stored history, to see what it would have written.
+"""Feed a streaming job in the order that it needs, from history or from a growing table.
 
-The files of a stored table are in no useful order, so the history is cut, in one pass, into
-consecutive ranges that arrive one after another. The job starts from its checkpoint for each.
+The files of a stored table are in no useful order, and a watermark would discard all that comes
+after the newest one. So rows are first cut into consecutive ranges of the job's order column,
+which then arrive one after another. The job starts from its checkpoint for each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from spreadwatch.jobs.reports import reported, total
 from spreadwatch.sources import files
+from spreadwatch.sources.bookmarks import Bookmark
+from spreadwatch.sources.lake import Lake
 from spreadwatch.sources.scratch import temporary_folder
+from spreadwatch.streaming.sinks import catch_up, for_each_batch, state_folder
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
@@ -23,38 +31,105 @@ MIN_BATCHES = 3
 BATCH_ROWS_PER_CORE = 500_000
 
 
-def range_number(rows: DataFrame, order: str, ranges: int) -> Column:
-    """Numbers up to ``ranges`` ascending parts of like size. Ties stay together, nulls go last."""
-    value = F.col(order)
-    shares = [(at + 1) / ranges for at in range(ranges)]
-    quantiles = F.percentile_approx(value, shares, accuracy=20 * ranges)
-    (ends,) = rows.agg(quantiles.cast("array<string>")).first()
-    cuts = [F.lit(end).cast(rows.schema[order].dataType) for end in (ends or [])[:-1]]
-    return F.coalesce(*(F.when(value <= cut, at) for at, cut in enumerate(cuts)), F.lit(len(cuts)))
+@dataclass(frozen=True)
+class StreamReport:
+    """The batches that a job took, and the rows that came too late for its watermark."""
 
+    batches: int = 0
+    rows_dropped_as_late: int = 0
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait for a job that was started without an interval; do not leave it running on an error."""
+
+def replay(rows: DataFrame, order: str, start: StartJob, batches: int | None = None) -> None:
+    """Feed all ``rows``, ascending by ``order``, to a job that has not run before."""
+    spark, count = rows.sparkSession, rows.count()
+    batches = batches or max(MIN_BATCHES, math.ceil(count / _batch_rows(spark)))
+    with temporary_folder(spark, "replay") as folder:
+        _cut(rows, count, order, batches, f"{folder}/waiting/0")
+        inbox = _inbox(spark, folder, rows.schema)
+        for _ in _deliveries(spark, folder, "0"):
+            catch_up(start(inbox))
+
+
+def follow(
+    stream: DataFrame,
+    order: str,
+    start: StartJob,
+    lake: Lake,
+    name: str,
+    interval: str | None = None,
+    batch_rows: int | None = None,
+) -> StreamReport:
+    """Feed a job all that is new in ``stream``, ascending by ``order``, again at each interval.
+
+    A backlog arrives in batches of about ``batch_rows``, which does not change the result. The
+    job then goes on live from the same state, also after a stop at any point.
+    """
+    spark, folder = lake.spark, state_folder(lake, f"{name}_input")
+    last_cut, cut_here = Bookmark(lake, f"{name}_input"), set()
+
+    def cut(rows: DataFrame, batch_id: int) -> None:
+        waiting = f"{folder}/waiting/{batch_id}"
+        if batch_id <= last_cut.read().get("batch", -1):
+            return
+        if not files.exists(spark, waiting) and (count := rows.count()):
+            batches = math.ceil(count / (batch_rows or _batch_rows(spark)))
+            with files.own_folder(spark, f"{folder}/cutting-{uuid.uuid4().hex}") as cutting:
+                _cut(rows, count, order, batches, f"{cutting}/ranges")
+                files.move(spark, f"{cutting}/ranges", waiting)
+            cut_here.add(str(batch_id))
+        last_cut.save(batch=batch_id)
+
+    def run(cutter: StreamingQuery) -> Iterator[StreamReport]:
+        inbox, ended = _inbox(spark, folder, stream.schema), False
+        if files.children(spark, f"{folder}/inbox"):
+            yield _caught_up(start(inbox))
+        while not ended:
+            ended = cutter.awaitTermination(1)
+            ready = last_cut.read().get("batch", -1)
+            for batch in sorted(files.children(spark, f"{folder}/waiting", r"\d+"), key=int):
+                for part in _deliveries(spark, folder, batch) if int(batch) <= ready else ():
+                    yield _caught_up(start(inbox))
+                    if batch in cut_here:
+                        files.remove_own(spark, part)
+                if batch in cut_here and int(batch) <= ready:
+                    files.remove_own(spark, f"{folder}/waiting/{batch}")
+
+    cutter = for_each_batch(stream, lake, f"{name}_position", cut, interval)
     try:
-        query.awaitTermination()
+        return total(StreamReport(), run(cutter))
     finally:
-        query.stop()
+        cutter.stop()
 
 
-def replay(rows: DataFrame, order: str, start: StartJob, batches: int | None = None) -> None:
-    """Feed all ``rows``, ascending by ``order``, to a job that has not run before."""
-    spark = rows.sparkSession
-    if batches is None:
-        batch_rows = BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        batches = max(MIN_BATCHES, math.ceil(rows.count() / batch_rows))
-    numbered = rows.withColumn("range", range_number(rows, order, batches))
+def _batch_rows(spark: SparkSession) -> float:
+    return BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
 
-    with temporary_folder(spark, "replay") as folder:
-        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        numbered.write.options(**files.PARQUET_OPTIONS).parquet(waiting, partitionBy="range")
-        files.make_folder(spark, inbox)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-        for number in range(batches):
-            if files.exists(spark, part := f"{waiting}/range={number}"):
-                files.move(spark, part, f"{inbox}/{number}")
-                catch_up(start(stream))
+
+def _cut(rows: DataFrame, count: int, order: str, batches: int, folder: str) -> None:
+    """Write ascending ranges of like size. Ties stay together, and nulls go last."""
+    tasks = max(1, math.ceil(count / batches / BATCH_ROWS_PER_CORE))
+    ranged = rows.repartitionByRange(batches * tasks, F.asc_nulls_last(order))
+    numbered = ranged.withColumn("range", F.floor(F.spark_partition_id() / tasks))
+    numbered.write.options(**files.PARQUET_OPTIONS).parquet(folder, partitionBy="range")
+
+
+def _inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    files.make_folder(spark, f"{folder}/inbox")
+    return spark.readStream.schema(schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+
+
+def _deliveries(spark: SparkSession, folder: str, batch: str) -> Iterator[str]:
+    """Move the waiting ranges to the inbox, one for each step of the iteration."""
+    names = files.children(spark, f"{folder}/waiting/{batch}", r"range=\d+")
+    for number in sorted(int(name.partition("=")[2]) for name in names):
+        part = f"{folder}/inbox/{batch}-{number}"
+        files.move(spark, f"{folder}/waiting/{batch}/range={number}", part)
+        yield part
+
+
+@reported
+def _caught_up(query: StreamingQuery) -> StreamReport:
+    catch_up(query)
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    states = (state for progress in batches for state in progress.stateOperators)
+    return StreamReport(len(batches), sum(state.numRowsDroppedByWatermark for state in states))

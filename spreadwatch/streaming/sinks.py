@@ -7,14 +7,15 @@ Each job keeps its checkpoint in the lake, beside its tables. With an ``interval
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spreadwatch.schemas import TableSpec
-from spreadwatch.session import is_local
+from spreadwatch.session import is_local, unless_set
+from spreadwatch.sources.bookmarks import Bookmark
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 
@@ -30,6 +31,24 @@ def state_folder(lake: Lake, name: str) -> str:
     return f"{lake.root}/stream_state/{name}"
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait for a job that was started without an interval; do not leave it running on an error."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def batch_time(lake: Lake, name: str, batch_id: int, clock: Callable[[], datetime]) -> datetime:
+    """When a batch of the job ``name`` first began, so that its replay does the same work."""
+    bookmark = Bookmark(lake, f"{name}_clock")
+    if (saved := bookmark.read()).get("batch") == batch_id:
+        return datetime.fromisoformat(saved["time"])
+    now = clock()
+    bookmark.save(batch=batch_id, time=now.isoformat())
+    return now
+
+
 def for_each_batch(
     stream: DataFrame,
     lake: Lake,
@@ -66,18 +85,5 @@ def _start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None
         # Each state partition writes files in each batch; 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = lake.spark.sparkContext.defaultParallelism
     writer = writer.option("checkpointLocation", state_folder(lake, name)).trigger(**trigger)
-    with _STARTING, _unless_set(lake.spark, defaults):
+    with _STARTING, unless_set(lake.spark, defaults):
         return writer.start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply the settings that the user left open. A stream copies them when it starts."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)

@@ -29,20 +29,32 @@ def spark():
     session.stop()
 
 
+def _samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+class _Folders(dict):
+    """Looks the sample up only when it is asked for, so that other tests do not need it."""
+
+    def __missing__(self, name: str) -> str:
+        return {"sample": str(_samples() / "sf0.01")}[name]
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data folders."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _samples()
 
 
 @pytest.fixture(scope="session")
-def folders(samples, tmp_path_factory) -> dict[str, str]:
-    """Data folders by what they hold: realistic rows, edge cases, and nothing."""
-    return {
-        "sample": str(samples / "sf0.01"),
-        "awkward": write_exports(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_exports(tmp_path_factory.mktemp("empty")),
-    }
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Data folders by what they hold: a realistic ``sample``, edge cases, and nothing."""
+    return _Folders(
+        awkward=write_exports(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_exports(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -11,16 +11,12 @@ from spreadwatch.sources.tables import Table
 
 
 @contextmanager
-def stop_at_write(table_name: str, *, after: bool = False, skip: int = 0) -> Iterator[None]:
-    """Expect the block to fail just before, or just ``after``, a write to the named table.
-
-    The first ``skip`` writes to it go through.
-    """
+def stop_at_write(table_name: str, *, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just ``after``, a write to the named table."""
     write = Table._write
-    passes = iter(range(skip))
 
     def write_or_stop(table: Table, *arguments):
-        if table.spec.name != table_name or next(passes, None) is not None:
+        if table.spec.name != table_name:
             return write(table, *arguments)
         if after:
             write(table, *arguments)

@@ -21,6 +21,7 @@ INPUT_TABLES = (
     schemas.PRICES,
     schemas.OPPORTUNITIES,
     schemas.RUN_LOG,
+    schemas.LISTINGS,
 )
 
 _ARROW_TYPES = {

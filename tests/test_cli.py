@@ -5,9 +5,12 @@ import json
 import pytest
 
 from spreadwatch.cli import main
+from spreadwatch.queries import sql_statement
+from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming.alerts import SPREAD_ALERTS
-from tests.support.compare import values
-from tests.support.rows import AS_OF, epoch, response
+from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.rows import AS_OF, epoch, frame, response, ticker
+from tests.test_streaming import JOBS
 
 
 @pytest.fixture
@@ -38,11 +41,12 @@ def test_the_batch_commands_fill_every_layer(run, lake, tmp_path):
     assert run("export", "--folder", tmp_path / "flat", "--products", "X")["records_written"] == 1
     assert run("load", *zone)["rows_loaded"] == 3
     assert run("flatten", "--strict")["rows_inserted"] == 2
+    assert run("flatten")["rows_seen"] == run("flatten-detect")["rows_seen"] == 0
     assert run("detect", "--threshold", "1.5")["rows_inserted"] == 0
     assert run("detect", "--lookback", "all")["rows_inserted"] == 1
     assert run("revise") == {"rows_inserted": 0, "rows_updated": 1}
     assert run("compact", "--days", "2024-01-02") == {"rows_kept": 2, "rows_removed": 0}
-    assert run("merge-files", "run_log") == {"rows_kept": 3, "rows_removed": 0}
+    assert run("merge-files", "run_log") == {"rows_kept": 5, "rows_removed": 0}
     assert run("publish", "--folder", tmp_path / "monitor")["as_of"] == str(AS_OF)
 
     assert "Stream had 3 rows; inserted 2 new rows" in run("query", "run_history")
@@ -51,15 +55,46 @@ def test_the_batch_commands_fill_every_layer(run, lake, tmp_path):
 
 
 def test_the_streams_catch_up_one_after_another(run, lake, tmp_path):
-    for source in ("binance", "coinbase"):
-        run("ingest", "--source", source, "--landing-zone", tmp_path)
-    run("watch", "--landing-zone", tmp_path)
-    run("listen")
+    zone = ("--landing-zone", tmp_path)
+    run("ingest", "--source", "binance", "--symbols", *zone)
+    run("watch", *zone)
+    assert run("ingest", "--source", "coinbase", "--products", "X", *zone)["records_written"] == 0
+    run("ingest", "--source", "coinbase", "--announce", *zone)
+    run("listen", *zone)
     run("stream", "flatten-detect")
     run("stream", "alerts")
     assert values(lake.table(SPREAD_ALERTS).read(), "detected_at", "spread_pct") == [(AS_OF, 1)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "name"),
+    [
+        ("ticker-bars", "stream_ticker_bars"),
+        ("pair-join", "stream_pair_join"),
+        ("spread-windows", "stream_spread_trend"),
+        ("alerts", "stream_spread_alerts"),
+    ],
+)
+def test_a_batch_cap_loses_nothing_if_the_newest_day_came_first(run, lake, folders, stream, name):
+    job = JOBS[name]
+    rows = Lake(lake.spark, folders["awkward"]).table(job.source).read()
+    for is_newest in ("TRUE", "NOT TRUE"):
+        lake.table(job.source).append(rows.where(f"({job.order[0]} >= '2024-01-02') IS {is_newest}"))
+    report = run("stream", stream, "--batch-rows", rows.count() // 3 + 1)
+    assert report == {"batches": 3, "rows_dropped_as_late": 0}
+    columns, expected = run_sql(folders["awkward"], sql_statement(name))
+    assert_same_rows(job.result(lake).select(columns), expected)
+
+
+def test_a_stream_goes_on_from_its_catch_up_and_reports_late_rows(run, lake):
+    job = JOBS["stream_ticker_bars"]
+    lake.prices.append(frame(lake.spark, job.source, [ticker("05:00", 1), ticker("05:00:01", 2)]))
+    run("stream", "ticker-bars", "--batch-rows", 1)
+    lake.prices.append(frame(lake.spark, job.source, [ticker("05:00:02", 3), ticker("01:00", 9)]))
+    assert run("stream", "ticker-bars") == {"batches": 1, "rows_dropped_as_late": 1}
+    assert values(job.result(lake), "open_price", "close_price", "ticks") == [(1, 3, 3)]
+
+
 @pytest.mark.parametrize(
     "words", [("ingest", "--source", "binance"), ("detect", "--threshold", "x"), ("query", "nope")]
 )

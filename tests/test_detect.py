@@ -69,6 +69,12 @@ def test_pairs_that_do_not_fit_the_table_are_quarantined_once(lake_of):
 def test_the_inserted_rows_match_sql_apart_from_their_ids(spark, folders, data):
     inserted = detect_arbitrage(spark, folders[data])
     assert inserted.dtypes == list(OPPORTUNITIES.columns.items())
-    assert None not in values(inserted, "id")
+    assert len(set(values(inserted, "id")) - {None}) == inserted.count()
     statement = sql_statement("new_spreads_of_last_hour")
     assert_matches_sql(inserted.drop("id"), folders[data], statement)
+
+
+def test_copies_of_a_pair_get_ids_of_their_own(lake_of):
+    lake = lake_of(prices=[ticker("05:30", 100), candle("05:30", 101)] * 2)
+    assert [detect(lake, AS_OF).rows_inserted for _ in range(2)] == [4, 0]
+    assert len(set(values(lake.opportunities.read(), "id"))) == 4

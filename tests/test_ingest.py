@@ -2,15 +2,17 @@
 
 import json
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
 
 from spreadwatch.jobs.ingest import AbortedPollsError, IngestReport, export_listed, ingest
+from spreadwatch.jobs.rebuild import rebuild
 from spreadwatch.queries import ingestion, sql_statement
 from spreadwatch.schemas import FAILED_RESPONSES, RESPONSES
 from tests.support.compare import sql_rows, values
-from tests.support.rows import frame, response
+from tests.support.rows import AS_OF, frame, response
 
 TICKERS = [
     {"symbol": "BTCUSDT", "lastPrice": "42000.10", "note": {"ü": [None, 1.5]}},
@@ -21,7 +23,7 @@ NAMED_CANDLE = {"time": 1704173400, "low": 1, "high": 4, "open": 2, "close": 3,
 
 
 def landed(folder: Path) -> list[dict]:
-    texts = (path.read_text(encoding="utf-8") for path in sorted(folder.rglob("part-*.json")))
+    texts = (path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.jsonl")))
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
@@ -136,4 +138,32 @@ def test_long_numbers_land_digit_for_digit(spark, tmp_path):
     close = "31727.6900000000375"
     for source, body in (("binance", f"[{close}]"), ("coinbase", f"[[0,0,0,0,{close},0]]")):
         ingest(frame(spark, RESPONSES, [response(1, source, body)]), source, str(tmp_path))
-    assert [close in path.read_text() for path in tmp_path.rglob("part-*.json")] == [True, True]
+    assert [close in path.read_text() for path in tmp_path.rglob("*.jsonl")] == [True, True]
+
+
+def test_quoted_and_bare_numbers_become_the_same_exact_price(spark, lake_of, tmp_path):
+    numbers = ["1.234567890123456789e6", "9.999999999999999E+15", "5e-13", "0." + "4" * 50]
+    spellings = [spelling for number in numbers for spelling in (number, f'"{number}"')]
+    body = ",".join(f"[{60 * n},0,0,0,{spelling},0]" for n, spelling in enumerate(spellings))
+    lake, captured = lake_of(), frame(spark, RESPONSES, [response(1, "coinbase", f"[{body}]")])
+    rebuild(lake, captured, str(tmp_path), AS_OF)
+
+    (text,) = (path.read_text() for path in tmp_path.rglob("*.jsonl"))
+    assert all(f'"close":{spelling},' in text for spelling in spellings)
+    exact = [Decimal(s.strip('"')).quantize(Decimal("1e-12"), ROUND_HALF_UP) for s in spellings]
+    assert [close for _, close in values(lake.prices.read(), "event_ts", "close_price")] == exact
+
+
+def test_listed_symbols_travel_from_responses_through_notifications_to_raw(spark, lake_of):
+    calls = [
+        response(1, "binance", TICKERS),
+        response(2, "coinbase", [CANDLE, CANDLE]),
+        response(3, "coinbase", "broken", poll_id=2, product_id="XYZ-USD"),
+    ]
+    listings = [{"listing_id": n, "exchange": "binance", "symbol": "XYZUSDT"} for n in (1, 2)]
+    raw = ingestion.land_announce_load(spark, lake_of(responses=calls, listings=listings).root)
+    assert values(raw, "symbol") == ["BTC-USD", "BTC-USD", "XYZUSDT"]
+    assert len(set(values(raw, "id"))) == 3
+    for source, folder, name in values(raw, "source", "folder", "s3_file_name"):
+        assert folder == f"raw/{source}/year=2024/month=01/day=02/hour=05"
+        assert name.startswith(f"{folder}/") and name.endswith(".jsonl")

@@ -11,13 +11,14 @@ from random import Random
 import pytest
 
 from spreadwatch import schemas
+from spreadwatch.plans.pairs import SpreadRule
 from spreadwatch.queries import sql_statements
 from spreadwatch.schemas import FILE_EVENTS, OPPORTUNITIES, PRICES, RAW_TICKS, TableSpec
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
-from spreadwatch.streaming.replay import StartJob, catch_up, replay
-from spreadwatch.streaming.sinks import for_each_batch
+from spreadwatch.streaming.replay import StartJob, replay
+from spreadwatch.streaming.sinks import catch_up, for_each_batch
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import stop_at_write
 from tests.support.rows import (
@@ -153,7 +154,7 @@ def test_a_stop_between_flatten_and_detection_loses_no_pair(lake_of):
         job.feed(lake, [raw_candle(3, "05:30")])
     assert lake.prices.read().count() == 3 and lake.opportunities.read().isEmpty()
 
-    job.feed(lake, [])
+    job.feed(lake, [], clock=lambda: AS_OF + timedelta(hours=2))
     assert values(lake.opportunities.read(), "spread_pct") == [1]
     runs = lake.run_log.read().groupBy("name", "state").count()
     assert values(runs, "name", "state", "count") == [
@@ -229,15 +230,26 @@ def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(lake_of):
     assert held[-1] == 3 < held[0]
 
 
-def test_one_minute_of_a_busy_coin_is_paired_by_several_tasks(spark, lake_of):
+@pytest.mark.parametrize("side", ["a", "b"])
+def test_copies_of_one_price_of_a_busy_coin_are_paired_by_several_tasks(spark, lake_of, side):
     job, lake = JOBS["stream_pair_join"], lake_of()
-    rows = [ticker(at("05:00") + n * MICROSECOND, 100, "HOTUSDT") for n in range(200)]
-    rows += [candle("05:00", 101, "HOT-USD"), ticker("05:00", 100)]
+    hot = {"a": ticker("05:00", 100, "HOTUSDT"), "b": candle("05:00", 101, "HOT-USD")}
+    rows = [*hot.values(), *[hot[side]] * 199, ticker("05:00", 100)]
     busy = pair_join.find_busy_coins(frame(spark, PRICES, rows))
     job.feed(lake, rows, busy_coins=busy)
 
     per_file = values(job.result(lake).groupBy("_metadata.file_name").count(), "count")
-    assert busy == ["HOT"] and sum(per_file) == 200 and max(per_file) < 80
+    assert busy == {"HOT": side} and sum(per_file) == 200 and max(per_file) < 80
+
+
+def test_detection_does_not_pair_two_prices_of_earlier_batches(lake_of):
+    job, lake = JOBS["stream_detect"], lake_of()
+    job.feed(lake, [ticker("05:00", 100), candle("05:00", 101)], rule=SpreadRule(threshold_pct=5))
+    forget_last_commit(lake)
+    job.feed(lake, [], rule=SpreadRule(threshold_pct=5))
+    job.feed(lake, [ticker("05:00:30", 99)])
+    assert values(job.result(lake), "price_a", "price_b") == [(99, 101)]
+    assert lake.table(layers.PAIRABLE_PRICES).read().count() == 3
 
 
 def test_a_tick_just_under_an_hour_late_still_changes_its_bar(lake_of):

@@ -47,7 +47,9 @@ def test_a_bounded_read_opens_only_the_folders_of_its_days(spark, lake_of):
     assert closes(table, since=at(TUESDAY)) == [3]
     assert closes(table, days=[date(2024, 1, 1)]) == [1]
     assert closes(table, days=[]) == []
-    assert not any("2024-01-01" in path for path in table.read(since=at(TUESDAY)).inputFiles())
+    for path in Path(table.path).glob("*/event_date=2024-01-01/*.parquet"):
+        path.write_text("spoiled on purpose")
+    assert closes(table, since=at("04:00")) == [2, 3]
 
 
 def test_a_rewrite_replaces_its_own_days_and_deletes_nothing(spark, lake_of):
