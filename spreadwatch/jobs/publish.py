@@ -20,6 +20,7 @@ from spreadwatch.schemas import TIME
 from spreadwatch.session import run_together
 from spreadwatch.sources import files
 from spreadwatch.sources.lake import Lake
+from spreadwatch.sources.scratch import materialize
 
 MANIFEST = "manifest"
 
@@ -44,15 +45,20 @@ class PublishReport:
 
 def panels(lake: Lake, as_of: datetime) -> dict[str, DataFrame]:
     """The seven panels. Each table is listed once, so all panels see the same files."""
-    raw, prices, opportunities = lake.raw.read(), lake.prices.read(), lake.opportunities.read()
+    raw, prices = lake.raw.snapshot(), lake.prices.snapshot()
+    opportunities = lake.opportunities.read()
+    summaries = monitor.layer_summaries(raw.read(), prices.read(), opportunities, as_of)
+    summaries = materialize(summaries, "layers")
+    recent_prices = prices.read(since=as_of - monitor.PRICE_HISTORY_SPAN)
+    recent_raw = raw.read(since=as_of - monitor.ACTIVITY_SPAN)
     return {
-        "kpis": monitor.kpis(raw, prices, opportunities, as_of),
-        "latest_prices": monitor.latest_prices(prices),
+        "kpis": monitor.kpis(summaries),
+        "latest_prices": monitor.latest_prices(prices.read()),
         "recent_opportunities": monitor.recent_opportunities(opportunities),
         "spread_trend": monitor.spread_trend(opportunities, as_of),
-        "price_history": monitor.price_history(prices, as_of),
-        "hourly_ingestion": monitor.hourly_ingestion(raw, as_of),
-        "layer_freshness": monitor.layer_freshness(raw, prices, opportunities),
+        "price_history": monitor.price_history(recent_prices, as_of),
+        "hourly_ingestion": monitor.hourly_ingestion(recent_raw, as_of),
+        "layer_freshness": monitor.layer_freshness(summaries),
     }
 
 

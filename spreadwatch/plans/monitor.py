@@ -7,14 +7,14 @@ stamped slightly ahead of the clock is still shown. Every ranking ends in a uniq
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadwatch.exchanges import CANDLE_EXCHANGE, EXCHANGES, TICKER_EXCHANGE
 from spreadwatch.functions.display import count_text, dollar_text, fixed_text, percent_text
-from spreadwatch.functions.spreads import spread_pct
+from spreadwatch.functions.spreads import exact_spread_pct, spread_pct
 from spreadwatch.functions.symbols import coin
 from spreadwatch.functions.times import HOUR, floor_time, moment
 from spreadwatch.operators.dedup import first_per_key
@@ -26,6 +26,13 @@ PRICE_HISTORY_SPAN = timedelta(hours=6)
 RUN_HISTORY_SPAN = timedelta(hours=1)
 RECENT_PRICES_SPAN = timedelta(minutes=30)
 
+# Each layer's label, and the name of its size among the headline figures.
+_LAYER_TOTALS = {
+    "RAW.market_ticks_raw": "raw_total",
+    "STAGING.prices": "staging_total",
+    "ANALYTICS.arbitrage_opportunities": "arb_total",
+}
+
 _OPPORTUNITY_TIES = ("base_symbol", "exchange_a", "exchange_b", "event_ts_a", "event_ts_b", "id")
 
 
@@ -34,20 +41,33 @@ def trailing(rows: DataFrame, time: str, span: timedelta, as_of: datetime) -> Da
     return rows.where(F.col(time) >= moment(as_of - span))
 
 
-def kpis(raw: DataFrame, prices: DataFrame, opportunities: DataFrame, as_of: datetime) -> DataFrame:
-    """One row: the size of each layer, the widest spread ever, and the last day's detections."""
+def layer_summaries(
+    raw: DataFrame, prices: DataFrame, opportunities: DataFrame, as_of: datetime
+) -> DataFrame:
+    """One row per layer, with all that ``kpis`` and ``layer_freshness`` show of it."""
     is_recent = F.col("detected_at") >= moment(as_of - ACTIVITY_SPAN)
-    figures = (
-        raw.agg(F.count("*").alias("raw_total")),
-        prices.agg(F.count("*").alias("staging_total")),
-        opportunities.agg(
-            F.count("*").alias("arb_total"),
-            F.max("spread_pct").alias("max_spread"),
-            F.count_if(is_recent).alias("arb_24h"),
-        ),
+    of_spreads = F.max("spread_pct").alias("max_spread"), F.count_if(is_recent).alias("arb_24h")
+    layers = (
+        (raw, "ingested_at", ()),
+        (prices, "event_ts", ()),
+        (opportunities, "detected_at", of_spreads),
     )
-    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), figures)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    summaries = (
+        rows.agg(F.count("*").alias("row_count"), F.max(time).alias("latest"), *more).withColumn(
+            "layer", F.lit(name)
+        )
+        for name, (rows, time, more) in zip(_LAYER_TOTALS, layers)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+
+
+def kpis(summaries: DataFrame) -> DataFrame:
+    """One row: the size of each layer, the widest spread ever, and the last day's detections."""
+    totals = (
+        F.max(F.when(F.col("layer") == layer, F.col("row_count"))).alias(name)
+        for layer, name in _LAYER_TOTALS.items()
+    )
+    return summaries.agg(*totals, *(F.max(name).alias(name) for name in ("max_spread", "arb_24h")))
 
 
 def formatted_kpis(figures: DataFrame) -> DataFrame:
@@ -58,20 +78,9 @@ def formatted_kpis(figures: DataFrame) -> DataFrame:
     return figures.withColumns(texts).unpivot([], list(texts), "metric", "display")
 
 
-def layer_freshness(raw: DataFrame, prices: DataFrame, opportunities: DataFrame) -> DataFrame:
+def layer_freshness(summaries: DataFrame) -> DataFrame:
     """Three rows: each layer's size and latest activity."""
-    layers = (
-        ("RAW.market_ticks_raw", raw, "ingested_at"),
-        ("STAGING.prices", prices, "event_ts"),
-        ("ANALYTICS.arbitrage_opportunities", opportunities, "detected_at"),
-    )
-    summaries = (
-        rows.agg(
-            F.lit(name).alias("layer"), F.count("*").alias("row_count"), F.max(time).alias("latest")
-        )
-        for name, rows, time in layers
-    )
-    return reduce(DataFrame.unionByName, summaries)
+    return summaries.select("layer", "row_count", "latest")
 
 
 def hourly_ingestion(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -110,6 +119,13 @@ def spread_board(prices: DataFrame) -> DataFrame:
     )
 
 
+def formatted_board(board: DataFrame) -> DataFrame:
+    """The rows of ``spread_board`` as display text."""
+    sides = (dollar_text(F.col(name)).alias(name) for name in EXCHANGES)
+    spread = exact_spread_pct(F.col(TICKER_EXCHANGE), F.col(CANDLE_EXCHANGE))
+    return board.select("symbol", *sides, percent_text(spread, 4).alias("spread"))
+
+
 def _coin_prices(prices: DataFrame, as_of: datetime) -> DataFrame:
     recent = trailing(prices, "event_ts", PRICE_HISTORY_SPAN, as_of)
     return recent.select(coin().alias("symbol"), "exchange", "event_ts", "close_price")

@@ -21,10 +21,15 @@ def dashboard_refresh(
     return read_published(spark, folder).drop("as_of")
 
 
+def _layer_summaries(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    lake = stored(spark, data_dir)
+    tables = lake.raw.read(), lake.prices.read(), lake.opportunities.read()
+    return monitor.layer_summaries(*tables, as_of)
+
+
 def kpis(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The size of each layer, the widest spread ever, and the detections of the last day."""
-    lake = stored(spark, data_dir)
-    return monitor.kpis(lake.raw.read(), lake.prices.read(), lake.opportunities.read(), as_of)
+    return monitor.kpis(_layer_summaries(spark, data_dir, as_of))
 
 
 def formatted_kpis(
@@ -36,8 +41,7 @@ def formatted_kpis(
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and latest activity of each layer."""
-    lake = stored(spark, data_dir)
-    return monitor.layer_freshness(lake.raw.read(), lake.prices.read(), lake.opportunities.read())
+    return monitor.layer_freshness(_layer_summaries(spark, data_dir, DEFAULT_AS_OF))
 
 
 def hourly_ingestion(
@@ -58,6 +62,11 @@ def live_spread_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.spread_board(stored(spark, data_dir).prices.read())
 
 
+def formatted_spread_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side-by-side board of newest prices as display text."""
+    return monitor.formatted_board(live_spread_board(spark, data_dir))
+
+
 def _charted_prices(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return stored(spark, data_dir).prices.read(since=as_of - monitor.PRICE_HISTORY_SPAN)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadwatch.plans import conversions, cross_exchange, opportunities, pairs
+from spreadwatch.plans import backtest, conversions, cross_exchange, opportunities, pairs
 from spreadwatch.queries.folders import stored
 
 
@@ -107,6 +109,14 @@ def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversions.best_conversions(stored(spark, data_dir).prices.read())
 
 
-def arbitrage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def arbitrage_cycles(
+    spark: SparkSession, data_dir: str, fee_pct: float = 0.0, max_rate_age: timedelta | None = None
+) -> DataFrame:
     """Loops of trades, of any length and on both exchanges, that return more than they cost."""
-    return conversions.profitable_loops(stored(spark, data_dir).prices.read())
+    prices = stored(spark, data_dir).prices.read()
+    return conversions.profitable_loops(prices, fee_pct, max_rate_age=max_rate_age)
+
+
+def spread_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All history as paper trades: buy the cheaper side, sell the dearer, unwind when they meet."""
+    return backtest.paper_trades(stored(spark, data_dir).prices.read())

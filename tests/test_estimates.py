@@ -1,15 +1,18 @@
 """The approximate and open-ended queries, against exact answers worked out by brute force."""
 
 import math
+from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 
-from spreadwatch.plans.conversions import profitable_loops
+from spreadwatch.plans.conversions import newest_trades, profitable_loops
+from spreadwatch.plans.health import frozen_spells
 from spreadwatch.queries import health, series, spreads, sql_statement
 from spreadwatch.schemas import PRICES
-from tests.support.compare import sql_rows
-from tests.support.rows import candle, frame, ticker
+from tests.support.compare import sql_rows, values
+from tests.support.rows import at, candle, frame, ticker
 
 every_folder = pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
 
@@ -86,6 +89,41 @@ def test_loops_cross_exchanges_ignore_old_rates_and_can_be_eaten_by_fees(spark):
     skewed = frame(spark, PRICES, [*rows, ticker("05:00", "0.101", "ETHBTC")])
 
     (loop,) = profitable_loops(skewed).collect()
-    assert (loop.assets, loop.gain_pct) == ("ETH > BTC > USD > ETH", pytest.approx(1))
+    assert (loop.assets, loop.gain_pct) == ("USD > ETH > BTC > USD", pytest.approx(1))
     assert profitable_loops(skewed, fee_pct=0.4).isEmpty()
     assert profitable_loops(fair).isEmpty()
+
+
+def test_all_short_loops_and_the_best_of_four_trades_are_found(spark, samples):
+    prices = spark.read.parquet(str(samples / "sf0.1" / "prices.parquet"))
+    onward, gains = defaultdict(list), defaultdict(list)
+    for trade in newest_trades(prices).collect():
+        onward[trade.source].append(trade)
+
+    def walk(path: list[str], amount: float) -> None:
+        for trade in onward[path[-1]]:
+            if trade.target == path[0] and amount * trade.rate > 1 + 1e-11:
+                gains[len(path)].append(100 * (amount * trade.rate - 1))
+            elif trade.target > path[0] and trade.target not in path and len(path) < 4:
+                walk([*path, trade.target], amount * trade.rate)
+
+    for asset in list(onward):
+        walk([asset], 1.0)
+    found = values(profitable_loops(prices), "trades", "gain_pct")
+    for length in (2, 3):
+        assert [gain for n, gain in found if n == length] == pytest.approx(sorted(gains[length]))
+    assert max(gain for n, gain in found if n == 4) == pytest.approx(max(gains[4]))
+
+
+def test_under_a_fee_a_long_loop_can_pay_where_its_short_parts_do_not(spark):
+    rates = {"A-USD": 1, "B-USD": 1, "C-USD": 1, "A-B": "1.01", "B-C": "1.01"}
+    rows = [candle("04:00" if name == "A-B" else "05:30", rates[name], name) for name in rates]
+    prices = frame(spark, PRICES, rows)
+    assert values(profitable_loops(prices, fee_pct=0.4), "assets") == ["USD > A > B > C > USD"]
+    assert profitable_loops(prices, fee_pct=0.4, max_rate_age=timedelta(hours=1)).isEmpty()
+
+
+def test_an_outage_ends_a_frozen_spell(spark):
+    times = ["01:00", "01:05", "01:20", "01:25", "03:00", "03:05", "03:10", "05:00", "05:15:01"]
+    spells = frozen_spells(frame(spark, PRICES, [ticker(time, 7) for time in times]))
+    assert values(spells, "first_ts", "last_ts", "price_rows") == [(at("01:00"), at("01:25"), 4)]

@@ -1,5 +1,6 @@
 """What SQL comparisons do not show about the monitor: row order, parameters and publishing."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from spreadwatch.jobs.publish import panels, publish, read_published
 from spreadwatch.queries import catalog, monitor
 from spreadwatch.sources.lake import Lake
 from tests.support.compare import assert_same_rows, values
-from tests.support.rows import AS_OF, opportunity, ticker
+from tests.support.rows import AS_OF, candle, opportunity, ticker
 
 
 @pytest.mark.parametrize(
@@ -65,3 +66,22 @@ def test_a_refresh_replaces_the_previous_one_only_when_it_is_complete(spark, lak
 
     Path(newer.location, "manifest", "_SUCCESS").unlink()
     assert read_published(spark, folder, "price_history").count() == 1
+
+
+def test_panels_of_a_trailing_period_prune_day_partitions(spark, folders, lake_of, capsys):
+    history, lake = Lake(spark, folders["awkward"]), lake_of()
+    lake.raw.append(history.raw.read())
+    lake.prices.append(history.prices.read())
+    shown = panels(lake, AS_OF)
+    for name in ("price_history", "hourly_ingestion"):
+        shown[name].explain("formatted")
+        assert re.search(r"PartitionFilters: .*>= 2024-01-0", capsys.readouterr().out)
+
+
+def test_the_board_rounds_its_spread_half_to_even_however_wide(spark, lake_of):
+    closes = {"A": ("200.0001", 200), "B": ("200.0003", 200), "C": ("9e15", "3e-12"), "D": (-1, 1)}
+    rows = [ticker("05:00", a, f"{coin}USDT") for coin, (a, _) in closes.items()]
+    rows += [candle("05:00", b, f"{coin}-USD") for coin, (_, b) in closes.items()]
+    board = monitor.formatted_spread_board(spark, lake_of(prices=rows).root)
+    spreads = [spread for _, spread in values(board, "symbol", "spread")]
+    assert spreads == ["0.0000%", "0.0002%", f"{3 * 10**29 - 100}.0000%", None]

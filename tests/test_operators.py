@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadwatch.operators import graph, series
+from spreadwatch.operators.blocks import Blocks
+from spreadwatch.operators.chains import on_chain
 from spreadwatch.operators.decay import decayed_average
 from spreadwatch.operators.joins import asof_join, band_join
 from spreadwatch.operators.median import lower_median
@@ -23,6 +25,8 @@ SERIES_SCHEMA = "key string, time timestamp_ntz, value double"
 ENTRY_SCHEMA = "item int, piece bigint, position smallint, weight double"
 EDGE_SCHEMA = "source string, target string, label string, rate double"
 
+UNEVEN = Blocks(cuts=frozenset(Random(1).sample(range(-20_000, 4_000_000), 20_000)))
+
 
 def make_series(seed: int) -> list[list[tuple]]:
     random = Random(seed)
@@ -72,12 +76,10 @@ def test_band_join_equals_the_plain_join(spark, tolerance):
 
 
 @pytest.mark.parametrize("backward", [False, True])
-@pytest.mark.parametrize("block_seconds", [1, 3600, 10**9])
-def test_carry_crosses_any_number_of_blocks(rows, made, backward, block_seconds):
+@pytest.mark.parametrize("blocks", [Blocks(1), Blocks(), Blocks(10**9), UNEVEN])
+def test_carry_crosses_any_number_of_blocks(rows, made, backward, blocks):
     rare = {"carried": F.when(F.col("value") > 1.9, F.col("value"))}
-    found = series.carry(
-        rows, ["key"], "time", rare, backward=backward, block_seconds=block_seconds
-    )
+    found = series.carry(rows, ["key"], "time", rare, backward=backward, blocks=blocks)
     expected = []
     for one in made:
         seen = None
@@ -112,9 +114,9 @@ def test_asof_join_takes_the_latest_value_at_or_before(spark, rows, made):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("block_seconds", [1, 600, 10**9])
-def test_neighbours_do_not_depend_on_the_blocks(rows, made, block_seconds):
-    found = series.with_neighbours(rows, ["key"], "time", "value", 5, block_seconds=block_seconds)
+@pytest.mark.parametrize("blocks", [Blocks(1), UNEVEN, Blocks(10**9)])
+def test_neighbours_do_not_depend_on_the_blocks(rows, made, blocks):
+    found = series.with_neighbours(rows, ["key"], "time", "value", 5, blocks=blocks)
     expected = [
         (*row, [other[2] for other in one[max(0, at - 5) : at] + one[at + 1 : at + 6]])
         for one in made
@@ -123,7 +125,8 @@ def test_neighbours_do_not_depend_on_the_blocks(rows, made, block_seconds):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("seconds", "blocks"), [(60, None), (3600, None), (3600, 30), (600, 900)])
+@pytest.mark.parametrize("seconds", [60, 3600, 50_000])
+@pytest.mark.parametrize("blocks", [Blocks(), UNEVEN])
 def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds, blocks):
     terms = {"count": F.lit(1), "total": F.col("value")}
     expected = []
@@ -132,11 +135,12 @@ def test_trailing_sums_include_both_ends_and_forget_spikes(rows, made, seconds,
             start = row[1] - timedelta(seconds=seconds)
             inside = [value for _, time, value in one if start <= time <= row[1]]
             expected.append((*row, len(inside), math.fsum(inside)))
-    found = series.trailing_sums(rows, ["key"], "time", terms, seconds, block_seconds=blocks)
+    found = series.trailing_sums(rows, ["key"], "time", terms, seconds, blocks=blocks)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("half_life", "blocks"), [(5, 3600), (600, None), (600, 180), (600, 1)])
+@pytest.mark.parametrize("half_life", [5, 600])
+@pytest.mark.parametrize("blocks", [Blocks(), Blocks(1), UNEVEN])
 def test_decayed_average_equals_the_recurrence(rows, made, half_life, blocks):
     expected = []
     for one in made:
@@ -145,7 +149,7 @@ def test_decayed_average_equals_the_recurrence(rows, made, half_life, blocks):
             exponent = -math.log(2) * (row[1] - earlier[1]).total_seconds() / half_life
             average = math.exp(exponent) * average - math.expm1(exponent) * row[2]
             expected.append((*row, average))
-    found = decayed_average(rows, ["key"], "time", "value", half_life, block_seconds=blocks)
+    found = decayed_average(rows, ["key"], "time", "value", half_life, blocks=blocks)
     assert_same_rows(found, expected)
 
 
@@ -170,28 +174,39 @@ def both_ways(markets: list[tuple]) -> list[tuple]:
     return selling + [(quote, base, label, 1 / rate) for base, quote, label, rate in selling]
 
 
-def test_a_forest_follows_long_chains_and_every_loop_is_real(spark):
+def test_chains_and_loops_may_be_long_and_every_loop_is_real(spark):
     ring = [f"R{n}" for n in range(9)]
     markets = [(a, b, 1.01) for a, b in pairwise([*ring, ring[0]])]
     markets += [("A", "USD", 2.0), ("USD", "A", 0.4), ("B", "A", 3.0), ("C", "B", 5.0)]
     markets += [("D", "B", 7.0), ("C", "D", 0.5)]
     listed = both_ways(markets)
     edges = spark.createDataFrame(listed, EDGE_SCHEMA)
-    forest = graph.spanning_forest(edges, "USD")
 
-    reached = {row.node: row for row in forest.collect()}
-    assert {row.root for row in reached.values()} == {"USD", "R0"}
+    reached = {row.node: row for row in graph.shortest_chains(edges, "USD").collect()}
+    assert set(reached) == {"USD", *"ABCD"}
     assert (reached["C"].hops, reached["C"].label, reached["C"].worth) == (3, "C-B", 30.0)
 
     rates = {edge[:3]: edge[3] for edge in listed}
-    loops = graph.basis_cycles(edges, forest).collect()
-    assert sorted(len(loop.labels) for loop in loops) == [2, 2, 3, 3, 9, 9]
+    loops = graph.gainful_loops(edges).collect()
+    assert sorted(len(loop.labels) for loop in loops) == [2, 3, 9]
     for loop in loops:
         assert loop.nodes[0] == loop.nodes[-1] and len(set(loop.nodes)) == len(loop.labels)
         steps = [rates[(*step, label)] for step, label in zip(pairwise(loop.nodes), loop.labels)]
         assert loop.rate == pytest.approx(math.prod(steps))
 
 
+def test_a_chain_is_followed_past_the_rows_that_it_skips(spark):
+    random = Random(2)
+    jumps = {at: at + random.randint(1, 4) for at in range(100)}
+    rows = [("long", at, to if to in jumps else None) for at, to in jumps.items()]
+    links = spark.createDataFrame([*rows, ("single", 5, None)], "key string, at int, next int")
+    expected = [0]
+    while jumps[expected[-1]] in jumps:
+        expected.append(jumps[expected[-1]])
+    found = values(on_chain(links, ["key"], "at", "next"), "key", "at")
+    assert found == [*(("long", at) for at in expected), ("single", 5)]
+
+
 def test_similar_pairs_finds_pairs_just_above_the_limit_and_no_others(spark):
     generator = np.random.default_rng(6)
     vectors = []
