@@ -58,8 +58,9 @@ def record_pairs(
     With a ``precedence``, only the first of the pairs that share a logical key is stored. An id is
     a hash of the key and a number that no other row of this run has, so even copies differ.
     """
+    own_id = F.xxhash64(*OPPORTUNITY_KEY, F.monotonically_increasing_id())
     with cached(flagged) as found:
-        pairs = found.withColumn("id", F.xxhash64(*OPPORTUNITY_KEY, F.monotonically_increasing_id()))
+        pairs = found.withColumn("id", own_id)
         fitting, misfits = pairs.where("reason IS NULL"), pairs.where("reason IS NOT NULL")
         if precedence:
             fitting = first_per_key(fitting, OPPORTUNITY_KEY, precedence)

@@ -100,8 +100,9 @@ def _not_yet_landed(
     landed = landing_files.parse_lines(lines).where(F.col("reason").isNull())
     # Landed numbers were spelled, read and spelled again; the new ones must match that.
     spelling = F.to_json(F.parse_json(F.to_json("payload"))).alias("payload")
-    offered, present = (rows.select("source", "fetched_at", spelling) for rows in (envelopes, landed))
-    return offered.exceptAll(present).withColumn("payload", F.parse_json("payload"))
+    columns = "source", "fetched_at", spelling
+    missing = envelopes.select(*columns).exceptAll(landed.select(*columns))
+    return missing.withColumn("payload", F.parse_json("payload"))
 
 
 @reported

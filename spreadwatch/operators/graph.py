@@ -30,7 +30,8 @@ def shortest_chains(edges: DataFrame, goal: str) -> DataFrame:
     )
     frontiers = [frontier]
     while not frontier.isEmpty():
-        offers = edges.join(frontier.select(F.col("node").alias("target"), "worth"), "target").select(
+        reached = frontier.select(F.col("node").alias("target"), "worth")
+        offers = edges.join(reached, "target").select(
             F.col("source").alias("node"),
             F.lit(len(frontiers)).alias("hops"),
             "label",

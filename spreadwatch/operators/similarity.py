@@ -10,7 +10,6 @@ The numpy steps are closures, so executors do not need this package on their pat
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np

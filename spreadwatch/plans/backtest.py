@@ -46,7 +46,10 @@ def paper_trades(
     seen = carry(seen, _COIN, "event_ts", {"next_opening": F.when(opens, time)}, **later)
     seen = materialize(seen, "observations")
     closing = F.struct(time, ticker, candle, "next_opening")
-    turns = {"risen": F.when(ticker >= candle, closing), "fallen": F.when(ticker <= candle, closing)}
+    turns = {
+        "risen": F.when(ticker >= candle, closing),
+        "fallen": F.when(ticker <= candle, closing),
+    }
     possible = carry(seen, _COIN, "event_ts", turns, **later).where(opens)
     deadlines = possible.select(
         *_COIN,

@@ -61,9 +61,10 @@ def _ticker_markets(prices: DataFrame, candles: DataFrame) -> DataFrame:
 def _trades(markets: DataFrame, fee_pct: float = 0.0) -> DataFrame:
     """Both directions of each market as edges, written out since walks read them many times."""
     rate, kept = F.col("close_price").cast("double"), 1 - fee_pct / 100
+    ways = ("base", "quote", kept * rate), ("quote", "base", kept / rate)
     directions = (
         F.struct(F.col(source).alias("source"), F.col(target).alias("target"), gives.alias("rate"))
-        for source, target, gives in (("base", "quote", kept * rate), ("quote", "base", kept / rate))
+        for source, target, gives in ways
     )
     label = F.struct("symbol", "exchange", "event_ts")
     edges = markets.select(label.alias("label"), F.inline(F.array(*directions)))

@@ -47,7 +47,7 @@ def children(spark: SparkSession, path: str, pattern: str = ".*") -> list[str]:
 
 
 def walk(spark: SparkSession, path: str, skipped: str) -> Iterator[str]:
-    """The files at any depth of a folder, relative to it, but for folders that start ``skipped``."""
+    """The relative names of all files in a folder, outside subfolders that start ``skipped``."""
     file_system, location = locate(spark, path)
     waiting = [("", location)] if file_system.exists(location) else []
     while waiting:

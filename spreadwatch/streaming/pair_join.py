@@ -37,10 +37,8 @@ _LANES = 16
 
 def find_busy_coins(prices: DataFrame, min_share: float = 0.05) -> dict[str, str]:
     """The coins with over ``min_share`` of the prices, each with its busier side, a or b."""
-    counts = prices.groupBy(coin().alias("coin")).agg(
-        F.count("*").alias("rows"),
-        F.when(F.count_if(is_ticker()) >= F.count_if(is_candle()), "a").otherwise("b").alias("side"),
-    )
+    side = F.when(F.count_if(is_ticker()) >= F.count_if(is_candle()), "a").otherwise("b")
+    counts = prices.groupBy(coin()).agg(F.count("*"), side).toDF("coin", "rows", "side")
     busy = counts.dropna().where(F.col("rows") > min_share * prices.count())
     return dict(busy.select("coin", "side").collect())
 
@@ -62,11 +60,12 @@ def start_pair_join(
     """
     bookmark = Bookmark(lake, "pair_join")
     if not bookmark.read():
-        bookmark.save(busy=find_busy_coins(lake.prices.read()) if busy_coins is None else busy_coins)
+        found = find_busy_coins(lake.prices.read()) if busy_coins is None else busy_coins
+        bookmark.save(busy=found)
     busy = bookmark.read()["busy"]
 
     def side(name: str) -> DataFrame:
-        is_dealt = F.col("base_symbol").isin([coin for coin in busy if busy[coin] == name])
+        is_dealt = F.col("base_symbol").isin([key for key in busy if busy[key] == name])
         lanes = (
             F.when(is_dealt, F.array((F.rand(0) * _LANES).cast("int")))
             .when(F.col("base_symbol").isin(list(busy)), F.lit(list(range(_LANES))))

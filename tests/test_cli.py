@@ -79,7 +79,8 @@ def test_a_batch_cap_loses_nothing_if_the_newest_day_came_first(run, lake, folde
     job = JOBS[name]
     rows = Lake(lake.spark, folders["awkward"]).table(job.source).read()
     for is_newest in ("TRUE", "NOT TRUE"):
-        lake.table(job.source).append(rows.where(f"({job.order[0]} >= '2024-01-02') IS {is_newest}"))
+        part = rows.where(f"({job.order[0]} >= '2024-01-02') IS {is_newest}")
+        lake.table(job.source).append(part)
     report = run("stream", stream, "--batch-rows", rows.count() // 3 + 1)
     assert report == {"batches": 3, "rows_dropped_as_late": 0}
     columns, expected = run_sql(folders["awkward"], sql_statement(name))

@@ -186,7 +186,7 @@ def test_exponents_may_have_any_length(spark):
 
 
 def test_numbers_keep_their_spelling_and_nothing_else_is_taken_for_one(spark):
-    kept = ['{"a":1e5,"b":"1e5","c\\"1e5":[-2.50E-3,7,true]}', "1e999", "[" + "1e1," * 50_000 + "1]"]
+    kept = ['{"a":1e5,"b":"1e5","c\\"1e5":[-2.50E-3,7,true]}', "1e999", f"[{'1e1,' * 50_000}1]"]
     refused = ['{},"end of document"', "{1e5:1}", "[01e5]", "[1.e5]", "[1e5.5]", "[--1e5]", "1e"]
     rows = spark.createDataFrame([(text,) for text in kept + refused], "text string")
     parsed, document = documents.with_document(rows, "text"), F.col("document")
