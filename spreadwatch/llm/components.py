@@ -42,7 +42,8 @@ def _labels(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     homes = staged(local.groupBy("node").agg(chosen))
     between = local.join(homes, "node").select("a", F.col("label").alias("b")).where("a != b")
     merged = _labels(staged(between.distinct()), task_links, depth + 1).toDF("a", "label")
-    return staged(homes.join(merged, "a", "left").select("node", F.nvl("label", "a").alias("label")))
+    label = F.coalesce("label", "a").alias("label")
+    return staged(homes.join(merged, "a", "left").select("node", label))
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

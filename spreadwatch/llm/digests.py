@@ -20,7 +20,9 @@ from spreadwatch.sources import files
 from spreadwatch.sources.scratch import scratch_folder
 
 
-def probe(table: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def probe(
+    table: pa.RecordBatch, digests: np.ndarray, keys: pa.Array
+) -> tuple[np.ndarray, pa.Array]:
     """The numbers of the ``keys`` that a table sorted by digest holds, and their entries.
 
     A binary search finds all entries with a key's digest, and their stored strings decide.

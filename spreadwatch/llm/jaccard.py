@@ -70,14 +70,16 @@ class JaccardJoin:
         parts = parts_for(sizes.agg(F.sum("size")).first()[0], _TASK_GRAMS)
         parts = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         with temporary_folder(docs.sparkSession, "grams") as folder:
-            shared = staged(_shared_grams(texts, width, parts), f"{folder}/shared")
+            # Salts depend on the order of the rows, which must be the same if a task runs again.
+            ordered = texts.sortWithinPartitions("doc_id")
+            shared = staged(_shared_grams(ordered, width, parts), f"{folder}/shared")
             sets = staged(_linkable_sets(shared, sizes, share), f"{folder}/sets")
             copies = staged(_copies(sets))
-            postings = sets.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "anti").select(
-                "doc_id", "size", F.explode("grams").alias("gram")
-            )
+            firsts = sets.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "anti")
+            postings = firsts.select("doc_id", "size", F.explode("grams").alias("gram"))
             counts = staged(postings.groupBy("gram").count().where("count > 1"), f"{folder}/counts")
-            return cls(share, sizes, copies, staged(_segments(postings.join(counts, "gram"), share)))
+            segments = staged(_segments(postings.join(counts, "gram"), share))
+        return cls(share, sizes, copies, segments)
 
     def pairs(self) -> DataFrame:
         """Every link between different sets, as ``a, b, overlap, jaccard`` with ``a < b``.
@@ -282,11 +284,12 @@ def _segments(postings: DataFrame, threshold: Fraction) -> DataFrame:
     widen with the count of holders.
     """
     place = F.col("count") + F.col("gram") / 2.0**64 + 0.5
+    fragment = F.floor(F.log2(place) * _FRAGMENTS_PER_DOUBLING)
     backwards = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("gram"))
     in_prefix = _at_least(F.col("rest"), threshold, F.col("size"))
     return (
         postings.withColumn("rest", F.row_number().over(backwards))
-        .groupBy("doc_id", "size", F.floor(F.log2(place) * _FRAGMENTS_PER_DOUBLING).alias("fragment"))
+        .groupBy("doc_id", "size", fragment.alias("fragment"))
         .agg(
             F.collect_list("gram").alias("grams"),
             F.collect_list(F.when(in_prefix, F.struct("gram", "rest"))).alias("prefix"),

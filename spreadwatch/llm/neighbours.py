@@ -28,6 +28,9 @@ _TABLES = BITS // 8
 _ROTATION_STEPS = 30
 _CALIBRATION_QUERIES = 512
 
+# Ids, and a row of components for each.
+Vectors = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Hasher:
@@ -66,7 +69,7 @@ class MultiIndex:
         self._starts = offsets_of(self._sizes)
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The numbers of exactly those codes that differ from ``code`` in at most ``radius`` bits."""
+        """The numbers of exactly the codes that are at most ``radius`` bits from ``code``."""
         tables, flips = _probes(radius)
         buckets = _buckets(np.array([code]))[0, tables] ^ flips
         is_met = np.zeros(len(self._codes), bool)
@@ -117,20 +120,19 @@ def nearest(
 
     def search(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"].to_numpy()
-        indexed, asking = (_unpacked(tile.filter(side), dimension) for side in (~is_query, is_query))
+        indexed = _unpacked(tile.filter(~is_query), dimension)
+        asking = _unpacked(tile.filter(is_query), dimension)
         return _searched(hasher, indexed, asking, k, radius)
 
     blocks, query_blocks = parts_for(count, block_rows), parts_for(queries.count(), block_rows)
 
-    def in_tiles(rows: DataFrame, first: Column, step: int, copies: int) -> DataFrame:
+    def in_tiles(rows: DataFrame, is_query: bool, first: Column, step: int, copies: int):
         tiles = F.sequence(first, first + step * (copies - 1), F.lit(step).cast("long"))
-        return rows.withColumns({"is_query": F.lit(rows is queries)}).withColumn(
-            "tile", F.explode(tiles)
-        )
+        return rows.select("*", F.lit(is_query).alias("is_query"), F.explode(tiles).alias("tile"))
 
-    place = F.xxhash64("vec_id", F.lit(1))
-    tiles = in_tiles(vectors, F.pmod(place, F.lit(blocks)), blocks, query_blocks).unionByName(
-        in_tiles(queries, F.pmod(place, F.lit(query_blocks)) * blocks, 1, blocks)
+    block, query_block = (F.pmod(F.hash("vec_id"), F.lit(n)) for n in (blocks, query_blocks))
+    tiles = in_tiles(vectors, False, block.cast("long"), blocks, query_blocks).unionByName(
+        in_tiles(queries, True, query_block.cast("long") * blocks, 1, blocks)
     )
     found = map_groups(tiles, "tile", search, "query_id long, vec_id long, score double")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -152,17 +154,18 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _unpacked(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(rows: pa.Table, dimension: int) -> Vectors:
     """Ids in rising order, and their vectors in double precision."""
     rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), flat(rows["embedding"])[0].astype(float).reshape(-1, dimension)
+    components, _ = flat(rows["embedding"])
+    return rows["vec_id"].to_numpy(), components.astype(float).reshape(-1, dimension)
 
 
-def _sampled(rows: DataFrame, size: int, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+def _sampled(rows: DataFrame, size: int, dimension: int) -> Vectors:
     return _unpacked(rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow(), dimension)
 
 
-def _radius(hasher: Hasher, indexed: tuple, asking: tuple, k: int, recall: float) -> int:
+def _radius(hasher: Hasher, indexed: Vectors, asking: Vectors, k: int, recall: float) -> int:
     """The least radius that holds the share ``recall`` of the sample's true neighbours."""
     (ids, vectors), (query_ids, queries) = indexed, asking
     if recall >= 1 or len(ids) <= k or not len(query_ids):
@@ -173,7 +176,7 @@ def _radius(hasher: Hasher, indexed: tuple, asking: tuple, k: int, recall: float
     return int(np.quantile(distances, recall, method="higher"))
 
 
-def _searched(hasher: Hasher, indexed: tuple, asking: tuple, k: int, radius: int) -> pa.Table:
+def _searched(hasher: Hasher, indexed: Vectors, asking: Vectors, k: int, radius: int) -> pa.Table:
     (ids, vectors), (query_ids, queries) = indexed, asking
     index = MultiIndex(hasher.codes(vectors))
     found, scores = [ids[:0]], [np.empty(0)]

@@ -80,7 +80,7 @@ class Weighting:
 
     def vectors(self, passages: Passages, length: float = 1.0) -> pa.RecordBatch:
         """The passages as sparse rows of the schema ``VECTORS``, scaled to ``length``."""
-        buckets = np.hstack((passages.blocks[passages.firsts], passages.blocks[passages.firsts + 1]))
+        buckets = passages.blocks[passages.firsts[:, None] + [0, 1]].reshape(-1, 2 * BLOCK)
         terms = self.terms[buckets]
         weights = self.idf[buckets] * np.float32(length) / self.norms(passages)[:, None]
         known = terms > 0

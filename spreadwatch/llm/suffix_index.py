@@ -140,8 +140,9 @@ class SuffixIndex:
         extremes = F.min(place).alias("first"), F.max(place).alias("last")
         firsts = findings.where(is_pending).groupBy("window").agg(*extremes).where("first < last")
         new = findings.where(F.col("batch") == batch)
-        later = new.join(staged(firsts, f"{scratch}/firsts"), "window").where(place > F.col("first"))
-        return new.where(~is_pending).unionByName(later.drop("first", "last"))
+        met = new.join(staged(firsts, f"{scratch}/firsts"), "window")
+        later = met.where(place > F.col("first")).drop("first", "last")
+        return new.where(~is_pending).unionByName(later)
 
 
 def without_repeats(docs: DataFrame, min_length: int = 100, batches: int = 3) -> DataFrame:
@@ -166,9 +167,9 @@ def _in_order(rows: DataFrame) -> DataFrame:
 def _by_slices(docs: DataFrame, step: Callable, schema: str, limit: int = SLICE_BYTES) -> DataFrame:
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            results = [step(batch[part]) for part in text_slices(batch["text"], limit)]
-            for part in slices(np.array([result.nbytes for result in results]), 4 * SLICE_BYTES):
-                yield pa.concat_batches(results[part])
+            for rows in (batch[part] for part in text_slices(batch["text"], 2 * SLICE_BYTES)):
+                parts = text_slices(rows["text"], limit)
+                yield pa.concat_batches([step(rows[part]) for part in parts])
 
     return map_batches(docs, apply, schema)
 
@@ -179,7 +180,8 @@ def _whole_ties(batches: Batches) -> Batches:
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         starts, _ = runs(rows["tie"].to_numpy())
-        for part in slices(np.add.reduceat(rows["length"].to_numpy(), starts)[:-1], SLICE_BYTES // 2):
+        sizes = np.add.reduceat(rows["length"].to_numpy(), starts)
+        for part in slices(sizes[:-1], SLICE_BYTES // 2):
             yield rows[starts[part.start] : starts[part.stop]]
         unfinished = [rows[starts[-1] :]]
     yield from unfinished

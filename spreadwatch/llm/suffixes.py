@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from spreadwatch.llm.arrays import (
     GOLDEN,
+    SLICE_BYTES,
     binaries,
     bytes_of,
     lists,
@@ -23,6 +24,7 @@ from spreadwatch.llm.arrays import (
     owners_of,
     ranges,
     runs,
+    slices,
 )
 from spreadwatch.llm.words import joined
 
@@ -56,7 +58,8 @@ def picked_suffixes(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     starts, owners = starts[fits], owners[fits]
 
     heads = sliding_window_view(padded, HEAD)[picks[starts]]
-    kept, merged = runs(owners, (starts - offsets[owners]) // _STRETCH_WINDOWS, *heads.view("<u8").T)
+    sections = (starts - offsets[owners]) // _STRETCH_WINDOWS
+    kept, merged = runs(owners, sections, *heads.view("<u8").T)
     starts, owners = starts[kept], owners[kept]
     ends = np.minimum(np.append(starts, len(data))[1:] + window - 1, offsets[owners + 1])
     return pa.record_batch(
@@ -115,8 +118,9 @@ def with_stretches(docs: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = bytes_of(docs["text"])
     ties = pa.RecordBatch.from_struct_array(pc.list_flatten(docs["ties"]))
     owners = owners_of(pc.list_value_length(docs["ties"]).to_numpy())
-    lengths = ties["length"].to_numpy()
-    cut = data[ranges(offsets[owners] + ties["start"].to_numpy(), lengths)]
+    starts, lengths = offsets[owners] + ties["start"].to_numpy(), ties["length"].to_numpy()
+    parts = (data[ranges(starts[part], lengths[part])] for part in slices(lengths, SLICE_BYTES))
+    cut = np.concatenate(list(parts))
     return ties.append_column("bytes", binaries(cut, offsets_of(lengths)))
 
 

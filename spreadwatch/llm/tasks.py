@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadwatch.llm.arrays import flat, lists, text_slices
-from spreadwatch.session import is_local
+from spreadwatch.session import is_local, unless_set
 from spreadwatch.sources.files import PARQUET_OPTIONS
 from spreadwatch.sources.scratch import scratch_folder
 
@@ -60,7 +60,8 @@ def with_scores(docs: DataFrame, scorer: Callable[[pa.Array], np.ndarray], name:
         parts = (shared.value(texts[part]) for part in text_slices(texts))
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
-    return docs.withColumn(name, array_function(docs.sparkSession, scores, "double")("text"))
+    score = array_function(docs.sparkSession, scores, "double")
+    return docs.withColumn(name, score(F.col("text").cast("string")))
 
 
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -71,12 +72,8 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "corpus")
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with unless_set(spark, {_FREE_SHUFFLES: True}):
         rows.write.options(**PARQUET_OPTIONS).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

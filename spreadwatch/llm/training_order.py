@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -170,7 +169,8 @@ def _token_chunks(docs: DataFrame, tokenizer: str, end_id: int, dtype: str) -> D
                 done += len(ids)
 
     ordered = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return map_batches(ordered.select(F.spark_partition_id().alias("part"), "text"), encode, _CHUNKS)
+    texts = ordered.select(F.spark_partition_id().alias("part"), "text")
+    return map_batches(texts, encode, _CHUNKS)
 
 
 def _slotted(

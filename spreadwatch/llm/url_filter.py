@@ -28,9 +28,9 @@ def judged(
 ) -> DataFrame:
     """Add or replace ``host``, ``path``, ``rule`` and ``verdict`` on every row with a ``url``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). A rule without host or
-    verdict is ignored, and a null path is empty. A URL that is null or lacks ``://`` has an empty
-    host and path. Where no rule fits, ``rule`` is null and the verdict is ``default``.
+    ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). A null path is empty. A rule
+    that no URL can fit, or without a verdict, is ignored. A URL that is null or lacks ``://`` has
+    an empty host and path. Where no rule fits, ``rule`` is null and the verdict is ``default``.
 
     A list of more than ``max_shipped_bytes`` is joined instead, with the same result.
     """
@@ -63,9 +63,11 @@ def _lowered(host: Column) -> Column:
 
 def _entries(rules: DataFrame) -> DataFrame:
     """An entry for each rule with its verdict, and for each host with its paths' lengths."""
-    usable = rules.select(
-        _lowered(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
-    ).where("host != '' AND verdict IN ('allow', 'block')")
+    usable = (
+        rules.select(_lowered(F.col("host")), F.coalesce("path", F.lit("")), "verdict")
+        .toDF("host", "path", "verdict")
+        .where("host != '' AND verdict IN ('allow', 'block')")
+    )
     well_formed = ~F.col("host").contains("/") & F.col("path").rlike("^(/|$)")
     both = "stack(2, host, length(path), NULL, host || path, NULL, verdict) AS (key, size, verdict)"
     return (
@@ -78,7 +80,7 @@ def _entries(rules: DataFrame) -> DataFrame:
 
 def _rule_keys(host: Column) -> Column:
     """The rules of a listed host that could fit the row's path."""
-    return F.transform(host["path_lengths"], lambda size: F.concat(host["key"], F.left("path", size)))
+    return F.transform(host["path_lengths"], lambda n: F.concat(host["key"], F.left("path", n)))
 
 
 def _ranked(entry: Column) -> Column:

@@ -26,8 +26,8 @@ def strong_spans(text: str) -> list[str]:
 
 
 def test_strong_findings_are_those_of_the_plain_patterns(spark, tmp_path):
-    bits = ["Token", "API_KEY", "secret", "ſecret", "=", ": ", '"', " ", "😀", "\n\n", "abc", "AKIA"]
-    bits += [ACCESS, HEX, HEX[1:], "user=me"]
+    bits = ["Token", "API_KEY", "secret", "ſecret", "=", ": ", '"', " ", "😀", "\n\n"]
+    bits += ["abc", "AKIA", ACCESS, HEX, HEX[1:], "user=me"]
     texts = ["".join(random.Random(seed).choices(bits, k=40)) for seed in range(150)]
     texts += [*ODD_TEXTS, texts[0], f"é {HEX} " * 5000]
     folder = write_tables(tmp_path, documents=arrow_documents(enumerate(texts)))

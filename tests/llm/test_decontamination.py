@@ -56,8 +56,8 @@ def test_a_loose_rewording_leaks_only_with_its_answer(spark):
     items += [(3, None, None), (4, "", None), (5, "x", None), (6, "?!", None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     loose = edited(question, 11, 0)
-    rows = [(None, f"{loose}? Forty-two."), (1, f"{loose}? Seven."), (1, other), (1, other), (2, "x")]
-    docs = documents(spark, rows, "leaks", "answer")
+    rows = [(None, f"{loose}? Forty-two."), (1, f"{loose}? Seven."), (1, other), (1, other)]
+    docs = documents(spark, [*rows, (2, "x")], "leaks", "answer")
     found = with_leaks(docs, benchmark, LeakSearch(benchmark_bytes=400)).collect()
     leaks = [[(leak.item_id, leak.has_answer) for leak in row.leaks] for row in found]
-    assert leaks == [[(1, True)], [], [(2, True)], [(2, True)], []]
+    assert leaks == [[(1, True)], [], *[[(None, True), (2, True)]] * 2, []]

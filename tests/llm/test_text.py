@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from spreadwatch.llm import tokens
 from spreadwatch.llm.words import plain_words, spaced_words
 
-PIECES = [*"aZs'.1_ \n\t\x0b\x1c\0éÉΣß—中😀\u0301\u00a0\u0338<", "'ll", "<|endoftext|>", "longer" * 3]
+PIECES = [*"aZs'.1_ \n\t\x0b\x1c\0éÉΣß—中😀\u0301\u00a0\u0338<"]
+PIECES += ["'ll", "<|endoftext|>", "longer" * 3]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 THOROUGH = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
