@@ -64,7 +64,8 @@ wide_pairs AS (
            a.event_ts AS event_ts_a, b.event_ts AS event_ts_b,
            a.close_price AS price_a, b.close_price AS price_b,
            a.inserted_at AS inserted_at_a, b.inserted_at AS inserted_at_b,
-           abs(date_diff('second', a.event_ts, b.event_ts))::DECIMAL(10, 2) AS ts_diff_seconds,
+           TRY_CAST(abs(date_diff('second', a.event_ts, b.event_ts)) AS DECIMAL(10, 2))
+               AS ts_diff_seconds,
            abs(a.units - b.units) AS gap, least(a.units, b.units) AS lower_units,
            abs(price_a - price_b)::DECIMAL(28, 12) AS spread_abs,
            TRY_CAST(TRY_CAST((gap * 200000000 // lower_units + 1) // 2 AS DECIMAL(18, 0)) * 0.000001
