@@ -7,7 +7,7 @@ paragraph or a ``[section]`` of a settings file.
 
 Positions count code points, and ends are exclusive. Every row is judged by its own whole text,
 also if its ``doc_id`` is null or repeated. A null text is an empty one. Other columns pass
-through, except that a column named like the result is replaced.
+through, except that a column named like the result is replaced. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -106,7 +106,7 @@ def nearest(
 
     No part is taken by rows without an id, or by vectors that are null, zero, not wholly finite
     or of another length than most. Rows that share an id count once, with the greatest vector.
-    Other columns are ignored.
+    Other columns are ignored. A query without candidates, or an empty table, gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     sizes = vectors.groupBy(F.size("embedding").alias("size")).count()

@@ -76,7 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     ``tokenizer`` is a definition from ``read_tokenizer``, and ``ids`` are little-endian unsigned
     32-bit numbers. A null or empty text is just the end id. Rows without an id are left out, rows
-    that share one count once with their greatest text, and other columns are ignored.
+    that share one count once with their greatest text, and other columns are ignored. No rows give
+    no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -6,7 +6,8 @@ on texts that neither dictionary has seen, turns that into a probability.
 
 Texts are compressed whole, in pieces, because a dictionary only helps with the first few
 kilobytes of a frame. A null or empty text gets the score of a typical one. Every row is scored
-by its text alone; other columns pass through, except one named like the score.
+by its text alone, also if its id is null or repeated, and no rows give no rows. Other columns pass
+through, except one named like the score.
 """
 
 from __future__ import annotations

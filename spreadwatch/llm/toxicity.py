@@ -7,8 +7,9 @@ side, and their states are averaged after each epoch. Only the non-zero weights
 While learning, a feature is scaled by how unevenly the two classes hold it (Wang and Manning,
 2012). That lets a rare insult outgrow the penalty long before a common word does.
 
-Every row is scored by its whole text alone. A null or empty text gets the score of the intercept.
-Other columns pass through, except one named like the score.
+Every row is scored by its whole text alone, also if its id is null or repeated, and no rows give
+no rows. A null or empty text gets the score of the intercept. Other columns pass through, except
+one named like the score.
 """
 
 from __future__ import annotations

@@ -32,6 +32,8 @@ def judged(
     that no URL can fit, or without a verdict, is ignored. A URL that is null or lacks ``://`` has
     an empty host and path. Where no rule fits, ``rule`` is null and the verdict is ``default``.
 
+    Repeated rows stay, other columns pass through, and no rows give no rows.
+
     A list of more than ``max_shipped_bytes`` is joined instead, with the same result.
     """
     entries = staged(_entries(rules))

@@ -2,8 +2,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from spreadwatch.llm.tasks import write_whole
 from spreadwatch.llm.training_order import permuted, read_sequences, write_training_order
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -43,6 +45,24 @@ def test_shards_give_the_corpus_back_and_can_be_resumed(spark, tokenizer, tmp_pa
         write_training_order(docs, folder, tokenizer, 1, "key")
 
 
+def test_lost_tasks_and_other_partitions_leave_the_same_files(
+    spark, tokenizer, tmp_path, monkeypatch
+):
+    def files_of(name: str, partitions: int) -> dict[str, bytes]:
+        docs = documents(spark, ((n, prose(40, n)) for n in range(20))).repartition(partitions)
+        write_training_order(docs, str(tmp_path / name), tokenizer, 1, "key", 50, 16, passes=1)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*shard*")}
+
+    def write_then_fail(*arguments) -> None:
+        write_whole(*arguments)
+        if (task := TaskContext.get()) and task.attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    undisturbed = files_of("one", 1)
+    monkeypatch.setattr("spreadwatch.llm.training_order.write_whole", write_then_fail)
+    assert files_of("other", 7) == undisturbed and len(undisturbed) > 1
+
+
 def test_no_documents_give_no_shards(spark, tokenizer, tmp_path):
     index = write_training_order(documents(spark, []), str(tmp_path), tokenizer, 1, "key")
     assert index.collect() == list(read_sequences(str(tmp_path))) == []
