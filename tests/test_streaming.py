@@ -17,7 +17,7 @@ from spreadwatch.schemas import FILE_EVENTS, OPPORTUNITIES, PRICES, RAW_TICKS, T
 from spreadwatch.sources.changelog import Changelog
 from spreadwatch.sources.lake import Lake
 from spreadwatch.streaming import aggregates, alerts, layers, pair_join, raw_layer, silences
-from spreadwatch.streaming.replay import StartJob, replay
+from spreadwatch.streaming.replay import StartJob, follow, replay
 from spreadwatch.streaming.sinks import catch_up, for_each_batch
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import stop_at_write
@@ -147,6 +147,23 @@ def test_a_replay_delivers_every_row_in_order_in_batches_of_bounded_size(
     assert all(max(part) < min(filter(None, later)) for part, later in pairwise(parts))
 
 
+def test_a_backlog_that_stopped_half_way_is_finished_in_order_and_goes_on_live(spark, lake_of):
+    lake, taken = lake_of(market_ticks_raw=[raw_ticker(n, "05:00") for n in (3, 1, 2)]), []
+
+    def note(batch, _):
+        taken.extend(values(batch, "id"))
+        if taken == [1, 2] or taken[-1] == 4:
+            raise InterruptedError("stopped by the test")
+        if taken[-1] == 3:
+            lake.raw.append(frame(spark, RAW_TICKS, [raw_ticker(4, "05:00")]))
+
+    start = partial(for_each_batch, lake=lake, name="notes", action=note, interval=None)
+    for interval in (None, "100 milliseconds"):
+        with pytest.raises(Exception, match="stopped by the test"):
+            follow(lake.raw.stream(), "id", start, lake, "notes", interval, batch_rows=1)
+    assert taken == [1, 2, 2, 3, 4] and not spark.streams.active
+
+
 def test_a_stop_between_flatten_and_detection_loses_no_pair(lake_of):
     job, lake = JOBS["stream_flatten_detect"], lake_of()
     job.feed(lake, [raw_ticker(1, "05:30"), raw_candle(2, "03:00")])
@@ -203,11 +220,12 @@ def test_a_file_left_by_a_failed_task_is_not_read_as_delivered(lake_of):
 
 def test_a_watched_landing_zone_loads_each_file_once(lake_of, tmp_path):
     lake = lake_of()
-    for new_file in (None, "a (1).jsonl", None, "b.jsonl"):
+    for new_file in (None, "a (1).jsonl", None, "b.jsonl", "_c.jsonl", "d:.jsonl"):
         if new_file:
             (tmp_path / "raw" / new_file).write_text(envelope())
         raw_layer.start_folder_ingest(str(tmp_path), lake).awaitTermination()
-    assert values(lake.raw.read(), "s3_file_name") == ["raw/a (1).jsonl", "raw/b.jsonl"]
+    loaded = [Path(name).stem for name in values(lake.raw.read(), "s3_file_name")]
+    assert loaded == ["_c", "a (1)", "b", "d:"]
 
 
 def test_the_pair_join_waits_an_hour_for_partners_and_then_forgets(lake_of):
