@@ -49,6 +49,9 @@ _TASK_GRAMS = 1_500_000
 _FRAGMENTS_PER_DOUBLING = 4
 _TILE_HOLDERS = 256
 
+# N-grams and their documents travel in bundles, one for each part that a task has some for.
+_BUNDLES = "part int, doc_ids array<long>, grams array<long>"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -68,12 +71,12 @@ class JaccardJoin:
         texts = identified_texts(docs)
         sizes = staged(_sizes(texts, width))
         parts = parts_for(sizes.agg(F.sum("size")).first()[0], _TASK_GRAMS)
-        parts = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        parts = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
         with temporary_folder(docs.sparkSession, "grams") as folder:
             # Salts depend on the order of the rows, which must be the same if a task runs again.
             ordered = texts.sortWithinPartitions("doc_id")
             shared = staged(_shared_grams(ordered, width, parts), f"{folder}/shared")
-            sets = staged(_linkable_sets(shared, sizes, share), f"{folder}/sets")
+            sets = staged(_linkable_sets(shared, sizes, parts, share), f"{folder}/sets")
             copies = staged(_copies(sets))
             firsts = sets.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "anti")
             postings = firsts.select("doc_id", "size", F.explode("grams").alias("gram"))
@@ -213,7 +216,7 @@ def _sizes(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_grams(texts: DataFrame, width: int, parts: int) -> DataFrame:
-    """In several rows per document, its n-grams that some other document has too."""
+    """The n-grams that several documents have, bundled by their documents' parts."""
 
     def deal(batches: Batches) -> Batches:
         for batch in batches:
@@ -225,11 +228,11 @@ def _shared_grams(texts: DataFrame, width: int, parts: int) -> DataFrame:
         order = np.argsort(grams)
         _, holders = runs(grams[order])
         shared = np.sort(order[np.repeat(holders > 1, holders)])
-        starts, counts = runs(doc_ids[shared])
-        return pa.table({"doc_id": doc_ids[shared[starts]], "grams": lists(grams[shared], counts)})
+        routes = mixed(doc_ids[shared].view(np.uint64))
+        return pa.table(_bundled(routes, parts, doc_ids[shared], grams[shared]))
 
-    dealt = map_batches(texts, deal, "part long, doc_ids array<long>, grams array<long>")
-    return map_groups(dealt, "part", keep_shared, "doc_id long, grams array<long>")
+    dealt = map_batches(texts, deal, _BUNDLES).repartitionById(parts, "part")
+    return map_groups(dealt, "part", keep_shared, _BUNDLES)
 
 
 def _dealt(batch: pa.RecordBatch, width: int, parts: int) -> pa.RecordBatch:
@@ -246,25 +249,39 @@ def _dealt(batch: pa.RecordBatch, width: int, parts: int) -> pa.RecordBatch:
     routes = grams.copy()
     surplus = order[ranges(starts[holders >= 4] + 2, holders[holders >= 4] - 2)]
     routes[surplus] = joined(grams[surplus], doc_ids[:1].view(np.uint64))
+    return _bundled(routes, parts, doc_ids, grams)
+
+
+def _bundled(
+    routes: np.ndarray, parts: int, doc_ids: np.ndarray, grams: np.ndarray
+) -> pa.RecordBatch:
     routes = (routes % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(routes, kind="stable")
     starts, counts = runs(routes[order])
     return pa.record_batch(
         {
-            "part": routes[order[starts]].astype(np.int64),
+            "part": routes[order[starts]].astype(np.int32),
             "doc_ids": lists(doc_ids[order], counts),
             "grams": lists(grams[order].view(np.int64), counts),
         }
     )
 
 
-def _linkable_sets(shared: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+def _linkable_sets(
+    shared: DataFrame, sizes: DataFrame, parts: int, threshold: Fraction
+) -> DataFrame:
     """The documents that share enough to have a link. One that shares all gets a digest."""
+
+    def gather(part: pa.Table) -> pa.Table:
+        grams, doc_ids = flat(part["grams"])[0], flat(part["doc_ids"])[0]
+        order = np.lexsort((grams, doc_ids))
+        starts, counts = runs(doc_ids[order])
+        return pa.table({"doc_id": doc_ids[order[starts]], "grams": lists(grams[order], counts)})
+
     digest = F.struct(F.xxhash64("grams"), F.xxhash64("size", "grams"))
+    by_document = shared.repartitionById(parts, "part")
     return (
-        shared.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("grams"))).alias("grams"))
+        map_groups(by_document, "part", gather, "doc_id long, grams array<long>")
         .join(sizes, "doc_id")
         .where(_at_least(F.size("grams"), threshold, F.col("size")))
         .withColumn("digest", F.when(F.size("grams") == F.col("size"), digest))
