@@ -15,7 +15,8 @@ Nothing is sampled or capped. These steps only avoid work that cannot change the
 Words lie between ASCII white space, with A-Z lower-cased, and n-grams are compared by a 64-bit
 hash. A text with fewer words than the width is one n-gram. A null text, or one without words, has
 an empty set and links with nothing. Rows without an id are left out, and rows that share one count
-once, with their greatest text.
+once, with their greatest text. Texts are read whole, other columns play no part, and no rows give
+no rows.
 """
 
 from __future__ import annotations
