@@ -6,6 +6,8 @@ folder whose manifest is finished, so they never mix the panels of two moments.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -20,7 +22,7 @@ from spreadwatch.schemas import TIME
 from spreadwatch.session import run_together
 from spreadwatch.sources import files
 from spreadwatch.sources.lake import Lake
-from spreadwatch.sources.scratch import materialize
+from spreadwatch.sources.scratch import cached
 
 MANIFEST = "manifest"
 
@@ -43,12 +45,16 @@ class PublishReport:
     as_of: datetime
 
 
-def panels(lake: Lake, as_of: datetime) -> dict[str, DataFrame]:
-    """The seven panels. Each table is listed once, so all panels see the same files."""
+def panels(
+    lake: Lake, as_of: datetime, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, DataFrame]:
+    """The seven panels. Each table is listed once, so all panels see the same files.
+
+    Two panels share one summary of the layers, which ``keep`` may cache.
+    """
     raw, prices = lake.raw.snapshot(), lake.prices.snapshot()
     opportunities = lake.opportunities.read()
-    summaries = monitor.layer_summaries(raw.read(), prices.read(), opportunities, as_of)
-    summaries = materialize(summaries, "layers")
+    summaries = keep(monitor.layer_summaries(raw.read(), prices.read(), opportunities, as_of))
     recent_prices = prices.read(since=as_of - monitor.PRICE_HISTORY_SPAN)
     recent_raw = raw.read(since=as_of - monitor.ACTIVITY_SPAN)
     return {
@@ -80,7 +86,9 @@ def publish(lake: Lake, folder: str, as_of: datetime) -> PublishReport:
             moment(as_of).alias("as_of"),
         )
 
-    summaries = run_together(spark, write, panels(lake, as_of).items())
+    with ExitStack() as caches:
+        shown = panels(lake, as_of, lambda rows: caches.enter_context(cached(rows)))
+        summaries = run_together(spark, write, shown.items())
     reduce(DataFrame.unionByName, summaries).write.parquet(f"{location}/{MANIFEST}")
     return PublishReport(location, as_of)
 
