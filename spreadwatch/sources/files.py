@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,13 @@ def in_even_files(rows: DataFrame, *folder_columns: str) -> DataFrame:
     return rows.hint("rebalance", *folder_columns) if adaptive else rows
 
 
+def _path_type(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _path_type(spark)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -60,14 +64,16 @@ def walk(spark: SparkSession, path: str, skipped: str) -> Iterator[str]:
                 waiting.append((f"{prefix}{name}/", inner))
 
 
-def sizes(spark: SparkSession, path: str, pattern: str) -> dict[str, int]:
-    """The bytes of each file in a folder whose relative name matches a glob."""
+def change_endings(spark: SparkSession, path: str, pattern: str, ending: str) -> dict[str, int]:
+    """Rename the files of a folder that match a glob. Returns their sizes by new relative name."""
     file_system, location = locate(spark, f"{escaped(path)}/{pattern}")
-    depth = pattern.count("/") + 1
-    return {
-        "/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen()
-        for entry in file_system.globStatus(location) or ()
-    }
+    as_path, depth, sizes = _path_type(spark), pattern.count("/") + 1, {}
+    for entry in file_system.globStatus(location) or ():
+        renamed = (old := entry.getPath()).toString().rpartition(".")[0] + ending
+        if not file_system.rename(old, as_path(renamed)):
+            raise OSError(f"could not name a file {renamed}")
+        sizes["/".join(renamed.split("/")[-depth:])] = entry.getLen()
+    return sizes
 
 
 def escaped(path: str) -> str:
@@ -119,6 +125,15 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def move_contents(spark: SparkSession, path: str, new_path: str, depth: int) -> None:
+    """Add the visible files at ``depth`` of one folder to another. New folders move whole."""
+    for name in children(spark, path, "[^._].*"):
+        if depth and exists(spark, f"{new_path}/{name}"):
+            move_contents(spark, f"{path}/{name}", f"{new_path}/{name}", depth - 1)
+        else:
+            move(spark, f"{path}/{name}", f"{new_path}/{name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of a small file."""
     file_system, location = locate(spark, path)
