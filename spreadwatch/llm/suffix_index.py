@@ -82,24 +82,29 @@ class SuffixIndex:
         own = identified_texts(docs).select(F.lit(batch).alias("batch"), "*")
         texts = staged(own, f"{home}/texts")
         pick = partial(suffixes.picked_suffixes, window=self._window)
-        picked = _by_slices(texts, pick, suffixes.SUFFIXES, SLICE_BYTES // 8)
+        array = _by_slices(texts, pick, suffixes.SUFFIXES, SLICE_BYTES // 8)
 
         lasts = [level[-1] for level in self.levels]
         carried = [last for last in lasts if last >= batch & (batch + 1)]
         with temporary_folder(self._spark, "suffixes") as scratch:
-            array = staged(_in_order(picked), f"{scratch if carried else home}/level")
-            merged = _in_order(self._with("level", lasts, array))
-            spans = self._repeats(merged, self._with("texts", range(batch), texts), scratch)
-            if carried:
-                staged(_in_order(self._with("level", carried, array)), f"{home}/level")
+            if lasts:
+                array = staged(_in_order(array), f"{scratch if carried else home}/level")
+            merged = _scanned(_in_order(self._with("level", lasts, array)), batch)
+            if carried == lasts:
+                # All levels become one, so the order that is scanned is also the one to keep.
+                ties = _ties(staged(merged, f"{home}/level"))
+            else:
+                ties = staged(_ties(merged), f"{scratch}/ties")
+                if carried:
+                    staged(_in_order(self._with("level", carried, array)), f"{home}/level")
+            spans = self._repeats(ties, self._with("texts", range(batch), texts), scratch)
             by_document = F.collect_list(F.struct("start", "length")).alias("spans")
             staged(spans.groupBy(*_DOCUMENT).agg(by_document), f"{home}/repeats")
 
         self._homes.append(home)
         self._levels_made_here[batch] = f"{home}/level"
         for last in self._levels_made_here.keys() & carried:
-            file_system, made_here = files.locate(self._spark, self._levels_made_here.pop(last))
-            file_system.delete(made_here, True)
+            files.remove_own(self._spark, self._levels_made_here.pop(last))
         return batch
 
     def cleaned(self, first_batch: int = 0) -> DataFrame:
@@ -119,27 +124,26 @@ class SuffixIndex:
         stored = [self._spark.read.schema(_TABLES[table]).parquet(*paths)] if paths else []
         return reduce(DataFrame.union, [*stored, *more])
 
-    def _repeats(self, merged: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    def _repeats(self, ties: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
         """Spans that cover the repeated windows of the new batch."""
         batch, window = self.batches, self._window
 
-        def scan(batches: Batches) -> Batches:
-            return (suffixes.tied_suffixes(ordered, batch) for ordered in batches)
-
         def compare(batches: Batches) -> Batches:
             return (suffixes.compared(ties, window) for ties in _whole_ties(batches))
 
-        ties = staged(map_batches(merged, scan, suffixes.TIES), f"{scratch}/ties")
         wanted = ties.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
         asked = texts.join(wanted.agg(F.collect_list(F.struct("*")).alias("ties")), _DOCUMENT)
         stretches = _by_slices(asked, suffixes.with_stretches, suffixes.STRETCHES, SLICE_BYTES // 4)
+        stretches = staged(stretches, f"{scratch}/stretches")
         by_tie = stretches.repartition("tie").sortWithinPartitions("tie")
-        findings = staged(map_batches(by_tie, compare, suffixes.FINDINGS), f"{scratch}/findings")
+        is_new, is_pending = F.col("batch") == batch, F.col("window").isNotNull()
+        findings = map_batches(by_tie, compare, suffixes.FINDINGS).where(is_new | is_pending)
+        findings = staged(findings, f"{scratch}/findings")
 
-        place, is_pending = F.struct(*_PLACE), F.col("window").isNotNull()
+        place = F.struct(*_PLACE)
         extremes = F.min(place).alias("first"), F.max(place).alias("last")
         firsts = findings.where(is_pending).groupBy("window").agg(*extremes).where("first < last")
-        new = findings.where(F.col("batch") == batch)
+        new = findings.where(is_new)
         met = new.join(staged(firsts, f"{scratch}/firsts"), "window")
         later = met.where(place > F.col("first")).drop("first", "last")
         return new.where(~is_pending).unionByName(later)
@@ -164,6 +168,17 @@ def _in_order(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("head", "doc_id", "start").sortWithinPartitions("head")
 
 
+def _scanned(ordered: DataFrame, batch: int) -> DataFrame:
+    def scan(batches: Batches) -> Batches:
+        return (suffixes.with_ties(rows, batch) for rows in batches)
+
+    return map_batches(ordered, scan, suffixes.SCANNED)
+
+
+def _ties(scanned: DataFrame) -> DataFrame:
+    return scanned.where("tie IS NOT NULL").drop("head", "periodic")
+
+
 def _by_slices(docs: DataFrame, step: Callable, schema: str, limit: int = SLICE_BYTES) -> DataFrame:
     def apply(batches: Batches) -> Batches:
         for batch in batches:

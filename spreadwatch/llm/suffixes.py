@@ -32,8 +32,8 @@ HEAD = 24
 
 _PLACE = "batch int, doc_id long, start int, length int"
 SUFFIXES = f"head binary, {_PLACE}, periodic boolean"
-TIES = f"{_PLACE}, tie long, partial boolean"
-STRETCHES = f"{TIES}, bytes binary"
+SCANNED = f"{SUFFIXES}, tie long, partial boolean"
+STRETCHES = f"{_PLACE}, tie long, partial boolean, bytes binary"
 FINDINGS = f"{_PLACE}, window binary"
 
 _STRETCH_WINDOWS = 1024
@@ -90,27 +90,22 @@ def _least_heads(data: np.ndarray, window: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def tied_suffixes(ordered: pa.RecordBatch, batch: int) -> pa.RecordBatch:
-    """Of consecutive suffixes in sorted order, those that may share a window with ``batch``.
+def with_ties(ordered: pa.RecordBatch, batch: int) -> pa.RecordBatch:
+    """Mark those of consecutive sorted suffixes that may share a window with one of ``batch``.
 
-    Neighbours with one head form a ``tie``. It is ``partial`` if others may have that head too,
-    because the run lies at an edge of these rows or is so long that it was cut.
+    Such neighbours with one head get the same ``tie``. It is ``partial`` if others may have that
+    head too, because the run lies at an edge of these rows or is so long that it was cut.
     """
     starts, counts = runs(*bytes_of(ordered["head"])[0].view("<u8").reshape(len(ordered), -1).T)
     is_new = np.logical_or.reduceat(ordered["batch"].to_numpy() == batch, starts)
     wanted = is_new & ((counts > 1) | np.asarray(ordered["periodic"])[starts])
     partial = counts > _TIE_SUFFIXES
     wanted[[0, -1]] = partial[[0, -1]] = True
-    starts, counts = starts[wanted], counts[wanted]
-    rows = ranges(starts, counts)
-    firsts = ordered.take(rows - ranges(0, counts) % _TIE_SUFFIXES)
-    doc_ids, places = (np.asarray(firsts[name]).astype(np.uint64) for name in ("doc_id", "start"))
-    return (
-        ordered.drop_columns(["head", "periodic"])
-        .take(rows)
-        .append_column("tie", pa.array(joined(mixed(doc_ids), places).view(np.int64)))
-        .append_column("partial", pa.array(np.repeat(partial[wanted], counts)))
-    )
+    firsts = np.arange(len(ordered)) - ranges(0, counts) % _TIE_SUFFIXES
+    doc_ids, places = (np.asarray(ordered[name]).astype(np.uint64) for name in ("doc_id", "start"))
+    ties = joined(mixed(doc_ids), places).view(np.int64)[firsts]
+    marked = ordered.append_column("tie", pa.array(ties, mask=~np.repeat(wanted, counts)))
+    return marked.append_column("partial", pa.array(np.repeat(partial, counts)))
 
 
 def with_stretches(docs: pa.RecordBatch) -> pa.RecordBatch:
