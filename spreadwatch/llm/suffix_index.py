@@ -1,6 +1,6 @@
 """Removing long repeats from a growing corpus, with a logarithmic family of suffix arrays.
 
-A *level* is the sparse suffix array of 1, 2, 4, ... batches: a table of suffixes, range-sorted by
+A *level* is the sparse suffix array of 1, 2, 4, ... batches: pages of suffixes, sorted by
 their first bytes (``suffixes.py`` says which, and why no repeat is missed). Adding a batch
 
 1. sorts its suffixes into an array of its own,
@@ -9,12 +9,12 @@ their first bytes (``suffixes.py`` says which, and why no repeat is missed). Add
 4. merges levels of equal size, like the carries of a binary counter.
 
 So there are at most log2(batches) + 1 levels, and a suffix is rewritten that often. A passage that
-a third of the corpus shares is spread over tasks by the range sort and then cut into small ties.
+a third of the corpus shares is spread over tasks by the merge's ranges and cut into small ties.
 
 A byte is removed if a window that covers it also starts earlier: in an earlier batch, a document
 with a smaller id, or earlier in its own. Windows never cross documents, and a null text is empty.
 Rows without an id are left out, rows of one batch that share an id count once with their greatest
-text, and other columns are ignored.
+text, and other columns are ignored. Texts are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from spreadwatch.llm import suffixes
 from spreadwatch.llm.arrays import SLICE_BYTES, runs, slices, text_slices
 from spreadwatch.llm.corpus import identified_texts
+from spreadwatch.llm.sorted_pages import PAGES, in_order, merged, paged
 from spreadwatch.llm.tasks import Batches, map_batches, staged
 from spreadwatch.sources import files
 from spreadwatch.sources.scratch import scratch_folder, temporary_folder
@@ -39,7 +40,7 @@ _DOCUMENT = ["batch", "doc_id"]
 _PLACE = [*_DOCUMENT, "start"]
 _TABLES = {
     "texts": "batch int, doc_id long, text string",
-    "level": suffixes.SUFFIXES,
+    "level": PAGES,
     "repeats": "batch int, doc_id long, spans array<struct<start:int,length:int>>",
 }
 _CLEANED = (
@@ -81,22 +82,16 @@ class SuffixIndex:
         home = f"{self._folder}/batch-{batch:08d}-{uuid.uuid4().hex}"
         own = identified_texts(docs).select(F.lit(batch).alias("batch"), "*")
         texts = staged(own, f"{home}/texts")
-        pick = partial(suffixes.picked_suffixes, window=self._window)
-        array = _by_slices(texts, pick, suffixes.SUFFIXES, SLICE_BYTES // 8)
-
         lasts = [level[-1] for level in self.levels]
         carried = [last for last in lasts if last >= batch & (batch + 1)]
         with temporary_folder(self._spark, "suffixes") as scratch:
-            if lasts:
-                array = staged(_in_order(array), f"{scratch if carried else home}/level")
-            merged = _scanned(_in_order(self._with("level", lasts, array)), batch)
-            if carried == lasts:
-                # All levels become one, so the order that is scanned is also the one to keep.
-                ties = _ties(staged(merged, f"{home}/level"))
-            else:
-                ties = staged(_ties(merged), f"{scratch}/ties")
-                if carried:
-                    staged(_in_order(self._with("level", carried, array)), f"{home}/level")
+            array = self._suffix_array(texts, f"{scratch if carried else home}/level")
+            scan = partial(suffixes.tied_suffixes, batch=batch)
+            ties = merged(self._with("level", lasts, array), suffixes.SUFFIX, scan, suffixes.TIES)
+            ties = staged(ties, f"{scratch}/ties")
+            if carried:
+                level = merged(self._with("level", carried, array), suffixes.SUFFIX)
+                staged(level, f"{home}/level")
             spans = self._repeats(ties, self._with("texts", range(batch), texts), scratch)
             by_document = F.collect_list(F.struct("start", "length")).alias("spans")
             staged(spans.groupBy(*_DOCUMENT).agg(by_document), f"{home}/repeats")
@@ -124,6 +119,20 @@ class SuffixIndex:
         stored = [self._spark.read.schema(_TABLES[table]).parquet(*paths)] if paths else []
         return reduce(DataFrame.union, [*stored, *more])
 
+    def _suffix_array(self, texts: DataFrame, path: str) -> DataFrame:
+        """Sort the suffixes of each Arrow batch, and merge these runs into one array."""
+        window = self._window
+
+        def pick(batches: Batches) -> Batches:
+            for docs in batches:
+                parts = text_slices(docs["text"], SLICE_BYTES // 8)
+                found = [suffixes.picked_suffixes(docs[part], window) for part in parts]
+                yield paged(in_order(np.concatenate(found, dtype=suffixes.SUFFIX)))
+
+        with temporary_folder(self._spark, "runs") as scratch:
+            sorted_runs = staged(map_batches(texts, pick, PAGES), f"{scratch}/runs")
+            return staged(merged(sorted_runs, suffixes.SUFFIX), path)
+
     def _repeats(self, ties: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
         """Spans that cover the repeated windows of the new batch."""
         batch, window = self.batches, self._window
@@ -164,21 +173,6 @@ def without_repeats(docs: DataFrame, min_length: int = 100, batches: int = 3) ->
     return index.cleaned().drop("batch")
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("head", "doc_id", "start").sortWithinPartitions("head")
-
-
-def _scanned(ordered: DataFrame, batch: int) -> DataFrame:
-    def scan(batches: Batches) -> Batches:
-        return (suffixes.with_ties(rows, batch) for rows in batches)
-
-    return map_batches(ordered, scan, suffixes.SCANNED)
-
-
-def _ties(scanned: DataFrame) -> DataFrame:
-    return scanned.where("tie IS NOT NULL").drop("head", "periodic")
-
-
 def _by_slices(docs: DataFrame, step: Callable, schema: str, limit: int = SLICE_BYTES) -> DataFrame:
     def apply(batches: Batches) -> Batches:
         for batch in batches:

@@ -30,17 +30,21 @@ from spreadwatch.llm.words import joined
 
 HEAD = 24
 
+# A suffix as a record that sorts by its bytes, head first.
+_PLACE_TYPES = {"batch": "i4", "doc_id": "i8", "start": "i4", "length": "i4"}
+_FIELDS = [("head", "u1", HEAD), *_PLACE_TYPES.items(), ("periodic", "?")]
+SUFFIX = np.dtype(_FIELDS).newbyteorder(">")
+
 _PLACE = "batch int, doc_id long, start int, length int"
-SUFFIXES = f"head binary, {_PLACE}, periodic boolean"
-SCANNED = f"{SUFFIXES}, tie long, partial boolean"
-STRETCHES = f"{_PLACE}, tie long, partial boolean, bytes binary"
+TIES = f"{_PLACE}, tie long, partial boolean"
+STRETCHES = f"{TIES}, bytes binary"
 FINDINGS = f"{_PLACE}, window binary"
 
 _STRETCH_WINDOWS = 1024
 _TIE_SUFFIXES = 256
 
 
-def picked_suffixes(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def picked_suffixes(docs: pa.RecordBatch, window: int) -> np.ndarray:
     """The suffixes that the texts' windows pick, each with the place of its stretch.
 
     In a periodic text, successive windows pick ever new suffixes with one head. These are kept as
@@ -62,16 +66,12 @@ def picked_suffixes(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     kept, merged = runs(owners, sections, *heads.view("<u8").T)
     starts, owners = starts[kept], owners[kept]
     ends = np.minimum(np.append(starts, len(data))[1:] + window - 1, offsets[owners + 1])
-    return pa.record_batch(
-        {
-            "head": binaries(heads[kept], np.arange(len(kept) + 1) * HEAD),
-            "batch": docs["batch"].take(owners),
-            "doc_id": docs["doc_id"].take(owners),
-            "start": (starts - offsets[owners]).astype(np.int32),
-            "length": (ends - starts).astype(np.int32),
-            "periodic": merged > 1,
-        }
-    )
+    found = np.empty(len(kept), SUFFIX)
+    found["head"], found["periodic"] = heads[kept], merged > 1
+    found["start"], found["length"] = starts - offsets[owners], ends - starts
+    for name in ("batch", "doc_id"):
+        found[name] = docs[name].to_numpy()[owners]
+    return found
 
 
 def _least_heads(data: np.ndarray, window: int) -> np.ndarray:
@@ -90,22 +90,24 @@ def _least_heads(data: np.ndarray, window: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def with_ties(ordered: pa.RecordBatch, batch: int) -> pa.RecordBatch:
-    """Mark those of consecutive sorted suffixes that may share a window with one of ``batch``.
+def tied_suffixes(ordered: np.ndarray, batch: int) -> pa.RecordBatch:
+    """Of consecutive suffixes in sorted order, those that may share a window with ``batch``.
 
-    Such neighbours with one head get the same ``tie``. It is ``partial`` if others may have that
-    head too, because the run lies at an edge of these rows or is so long that it was cut.
+    Neighbours with one head form a ``tie``. It is ``partial`` if others may have that head too,
+    because the run lies at an edge of these suffixes or is so long that it was cut.
     """
-    starts, counts = runs(*bytes_of(ordered["head"])[0].view("<u8").reshape(len(ordered), -1).T)
-    is_new = np.logical_or.reduceat(ordered["batch"].to_numpy() == batch, starts)
-    wanted = is_new & ((counts > 1) | np.asarray(ordered["periodic"])[starts])
+    starts, counts = runs(*np.ascontiguousarray(ordered["head"]).view("<u8").T)
+    is_new = np.logical_or.reduceat(ordered["batch"] == batch, starts)
+    wanted = is_new & ((counts > 1) | ordered["periodic"][starts])
     partial = counts > _TIE_SUFFIXES
     wanted[[0, -1]] = partial[[0, -1]] = True
-    firsts = np.arange(len(ordered)) - ranges(0, counts) % _TIE_SUFFIXES
-    doc_ids, places = (np.asarray(ordered[name]).astype(np.uint64) for name in ("doc_id", "start"))
-    ties = joined(mixed(doc_ids), places).view(np.int64)[firsts]
-    marked = ordered.append_column("tie", pa.array(ties, mask=~np.repeat(wanted, counts)))
-    return marked.append_column("partial", pa.array(np.repeat(partial, counts)))
+    starts, counts = starts[wanted], counts[wanted]
+    tied = ordered[ranges(starts, counts)]
+    firsts = tied[np.arange(len(tied)) - ranges(0, counts) % _TIE_SUFFIXES]
+    ties = joined(mixed(firsts["doc_id"].astype(np.uint64)), firsts["start"].astype(np.uint64))
+    places = {name: tied[name].astype(kind) for name, kind in _PLACE_TYPES.items()}
+    marks = {"tie": ties.view(np.int64), "partial": np.repeat(partial[wanted], counts)}
+    return pa.record_batch(places | marks)
 
 
 def with_stretches(docs: pa.RecordBatch) -> pa.RecordBatch:
