@@ -114,7 +114,7 @@ def pack(
     ordered = (
         pieces.drop("sequence_id", "offset")
         .withColumn("sequence_id", first_id)
-        .repartition("sequence_id")
+        .repartitionById(groups, F.shiftright("sequence_id", 32).cast("int"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     )
 

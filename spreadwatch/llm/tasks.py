@@ -23,11 +23,17 @@ Batches = Iterator[pa.RecordBatch]
 
 ADDENDS = "slice long, values array<float>"
 _SLICE_LENGTH = 4096
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let a local session's workers find the library. A cluster gets it by ``--py-files``."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches of long texts small, unless the session says otherwise.
+
+    Also let a local session's workers find the library. A cluster gets it by ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "12m")
     if is_local(spark):
         environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
         folders = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
@@ -36,19 +42,19 @@ def _make_importable(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
     """Apply ``function`` to each group. Callers choose keys that bound the size of a group."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(function, schema)
 
 
 def array_function(spark: SparkSession, function: Callable, kind: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
-    _make_importable(spark)
+    _prepare_workers(spark)
     return F.arrow_udf(function, kind)
 
 

@@ -62,6 +62,8 @@ class Encoder:
         """All texts' ids end to end, each text closed by ``end_id``, and each text's count."""
         words, first_words = self._cut(texts)
         ids, counts = flat(self._looked_up(words))
+        # Arrow would otherwise hold on to the large hash table of the lookup.
+        pa.default_memory_pool().release_unused()
         ends = offsets_of(counts)[first_words]
         return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
