@@ -1,13 +1,16 @@
 """The insult and the password in this file are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spreadwatch.llm.queries import table
 from spreadwatch.llm.tasks import staged
-from tests.llm.support import ODD_TEXTS, arrow_documents, edited, prose, write_tables
+from tests.llm.support import ODD_TEXTS, arrow_documents, documents, edited, prose, write_tables
 
 
 def test_each_stage_takes_out_its_own_cases_and_no_others(spark, tokenizer, tmp_path):
@@ -42,6 +45,34 @@ def test_each_stage_takes_out_its_own_cases_and_no_others(spark, tokenizer, tmp_
     assert ids.tolist() == [*Tokenizer.from_str(tokenizer).encode(masked).ids, 1]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_cleaned(
+    spark, tokenizer, tmp_path, name, stage
+):
+    labelled = [(n, prose(90, n) + " grobnik" * (n % 5 == 0)) for n in range(300)]
+    folder = write_tables(
+        tmp_path,
+        documents=arrow_documents(labelled),
+        labels=pa.table({"doc_id": range(300), "toxic": [int(n % 5 == 0) for n in range(300)]}),
+        benchmark=pa.table({"item_id": [0], "text": [prose(25, 999)]}),
+    )
+    distinct = list(enumerate([*ODD_TEXTS, prose(30_000, 304), "token: madeUp12345"]))
+    rows = [*distinct, distinct[-1], (None, distinct[-1][1]), (None, None)]
+    clashing = "Toxicity leaks spans spans_key cuts text_hash row count size start ids offset"
+    docs = documents(spark, rows, *clashing.split())
+    result = staged(stage(spark, docs, folder))
+
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.columns == docs.columns
+        assert result.select(clashing.split()).distinct().collect() == [("extra",) * 12]
+    expected = distinct if name in ("near_duplicates", "packing") else rows
+    assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in expected)
+    if name == "secrets":
+        assert result.where("text = '[SECRET]'").count() == 3
+
+
 def test_empty_tables_give_no_pieces(spark, tokenizer, tmp_path):
     nothing = arrow_documents([])
     folder = write_tables(
