@@ -61,3 +61,19 @@ def test_a_loose_rewording_leaks_only_with_its_answer(spark):
     found = with_leaks(docs, benchmark, LeakSearch(benchmark_bytes=400)).collect()
     leaks = [[(leak.item_id, leak.has_answer) for leak in row.leaks] for row in found]
     assert leaks == [[(1, True)], [], *[[(None, True), (2, True)]] * 2, []]
+
+
+def test_an_excerpt_gives_a_long_item_away(spark):
+    items = [prose(600, n) for n in range(40)]
+
+    def quoting(number: int, length: int, edits: int = 0) -> str:
+        first = (600 - length) * number // (len(items) - 1)
+        excerpt = edited(" ".join(items[number].split()[first : first + length]), edits, number)
+        return f"{prose(3 * number, 1000 + number)} {excerpt} {prose(number, 2000 + number)}"
+
+    numbers = range(len(items))
+    texts = [quoting(n, *shape) for shape in ((55,), (100, 15), (20,)) for n in numbers]
+    benchmark = spark.createDataFrame(pa.table({"item_id": numbers, "text": items}))
+    found = sorted(with_leaks(documents(spark, enumerate(texts)), benchmark).collect())
+    leaks = [[leak.item_id for leak in row.leaks] for row in found]
+    assert leaks == [[n] for n in numbers] * 2 + [[]] * len(items)
