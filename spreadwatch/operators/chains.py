@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from spreadwatch.sources.scratch import materialize
 
 
-def on_chain(rows: DataFrame, series: Sequence[str], place: str, following: str) -> DataFrame:
+def on_chain(
+    rows: DataFrame, series: Sequence[str], place: str, following: str, folder: str | None = None
+) -> DataFrame:
     """The rows that are reached from each series' lowest ``place`` by going to ``following``.
 
     Places are distinct within a series, and ``following`` is a later place or null. Every pass
-    doubles the length of the jumps, and drops the rows at which none arrives.
+    doubles the length of the jumps, and drops the rows at which none arrives. The passes are
+    written into ``folder``, by default the shared one.
     """
     key = [*series, "_at"]
     links = rows.select(*series, F.col(place).alias("_at"), F.col(following).alias("_to"))
-    starts = materialize(links.groupBy(*series).agg(F.min("_at").alias("_start")), "starts")
+    starts = materialize(links.groupBy(*series).agg(F.min("_at").alias("_start")), "starts", folder)
     is_start = (F.col("_at") == F.col("_start")).alias("_reached")
     links = links.join(starts, list(series)).select(*key, "_to", is_start)
     while not links.where("_reached AND _to IS NOT NULL").isEmpty():
@@ -30,6 +33,6 @@ def on_chain(rows: DataFrame, series: Sequence[str], place: str, following: str)
             .selectExpr(*key, "coalesce(_to, _at) AS _via", "_reached OR _arrived AS _reached")
             .join(onward, [*series, "_via"], "left")
         )
-        links = materialize(jumped.drop("_via"), "links")
+        links = materialize(jumped.drop("_via"), "links", folder)
     reached = links.where("_reached").select(*series, F.col("_at").alias(place))
     return rows.join(reached, [*series, place], "left_semi")

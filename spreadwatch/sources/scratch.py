@@ -26,9 +26,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that no one else uses, in the cluster's shared checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _unused_path(_shared_root(spark), label)
 
 
 def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
@@ -36,12 +40,12 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return files.own_folder(spark, scratch_folder(spark, label))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` into ``folder``, by default the shared one, and read them back.
 
     That cuts the lineage, computes the rows once, and tells the optimizer their true size.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    path = _unused_path(folder or _shared_root(rows.sparkSession), label)
     rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,74 +1,87 @@
 """Turn detections into alerts, with a quiet period per coin after each.
 
-Whether a detection alerts depends on the alert before it, which no built-in operator can say.
+Whether a detection alerts depends on the alert before it. So each moment of detection first learns
+which would alert after it, and the chain of those that really do is followed from there. A busy
+coin is spread over tasks by time; only its alerts, one per quiet period, ever meet in one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from decimal import Decimal
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spreadwatch.functions.times import epoch_micros, from_epoch
+from spreadwatch.operators.blocks import fit_blocks
+from spreadwatch.operators.chains import on_chain
+from spreadwatch.operators.joins import asof_join
 from spreadwatch.schemas import PERCENT, TIME, TableSpec
 from spreadwatch.sources.lake import Lake
-from spreadwatch.streaming.sinks import append_to
+from spreadwatch.sources.scratch import materialize, temporary_folder
+from spreadwatch.sources.tables import Table, time_extent
+from spreadwatch.streaming.sinks import for_each_batch, state_folder
 
-# The pandas steps travel with their tasks, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_DETECTION = {"id": "bigint", "base_symbol": "string", "detected_at": TIME, "spread_pct": PERCENT}
 
 SPREAD_ALERTS = TableSpec(
-    "spread_alerts",
-    {
-        "id": "bigint",
-        "base_symbol": "string",
-        "detected_at": TIME,
-        "spread_pct": PERCENT,
-        "suppressed_before": "bigint",
-    },
+    "spread_alerts", {**_DETECTION, "suppressed_before": "bigint"}, dated_by="detected_at"
 )
 
-# Times and spreads pass through pandas as whole microseconds and millionths, which is exact.
-_DETECTIONS = "base_symbol string, micros bigint, id bigint, millionths bigint, detections bigint"
-_STATE = "quiet_until bigint, suppressed bigint"
-
+# A spell is an alert with the number of detections from it up to the next one.
+_SPELLS = TableSpec(
+    "alert_spells",
+    {**SPREAD_ALERTS.columns, "detections": "bigint", "is_new": "boolean", "is_last": "boolean"},
+)
+_COIN = ["base_symbol"]
+_MOMENT = [*_COIN, "detected_at"]
 
-def _fold(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    """One row per coin and run, in time order: that with the lowest id, counting them all."""
-    run = ["base_symbol", "micros"]
-    rows = pd.concat(frames, ignore_index=True).sort_values(["micros", "id"])
-    if not rows["micros"].is_unique:
-        rows["detections"] = rows.groupby(run, sort=False)["detections"].transform("sum")
-        rows = rows.drop_duplicates(run)
-    return rows
 
+def _moments(open_spells: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per coin and time, the number of detections and the one that could be an ``alert``.
 
-def _fold_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (_fold([frame]) for frame in frames)
+    A coin's last alert is its first moment, and suppresses any straggler from before it.
+    """
+    last = open_spells.select(*_COIN, F.col("detected_at").alias("alerted_at"))
+    new = detections.join(last, _COIN, "left").withColumns(
+        {
+            "detected_at": F.greatest("detected_at", "alerted_at"),
+            "detections": F.lit(1),
+            "is_new": F.lit(True),
+        }
+    )
+    return (
+        new.unionByName(open_spells.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        .groupBy(*_MOMENT)
+        .agg(
+            F.min(F.struct("is_new", "id", "spread_pct", "detected_at")).alias("alert"),
+            F.sum("detections").alias("detections"),
+        )
+    )
 
 
-def _raise_alerts(
-    frames: Iterator[pd.DataFrame], state: GroupState, quiet_micros: int
-) -> Iterator[pd.DataFrame]:
-    """One coin's alerts, with the number suppressed before each in ``detections``."""
-    runs = _fold(frames)
-    times, counts = runs["micros"].to_numpy(), runs["detections"].to_numpy()
-    quiet_until, suppressed = state.get if state.exists else (times[0], 0)
-    alerts, passed = {}, 0
-    while (at := times.searchsorted(quiet_until)) < len(times):
-        alerts[at] = suppressed + counts[passed:at].sum()
-        quiet_until, suppressed, passed = times[at] + quiet_micros, counts[at] - 1, at + 1
-    state.update((int(quiet_until), int(suppressed + counts[passed:].sum())))
-    if alerts:
-        yield runs.iloc[list(alerts)].assign(detections=list(alerts.values()))
+def _spells(moments: DataFrame, quiet_period: timedelta, folder: str) -> DataFrame:
+    """The spells that follow one another from each coin's first moment."""
+    time = F.col("detected_at")
+    blocks = fit_blocks(moments, _COIN, "detected_at")
+    blocks = blocks.repeated_after(int(quiet_period.total_seconds()))
+    ends = moments.select(
+        *_COIN, "alert", time.alias("alerted_at"), (time + quiet_period).alias("detected_at")
+    )
+    starts = moments.select(*_MOMENT, time.alias("next_at"))
+    links = asof_join(ends, starts, _COIN, "detected_at", backward=True, blocks=blocks)
+    raised = on_chain(materialize(links, "links", folder), _COIN, "alerted_at", "next_at", folder)
+
+    alerts = raised.select(*_COIN, "alert.detected_at", "alert")
+    in_order = Window.partitionBy(*_COIN).orderBy(time)
+    return (
+        asof_join(moments.drop("alert"), alerts, _COIN, "detected_at", blocks=blocks)
+        .groupBy(*_COIN, "alert")
+        .agg(F.sum("detections").alias("detections"))
+        .select(*_COIN, "alert.*", "detections")
+        .withColumn("suppressed_before", F.lag("detections", default=1).over(in_order) - 1)
+        .withColumn("is_last", F.lead(time).over(in_order).isNull())
+    )
 
 
 def start_alerts(
@@ -80,36 +93,25 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert for each coin's first detection after its quiet period.
 
-    Of one coin's detections in one run, only the lowest id can alert. Each task therefore
-    folds them into one counted row before the shuffle, and what reaches a coin's state grows
-    with the runs in the batch, not with the coin's rows.
+    Of one coin's detections at one time, only the lowest id can alert. Each batch leaves its
+    spells in a small table under its own number, so a replayed batch starts from the same state
+    and adds no alert twice.
     """
     if quiet_period <= timedelta(0):
         raise ValueError(f"the quiet period must be positive: {quiet_period}")
-    quiet_micros = quiet_period // timedelta(microseconds=1)
-    detections = opportunities.where(F.col("detected_at").isNotNull()).select(
-        "base_symbol",
-        epoch_micros("detected_at").alias("micros"),
-        "id",
-        (F.col("spread_pct") * 1_000_000).cast("bigint").alias("millionths"),
-        F.lit(1).cast("bigint").alias("detections"),
-    )
-    alerts = (
-        detections.mapInPandas(_fold_each, _DETECTIONS)
-        .groupBy("base_symbol")
-        .applyInPandasWithState(
-            lambda _, frames, state: _raise_alerts(frames, state, quiet_micros),
-            outputStructType=_DETECTIONS,
-            stateStructType=_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .withColumns(
-            {
-                "detected_at": from_epoch("micros", "MICROSECOND"),
-                "spread_pct": (F.col("millionths") * Decimal("0.000001")).cast(PERCENT),
-                "suppressed_before": F.col("detections"),
-            }
-        )
-    )
-    return append_to(alerts, lake, SPREAD_ALERTS, interval)
+
+    def spells_of(batch_id: int) -> Table:
+        return Table(lake.spark, _SPELLS, state_folder(lake, f"{_SPELLS.name}/{batch_id}"))
+
+    def alert(detections: DataFrame, batch_id: int) -> None:
+        open_spells = spells_of(batch_id - 1).read().where("is_last")
+        with temporary_folder(lake.spark, "alerts") as folder:
+            moments = materialize(_moments(open_spells, detections), "moments", folder)
+            spells_of(batch_id).rewrite(_spells(moments, quiet_period, folder))
+        raised = spells_of(batch_id).read().where("is_new")
+        since, days = raised.agg(*time_extent(F.col("detected_at"))).first()
+        if days:
+            lake.table(SPREAD_ALERTS).insert_new(raised, _MOMENT, since, days)
+
+    timed = opportunities.where(F.col("detected_at").isNotNull()).select(*_DETECTION)
+    return for_each_batch(timed, lake, SPREAD_ALERTS.name, alert, interval)

@@ -295,13 +295,21 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_feed_is_back(l
     assert quiet_feed() == [(at("05:00"), at("05:20"))]
 
 
-def test_alerts_are_right_when_a_coin_spans_many_arrow_batches(spark, lake_of):
+def test_of_detections_at_one_time_the_lowest_id_alerts(lake_of):
     job, lake = JOBS["stream_spread_alerts"], lake_of()
     rows = [opportunity(n, at("03:00") + timedelta(minutes=n // 3)) for n in range(200)]
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(setting, 7)
-    try:
-        job.feed(lake, *random_batches(rows, job.order, 2))
-    finally:
-        spark.conf.unset(setting)
+    job.feed(lake, *random_batches(rows, job.order, 2))
     assert values(job.result(lake), "id", "suppressed_before") == [(0, 0), (90, 89), (180, 89)]
+
+
+def test_a_busy_coin_alerts_alike_in_small_blocks_and_after_a_stop(lake_of, monkeypatch):
+    monkeypatch.setattr("spreadwatch.operators.blocks._SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr("spreadwatch.operators.blocks._MAX_BLOCK_ROWS", 50)
+    job, lake = JOBS["stream_spread_alerts"], lake_of()
+    rows = [opportunity(n, at("03:00") + timedelta(seconds=7 * n)) for n in range(900)]
+    straggler = opportunity(900, at("01:00"))
+    with stop_at_write("spread_alerts", after=True):
+        job.feed(lake, rows[:600])
+    job.feed(lake, [straggler, *rows[600:]])
+    raised = values(job.result(lake), "id", "suppressed_before")
+    assert raised == [(0, 0), (258, 257), (516, 257), (774, 258)]
