@@ -141,7 +141,9 @@ class SuffixIndex:
             return (suffixes.compared(ties, window) for ties in _whole_ties(batches))
 
         wanted = ties.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-        asked = texts.join(wanted.agg(F.collect_list(F.struct("*")).alias("ties")), _DOCUMENT)
+        wanted = wanted.agg(F.collect_list(F.struct("*")).alias("ties"))
+        # Copies compress so well that Spark would take a large batch for one it can broadcast.
+        asked = texts.join(wanted.hint("merge"), _DOCUMENT)
         stretches = _by_slices(asked, suffixes.with_stretches, suffixes.STRETCHES, SLICE_BYTES // 4)
         stretches = staged(stretches, f"{scratch}/stretches")
         by_tie = stretches.repartition("tie").sortWithinPartitions("tie")

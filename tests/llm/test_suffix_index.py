@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from spreadwatch.llm import queries
+from spreadwatch.llm import queries, suffix_index
 from spreadwatch.llm.suffix_index import SuffixIndex, without_repeats
 from tests.llm.support import ODD_TEXTS, arrow_documents, documents, edited, prose, write_tables
 
@@ -58,5 +58,18 @@ def test_levels_merge_like_a_binary_counter_and_survive_a_stop(spark, tmp_path):
     assert index.cleaned(first_batch=3).count() == 15
 
 
+def test_texts_are_not_broadcast_for_looking_small_on_disk(spark, tmp_path, monkeypatch, capsys):
+    by_slices = suffix_index._by_slices
+
+    def explained(docs, *arguments):
+        docs.explain()
+        return by_slices(docs, *arguments)
+
+    monkeypatch.setattr(suffix_index, "_by_slices", explained)
+    SuffixIndex(spark, str(tmp_path)).add(documents(spark, enumerate([prose(50, 1)] * 100)))
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_corpus(spark):
     assert without_repeats(documents(spark, [])).collect() == []
