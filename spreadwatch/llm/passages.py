@@ -74,6 +74,10 @@ class Weighting:
         terms[buckets] = np.arange(1, len(buckets) + 1)
         return cls(idf, terms)
 
+    def rarity(self, words: np.ndarray) -> np.ndarray:
+        """The weight of each word, given by its hash."""
+        return self.idf[words >> 64 - _BUCKET_BITS]
+
     def norms(self, passages: Passages) -> np.ndarray:
         """The length of each passage's vector, with the words outside the vocabulary."""
         return np.sqrt(passages.total(np.square(self.idf[passages.blocks]).sum(1)))

@@ -77,3 +77,38 @@ def test_an_excerpt_gives_a_long_item_away(spark):
     found = sorted(with_leaks(documents(spark, enumerate(texts)), benchmark).collect())
     leaks = [[leak.item_id for leak in row.leaks] for row in found]
     assert leaks == [[n] for n in numbers] * 2 + [[]] * len(items)
+
+
+def test_rewordings_of_the_rare_words_are_found_as_by_brute_force(spark):
+    draw, common = random.Random(0), "the of and to in is that for".split()
+
+    def sentence(size: int, seed: int) -> list[str]:
+        return [draw.choice([word, draw.choice(common)]) for word in prose(size, seed).split()]
+
+    items = [sentence(15 + 2 * n, n) for n in range(24)]
+    answers = [f"answer{n}" if n % 2 else None for n in range(len(items))]
+    texts = [sentence(60, 1000 + n) for n in range(100)]
+    shapes = (0.3, 0, 0), (0.3, 0, 1), (0.4, 5, 0), (0.5, 5, 0), (0.6, 5, 0)
+    for n, item in enumerate(items):
+        for share, kept, padding in shapes:
+            rare_first = sorted(range(len(item) - kept), key=lambda at: (item[at] in common, -at))
+            replaced, text = rare_first[: int(share * len(item))], sentence(n, 2000 + n)
+            for at, word in enumerate(item):
+                text += [f"other{at}" if at in replaced else word, *["well"] * padding]
+            texts.append(text + [answers[n]] * bool(kept and answers[n]))
+
+    def brute_force(text: list[str]) -> list[tuple[int, float]]:
+        leaks = []
+        for n, item in enumerate(items):
+            windows = (text[at : at + 2 * len(item)] for at in range(len(text)))
+            overlap = max(common_subsequence(item, window) for window in windows) / len(item)
+            has_answer = f" {answers[n] or ' '.join(item[-5:])} " in f" {' '.join(text)} "
+            leaks += [(n, overlap)] * (overlap >= (0.5 if has_answer else 0.7))
+        return leaks
+
+    table = {"item_id": range(len(items)), "text": list(map(" ".join, items)), "answer": answers}
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = sorted(with_leaks(docs, spark.createDataFrame(pa.table(table))).collect())
+    expected = list(map(brute_force, texts))
+    assert sum(map(len, expected)) >= 4 * len(items)
+    assert [[leak[:2] for leak in row.leaks] for row in found] == expected
