@@ -112,3 +112,14 @@ def test_rewordings_of_the_rare_words_are_found_as_by_brute_force(spark):
     expected = list(map(brute_force, texts))
     assert sum(map(len, expected)) >= 4 * len(items)
     assert [[leak[:2] for leak in row.leaks] for row in found] == expected
+
+
+def test_a_long_literal_quote_gives_any_item_away(spark):
+    items = [prose(size, size).split() for size in (59, 64, 600)]
+    quotes = [(n, first, size) for n in range(3) for first in range(25) for size in (23, 24)]
+    quotes += [(n, 0, 40) for n in range(3)] + [(n, len(items[n]) - 24, 24) for n in range(3)]
+    texts = [f"as in {' '.join(items[n][first : first + size])} etc" for n, first, size in quotes]
+    benchmark = pa.table({"item_id": range(3), "text": list(map(" ".join, items))})
+    found = with_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(benchmark))
+    leaks = [[leak[:2] for leak in row.leaks] for row in sorted(found.collect())]
+    assert leaks == [[(n, size / len(items[n]))] * (size >= 24) for n, _, size in quotes]
