@@ -2,7 +2,8 @@
 
 A credential has up to three parts: who (an identifier), what (a secret) and where (an endpoint).
 Strong findings are always reported. A weak one, such as a user name, an address or a bare key, is
-reported only if an interval join finds its complement nearby in the same scope. A scope is a
+reported if an interval join finds its complement within ``reach`` characters in the same scope. A
+weak secret is also reported if its scope holds an identifier, however far away. A scope is a
 paragraph or a ``[section]`` of a settings file.
 
 Positions count code points, and ends are exclusive. Every row is judged by its own whole text,
@@ -44,6 +45,7 @@ PATTERNS = {
 STRONG_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("short_assign", "bare_key", "url_password", "login", "endpoint")
 _SECRET_KINDS = ("assign", "hex", "short_assign", "bare_key", "url_password")
+_IDENTIFIER_KINDS = ("access", "login")
 _STRONG_VALUE_LENGTH = 8
 
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
@@ -131,6 +133,14 @@ def linked_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     )
 
 
+def identified_secrets(parts: DataFrame) -> DataFrame:
+    """The secrets whose scope holds an identifier. The join meets one row for each scope."""
+    placed = parts.withColumn("place", F.struct(*_DOCUMENT, "scope"))
+    scopes = placed.where(F.col("kind").isin(*_IDENTIFIER_KINDS)).select("place").distinct()
+    secrets = placed.where(F.col("kind").isin(*_SECRET_KINDS))
+    return secrets.join(scopes, "place", "left_semi").drop("place")
+
+
 def with_secret_spans(docs: DataFrame, reach: int = 200, name: str = "spans") -> DataFrame:
     """Add each text's findings as an array of ``kind, start, end``, by start and then kind."""
     parts = staged(credential_parts(docs))
@@ -141,6 +151,7 @@ def with_secret_spans(docs: DataFrame, reach: int = 200, name: str = "spans") ->
     key = unused_name(docs, f"{name}_key")
     found = (
         parts.where(F.col("kind").isin(*STRONG_KINDS))
+        .unionByName(identified_secrets(parts))
         .select(*columns)
         .unionByName(linked)
         .groupBy(F.struct(*_DOCUMENT).alias(key))

@@ -49,7 +49,9 @@ def test_weak_parts_need_their_complement_nearby_in_the_same_scope(spark):
         f"{ACCESS}\n\n{BARE_KEY}": ["access"],
         f"{ACCESS}\n[other]\n{BARE_KEY}": ["access"],
         f"{ACCESS}{' ' * 200}{BARE_KEY}": ["access", "bare_key"],
-        f"{ACCESS}{' ' * 201}{BARE_KEY}": ["access"],
+        f"{ACCESS}{' ' * 201}{BARE_KEY}": ["access", "bare_key"],
+        f"host=db.test{' ' * 200}{BARE_KEY}": ["endpoint", "bare_key"],
+        f"host=db.test{' ' * 201}{BARE_KEY}": [],
         "host: db.test:5432\nuser: ann\npassword: abc": ["endpoint", "login", "short_assign"],
         "see redis://ann:abc@cache.test/0": ["endpoint", "url_password"],
         None: [],
@@ -61,6 +63,19 @@ def test_weak_parts_need_their_complement_nearby_in_the_same_scope(spark):
     assert sorted(kinds, key=str) == sorted([*cases.items()] * 3, key=str)
 
 
+def test_a_secret_is_masked_however_far_its_scope_has_the_identifier(spark):
+    token = "aws_session_token = " + "madeUp+Token/" * 60
+    rest = f"{token}\naws_secret_access_key = {BARE_KEY}\n[other]\nchecksum = {BARE_KEY}"
+    key_ids = ACCESS, ACCESS.replace("AKIA", "ASIA")
+    rows = [(None, f"[default]\naws_access_key_id = {key_id}\n{rest}") for key_id in key_ids]
+    expected = (
+        "[default]\naws_access_[SECRET]\naws_session_[SECRET]\naws_secret_access_key = [SECRET]\n"
+        f"[other]\nchecksum = {BARE_KEY}"
+    )
+    masked = credentials.masked(documents(spark, rows))
+    assert [row.text for row in masked.collect()] == [expected] * 2
+
+
 def test_masking_unites_overlaps_and_keeps_everything_else(spark):
     filler = "😀é " * 700
     cases = {
