@@ -1,28 +1,38 @@
 """Packing documents into training sequences without cutting more than must be cut.
 
-Documents longer than a sequence are cut into full pieces and a rest. Pieces are dealt into even
-groups by a hash, and each group is packed best-fit decreasing: longest piece first, each into the
-open sequence with the least room that holds it. Spark sorts, and a task keeps only the room of
-its open sequences. Each group may leave a sequence unfilled, about one in five thousand.
+Documents longer than a sequence are cut into full pieces and a rest. All pieces are packed together
+best-fit decreasing: longest piece first, each into the open sequence with the least room that holds
+it. That needs only the number of pieces of each length, so the plan is bounded by the capacity,
+not by the corpus. Tasks then rank the pieces and look up their places in it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadwatch.llm.arrays import binaries, offsets_of, owners_of, ranges, runs, text_slices
+from spreadwatch.llm.arrays import binaries, offsets_of, owners_of, ranges, text_slices
 from spreadwatch.llm.corpus import identified_texts
-from spreadwatch.llm.tasks import Batches, map_batches, parts_for
+from spreadwatch.llm.tasks import Batches, map_batches, parts_for, staged
 from spreadwatch.llm.tokens import ENCODE_BYTES, worker_encoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+class Fill(NamedTuple):
+    """Equally long ``pieces``, ``each`` to a sequence from ``sequence`` on, behind ``offset``."""
+
+    pieces: int
+    each: int
+    sequence: int
+    offset: int
+
+
 class BestFit:
     """Open sequences by their remaining room, under a segment tree.
 
@@ -33,24 +43,39 @@ class BestFit:
         self._capacity = capacity
         self._leaves = 1 << capacity.bit_length()
         self._tree = bytearray(2 * self._leaves)
-        self._with_room: dict[int, list[int]] = defaultdict(list)
+        self._with_room: dict[int, list[range]] = defaultdict(list)
         self.opened = 0
         self._mark(capacity, 1)
 
     def place(self, length: int) -> tuple[int, int]:
         """Put a piece into the tightest sequence, or a new one. Returns its number and offset."""
+        (fill,) = self.place_all(length, 1)
+        return fill.sequence, fill.offset
+
+    def place_all(self, length: int, count: int) -> list[Fill]:
+        """Place ``count`` pieces of one length, filling sequences of equal room at once."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens fits no sequence of {self._capacity}")
-        room = self._least_room(length)
-        if room == self._capacity:
-            sequence, self.opened = self.opened, self.opened + 1
-        else:
-            sequence = self._with_room[room].pop()
-            self._mark(room, bool(self._with_room[room]))
-        if room > length:
-            self._with_room[room - length].append(sequence)
-            self._mark(room - length, 1)
-        return sequence, self._capacity - room
+        fills = []
+        while count:
+            room = self._least_room(length)
+            # A sequence that takes a piece stays the tightest for as long as another fits.
+            each = min(room // length, count)
+            wanted = count // each
+            if room == self._capacity:
+                taken, self.opened = range(self.opened, self.opened + wanted), self.opened + wanted
+            else:
+                alike = self._with_room[room].pop()
+                taken = alike[:wanted]
+                if rest := alike[wanted:]:
+                    self._with_room[room].append(rest)
+                self._mark(room, bool(self._with_room[room]))
+            if left := room - each * length:
+                self._with_room[left].append(taken)
+                self._mark(left, 1)
+            fills.append(Fill(each * len(taken), each, taken.start, self._capacity - room))
+            count -= fills[-1].pieces
+        return fills
 
     def _least_room(self, length: int) -> int:
         """The first set leaf from ``length`` on. That of an empty sequence is always set."""
@@ -106,31 +131,60 @@ def pack(
 ) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` on rows of ``doc_id, piece, length``.
 
-    Equal lengths go in order of id and piece, so the result does not depend on partitioning.
-    Other columns pass through. ``expected_pieces`` may be rough, and saves counting the rows.
+    Sequences are numbered from 0. Pieces are ranked in hash groups of about ``group_size``, which
+    decide only the order among equal lengths; ``expected_pieces`` sets their number and may be
+    rough. The result does not depend on partitioning. Other columns pass through.
     """
-    groups = parts_for(pieces.count() if expected_pieces is None else expected_pieces, group_size)
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)), 32)
-    ordered = (
-        pieces.drop("sequence_id", "offset")
-        .withColumn("sequence_id", first_id)
-        .repartitionById(groups, F.shiftright("sequence_id", 32).cast("int"))
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    pieces = staged(pieces.drop("sequence_id", "offset"))
+    totals = sorted(pieces.groupBy("length").count().collect(), reverse=True)
+    bins, fills, count = BestFit(capacity), [], 0
+    longer = np.zeros(capacity + 1, np.int64)
+    for length, total in totals:
+        fills += bins.place_all(length, total)
+        longer[length], count = count, count + total
+    plan = pieces.sparkSession.sparkContext.broadcast(
+        (longer, *np.array(fills, np.int64).reshape(-1, len(Fill._fields)).T)
     )
+    groups = parts_for(count if expected_pieces is None else expected_pieces, group_size)
 
     def place(batches: Batches) -> Batches:
-        group = bins = None
+        before, sizes, each, sequences, offsets = plan.value
+        first_ranks, next_rank = offsets_of(sizes), 0
         for batch in batches:
-            first_ids, placed = batch["sequence_id"].to_numpy(), []
-            for start, count in zip(*runs(first_ids)):
-                if first_ids[start] != group:
-                    group, bins = first_ids[start], BestFit(capacity)
-                placed += map(bins.place, batch["length"].slice(start, count).to_pylist())
-            sequences, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            yield (
-                batch.drop_columns("sequence_id")
-                .append_column("sequence_id", pa.array(first_ids + sequences))
-                .append_column("offset", pa.array(offsets))
-            )
-
-    return map_batches(ordered, place, f"{ordered.schema.toDDL()}, `offset` long")
+            is_piece = batch["offset"].is_null()
+            headings = np.flatnonzero(~is_piece.to_numpy(zero_copy_only=False))
+            firsts = np.append(next_rank, batch["offset"].drop_null().to_numpy())
+            counts = np.diff(headings, prepend=-1, append=len(batch)) - 1
+            next_rank = firsts[-1] + counts[-1]
+
+            rows = batch.drop_columns(["sequence_id", "offset"]).filter(is_piece)
+            lengths = rows["length"].to_numpy()
+            ranks = before[lengths] + ranges(firsts, counts)
+            fill = first_ranks.searchsorted(ranks, "right") - 1
+            further, ahead = np.divmod(ranks - first_ranks[fill], each[fill])
+            rows = rows.append_column("sequence_id", pa.array(sequences[fill] + further))
+            yield rows.append_column("offset", pa.array(offsets[fill] + ahead * lengths))
+
+    schema = f"{pieces.schema.toDDL()}, sequence_id long, `offset` long"
+    return map_batches(_under_headings(pieces, groups), place, schema)
+
+
+def _under_headings(pieces: DataFrame, groups: int) -> DataFrame:
+    """The pieces in order of group (``sequence_id``) and length, with a heading before each length.
+
+    Only headings have an ``offset``: how many pieces of that length the earlier groups hold. Unlike
+    a join with these counts, this moves the token ids through one shuffle only.
+    """
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int")
+    grouped = pieces.withColumn("sequence_id", group)
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("sequence_id"))
+    headings = (
+        grouped.groupBy("sequence_id", "length")
+        .count()
+        .select("sequence_id", "length", (so_far - F.col("count")).alias("offset"))
+    )
+    return (
+        grouped.unionByName(headings, allowMissingColumns=True)
+        .repartitionById(groups, "sequence_id")
+        .sortWithinPartitions("sequence_id", "length", F.desc("offset"), "doc_id", "piece")
+    )

@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,5 +59,18 @@ def test_groups_pack_alike_however_the_rows_arrive(spark, tokenizer):
     assert filled_sequences(one, 32) <= 1.1 * sum(row.length for row in one) / 32
 
 
+@pytest.mark.parametrize("count, group_size", [(300, 10), (25_000, 200), (25_000, 25_000)])
+def test_groups_fill_sequences_as_one_pass_over_all_pieces_does(spark, count, group_size):
+    lengths, used = random.Random(count).choices([*range(1, 40), 64], k=count), np.zeros(count, int)
+    for length in sorted(lengths, reverse=True):
+        used[np.where(used + length <= 64, used, -1).argmax()] += length
+    pieces = pa.table({"doc_id": range(count), "piece": [0] * count, "length": lengths})
+    rows = pack(spark.createDataFrame(pieces), 64, group_size=group_size).collect()
+    assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
+    assert filled_sequences(rows, 64) == np.count_nonzero(used)
+    filled = np.bincount([row.sequence_id for row in rows], [row.length for row in rows])
+    assert sorted(filled) == sorted(used[used > 0])
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer):
     assert pack(token_pieces(documents(spark, []), tokenizer, 1, 8), 8).collect() == []
