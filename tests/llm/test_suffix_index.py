@@ -2,7 +2,9 @@ import hashlib
 import random
 import re
 
-from spreadwatch.llm import queries, suffix_index
+import pyarrow as pa
+
+from spreadwatch.llm import queries, suffix_index, suffixes
 from spreadwatch.llm.suffix_index import SuffixIndex, without_repeats
 from tests.llm.support import ODD_TEXTS, arrow_documents, documents, edited, prose, write_tables
 
@@ -71,5 +73,34 @@ def test_texts_are_not_broadcast_for_looking_small_on_disk(spark, tmp_path, monk
     assert "Join" in plan and "Broadcast" not in plan
 
 
+def test_copies_cost_no_stored_row_for_each_suffix_before_they_are_compared(spark, monkeypatch):
+    staged, counts = suffix_index.staged, {}
+
+    def counted(rows, path):
+        stored = staged(rows, path)
+        counts[path.rpartition("/")[2]] = stored.count()
+        return stored
+
+    monkeypatch.setattr(suffix_index, "staged", counted)
+    texts = [prose(20_000, 1)] * 2
+    cleaned = without_repeats(documents(spark, enumerate(texts)), batches=1).orderBy("doc_id")
+    assert [(row.removed, row.kept) for row in cleaned.collect()] == brute_force(texts, 100)
+    assert counts.pop("findings") > 3 * max(counts.values())
+
+
+def test_a_passage_too_common_for_one_tie_is_removed_exactly(spark):
+    texts = [f"{prose(1, n)} {prose(22, -1)} {prose(1, 10_000 + n)}" for n in range(9000)]
+    cleaned = without_repeats(documents(spark, enumerate(texts)), batches=1).orderBy("doc_id")
+    assert [(row.removed, row.kept) for row in cleaned.collect()] == brute_force(texts, 100)
+
+
+def test_a_partial_tie_passes_its_bytes_on_once_and_not_for_each_window():
+    texts = [prose(40, seed).encode()[:150] for seed in range(50)]
+    place = {"batch": 0, "start": 0, "length": 150, "tie": 1, "partial": True, "periodic": False}
+    rows = [{**place, "doc_id": n, "bytes": text} for n, text in enumerate(texts)]
+    findings = suffixes.compared(pa.RecordBatch.from_pylist(rows), 100)
+    assert findings.columns[-1].to_pylist() == texts
+
+
 def test_an_empty_corpus(spark):
     assert without_repeats(documents(spark, [])).collect() == []
