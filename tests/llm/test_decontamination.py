@@ -6,6 +6,7 @@ import pyarrow as pa
 from spreadwatch.llm import queries
 from spreadwatch.llm.decontamination import LeakSearch, common_subsequence, with_leaks
 from spreadwatch.llm.passages import VECTORS, latent_axes
+from tests.llm.spaces import assert_fitted_on, recorded_spaces, topical_texts
 from tests.llm.support import ODD_TEXTS, arrow_documents, documents, edited, prose, write_tables
 
 
@@ -30,6 +31,15 @@ def test_the_randomised_axes_are_those_of_a_full_svd(spark):
     assert np.allclose(np.abs(np.diag(agreement)), 1, atol=1e-3)
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
+    items, texts = topical_texts(5, 30), [*topical_texts(400, 1000), *ODD_TEXTS]
+    texts += texts[:1] * 50
+    spaces = recorded_spaces(monkeypatch)
+    benchmark = spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": items}))
+    with_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_fitted_on(spaces, items, texts)
+
+
 def test_copies_and_rewordings_are_found_and_nothing_else(spark, tmp_path):
     items = [prose(12 + n % 70, n) for n in range(400)]
 
