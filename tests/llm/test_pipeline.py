@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from spreadwatch.llm.queries import table
 from spreadwatch.llm.tasks import staged
+from tests.llm.spaces import assert_fitted_on, recorded_spaces, topical_texts
 from tests.llm.support import ODD_TEXTS, arrow_documents, documents, edited, prose, write_tables
 
 
@@ -82,3 +83,11 @@ def test_empty_tables_give_no_pieces(spark, tokenizer, tmp_path):
         benchmark=nothing.rename_columns(["item_id", "text"]),
     )
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_decontamination_learns_from_all_the_documents_it_is_given(spark, tmp_path, monkeypatch):
+    items, texts = topical_texts(5, 30), topical_texts(400, 1000)
+    folder = write_tables(tmp_path, benchmark=pa.table({"item_id": range(5), "text": items}))
+    spaces = recorded_spaces(monkeypatch)
+    corpus_pipeline.drop_contaminated(spark, documents(spark, enumerate(texts)), folder)
+    assert_fitted_on(spaces, items, texts)
