@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spreadwatch.llm import queries
+from spreadwatch.llm.corpus import labelled_texts
 from spreadwatch.llm.quality import fit_quality
 from spreadwatch.llm.toxicity import fit_toxicity
 from tests.llm.support import ODD_TEXTS, arrow_documents, documents, prose, words, write_tables
@@ -49,6 +50,13 @@ def test_toxicity_learns_words_and_their_order_in_shards(spark):
     assert len(model.weights) < 200
 
 
+def test_each_labelled_id_gives_its_greatest_text_and_label(spark):
+    rows = [(1, "a"), (1, "b"), (2, None), (3, "odd label"), (4, "no label"), (None, "no id")]
+    labels = pa.table({"doc_id": [1, 1, 2, 2, 3, 5, None], "mark": [0, 1, 0, None, 7, 1, 1]})
+    found = labelled_texts(documents(spark, rows), spark.createDataFrame(labels), "mark")
+    assert sorted(found.collect()) == [("", 0), ("b", 1)]
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_without_labels_every_odd_row_scores_one_half(spark, fit):
     rows = [(doc_id, text) for text in ODD_TEXTS for doc_id in (None, 1, 1)]

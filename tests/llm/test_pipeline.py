@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -91,3 +92,17 @@ def test_decontamination_learns_from_all_the_documents_it_is_given(spark, tmp_pa
     spaces = recorded_spaces(monkeypatch)
     corpus_pipeline.drop_contaminated(spark, documents(spark, enumerate(texts)), folder)
     assert_fitted_on(spaces, items, texts)
+
+
+def test_toxicity_learns_from_all_the_labelled_documents(spark, tmp_path):
+    # The toxic ones come late both by id and by its hash, where a bounded choice misses them.
+    ids = range(32_000)
+    late = spark.range(30_000, len(ids)).orderBy(F.xxhash64("id").desc()).limit(200)
+    toxic = {row.id for row in late.collect()}
+    folder = write_tables(
+        tmp_path,
+        documents=arrow_documents((n, prose(6, n) + " grobnik" * (n in toxic)) for n in ids),
+        labels=pa.table({"doc_id": ids, "toxic": [int(n in toxic) for n in ids]}),
+    )
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, folder, "documents"), folder)
+    assert set(ids) - {row.doc_id for row in kept.collect()} == toxic
